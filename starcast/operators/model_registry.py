@@ -1,0 +1,49 @@
+"""Saved models, and the record of which one scoring should load."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+from starcast.operators.boosting import BoostedTrees
+from starcast.sources.storage import child_names, publish, read_text, write_text
+
+
+class ModelRegistry:
+    """Models are only ever added. The latest promotion names the one in use.
+
+    A promotion is published in one step after its model is saved, so a refresh that stops at any
+    point leaves the earlier model in use.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def add(self, model: BoostedTrees, label: str) -> str:
+        """Save a model without putting it to use, and return its name."""
+        name = f"{label}-{uuid.uuid4().hex[:8]}"
+        model.save(self.spark, f"{self.path}/models/{name}")
+        return name
+
+    def promote(self, name: str) -> None:
+        number = max(map(int, self._promotions()), default=-1) + 1
+        publish(
+            self.spark,
+            f"{self.path}/promotions/{number:08d}",
+            lambda folder: write_text(self.spark, f"{folder}/model_name", name),
+        )
+
+    def name_in_use(self) -> str | None:
+        promotions = self._promotions()
+        if not promotions:
+            return None
+        return read_text(self.spark, f"{self.path}/promotions/{promotions[-1]}/model_name")
+
+    def model_in_use(self) -> BoostedTrees:
+        name = self.name_in_use()
+        if name is None:
+            raise FileNotFoundError(f"no model has been promoted in {self.path}")
+        return BoostedTrees.load(self.spark, f"{self.path}/models/{name}")
+
+    def _promotions(self) -> list[str]:
+        return [name for name in child_names(self.spark, f"{self.path}/promotions") if name.isdigit()]

@@ -1,0 +1,64 @@
+"""Merging new deliveries into stored tables. Merging the same rows again changes nothing."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starcast.operators.features import BUSINESS_FEATURES, business_features
+from starcast.operators.ratings import PAIR, standing
+from starcast.sources.versioned import KeyedTable
+
+
+class RatingStore:
+    """Each user's current rating of each business, beside the rating that it started from."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = KeyedTable(spark, path, PAIR)
+
+    def start(self, ratings: DataFrame) -> None:
+        """Write the starting table, unless it is already there."""
+        columns = ["stars", "stars AS previous_stars", "bigint(NULL) AS update_seq"]
+        self._table.upsert(standing(ratings).selectExpr(*PAIR, *columns), version=0)
+
+    def merge(self, updates: DataFrame) -> None:
+        """Any update beats a starting rating, and a higher ``seq`` beats a lower, in any batch."""
+        stored = self._table.rows_for(updates).drop("stars")
+        self._table.upsert(
+            standing(updates)
+            .join(stored, PAIR, "left")
+            .where("update_seq IS NULL OR seq > update_seq")
+            .selectExpr(*PAIR, "stars", "previous_stars", "seq AS update_seq")
+        )
+
+    def read(self) -> DataFrame:
+        return self._table.read().selectExpr(
+            *PAIR,
+            "stars",
+            "previous_stars",
+            """CASE WHEN previous_stars IS NULL THEN 'inserted'
+                    WHEN previous_stars != stars THEN 'changed'
+                    ELSE 'unchanged'
+               END AS status""",
+        )
+
+
+class BusinessFeatureStore:
+    """Each business's features, with a ``status`` that says how they relate to the starting ones."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = KeyedTable(spark, path, ["business_id"])
+
+    def start(self, businesses: DataFrame) -> None:
+        """Write the starting table, unless it is already there."""
+        self._upsert(business_features(businesses), status="'kept'", version=0)
+
+    def merge(self, profiles: DataFrame) -> None:
+        """A business's last delivered profile replaces its stored row whole, nulls included."""
+        stored = self._table.rows_for(profiles).select("business_id", "status")
+        delivered = business_features(profiles).join(stored, "business_id", "left")
+        self._upsert(delivered, status="if(status != 'inserted', 'replaced', 'inserted')")
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def _upsert(self, features: DataFrame, status: str, version: int | None = None) -> None:
+        rows = features.selectExpr("business_id", f"{status} AS status", *BUSINESS_FEATURES)
+        self._table.upsert(rows, version)

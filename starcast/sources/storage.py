@@ -1,0 +1,161 @@
+"""Folders on the shared file system: scratch space, staged tables and all-or-nothing publishing.
+
+Paths may name any Hadoop file system. Publishing relies on an atomic rename of a folder, just as
+streaming checkpoints do. The only things ever removed are folders that this run made for itself.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from datetime import datetime, timezone
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+_scoped_scratch: ContextVar[list[str] | None] = ContextVar("scoped_scratch", default=None)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of what a folder holds; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(child.getPath().getName() for child in file_system.listStatus(location))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, such as a model's settings."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``. Only a local session may go without."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="starcast-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path in shared scratch space, which is cleared when the application ends."""
+    folder = f"{checkpoint_root(spark)}/starcast-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    scope = _scoped_scratch.get()
+    if scope is None:
+        file_system.deleteOnExit(location)
+    else:
+        scope.append(folder)
+    return f"{folder}/{name}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Clear the scratch space taken inside the block as it ends; an endless stream needs this."""
+    folders: list[str] = []
+    token = _scoped_scratch.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for folder in folders:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
+
+
+def stage(rows: DataFrame, name: str) -> DataFrame:
+    """Compute rows once, into shared scratch space, and read them from there.
+
+    This cuts lineage in a way that survives the loss of any executor. Unlike a checkpoint it also
+    lets later steps prune columns and plan their joins from the table's real size.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def publish(
+    spark: SparkSession, path: str, write: Callable[[str], None], replace: bool = False
+) -> None:
+    """Have ``write`` fill a hidden folder, then move it to ``path``: readers see all or nothing.
+
+    With ``replace``, an earlier output gives way only once the new one is complete. It is kept
+    beside it as ``_replaced-<name>-<time>-<id>``, so a mistyped path never costs data.
+    """
+    file_system, target = _locate(spark, path)
+    target = file_system.makeQualified(target)
+    occupied = file_system.exists(target)
+    if occupied and not (replace and _is_replaceable(spark, path)):
+        raise FileExistsError(f"{path} already exists and is not an output that may be replaced")
+
+    label = f"{target.getName()}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    parent = target.getParent().toString()
+    _, pending = _locate(spark, f"{parent}/_pending-{label}")
+    _, replaced = _locate(spark, f"{parent}/_replaced-{label}")
+    try:
+        write(pending.toString())
+        if occupied and not file_system.rename(target, replaced):
+            raise OSError(f"could not set the earlier {path} aside")
+        if not file_system.rename(pending, target):
+            raise OSError(f"could not publish {path}")
+    finally:
+        file_system.delete(pending, True)
+
+
+def _is_replaceable(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return (
+        file_system.isFile(location)
+        or exists(spark, f"{path}/_SUCCESS")
+        or not child_names(spark, path)
+    )
+
+
+def publish_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Publish rows as a Parquet table in place of any earlier one, and return what was stored."""
+    spark = rows.sparkSession
+    publish(spark, path, partial(rows.write.parquet, partitionBy=partition_by), replace=True)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def resumable_table(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, built and published first unless an earlier run finished it."""
+    if exists(spark, path):
+        return spark.read.parquet(path)
+    return publish_table(build(), path)
