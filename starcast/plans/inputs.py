@@ -1,0 +1,30 @@
+"""The prepared inputs that many jobs start from."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starcast.operators.features import FeatureLookups
+from starcast.operators.matrix import RatingMatrix
+from starcast.operators.ratings import labelled
+from starcast.sources.tables import read_table
+
+
+def rating_matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:
+    return RatingMatrix.of(read_table(spark, data_dir, "ratings"))
+
+
+def pairs_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All candidate pairs, without their true stars."""
+    return read_table(spark, data_dir, "candidate_pairs").drop("stars")
+
+
+def labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidate pairs whose true stars are known; repeats and null ids count."""
+    return labelled(read_table(spark, data_dir, "candidate_pairs"))
+
+
+def feature_lookups(spark: SparkSession, data_dir: str) -> FeatureLookups:
+    return FeatureLookups.of(
+        read_table(spark, data_dir, "user_profiles"),
+        read_table(spark, data_dir, "businesses"),
+        read_table(spark, data_dir, "reviews"),
+    )
