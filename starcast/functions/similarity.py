@@ -24,7 +24,9 @@ _MOMENT_TERMS = {
 }
 MOMENTS = tuple(_MOMENT_TERMS)
 
-_COUNT, _STARS, _SQUARED_STARS = "DECIMAL(15, 0)", "DECIMAL(20, 3)", "DECIMAL(26, 6)"
+# The sum of (x - mean of x) * (y - mean of y), times both counts so that it needs no division.
+_SCALED_SUM = """({count_x} * ({count_y} * {sum_xy} - {total_y} * {sum_x})
+                  - {total_x} * ({count_y} * {sum_y} - {total_y} * {common}))"""
 
 
 def moment_terms(stars_a: str, stars_b: str) -> dict[str, Column]:
@@ -43,39 +45,35 @@ def merged_moments() -> list[Column]:
 
 
 def centred_sums() -> dict[str, Column]:
-    """``sxy``, ``sxx`` and ``syy``: the sums of products of deviations from the overall means."""
+    """``sxy``, ``sxx`` and ``syy``: the sums of products of deviations from the overall means.
+
+    Whether a neighbour counts depends on these being zero or positive, so rounding must not decide
+    it. For whole and half stars it does not. A side without deviations subtracts equal products,
+    which round alike, and where ``sxy`` nearly cancels it is worked out again in decimals.
+    """
+    quick = _SCALED_SUM.format(**_inputs("a", "b"))
+    exact = _SCALED_SUM.format(
+        **{role: _as_decimal(column) for role, column in _inputs("a", "b").items()}
+    )
+    size = "abs(count_a * sum_ab * count_b)"
+    sxy = f"if(abs({quick}) > 1e-9 * {size} OR {size} > 1e31, {quick}, coalesce({exact}, 0D))"
     return {
-        "sxy": _centred_sum("a", "b"),
-        "sxx": _centred_sum("a", "a"),
-        "syy": _centred_sum("b", "b"),
+        "sxy": F.expr(f"{sxy} / count_a / count_b"),
+        "sxx": F.expr(f"{_SCALED_SUM.format(**_inputs('a', 'a'))} / count_a / count_a"),
+        "syy": F.expr(f"{_SCALED_SUM.format(**_inputs('b', 'b'))} / count_b / count_b"),
     }
 
 
-def _centred_sum(x: str, y: str) -> Column:
-    """Sum of (x - mean of x) * (y - mean of y), with an exact sign.
+def _inputs(x: str, y: str) -> dict[str, str]:
+    columns = {"common": "common", "sum_xy": f"sum_{x}{y}"}
+    for name in ("count", "total", "sum"):
+        columns |= {f"{name}_x": f"{name}_{x}", f"{name}_y": f"{name}_{y}"}
+    return columns
 
-    Whether a neighbour counts depends on this sum being zero or positive, so rounding noise must
-    not decide it. Scaled by both counts, the sum has four terms and no division. Where those nearly
-    cancel they are worked out again in decimals, which is exact for stars of up to three decimals.
-    """
-    count_x, count_y, common = (f"count_{x}", _COUNT), (f"count_{y}", _COUNT), ("common", _COUNT)
-    total_x, total_y = (f"total_{x}", _STARS), (f"total_{y}", _STARS)
-    terms = [
-        (count_x, count_y, (f"sum_{x}{y}", _SQUARED_STARS)),
-        (common, total_x, total_y),
-        (count_x, total_y, (f"sum_{x}", _STARS)),
-        (count_y, total_x, (f"sum_{y}", _STARS)),
-    ]
-    doubles = [" * ".join(f"double({name})" for name, _ in term) for term in terms]
-    decimals = [" * ".join(f"try_cast({name} AS {kind})" for name, kind in term) for term in terms]
-    quick = "(({} + {}) - ({} + {}))".format(*doubles)
-    exact = "double(({} + {}) - ({} + {}))".format(*decimals)
-    size = "(abs({}) + abs({}) + abs({}) + abs({}))".format(*doubles)
-    return F.expr(f"""
-        CASE WHEN abs({quick}) > 1e-6 * {size} OR {size} > 1e31 THEN {quick}
-             ELSE coalesce({exact}, 0D)
-        END / (double(count_{x}) * count_{y})
-    """)
+
+def _as_decimal(column: str) -> str:
+    places = 0 if column.startswith("co") else 6 if column == "sum_ab" else 3
+    return f"try_cast({column} AS DECIMAL({15 + places}, {places}))"
 
 
 def is_flat() -> Column:

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators.features import FEATURES
+from starcast.operators.ratings import PAIR
 from starcast.session import side_by_side
-from starcast.sources.storage import publish, read_text, write_text
+from starcast.sources.storage import checkpointed, publish, read_text, write_text
 
 # MLlib's trees take no nulls. A stand-in below every real value lets one split set them apart.
 MISSING = -1e9
@@ -49,9 +50,13 @@ def feature_array(names: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'coalesce(double({name}), {MISSING}D)' for name in names)})")
 
 
+def feature_vector(names: Sequence[str]) -> Column:
+    return array_to_vector(feature_array(names))
+
+
 def feature_matrix(rows: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
     """Add ``features``, the vector that MLlib reads. Ids and any label stay on the row."""
-    return rows.withColumn("features", array_to_vector(feature_array(names)))
+    return rows.withColumn("features", feature_vector(names))
 
 
 @dataclass(frozen=True)
@@ -92,29 +97,27 @@ class BoostedTrees:
 
 
 def fit(training: DataFrame, settings: BoostingSettings = BoostingSettings()) -> BoostedTrees:
-    """Fit a model to every row of a table with ``seq``, the features and ``label``."""
+    """Fit a model to every row of a table with ``seq``, the ids, the features and ``label``."""
     return fit_each(training, {"only": settings})["only"]
 
 
 def fit_each(
     training: DataFrame, candidates: Mapping[str | int, BoostingSettings]
 ) -> dict[str | int, BoostedTrees]:
-    """Fit one model per candidate, side by side, from one cached copy of the training rows."""
+    """Fit one model per candidate, side by side, from one checkpoint of the training rows."""
     size = training.count()
     if not size:
         raise ValueError("there are no usable ratings to fit a model to")
-    used = dict.fromkeys(name for settings in candidates.values() for name in settings.features)
-    rows = _laid_out(training.selectExpr("seq", "label", *used), size).persist()
+    feature_sets = list(dict.fromkeys(settings.features for settings in candidates.values()))
+    vectors = [feature_vector(names).alias(f"set_{no}") for no, names in enumerate(feature_sets)]
+    rows = checkpointed(_laid_out(training, size).select("label", *vectors))
 
     def fit_one(settings: BoostingSettings) -> BoostedTrees:
-        vectors = feature_matrix(rows, settings.features).select("features", "label")
-        return BoostedTrees(settings.estimator().fit(vectors), settings, size)
+        own = rows.selectExpr("label", f"set_{feature_sets.index(settings.features)} AS features")
+        return BoostedTrees(settings.estimator().fit(own), settings, size)
 
-    try:
-        fits = [partial(fit_one, settings) for settings in candidates.values()]
-        return dict(zip(candidates, side_by_side(rows.sparkSession, *fits)))
-    finally:
-        rows.unpersist()
+    fits = [partial(fit_one, settings) for settings in candidates.values()]
+    return dict(zip(candidates, side_by_side(rows.sparkSession, *fits)))
 
 
 def _laid_out(training: DataFrame, size: int) -> DataFrame:
@@ -126,4 +129,4 @@ def _laid_out(training: DataFrame, size: int) -> DataFrame:
     cores = training.sparkSession.sparkContext.defaultParallelism
     fewest, most = ROWS_PER_TASK
     tasks = max(min(cores, size // fewest), math.ceil(size / most))
-    return training.repartition(tasks, "seq").sortWithinPartitions("seq")
+    return training.repartition(tasks, "seq").sortWithinPartitions("seq", *PAIR)

@@ -53,11 +53,10 @@ def component_labels(edges: DataFrame) -> DataFrame:
         links = stage(links.distinct(), "links")
         if links.isEmpty():
             break
-        merged = stage(
+        merged = (
             links.selectExpr("node", "explode(array(node, other)) AS choice")
             .groupBy("node")
-            .agg(F.expr(f"min_by(choice, xxhash64({pass_no}, choice)) AS label")),
-            "merges",
+            .agg(F.expr(f"min_by(choice, xxhash64({pass_no}, choice)) AS label"))
         )
         merges.append(merged)
         edges = lookup(

@@ -53,6 +53,16 @@ def errors_by_segment(predicted: DataFrame, user_totals: DataFrame) -> DataFrame
     )
 
 
+def calibration(predicted: DataFrame) -> DataFrame:
+    """Per route and prediction rounded to half a star, the stars that were really given."""
+    band = F.expr(f"floor(round(prediction, {ERROR_DECIMALS}) * 2 + 0.5) / 2D AS predicted_stars")
+    return predicted.groupBy("route", band).agg(
+        F.count("*").alias("evaluated_rows"),
+        F.avg("prediction").alias("mean_prediction"),
+        F.avg("stars").alias("mean_stars"),
+    )
+
+
 def error_quantiles(predicted: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
     """Quantiles of the absolute error, per route and for ``all``, within 0.1% in rank."""
     levels = [percent / 100 for percent in percents]

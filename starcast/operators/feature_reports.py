@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.business import TRUE_TEXT, category_names
+from starcast.functions.errors import rmse
 from starcast.operators.features import FEATURES, FeatureLookups, current_profiles
-from starcast.operators.ordering import running_sums
+from starcast.operators.ordering import latest_per_key, running_sums
 from starcast.operators.ratings import PAIR, totals, usable
 from starcast.operators.skew import lookup
 from starcast.sources.storage import stage
@@ -143,8 +144,29 @@ def coverage(
         F.expr("count(DISTINCT user_id) AS user_count"),
         F.expr("count(DISTINCT business_id) AS business_count"),
     )
-    dataset_rows = F.sum("row_count").over(Window.partitionBy("dataset"))
-    return counts.withColumn("row_share", F.col("row_count") / dataset_rows)
+    return _with_row_share(counts)
+
+
+def review_leakage(rows: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per ``dataset``, how closely ``r_stars`` gives the ``label`` away.
+
+    Where a user's last review is of the pair's own business, its stars usually are the label. If
+    that is common in training and rare afterwards, a model learns to trust ``r_stars`` too much.
+    """
+    last = latest_per_key(
+        reviews.selectExpr("user_id", "seq", "business_id AS reviewed_id", "stars AS r_stars"),
+        ["user_id"],
+    )
+    groups = (
+        lookup(rows, (last.drop("seq").where("r_stars IS NOT NULL"), "user_id"), how="inner")
+        .groupBy("dataset", F.expr("(business_id = reviewed_id) IS TRUE AS own_business"))
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("avg(double(r_stars = label)) AS equal_share"),
+            rmse(F.expr("r_stars - label")).alias("rmse"),
+        )
+    )
+    return _with_row_share(groups)
 
 
 def attribute_census(businesses: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -201,5 +223,10 @@ def audience_sizes(ratings: DataFrame, businesses: DataFrame, sketch_bits: int =
     )
 
 
+def _with_row_share(groups: DataFrame) -> DataFrame:
+    dataset_rows = F.sum("row_count").over(Window.partitionBy("dataset"))
+    return groups.withColumn("row_share", F.col("row_count") / dataset_rows)
+
+
 def _feature_names(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.explode(F.lit(list(FEATURES))).alias("feature"))

@@ -19,9 +19,8 @@ from starcast.functions.similarity import (
     neighbour_weight,
     pearson,
 )
-from starcast.operators.matrix import KEY_PAIR, REQUEST, SIDE, RatingMatrix
+from starcast.operators.matrix import KEY_PAIR, REQUEST, RatingMatrix
 from starcast.operators.ordering import Order, ranked
-from starcast.operators.ratings import PAIR
 from starcast.operators.skew import lookup
 from starcast.sources.storage import stage
 
@@ -32,51 +31,107 @@ _TARGET_AND_NEIGHBOUR = [
 
 
 class CoRaters(Enum):
-    """Which of the users who rated both the target and the neighbour count."""
+    """Who counts among those who rated both: everyone, or only who gave the neighbour one star."""
 
     ALL = "all"
     ONE_STAR = "one_star"
 
 
-def neighbours(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
-    """Expand each distinct pair of a rated user and a rated business to all that the user rated.
+def predict(
+    matrix: RatingMatrix, pairs: DataFrame, co_raters: CoRaters = CoRaters.ALL
+) -> DataFrame:
+    """Add ``route`` and ``prediction`` to every row of ``pairs``.
 
-    The columns are the user as ``rater``, the ``target`` and the ``neighbour`` with its stars. A
-    target that the user has already rated is its own neighbour.
+    ============ ==================================== =======================
+    route        when                                 prediction
+    ============ ==================================== =======================
+    cf           some neighbour has a positive weight the weighted mean
+    no_neighbour none has                             the business's mean
+    cold_user    only the user has no ratings         the business's mean
+    cold_item    only the business has no ratings     the user's mean
+    cold_both    neither has ratings                  the mean of all ratings
+    ============ ==================================== =======================
     """
-    requests = lookup(
-        pairs.select(*PAIR).distinct(),
-        (matrix.businesses.selectExpr("business_id", f"{SIDE} AS target"), "business_id"),
-        (matrix.users.select("user_id", "page_count"), "user_id"),
-        how="inner",
-        skew_of=pairs,
-    ).selectExpr("user_id", "target", "explode(sequence(0, page_count - 1)) AS page_no")
-    return lookup(requests, (matrix.pages, ["user_id", "page_no"])).selectExpr(
-        "rater", "target", "explode(entries) AS neighbour"
-    )
+    return _routed(matrix, pairs, weighted_neighbours(matrix, pairs, co_raters))
+
+
+def predict_approximately(
+    matrix: RatingMatrix, pairs: DataFrame, neighbours: int = 48
+) -> DataFrame:
+    """As ``predict``, but a very active user is stood in for by about ``neighbours`` ratings.
+
+    A user's pairs times their ratings is the one cost of ``predict`` that can outgrow the data; a
+    popular business adds none. The stand-ins are spread evenly over the user's range of stars and
+    keep their exact weights, so such a user's predictions are off by about 0.7 / sqrt(neighbours)
+    stars on average. Everyone else's are exact.
+    """
+    taken = f"least(size(entries), int(ceil({neighbours} / page_count)))"
+    # Steps of the golden ratio make the pages of one history start at well-spread places.
+    start = "((0.5D + page_no * 0.6180339887D) % 1)"
+    stand_ins = f"""filter(
+        array_sort(entries, (x, y) -> int(sign(if(x.stars = y.stars, x.key - y.key, x.stars - y.stars)))),
+        (entry, no) -> floor((no + 1) * {taken} / size(entries) + {start})
+                       > floor(no * {taken} / size(entries) + {start})
+    )"""
+    return _routed(matrix, pairs, weighted_neighbours(matrix, pairs, entries=stand_ins))
 
 
 def weighted_neighbours(
-    matrix: RatingMatrix, pairs: DataFrame, co_raters: CoRaters = CoRaters.ALL
+    matrix: RatingMatrix,
+    pairs: DataFrame,
+    co_raters: CoRaters = CoRaters.ALL,
+    entries: str = "entries",
 ) -> DataFrame:
-    """Each pair's neighbours with the user's ``stars`` and a ``weight``, null unless positive.
+    """Each distinct pair's neighbours with the user's ``stars`` and a ``weight``, null or positive.
 
     Ids appear as the matrix's keys: ``user_key``, ``business_key`` and ``neighbour_key``.
     """
-    links = _as_business_pairs(
-        neighbours(matrix, pairs), co_raters, "rater.key AS user_key", "neighbour.stars"
-    )
-    return _weigh(matrix, links, co_raters).selectExpr(
+    requests = matrix.requests(pairs)
+    neighbours = matrix.neighbours(requests, entries)
+    links = _as_business_pairs(neighbours, co_raters, "rater.key AS user_key", "neighbour.stars")
+    return _weigh(matrix, requests, links, co_raters).selectExpr(
         "user_key", *_TARGET_AND_NEIGHBOUR, "stars", "weight"
     )
 
 
+def candidate_neighbours(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
+    """Each distinct pair of a rated user and business, with every rating that its user gave."""
+    neighbours = matrix.neighbours(matrix.requests(pairs)).selectExpr(
+        "rater.key AS user_key",
+        "target.key AS business_key",
+        "neighbour.key AS neighbour_key",
+        "neighbour.stars",
+    )
+    return matrix.with_ids(neighbours)
+
+
+def requested_co_ratings(
+    matrix: RatingMatrix, pairs: DataFrame, co_raters: CoRaters = CoRaters.ALL
+) -> DataFrame:
+    """The evidence behind ``requested_weights``: both ratings of each counted common rater."""
+    requests = matrix.requests(pairs)
+    wanted = matrix.neighbours(requests).selectExpr("target.key AS key_a", "neighbour.key AS key_b")
+    wanted = stage(wanted.distinct(), "wanted")
+    counted = "true" if co_raters is CoRaters.ALL else "stars_b = 1"
+    found = lookup(matrix.co_ratings(requests, wanted, counted), (wanted, KEY_PAIR), how="left_semi")
+    return matrix.with_ids(
+        found.selectExpr(
+            "key_a AS business_key",
+            "key_b AS neighbour_key",
+            "rater.key AS user_key",
+            "stars_a AS stars",
+            "stars_b AS neighbour_stars",
+        )
+    )
+
+
 def requested_weights(
     matrix: RatingMatrix, pairs: DataFrame, co_raters: CoRaters = CoRaters.ALL
 ) -> DataFrame:
     """One row per target and neighbour that the pairs need, with the basis of its weight."""
-    links = _as_business_pairs(neighbours(matrix, pairs), co_raters).distinct()
-    weights = _weigh(matrix, links, co_raters).selectExpr(
+    requests = matrix.requests(pairs)
+    links = stage(_as_business_pairs(matrix.neighbours(requests), co_raters).distinct(), "links")
+    weights = _weigh(matrix, requests, links, co_raters).selectExpr(
         *_TARGET_AND_NEIGHBOUR, "coalesce(common, 0) AS co_raters", "basis", "similarity", "weight"
     )
     return matrix.with_ids(weights)
@@ -98,24 +153,8 @@ def strongest_first() -> Order:
     return [highest_first("weight"), "neighbour_key"]
 
 
-def predict(matrix: RatingMatrix, pairs: DataFrame, co_raters: CoRaters = CoRaters.ALL) -> DataFrame:
-    """Add ``route`` and ``prediction`` to every row of ``pairs``.
-
-    ============ ========================================= =======================
-    route        when                                      prediction
-    ============ ========================================= =======================
-    cf           some neighbour has a positive weight      the weighted mean
-    no_neighbour none has                                  the business's mean
-    cold_user    only the user has no ratings              the business's mean
-    cold_item    only the business has no ratings          the user's mean
-    cold_both    neither has ratings                       the mean of all ratings
-    ============ ========================================= =======================
-    """
-    scores = (
-        weighted_neighbours(matrix, pairs, co_raters)
-        .groupBy(*REQUEST)
-        .agg(F.expr("sum(weight * stars) / sum(weight) AS cf_stars"))
-    )
+def _routed(matrix: RatingMatrix, pairs: DataFrame, weighted: DataFrame) -> DataFrame:
+    scores = weighted.groupBy(*REQUEST).agg(F.expr("sum(weight * stars) / sum(weight) AS cf_stars"))
     return lookup(matrix.with_means(pairs), (scores, REQUEST)).selectExpr(
         *pairs.columns,
         """CASE WHEN cf_stars IS NOT NULL THEN 'cf'
@@ -128,7 +167,7 @@ def predict(matrix: RatingMatrix, pairs: DataFrame, co_raters: CoRaters = CoRate
     )
 
 
-def _as_business_pairs(rows: DataFrame, co_raters: CoRaters, *kept: str) -> DataFrame:
+def _as_business_pairs(neighbours: DataFrame, co_raters: CoRaters, *kept: str) -> DataFrame:
     """Call target and neighbour a and b. A symmetric weight is computed for one order only."""
     target_is_a = "target.key <= neighbour.key" if co_raters is CoRaters.ALL else "true"
     sides = [
@@ -136,23 +175,23 @@ def _as_business_pairs(rows: DataFrame, co_raters: CoRaters, *kept: str) -> Data
         for side, first, second in (("a", "target", "neighbour"), ("b", "neighbour", "target"))
         for field in ("key", "count", "total")
     ]
-    return rows.selectExpr(*kept, f"{target_is_a} AS target_is_a", *sides)
+    return neighbours.selectExpr(*kept, f"{target_is_a} AS target_is_a", *sides)
 
 
-def _weigh(matrix: RatingMatrix, links: DataFrame, co_raters: CoRaters) -> DataFrame:
+def _weigh(
+    matrix: RatingMatrix, requests: DataFrame, links: DataFrame, co_raters: CoRaters
+) -> DataFrame:
     counted = "key_a <= key_b" if co_raters is CoRaters.ALL else "stars_b = 1"
-    sums = matrix.co_ratings(links, counted).groupBy(*KEY_PAIR).agg(*moments())
+    sums = matrix.co_ratings(requests, links, counted).groupBy(*KEY_PAIR).agg(*moments())
     unlinked = F.isnull("common")
+    basis = F.when(unlinked, "mean_ratio").when(is_flat(), "flat").otherwise("pearson")
     a, b = "total_a / count_a", "total_b / count_b"
     mean_ratio = F.expr(f"if(target_is_a, try_divide({a}, {b}), try_divide({b}, {a}))")
+    similarity = F.when(unlinked, mean_ratio).otherwise(pearson())
     # The sums far outgrow the pages that Spark estimates their size from; never broadcast them.
     return (
         lookup(links, (sums.hint("merge"), KEY_PAIR))
         .withColumns(centred_sums())
-        .select(
-            "*",
-            F.when(unlinked, "mean_ratio").when(is_flat(), "flat").otherwise("pearson").alias("basis"),
-            F.when(unlinked, mean_ratio).otherwise(pearson()).alias("similarity"),
-        )
+        .withColumns({"basis": basis, "similarity": similarity})
         .withColumn("weight", neighbour_weight(F.col("similarity")))
     )

@@ -12,22 +12,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.ratings import standing, totals, with_means
+from starcast.operators.ratings import PAIR, standing, totals, with_means
 from starcast.operators.skew import HotKeys, hot_keys, is_small, lookup, salted_join, task_count
 from starcast.session import side_by_side
 from starcast.sources.storage import stage
 
 PAGE_SIZE = 1_000
+# With more users per request than this, looking co-ratings up is less work than reading them off.
+USERS_PER_LOOKED_UP_REQUEST = 50
+
 KEY_PAIR = ["key_a", "key_b"]
 REQUEST = ["user_key", "business_key"]
-SIDE = "struct(key, rating_count AS count, star_total AS total)"
-_CO_RATING = [
-    "rater",
-    "a.key AS key_a",
-    "b.key AS key_b",
-    "a.stars AS stars_a",
-    "b.stars AS stars_b",
-]
+_SIDE = "struct(rating_count AS count, key, star_total AS total)"
 
 
 @dataclass(frozen=True)
@@ -36,8 +32,8 @@ class RatingMatrix:
 
     ``users`` and ``businesses`` hold each id's rating totals and a numeric ``key``, which stands in
     for the id in the large shuffles. Business keys sort as their ids do. ``pages`` holds
-    ``user_id``, ``page_no``, ``page_count``, the user as ``rater(key, count, total)`` and the rated
-    businesses as ``entries(key, count, total, stars)``.
+    ``user_key``, ``page_no``, ``page_count``, the user as ``rater(count, key, total)`` and the
+    rated businesses as ``entries(count, key, total, stars)``.
 
     Co-ratings have the columns ``rater``, ``key_a``, ``key_b``, ``stars_a`` and ``stars_b``.
     """
@@ -48,31 +44,35 @@ class RatingMatrix:
 
     @classmethod
     def of(cls, ratings: DataFrame) -> "RatingMatrix":
-        key = F.monotonically_increasing_id().alias("key")
-        page_count = F.expr(f"int(ceil(rating_count / {PAGE_SIZE})) AS page_count")
+        key = "monotonically_increasing_id() AS key"
+        page_count = f"int(ceil(rating_count / {PAGE_SIZE})) AS page_count"
         in_id_order = totals(ratings, "business_id").orderBy("business_id")
         users, businesses = side_by_side(
             ratings.sparkSession,
-            lambda: stage(totals(ratings, "user_id").select("*", key, page_count), "users"),
-            lambda: stage(in_id_order.select("*", key), "businesses"),
+            lambda: stage(totals(ratings, "user_id").selectExpr("*", key, page_count), "users"),
+            lambda: stage(in_id_order.selectExpr("*", key), "businesses"),
         )
         cells = lookup(
             standing(ratings),
-            (businesses.selectExpr("business_id", f"{SIDE} AS business"), "business_id"),
-            (users.selectExpr("user_id", "page_count", f"{SIDE} AS rater"), "user_id"),
+            (businesses.selectExpr("business_id", f"{_SIDE} AS business"), "business_id"),
+            (users.selectExpr("user_id", "page_count", f"{_SIDE} AS rater"), "user_id"),
             skew_of=ratings,
+        ).selectExpr(
+            "rater.key AS user_key",
+            "pmod(hash(business_id), page_count) AS page_no",
+            "page_count",
+            "rater",
+            "struct(business.*, stars) AS entry",
         )
         pages = (
-            cells.withColumn("page_no", F.expr("pmod(hash(business_id), page_count)"))
-            .repartition(task_count(ratings), "user_id", "page_no")
-            .groupBy("user_id", "page_no", "page_count", "rater")
-            .agg(F.expr("collect_list(struct(business.*, stars)) AS entries"))
+            cells.repartition(task_count(ratings), "user_key", "page_no")
+            .groupBy("user_key", "page_no", "page_count", "rater")
+            .agg(F.collect_list("entry").alias("entries"))
         )
         return cls(users, businesses, stage(pages, "pages"))
 
     @property
     def cells(self) -> DataFrame:
-        """One row per standing rating: ``user_key``, ``business_key``, ``stars`` and ``rater``."""
         return cells_of(self.pages)
 
     @cached_property
@@ -87,14 +87,39 @@ class RatingMatrix:
     def hot_users(self) -> HotKeys:
         return {} if is_small(self.users) else hot_keys(self.cells, "user_key")
 
-    def co_ratings(self, wanted: DataFrame, condition: str = "key_a <= key_b") -> DataFrame:
-        """Co-ratings that meet the SQL ``condition``, complete for the wanted business pairs.
+    def requests(self, pairs: DataFrame) -> DataFrame:
+        """The distinct pairs of a rated user and a rated ``target``, stored."""
+        known = lookup(
+            pairs.select(*PAIR).distinct(),
+            (self.businesses.selectExpr("business_id", f"{_SIDE} AS target"), "business_id"),
+            (self.users.selectExpr("user_id", "key AS user_key", "page_count"), "user_id"),
+            how="inner",
+            skew_of=pairs,
+        ).select("user_key", "target", "page_count")
+        return stage(known.repartition(task_count(pairs), "user_key", "target"), "requests")
+
+    def neighbours(self, requests: DataFrame, entries: str = "entries") -> DataFrame:
+        """One row per request and business that its user rated: ``rater``, ``target``, ``neighbour``.
+
+        A target that the user has rated is its own neighbour. ``entries`` is SQL that may narrow
+        down each page's entries first.
+        """
+        page = ["user_key", "page_no"]
+        by_page = requests.selectExpr(
+            "user_key", "target", "explode(sequence(0, page_count - 1)) AS page_no"
+        )
+        return lookup(by_page, (self.pages, page), how="inner").selectExpr(
+            "rater", "target", f"explode({entries}) AS neighbour"
+        )
+
+    def co_ratings(self, requests: DataFrame, wanted: DataFrame, condition: str) -> DataFrame:
+        """Co-ratings that meet the SQL ``condition``, complete for what the requests want.
 
-        ``wanted`` has ``key_a``, ``key_b``, ``count_a`` and ``count_b``. Other pairs may appear
-        too, with only some of their raters, so the result is meant to be joined to the wanted ones.
+        ``wanted`` lists business pairs as ``key_a`` and ``key_b``. Other pairs may appear too, with
+        only some of their raters, so the result is meant to be joined to the wanted ones.
         """
         asked = wanted.select(*KEY_PAIR).distinct()
-        if not is_small(self.pages) and self._is_few(wanted):
+        if self._are_few(requests):
             return look_up_co_ratings(asked, self.cells).where(condition)
         found = _within_pages(self.pages.where("page_count = 1"))
         if self.has_long_histories:
@@ -102,12 +127,6 @@ class RatingMatrix:
             found = found.unionByName(look_up_co_ratings(asked, long_histories))
         return found.where(condition)
 
-    def _is_few(self, wanted: DataFrame) -> bool:
-        """Whether looking up these pairs is less work than reading off all short histories."""
-        reading_off = self.users.where("page_count = 1").selectExpr("sum(pow(rating_count, 2)) / 2")
-        looking_up = F.expr("2 * sum(double(least(count_a, count_b)))")
-        return bool(wanted.select(looking_up < reading_off.scalar()).first()[0])
-
     def all_co_ratings(self) -> DataFrame:
         """Every co-rating with ``key_a < key_b``, for results that list every linked pair.
 
@@ -117,15 +136,14 @@ class RatingMatrix:
         if self.has_long_histories:
             long_histories = self.pages.where("page_count > 1")
             every_page = "explode(sequence(0, page_count - 1))"
-            tile = ["user_id", "row_no", "column_no"]
-            tasks = task_count(self.pages)
             rows = long_histories.selectExpr(
-                "user_id", "page_no AS row_no", f"{every_page} AS column_no", "rater", "entries"
+                "user_key", "page_no AS row_no", f"{every_page} AS column_no", "rater", "entries"
             )
             columns = long_histories.selectExpr(
-                "user_id", f"{every_page} AS row_no", "page_no AS column_no", "entries AS others"
+                "user_key", f"{every_page} AS row_no", "page_no AS column_no", "entries AS others"
             )
-            tiles = rows.repartition(tasks, *tile).join(columns.hint("merge"), tile)
+            tile = ["user_key", "row_no", "column_no"]
+            tiles = rows.repartition(task_count(rows), *tile).join(columns.hint("merge"), tile)
             found = found.unionByName(_within_pages(tiles, "others"))
         return found.where("key_a < key_b")
 
@@ -160,10 +178,16 @@ class RatingMatrix:
             rows = salted_join(rows, ids.toDF(key, columns[no]), key, hot)
         return rows.select(*columns)
 
+    def _are_few(self, requests: DataFrame) -> bool:
+        if is_small(self.pages):
+            return False
+        return requests.count() * USERS_PER_LOOKED_UP_REQUEST < self.users.count()
+
 
 def cells_of(pages: DataFrame) -> DataFrame:
-    return pages.selectExpr("rater", "inline(entries)").selectExpr(
-        "rater.key AS user_key", "key AS business_key", "stars", "rater"
+    """One row per standing rating: ``user_key``, ``business_key``, ``stars`` and ``rater``."""
+    return pages.selectExpr("user_key", "rater", "inline(entries)").selectExpr(
+        "user_key", "key AS business_key", "stars", "rater"
     )
 
 
@@ -173,18 +197,19 @@ def look_up_co_ratings(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     Each pair walks the raters of its less rated business and looks them up at the other one, so
     its cost does not depend on how popular the other is or how much any user has rated.
     """
-    audiences = cells.groupBy("business_key").count()
+    audiences = stage(cells.groupBy("business_key").count(), "audiences")
     for side in "ab":
         sizes = audiences.selectExpr(f"business_key AS key_{side}", f"count AS raters_{side}")
         pairs = pairs.join(sizes, f"key_{side}")
-    walked = (
-        pairs.selectExpr(*KEY_PAIR, "raters_a <= raters_b AS from_a")
-        .withColumn("business_key", F.expr("if(from_a, key_a, key_b)"))
-        .join(cells.withColumnRenamed("stars", "first_stars"), "business_key")
+    walks = pairs.selectExpr(*KEY_PAIR, "raters_a <= raters_b AS from_a")
+    walks = stage(walks.repartition(task_count(walks), *KEY_PAIR), "walks").selectExpr(
+        "*", "if(from_a, key_a, key_b) AS business_key"
     )
+    first = cells.withColumnRenamed("stars", "first_stars")
     return (
-        walked.withColumn("business_key", F.expr("if(from_a, key_b, key_a)"))
-        .join(cells.drop("rater"), ["user_key", "business_key"])
+        lookup(first, (walks, "business_key"), how="inner")
+        .withColumn("business_key", F.expr("if(from_a, key_b, key_a)"))
+        .join(cells.drop("rater"), REQUEST)
         .selectExpr(
             "rater",
             *KEY_PAIR,
@@ -198,5 +223,7 @@ def _within_pages(pages: DataFrame, partners: str = "entries") -> DataFrame:
     return (
         pages.selectExpr("rater", "explode(entries) AS a", partners)
         .selectExpr("rater", "a", f"explode({partners}) AS b")
-        .selectExpr(*_CO_RATING)
+        .selectExpr(
+            "rater", "a.key AS key_a", "b.key AS key_b", "a.stars AS stars_a", "b.stars AS stars_b"
+        )
     )

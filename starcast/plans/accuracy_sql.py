@@ -49,6 +49,12 @@ SELECT route,
 FROM ({ITEM_CF_ERRORS}) LEFT JOIN user_means USING (user_id) GROUP BY ALL
 """
 
+CALIBRATION = f"""
+SELECT route, round(round(prediction, 9) * 2) / 2 AS predicted_stars, count(*) AS evaluated_rows,
+       avg(prediction) AS mean_prediction, avg(stars) AS mean_stars
+FROM ({ITEM_CF_ERRORS}) GROUP BY ALL
+"""
+
 WORST_PREDICTED_BUSINESSES = f"""
 WITH businesses AS (
     SELECT business_id, count(*) AS evaluated_rows, sum(pow(prediction - stars, 2)) AS squared_error,
@@ -79,19 +85,22 @@ SELECT user_id, count(*) AS pair_count, sum(stars / log2(place + 1)) FILTER (pla
 FROM placed GROUP BY user_id HAVING pair_count >= 2
 """
 
+_LIMITS = "unnest([1, 2, 5, 10, 20, 50]) AS max_neighbours"
+
 NEIGHBOURHOOD_SIZE_SWEEP = f"""
 WITH limited AS (
     SELECT max_neighbours, user_id, business_id, count(*) AS kept,
            sum(weight * stars) FILTER (neighbour_rank <= max_neighbours)
                / sum(weight) FILTER (neighbour_rank <= max_neighbours) AS score
-    FROM (SELECT *, unnest([1, 2, 5, 10, 20, 50]) AS max_neighbours FROM ({RANKED_NEIGHBOURS}))
+    FROM (SELECT *, {_LIMITS} FROM ({RANKED_NEIGHBOURS}))
     GROUP BY ALL
 )
-SELECT max_neighbours, count(*) AS evaluated_rows,
+SELECT max_neighbours, count(stars) AS evaluated_rows,
        count(*) FILTER (kept > max_neighbours) AS shortened_rows,
        sqrt(avg(pow(stars - coalesce(score, prediction), 2))) AS rmse
-FROM (SELECT *, unnest([1, 2, 5, 10, 20, 50]) AS max_neighbours FROM ({ITEM_CF_ERRORS}))
+FROM (SELECT *, {_LIMITS} FROM ({ITEM_CF_ERRORS}))
 LEFT JOIN limited USING (max_neighbours, user_id, business_id)
+RIGHT JOIN (SELECT {_LIMITS}) USING (max_neighbours)
 GROUP BY max_neighbours
 """
 

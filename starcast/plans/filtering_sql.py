@@ -71,6 +71,15 @@ ITEM_CF_PREDICTIONS = _PREDICTIONS.format(counted="true")
 ITEM_CF_ONE_STAR_PREDICTIONS = _PREDICTIONS.format(counted="y.stars = 1")
 REQUESTED_PAIR_WEIGHTS = f"WITH {_WEIGHTS.format(counted='true')} SELECT * FROM weights"
 
+CANDIDATE_NEIGHBOURS = f"WITH {_WEIGHTS.format(counted='true')} SELECT * FROM links"
+
+REQUESTED_CO_RATINGS = f"""
+WITH {_WEIGHTS.format(counted="true")}
+SELECT x.business_id, y.business_id AS neighbour_id, user_id, x.stars, y.stars AS neighbour_stars
+FROM standing x JOIN standing y USING (user_id)
+WHERE EXISTS (FROM links l WHERE l.business_id = x.business_id AND l.neighbour_id = y.business_id)
+"""
+
 RANKED_NEIGHBOURS = f"""
 WITH {_WEIGHTS.format(counted="true")}
 SELECT user_id, business_id, neighbour_id,

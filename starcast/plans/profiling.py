@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.operators import feature_reports
 from starcast.operators.features import training_rows
 from starcast.operators.ratings import PAIR
-from starcast.plans.inputs import feature_lookups, pairs_to_score
+from starcast.plans.inputs import feature_lookups, labelled_pairs, pairs_to_score
 from starcast.sources.tables import read_table
 
 
@@ -21,6 +21,14 @@ def feature_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def review_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often the last-review feature is the very rating that the model should predict."""
+    training = _training_rows(spark, data_dir).selectExpr("'training' AS dataset", "*")
+    held_out = labelled_pairs(spark, data_dir).selectExpr("'held_out'", "seq", *PAIR, "stars")
+    reviews = read_table(spark, data_dir, "reviews")
+    return feature_reports.review_leakage(training.union(held_out), reviews)
+
+
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each feature over the training rows, with its correlation to the stars."""
     rows = _training_rows(spark, data_dir)

@@ -8,6 +8,7 @@ from starcast.plans.feature_tables_sql import (
     TRAINING_ROWS,
 )
 
+_NAMES = f"(SELECT unnest({list(FEATURES)}) AS feature)"
 _CELLS = f"unnest({list(FEATURES)}) AS feature, unnest([{', '.join(FEATURES)}]) AS value"
 
 FEATURE_COVERAGE = f"""
@@ -28,11 +29,29 @@ counts AS (
 SELECT *, row_count / sum(row_count) OVER (PARTITION BY dataset) AS row_share FROM counts
 """
 
+REVIEW_LEAKAGE = f"""
+WITH pairs AS (
+    SELECT 'training' AS dataset, user_id, business_id, label FROM {TRAINING_ROWS}
+    UNION ALL
+    SELECT 'held_out', user_id, business_id, stars FROM candidate_pairs WHERE stars IS NOT NULL
+),
+groups AS (
+    SELECT dataset, coalesce(p.business_id = r.business_id, false) AS own_business,
+           count(*) AS row_count, count(*) FILTER (stars = label) / count(*) AS equal_share,
+           sqrt(avg(pow(stars - label, 2))) AS rmse
+    FROM pairs p
+    JOIN (FROM reviews QUALIFY seq = max(seq) OVER (PARTITION BY user_id)) r USING (user_id)
+    WHERE stars IS NOT NULL GROUP BY ALL
+)
+SELECT *, row_count / sum(row_count) OVER (PARTITION BY dataset) AS row_share FROM groups
+"""
+
 FEATURE_STATISTICS = f"""
-SELECT feature, count(value) AS value_count, count(*) - count(value) AS null_count,
+SELECT feature, count(value) AS value_count, count(label) - count(value) AS null_count,
        min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value,
        stddev_pop(value) AS std_dev, nullif(corr(value, label), 'NaN') AS label_correlation
-FROM (SELECT {_CELLS}, label FROM ({TRAINING_FEATURE_TABLE})) GROUP BY feature
+FROM {_NAMES} LEFT JOIN (SELECT {_CELLS}, label FROM ({TRAINING_FEATURE_TABLE})) USING (feature)
+GROUP BY feature
 """
 
 FEATURE_SHIFT = f"""
@@ -55,7 +74,7 @@ nulls AS (
            sum(if(value IS NULL, s, 0)) / nullif(sum(s), 0) AS scoring_null_share
     FROM counts GROUP BY ALL
 )
-FROM (SELECT unnest({list(FEATURES)}) AS feature)
+FROM {_NAMES}
 LEFT JOIN nulls USING (feature)
 LEFT JOIN (SELECT feature, max(gap) AS max_gap FROM gaps GROUP BY ALL) USING (feature)
 """

@@ -110,6 +110,14 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared checkpoint folder, keeping their partitions as they are."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(checkpoint_root(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def publish(
     spark: SparkSession, path: str, write: Callable[[str], None], replace: bool = False
 ) -> None:

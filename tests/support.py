@@ -2,16 +2,20 @@
 
 import math
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starcast.operators import cold_start, matrix, skew, top_matches
 from starcast.session import build_session
-from starcast.sources.tables import SCHEMAS
+from starcast.sources.tables import SCHEMAS, read_table
 
 
 def start_spark() -> SparkSession:
@@ -27,15 +31,45 @@ def start_spark() -> SparkSession:
     return spark
 
 
+@contextmanager
+def large_data_paths(spark: SparkSession):
+    """Shrink every size limit, so that small tables take the paths meant for very large ones."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "ROWS_PER_SALT", 8)
+        patch.setattr(matrix, "PAGE_SIZE", 6)
+        patch.setattr(cold_start, "PLACES_PER_CELL", 2)
+        patch.setattr(top_matches, "BLOCK_SIZE", 4)
+        patch.setattr(top_matches, "USERS_PER_TILE", 16)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name in settings:
+                spark.conf.unset(name)
+
+
 def supplied_tables(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
     """Rows given as tuples or dicts; ``schema`` is DDL or the name of an input table."""
+    return spark.createDataFrame(_arrow_table(rows, schema), SCHEMAS.get(schema, schema))
+
+
+def write_table(folder: Path, name: str, rows) -> None:
+    pq.write_table(_arrow_table(rows, name), folder / f"{name}.parquet")
+
+
+def _arrow_table(rows, schema: str) -> pa.Table:
     struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
 
 
 def numbered(rows) -> list[tuple]:
@@ -56,15 +90,28 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Same column names, types and rows, in any order, with doubles equal up to rounding."""
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
-    assert _column_types(actual) == _column_types(expected)
+    assert _column_types(actual) == _column_types(expected), actual.schema
     assert_same_rows(actual, expected)
 
 
+def rmse_against_baseline(result: DataFrame, data_dir: str, column: str = "prediction") -> float:
+    """RMSE of a column on the labelled pairs, as a share of that of the mean training rating."""
+    spark = result.sparkSession
+    mean = read_table(spark, data_dir, "ratings").dropna().selectExpr("avg(stars)").first()[0]
+    truth = read_table(spark, data_dir, "candidate_pairs").select("seq", "stars")
+    ratio = f"sqrt(avg(pow(stars - {column}, 2)) / avg(pow(stars - {mean}, 2)))"
+    return result.join(truth, "seq").selectExpr(ratio).first()[0]
+
+
+def final_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual, expected) -> None:
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual, expected):
         assert _is_close(got, wanted), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:

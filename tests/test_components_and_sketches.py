@@ -1,0 +1,66 @@
+"""Results that SQL cannot state exactly, against brute force and true values."""
+
+import random
+from collections import defaultdict
+
+import numpy as np
+
+from starcast.plans import accuracy, accuracy_sql, profiling, profiling_sql, rating_tables
+from starcast.sources.tables import read_table
+from tests.support import assert_same_rows, numbered, run_sql, write_table
+
+
+def flooded_components(ratings) -> list[tuple]:
+    links = defaultdict(set)
+    for row in ratings.dropna().collect():
+        links["user", row.user_id].add(("business", row.business_id))
+        links["business", row.business_id].add(("user", row.user_id))
+    rows, unseen = [], set(links)
+    while unseen:
+        reached = [unseen.pop()]
+        for node in reached:
+            reached += links[node] & unseen
+            unseen -= links[node]
+        names = [name for kind, name in reached if kind == "business"]
+        rows += [(name, min(names), len(names), len(reached) - len(names)) for name in names]
+    return rows
+
+
+def assert_components_are_right(spark, data_dir):
+    expected = flooded_components(read_table(spark, data_dir, "ratings"))
+    assert_same_rows(rating_tables.rating_graph_components(spark, data_dir), expected)
+
+
+def test_components_of_odd_ratings(spark, odd_dir, as_if_large):
+    assert_components_are_right(spark, odd_dir)
+
+
+def test_components_without_ratings(spark, barren_dir):
+    assert_components_are_right(spark, barren_dir)
+
+
+def test_components_along_two_long_chains(spark, tmp_path):
+    names = [f"b{no}" for no in random.Random(0).sample(range(600), 600)]
+    rows = [(f"u{no}", names[no + step], 3.0) for no in range(599) for step in (0, 1) if no != 400]
+    write_table(tmp_path, "ratings", numbered([*rows, ("loner", "alone", 1.0)]))
+    assert_components_are_right(spark, str(tmp_path))
+
+
+def test_audience_estimates_are_close(spark, medium_dir, odd_dir):
+    for data_dir in (medium_dir, odd_dir):
+        found = profiling.approx_audience_sizes(spark, data_dir).toPandas()
+        exact = run_sql(data_dir, profiling_sql.EXACT_AUDIENCE_SIZES).to_pandas()
+        both = found.merge(exact, on=["category", "rating_count"])
+        assert len(both) == len(found) == len(exact)
+        assert np.allclose(both.rater_estimate, both.raters, rtol=0.03, atol=1)
+
+
+def test_error_quantiles_are_close_in_rank(spark, medium_dir):
+    errors = run_sql(medium_dir, accuracy_sql.ITEM_CF_ERRORS).to_pandas()
+    found = accuracy.approx_error_quantiles(spark, medium_dir).collect()
+    assert len(found) == 4 * (errors.route.nunique() + 1)
+    for route, percent, size, value in found:
+        group = errors.error if route == "all" else errors.error[errors.route == route]
+        assert size == len(group)
+        assert (group < value - 1e-6).sum() <= (percent / 100 + 0.001) * size + 1
+        assert (group <= value + 1e-6).sum() >= (percent / 100 - 0.001) * size - 1
