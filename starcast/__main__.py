@@ -1,42 +1,36 @@
-"""Command line: ``python -m starcast INPUT_FOLDER PAIRS OUTPUT`` scores pairs from raw files."""
+"""The command line: score pairs from raw files, or run any job on a folder of tables."""
 
 import argparse
-from collections.abc import Sequence
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+
+from starcast import plans
 from starcast.functions.errors import ERROR_BUCKETS
 from starcast.operators.boosting import BoostingSettings
 from starcast.operators.item_cf import CoRaters
 from starcast.plans.hybrid import FEED_PATTERNS, HybridSettings, predict_from_files
 from starcast.session import build_session
+from starcast.sources.storage import publish_table
 
 
-def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
-    defaults = HybridSettings()
-    parser = argparse.ArgumentParser(
-        prog="starcast",
-        description="Predict the stars of (user, business) pairs and write them as CSV.",
-        formatter_class=argparse.ArgumentDefaultsHelpFormatter,
-    )
-    add = parser.add_argument
-    add("input_folder", help=f"folder with {', '.join(FEED_PATTERNS.values())}")
-    add("pairs", help="headed CSV of user, business and, if known, the true stars")
-    add("output", help="folder for the predictions")
-    add("--work-dir", help="keep the loaded feeds, rejected lines and model here, and resume them")
-    add("--learning-rate", type=float, default=defaults.trees.learning_rate, help="of the trees")
-    add("--trees", type=int, default=defaults.trees.tree_count, help="number of trees")
-    add("--depth", type=int, default=defaults.trees.max_depth, help="depth of each tree")
-    add("--model-weight", type=float, default=defaults.model_weight, help="the trees' share")
-    add(
-        "--co-raters",
-        choices=[choice.value for choice in CoRaters],
-        default=defaults.co_raters.value,
-        help="whose ratings collaborative filtering compares",
-    )
-    return parser.parse_args(arguments)
+def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions in ``starcast.plans`` that take a session and a folder of tables."""
+    jobs = {}
+    for found in pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}."):
+        if "._" in found.name:
+            continue
+        for name, job in vars(importlib.import_module(found.name)).items():
+            is_own = inspect.isfunction(job) and job.__module__ == found.name
+            if is_own and name[0] != "_" and "data_dir" in inspect.signature(job).parameters:
+                jobs[name] = job
+    return jobs
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = parse_arguments(arguments)
+def predict(options: argparse.Namespace) -> None:
     settings = HybridSettings(
         BoostingSettings(options.learning_rate, options.trees, options.depth),
         CoRaters(options.co_raters),
@@ -52,5 +46,60 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(f"{name}: {report[name]}")
 
 
+def list_jobs(_: argparse.Namespace) -> None:
+    for name, job in find_jobs().items():
+        print(f"{name}: {job.__doc__.splitlines()[0]}")
+
+
+def run_job(options: argparse.Namespace) -> None:
+    job = find_jobs()[options.job]
+    folders = {"output_dir": options.output_dir, "model_dir": options.model_dir}
+    given = {name: folder for name, folder in folders.items() if folder}
+    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{options.job} takes no {', '.join(unknown)}")
+    result = job(build_session(), options.data_dir, **given)
+    if options.result:
+        publish_table(result, options.result)
+    else:
+        result.show(50, truncate=False)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="starcast", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    def command(name: str, action: Callable[[argparse.Namespace], None], purpose: str):
+        subparser = commands.add_parser(name, help=purpose, description=purpose)
+        subparser.set_defaults(action=action)
+        return subparser.add_argument
+
+    usual = HybridSettings()
+    add = command("predict", predict, "score pairs from raw files, write them as CSV and evaluate")
+    add("input_folder", help=f"folder with {', '.join(FEED_PATTERNS.values())}")
+    add("pairs", help="headed CSV of user, business and, if known, the true stars")
+    add("output", help="folder for the predictions")
+    add("--work-dir", help="keep the loaded feeds, rejected lines and model here, and resume them")
+    add("--learning-rate", type=float, default=usual.trees.learning_rate)
+    add("--trees", type=int, default=usual.trees.tree_count)
+    add("--depth", type=int, default=usual.trees.max_depth)
+    add("--model-weight", type=float, default=usual.model_weight, help="the trees' share")
+    add("--co-raters", choices=[who.value for who in CoRaters], default=usual.co_raters.value)
+
+    command("jobs", list_jobs, "list the jobs that run on a folder of Parquet tables")
+
+    add = command("run", run_job, "run one of those jobs")
+    add("job", choices=find_jobs(), metavar="job")
+    add("data_dir", help="folder of the input tables")
+    add("--result", help="write the result here as Parquet, in place of showing its first rows")
+    add("--output-dir", help="where a job that stores tables, models or checkpoints keeps them")
+    add("--model-dir", help="a saved tree model to use in place of fitting one")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = build_parser().parse_args(arguments)
+    options.action(options)
+
+
 if __name__ == "__main__":
     main()

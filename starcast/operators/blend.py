@@ -12,7 +12,9 @@ def blended(model_weight: float | Column = MODEL_WEIGHT) -> Column:
     return model_weight * F.col("model_score") + (1 - model_weight) * F.col("cf_score")
 
 
-def blend(filtered: DataFrame, modelled: DataFrame, model_weight: float = MODEL_WEIGHT) -> DataFrame:
+def blend(
+    filtered: DataFrame, modelled: DataFrame, model_weight: float = MODEL_WEIGHT
+) -> DataFrame:
     """Join two scorings of the same pair rows on ``seq``, never by position, and mix them.
 
     ``filtered`` brings the ids, ``route`` and ``prediction``; ``modelled`` brings ``model_score``.

@@ -18,7 +18,7 @@ from starcast.sources.storage import checkpointed, publish, read_text, write_tex
 
 # MLlib's trees take no nulls. A stand-in below every real value lets one split set them apart.
 MISSING = -1e9
-ROWS_PER_TASK = (5_000, 1_000_000)
+FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 5_000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ def feature_matrix(rows: DataFrame, names: Sequence[str] = FEATURES) -> DataFram
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted model together with the settings, and so the feature order, that it was fitted by."""
+    """A fitted model with its settings, which include the order of its features."""
 
     model: GBTRegressionModel
     settings: BoostingSettings
@@ -79,14 +79,15 @@ class BoostedTrees:
         return [math.sqrt(loss) for loss in self.model.evaluateEachIteration(vectors, "squared")]
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Publish the model at an unused path, whole or not at all."""
+        """Publish the model in place of any earlier one, whole or not at all."""
 
         def write(folder: str) -> None:
             self.model.write().session(spark).save(f"{folder}/trees")
             details = {"settings": asdict(self.settings), "training_rows": self.training_rows}
             write_text(spark, f"{folder}/model.json", json.dumps(details, indent=2))
+            write_text(spark, f"{folder}/_SUCCESS", "")
 
-        publish(spark, path, write)
+        publish(spark, path, write, replace=True)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BoostedTrees":
@@ -127,6 +128,5 @@ def _laid_out(training: DataFrame, size: int) -> DataFrame:
     repeatable. It also undoes any skew left by the joins that built the rows.
     """
     cores = training.sparkSession.sparkContext.defaultParallelism
-    fewest, most = ROWS_PER_TASK
-    tasks = max(min(cores, size // fewest), math.ceil(size / most))
+    tasks = max(min(cores, size // FEWEST_ROWS_PER_TASK), math.ceil(size / MOST_ROWS_PER_TASK))
     return training.repartition(tasks, "seq").sortWithinPartitions("seq", *PAIR)

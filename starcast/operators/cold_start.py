@@ -1,115 +1,49 @@
 """What can be said for users and businesses that have no ratings yet."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.geo import AXES, chord_km, position
 from starcast.functions.similarity import highest_first
 from starcast.operators.features import current_profiles
+from starcast.operators.nearby import sums_within
 from starcast.operators.ordering import top_per_group
 from starcast.operators.ratings import totals
-from starcast.operators.skew import lookup, task_count
+from starcast.operators.skew import lookup
 from starcast.sources.storage import stage
 
-# A grid cell with more distinct places than this is split rather than searched place by place.
-PLACES_PER_CELL = 256
-_SPLIT = 4
-_SMALLEST_CELL_KM = 1e-9
-_CELL = [f"cell_{axis}" for axis in AXES]
-
 
 def city_favourites(
     ratings: DataFrame, businesses: DataFrame, size: int = 10, min_ratings: int = 5
 ) -> DataFrame:
     """Each city's best-rated open businesses, to offer to a user about whom nothing is known."""
-    listed = current_profiles(businesses, "city", "is_open").where("city IS NOT NULL AND is_open = 1")
-    rated = totals(ratings, "business_id").where(F.col("rating_count") >= min_ratings)
-    order = [highest_first("mean_stars"), F.desc("rating_count"), "business_id"]
-    return top_per_group(rated.join(listed, "business_id"), ["city"], order, size, "list_rank").select(
-        "city", "list_rank", "business_id", "rating_count", "mean_stars"
+    qualified = (
+        totals(ratings, "business_id")
+        .where(F.col("rating_count") >= min_ratings)
+        .join(current_profiles(businesses, "city", "is_open"), "business_id")
+        .where("city IS NOT NULL AND is_open = 1")
     )
+    order = [highest_first("mean_stars"), F.desc("rating_count"), "business_id"]
+    best = top_per_group(qualified, ["city"], order, size, "list_rank")
+    return best.select("city", "list_rank", "business_id", "rating_count", "mean_stars")
 
 
-def nearby_estimates(ratings: DataFrame, businesses: DataFrame, radius_km: float = 1.0) -> DataFrame:
-    """For each unrated business, how many rated ones lie within the radius and their mean mean."""
+def nearby_estimates(ratings: DataFrame, businesses: DataFrame, radius_km: float = 1) -> DataFrame:
+    """For each unrated business, the number and average mean of the rated ones near it."""
     placed = stage(
         current_profiles(businesses, "latitude", "longitude")
         .join(totals(ratings, "business_id"), "business_id", "left")
         .withColumns(position(F.col("latitude"), F.col("longitude")))
-        .select("business_id", "mean_stars", *AXES),
+        .select("business_id", "mean_stars", F.struct(*AXES).alias("centre")),
         "places",
     )
-    rated = (
-        placed.where("mean_stars IS NOT NULL AND x IS NOT NULL")
-        .groupBy(*AXES)
-        .agg(F.count("*").alias("count"), F.sum("mean_stars").alias("total"))
+    rated, unrated = placed.where("mean_stars IS NOT NULL"), placed.where("mean_stars IS NULL")
+    on_the_map = "centre.x IS NOT NULL"
+    sums = sums_within(
+        unrated.where(on_the_map).select("centre").distinct(),
+        rated.where(on_the_map).selectExpr("centre.*", "1 AS count", "mean_stars AS total"),
+        chord_km(radius_km),
     )
-    unrated = placed.where("mean_stars IS NULL").select("business_id", F.struct(*AXES).alias("centre"))
-    centres = unrated.where("centre.x IS NOT NULL").select("centre").distinct()
-    return lookup(unrated, (_sums_within(centres, rated, chord_km(radius_km)), "centre")).selectExpr(
+    return lookup(unrated, (sums, "centre")).selectExpr(
         "business_id", "coalesce(count, 0) AS nearby_count", "total / count AS estimate"
     )
-
-
-def _sums_within(centres: DataFrame, places: DataFrame, reach: float) -> DataFrame:
-    """Sum ``count`` and ``total`` over the places within ``reach`` of each ``centre``.
-
-    A centre looks only at the grid cells around it. A cell wholly within reach counts through its
-    sums, and one wholly outside is skipped. A cell on the edge is searched place by place if it is
-    sparse, and split if it is crowded. So a dense town centre is never compared pair by pair.
-    """
-    size = 2.001 * reach
-    visits = centres
-    for axis in AXES:
-        first, last = (f"floor((centre.{axis} {sign} {size}D / 2) / {size}D)" for sign in "-+")
-        visits = visits.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
-    places = places.withColumns(_cell_of(size))
-    cells = _summarise(places, _CELL, size)
-    visits = lookup(visits, (cells, _CELL), how="inner")
-
-    def in_reach(gap: str) -> str:
-        gaps = [gap.format(axis=axis) for axis in AXES]
-        return " + ".join(f"{each} * {each}" for each in gaps) + f" <= {reach * reach}D"
-
-    partly = in_reach("greatest(low_{axis} - centre.{axis}, centre.{axis} - high_{axis}, 0)")
-    wholly = in_reach("greatest(centre.{axis} - low_{axis}, high_{axis} - centre.{axis})")
-    found = []
-    while True:
-        on_edge = visits.where(f"{partly} AND NOT {wholly}")
-        sparse = on_edge.where("NOT crowded").select("centre", *_CELL)
-        searched = lookup(sparse, (places, _CELL), how="inner")
-        found += [visits.where(wholly), searched.where(in_reach("({axis} - centre.{axis})"))]
-        crowded = cells.where("crowded").select(*_CELL)
-        if crowded.isEmpty():
-            break
-        size /= _SPLIT
-        parent = {name: f"parent_{name}" for name in _CELL}
-        places = lookup(places.select(*_CELL, *AXES, "count", "total"), (crowded, _CELL), how="left_semi")
-        places = stage(places.withColumnsRenamed(parent).withColumns(_cell_of(size)), "places")
-        cells = _summarise(places, [*parent.values(), *_CELL], size)
-        deeper = on_edge.where("crowded").select("centre", *_CELL).withColumnsRenamed(parent)
-        deeper = stage(deeper.repartition(task_count(deeper), "centre"), "visits")
-        visits = lookup(deeper, (cells, list(parent.values())), how="inner")
-
-    return (
-        reduce(DataFrame.union, [rows.select("centre", "count", "total") for rows in found])
-        .groupBy("centre")
-        .agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
-    )
-
-
-def _cell_of(size: float) -> dict:
-    return {f"cell_{axis}": F.expr(f"floor({axis} / {size}D)") for axis in AXES}
-
-
-def _summarise(places: DataFrame, cell: list[str], size: float) -> DataFrame:
-    summary = places.groupBy(*cell).agg(
-        F.expr("sum(count) AS count"),
-        F.expr("sum(total) AS total"),
-        F.expr(f"count(*) > {PLACES_PER_CELL} AND {size > _SMALLEST_CELL_KM} AS crowded"),
-        *[F.expr(f"min({axis}) AS low_{axis}") for axis in AXES],
-        *[F.expr(f"max({axis}) AS high_{axis}") for axis in AXES],
-    )
-    return stage(summary, "cells")

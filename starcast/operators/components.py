@@ -22,10 +22,10 @@ def business_components(ratings: DataFrame) -> DataFrame:
     # Tying each business to its raters' most popular one links the same businesses as all pairs
     # would, with one edge per rating at most.
     anchors = stage(
-        rated.groupBy("user_id").agg(F.max_by("node", "rating_count").alias("anchor")), "anchors"
+        rated.groupBy("user_id").agg(F.max_by("node", "rating_count").alias("other")), "anchors"
     )
-    edges = lookup(rated, (anchors, "user_id"), skew_of=ratings).selectExpr("node", "anchor AS other")
-    users = anchors.groupBy(F.col("anchor").alias("node")).agg(F.count("*").alias("users"))
+    edges = lookup(rated, (anchors, "user_id"), skew_of=ratings).select("node", "other")
+    users = anchors.groupBy(F.col("other").alias("node")).agg(F.count("*").alias("users"))
     members = stage(
         businesses.join(component_labels(edges), "node", "left")
         .join(users, "node", "left")
@@ -47,10 +47,10 @@ def component_labels(edges: DataFrame) -> DataFrame:
     order (Bögeholz et al., ICDE 2020). That removes a constant share of the nodes in expectation,
     so even one long chain takes only a logarithmic number of passes, over ever fewer edges.
     """
+    both_ways = "stack(2, node, other, other, node) AS (node, other)"
     merges = []
     for pass_no in count():
-        links = edges.where("node != other").selectExpr("stack(2, node, other, other, node) AS (node, other)")
-        links = stage(links.distinct(), "links")
+        links = stage(edges.where("node != other").selectExpr(both_ways).distinct(), "links")
         if links.isEmpty():
             break
         merged = (

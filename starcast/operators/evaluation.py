@@ -4,17 +4,19 @@
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.errors import absolute_error, error_summary, rmse
 from starcast.functions.similarity import highest_first
-from starcast.operators import item_cf
+from starcast.operators import item_cf, user_cf
 from starcast.operators.matrix import REQUEST, RatingMatrix
 from starcast.operators.ordering import top_per_group
 from starcast.operators.ratings import PAIR, RATING, labelled, usable
 from starcast.operators.skew import lookup, task_count
+from starcast.session import side_by_side
 from starcast.sources.storage import stage
 
 ERROR_DECIMALS = 9
@@ -23,11 +25,9 @@ ERROR_DECIMALS = 9
 def prediction_errors(pairs: DataFrame, predictions: DataFrame) -> DataFrame:
     """Add ``prediction`` and absolute ``error`` to each labelled pair; null where it has none.
 
-    A pair that is predicted on several lines is still matched once, with their mean.
+    A pair that is predicted on several lines is matched once; if they differ, with the highest.
     """
-    once = predictions.groupBy(*PAIR).agg(
-        F.expr("if(min(prediction) = max(prediction), min(prediction), avg(prediction)) AS prediction")
-    )
+    once = predictions.groupBy(*PAIR).agg(F.max("prediction").alias("prediction"))
     return lookup(labelled(pairs), (once, PAIR)).select(
         *pairs.columns, "prediction", absolute_error().alias("error")
     )
@@ -39,6 +39,35 @@ def error_report(errors: DataFrame) -> DataFrame:
     return errors.agg(evaluated, F.count_if(F.isnull("error")).alias("unmatched_rows"), *measures)
 
 
+def compare_predictors(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
+    """RMSE and MAE on the labelled pairs of each ``method`` that needs only the ratings."""
+    pairs = labelled(pairs)
+    filtering = {
+        "item_cf": partial(item_cf.predict, matrix, pairs),
+        "item_cf_one_star": partial(item_cf.predict, matrix, pairs, item_cf.CoRaters.ONE_STAR),
+        "user_cf": partial(user_cf.predict, matrix, pairs),
+    }
+    rows = matrix.with_means(pairs).selectExpr(
+        "seq",
+        "stars",
+        "overall_mean",
+        "coalesce(user_mean, overall_mean) AS user_mean",
+        "coalesce(business_mean, overall_mean) AS business_mean",
+    )
+    for method, predicted in zip(filtering, side_by_side(pairs.sparkSession, *filtering.values())):
+        rows = rows.join(predicted.selectExpr("seq", f"prediction AS {method}"), "seq")
+    results = [
+        F.struct(
+            F.lit(method).alias("method"),
+            F.count("*").alias("evaluated_rows"),
+            rmse(absolute_error(method)).alias("rmse"),
+            F.avg(absolute_error(method)).alias("mae"),
+        )
+        for method in ("overall_mean", "user_mean", "business_mean", *filtering)
+    ]
+    return rows_of_aggregates(rows, results)
+
+
 def errors_by_segment(predicted: DataFrame, user_totals: DataFrame) -> DataFrame:
     """RMSE and histogram per route and band of the user's number of ratings."""
     band = F.expr("""

@@ -33,7 +33,8 @@ def value_totals(rows: DataFrame, lookups: FeatureLookups, amounts: dict[str, st
         .unpivot(list(amounts), None, "feature", "value")
         for table, key in sides
     )
-    return by_user.union(by_business).where("value IS NOT NULL").groupBy("feature", "value").agg(*sums)
+    values = by_user.union(by_business).where("value IS NOT NULL")
+    return values.groupBy("feature", "value").agg(*sums)
 
 
 def statistics(rows: DataFrame, lookups: FeatureLookups) -> DataFrame:
@@ -41,7 +42,8 @@ def statistics(rows: DataFrame, lookups: FeatureLookups) -> DataFrame:
     amounts = {"n": "1", "labels": "label", "squares": "label * label"}
     values = stage(value_totals(rows, lookups, amounts), "feature_values")
     means = values.groupBy("feature").agg(
-        F.expr("sum(n * value) / sum(n) AS mean_value"), F.expr("sum(labels) / sum(n) AS mean_label")
+        F.expr("sum(n * value) / sum(n) AS mean_value"),
+        F.expr("sum(labels) / sum(n) AS mean_label"),
     )
     # One row per feature. Centring on it keeps the spread accurate for values far from zero.
     summary = (
@@ -92,10 +94,9 @@ def shift(training: DataFrame, scoring: DataFrame, lookups: FeatureLookups) -> D
         size = table.selectExpr("count(*)").scalar()
         return (1 - F.try_divide(F.coalesce(side, F.lit(0)), size)).alias(f"{side}_null_share")
 
-    return (
-        _feature_names(training.sparkSession)
-        .join(gaps, "feature", "left")
-        .select("feature", null_share("training", training), null_share("scoring", scoring), "max_gap")
+    every_feature = _feature_names(training.sparkSession).join(gaps, "feature", "left")
+    return every_feature.select(
+        "feature", null_share("training", training), null_share("scoring", scoring), "max_gap"
     )
 
 
@@ -176,7 +177,7 @@ def attribute_census(businesses: DataFrame, ratings: DataFrame) -> DataFrame:
     )
     is_true = f"value = '{TRUE_TEXT}'"
     census = (
-        rated.selectExpr("explode(attributes) AS (attribute_key, value)", "rating_count", "star_total")
+        rated.selectExpr("*", "explode(attributes) AS (attribute_key, value)")
         .groupBy("attribute_key")
         .agg(
             F.expr("count(*) AS business_count"),
@@ -187,13 +188,13 @@ def attribute_census(businesses: DataFrame, ratings: DataFrame) -> DataFrame:
         )
     )
     everything = rated.selectExpr("struct(sum(rating_count) AS ratings, sum(star_total) AS stars)")
-    return census.withColumn("overall", everything.scalar()).selectExpr(
+    return census.withColumn("whole", everything.scalar()).selectExpr(
         "attribute_key",
         "business_count",
         "true_count",
         "distinct_values",
         "try_divide(true_stars, true_ratings) AS mean_stars_true",
-        "try_divide(overall.stars - true_stars, overall.ratings - true_ratings) AS mean_stars_other",
+        "try_divide(whole.stars - true_stars, whole.ratings - true_ratings) AS mean_stars_other",
     )
 
 
@@ -214,7 +215,7 @@ def audience_sizes(ratings: DataFrame, businesses: DataFrame, sketch_bits: int =
     listed = current_profiles(businesses, "categories")
     return (
         audiences.join(listed, "business_id")
-        .select(F.explode(category_names(F.col("categories"))).alias("category"), "ratings", "raters")
+        .withColumn("category", F.explode(category_names(F.col("categories"))))
         .groupBy("category")
         .agg(
             F.sum("ratings").alias("rating_count"),
@@ -229,4 +230,4 @@ def _with_row_share(groups: DataFrame) -> DataFrame:
 
 
 def _feature_names(spark: SparkSession) -> DataFrame:
-    return spark.range(1).select(F.explode(F.lit(list(FEATURES))).alias("feature"))
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(FEATURES))).alias("feature"))

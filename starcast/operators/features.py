@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions import business as decode
@@ -52,7 +52,11 @@ FLAG_ATTRIBUTES = {
 REVIEW_FIELDS = ("stars", "useful", "funny", "cool")
 
 USER_FEATURES = tuple(f"u_{field}" for field in USER_FIELDS)
-BUSINESS_FEATURES = (*(f"b_{field}" for field in BUSINESS_FIELDS), "b_price_range", *FLAG_ATTRIBUTES)
+BUSINESS_FEATURES = (
+    *(f"b_{field}" for field in BUSINESS_FIELDS),
+    "b_price_range",
+    *FLAG_ATTRIBUTES,
+)
 REVIEW_FEATURES = tuple(f"r_{field}" for field in REVIEW_FIELDS)
 FEATURES = (*USER_FEATURES, *BUSINESS_FEATURES, *REVIEW_FEATURES)
 EXTRA_FEATURES = ("tip_likes", "category_count", "weekly_hours", "parking_options")
@@ -63,7 +67,7 @@ def as_features(prefix: str, fields: tuple[str, ...]) -> list[str]:
     return [f"double({field}) AS {prefix}_{field}" for field in fields]
 
 
-def current_profiles(businesses: DataFrame, *columns) -> DataFrame:
+def current_profiles(businesses: DataFrame, *columns: Column | str) -> DataFrame:
     """``business_id`` and the given columns or expressions, from each business's last row."""
     rows = businesses.select("business_id", "seq", *columns)
     return latest_per_key(rows, ["business_id"]).drop("seq")
@@ -115,7 +119,10 @@ def previous_reviews(reviews: DataFrame) -> DataFrame:
     """
     seen = f"struct(written_at, seq, {', '.join(as_features('r', REVIEW_FIELDS))})"
     timeline = reviews.where("user_id IS NOT NULL AND written_at IS NOT NULL").selectExpr(
-        "user_id", "written_at", "seq", f"stack(2, false, NULL, true, {seen}) AS (is_seen, previous)"
+        "user_id",
+        "written_at",
+        "seq",
+        f"stack(2, false, NULL, true, {seen}) AS (is_seen, previous)",
     )
     return (
         running_max(timeline, ["user_id"], ["written_at", "is_seen", "seq"], "previous")
@@ -131,12 +138,9 @@ def previous_reviews(reviews: DataFrame) -> DataFrame:
 
 def profile_vectors(pairs: DataFrame, profiles: DataFrame, businesses: DataFrame) -> DataFrame:
     """Add ``features``, the user's and then the business's; pairs that lack a profile drop out."""
-    return lookup(
-        pairs,
-        (user_features(profiles), "user_id"),
-        (business_features(businesses), "business_id"),
-        how="inner",
-    ).selectExpr(*pairs.columns, f"array({', '.join(USER_FEATURES + BUSINESS_FEATURES)}) AS features")
+    sides = (user_features(profiles), "user_id"), (business_features(businesses), "business_id")
+    vector = F.expr(f"array({', '.join(USER_FEATURES + BUSINESS_FEATURES)}) AS features")
+    return lookup(pairs, *sides, how="inner").select(*pairs.columns, vector)
 
 
 def with_extra_features(pairs: DataFrame, tips: DataFrame, businesses: DataFrame) -> DataFrame:

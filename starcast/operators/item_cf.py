@@ -68,8 +68,9 @@ def predict_approximately(
     taken = f"least(size(entries), int(ceil({neighbours} / page_count)))"
     # Steps of the golden ratio make the pages of one history start at well-spread places.
     start = "((0.5D + page_no * 0.6180339887D) % 1)"
+    by_stars = "(x, y) -> int(sign(if(x.stars = y.stars, x.key - y.key, x.stars - y.stars)))"
     stand_ins = f"""filter(
-        array_sort(entries, (x, y) -> int(sign(if(x.stars = y.stars, x.key - y.key, x.stars - y.stars)))),
+        array_sort(entries, {by_stars}),
         (entry, no) -> floor((no + 1) * {taken} / size(entries) + {start})
                        > floor(no * {taken} / size(entries) + {start})
     )"""
@@ -113,9 +114,9 @@ def requested_co_ratings(
     wanted = matrix.neighbours(requests).selectExpr("target.key AS key_a", "neighbour.key AS key_b")
     wanted = stage(wanted.distinct(), "wanted")
     counted = "true" if co_raters is CoRaters.ALL else "stars_b = 1"
-    found = lookup(matrix.co_ratings(requests, wanted, counted), (wanted, KEY_PAIR), how="left_semi")
+    found = matrix.co_ratings(requests, wanted, counted)
     return matrix.with_ids(
-        found.selectExpr(
+        lookup(found, (wanted, KEY_PAIR), how="left_semi").selectExpr(
             "key_a AS business_key",
             "key_b AS neighbour_key",
             "rater.key AS user_key",

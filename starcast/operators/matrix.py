@@ -99,7 +99,7 @@ class RatingMatrix:
         return stage(known.repartition(task_count(pairs), "user_key", "target"), "requests")
 
     def neighbours(self, requests: DataFrame, entries: str = "entries") -> DataFrame:
-        """One row per request and business that its user rated: ``rater``, ``target``, ``neighbour``.
+        """Per request and business that its user rated: ``rater``, ``target`` and ``neighbour``.
 
         A target that the user has rated is its own neighbour. ``entries`` is SQL that may narrow
         down each page's entries first.

@@ -46,4 +46,5 @@ class ModelRegistry:
         return BoostedTrees.load(self.spark, f"{self.path}/models/{name}")
 
     def _promotions(self) -> list[str]:
-        return [name for name in child_names(self.spark, f"{self.path}/promotions") if name.isdigit()]
+        names = child_names(self.spark, f"{self.path}/promotions")
+        return [name for name in names if name.isdigit()]

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.operators.skew import task_count
 from starcast.sources.storage import stage
 
 Order = Sequence[Column | str]
@@ -100,4 +101,6 @@ def _running(
         overall = F.coalesce(f"_all_{name}", aggregate(name).over(whole))
         results += [running.alias(name), overall.alias(f"{name}_overall")]
     others = [name for name in rows.columns if name not in columns]
-    return sliced.join(F.broadcast(carried), piece, "left").select(*others, *results)
+    # Hashing could put several full slices of one group into the same task.
+    one_per_task = sliced.repartitionById(task_count(sliced), "_slice")
+    return one_per_task.join(F.broadcast(carried), piece, "left").select(*others, *results)

@@ -41,9 +41,10 @@ def totals(ratings: DataFrame, key: str) -> DataFrame:
 
 def totals_by_kind(ratings: DataFrame) -> DataFrame:
     """Counts and star totals of users and businesses in one table, from one pass."""
+    both_kinds = "stack(2, 'user', user_id, 'business', business_id) AS (kind, entity_id)"
     return (
         usable(ratings)
-        .selectExpr("stack(2, 'user', user_id, 'business', business_id) AS (kind, entity_id)", "stars")
+        .selectExpr(both_kinds, "stars")
         .groupBy("kind", "entity_id")
         .agg(F.expr("count(*) AS rating_count"), F.expr("sum(stars) AS star_total"))
     )
@@ -61,16 +62,11 @@ def with_means(pairs: DataFrame, users: DataFrame, businesses: DataFrame) -> Dat
     the business's mean, else the user's, else the ``overall_mean``. Any further columns of the two
     tables come along.
     """
-
-    def means(entity_totals: DataFrame, name: str) -> DataFrame:
-        return entity_totals.drop("rating_count", "star_total").withColumnRenamed("mean_stars", name)
-
+    sums = ["rating_count", "star_total"]
+    user_means = users.drop(*sums).withColumnRenamed("mean_stars", "user_mean")
+    business_means = businesses.drop(*sums).withColumnRenamed("mean_stars", "business_mean")
     return (
-        lookup(
-            pairs,
-            (means(users, "user_mean"), "user_id"),
-            (means(businesses, "business_mean"), "business_id"),
-        )
+        lookup(pairs, (user_means, "user_id"), (business_means, "business_id"))
         .withColumn("overall_mean", overall_mean(businesses))
         .withColumn("fallback_stars", F.coalesce("business_mean", "user_mean", "overall_mean"))
     )

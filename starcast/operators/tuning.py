@@ -48,20 +48,20 @@ def error_curve(trees: BoostedTrees, training: DataFrame, held_out: DataFrame) -
     """``training_rmse`` and held-out ``rmse`` of the model cut off after each ``tree_count``."""
     spark = training.sparkSession
     fitted, unseen = side_by_side(
-        spark, lambda: trees.rmse_by_tree_count(training), lambda: trees.rmse_by_tree_count(held_out)
-    )
-    return _numbered(spark, "tree_count", training_rmse=fitted, rmse=unseen).withColumn(
-        "rmse", F.col("rmse").cast("double")
+        spark,
+        lambda: trees.rmse_by_tree_count(training),
+        lambda: trees.rmse_by_tree_count(held_out),
     )
+    curve = _numbered(spark, "tree_count", training_rmse=fitted, rmse=unseen)
+    return curve.withColumn("rmse", F.col("rmse").cast("double"))
 
 
 def importances(spark: SparkSession, trees: BoostedTrees) -> DataFrame:
     """Each feature's share of the squared error that the trees' splits remove, and its rank."""
     shares = trees.model.featureImportances.toArray().tolist()
     rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature_no"))
-    return _numbered(spark, "feature_no", feature=trees.settings.features, importance=shares).select(
-        "feature", "feature_no", "importance", rank.alias("importance_rank")
-    )
+    rows = _numbered(spark, "feature_no", feature=trees.settings.features, importance=shares)
+    return rows.select("feature", "feature_no", "importance", rank.alias("importance_rank"))
 
 
 def blend_errors(scored: DataFrame, weights_bp: Sequence[int]) -> DataFrame:

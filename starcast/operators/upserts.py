@@ -41,7 +41,7 @@ class RatingStore:
 
 
 class BusinessFeatureStore:
-    """Each business's features, with a ``status`` that says how they relate to the starting ones."""
+    """Each business's features, with a ``status`` that relates them to the starting table."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, ["business_id"])

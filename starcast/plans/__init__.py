@@ -1,6 +1,9 @@
 """Batch jobs. Each takes a session and the folder of input tables, and returns its result.
 
 A job that stores something also takes ``output_dir``. Without one it writes to scratch space, which
-lasts as long as the application. Beside most modules, a ``*_sql`` module states the same results in
-plain DuckDB SQL; the tests hold each job to it.
+lasts as long as the application. A job that applies the tree model fits one unless ``model_dir``
+names a saved one.
+
+Beside most modules, a ``*_sql`` module states the same results in plain DuckDB SQL, and the tests
+hold each job to it.
 """

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.operators import boosting
+from starcast.operators.boosting import BoostedTrees
 from starcast.operators.features import FeatureLookups
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import labelled
@@ -28,3 +30,12 @@ def feature_lookups(spark: SparkSession, data_dir: str) -> FeatureLookups:
         read_table(spark, data_dir, "businesses"),
         read_table(spark, data_dir, "reviews"),
     )
+
+
+def tree_model(
+    spark: SparkSession, data_dir: str, lookups: FeatureLookups, model_dir: str | None = None
+) -> BoostedTrees:
+    """The model saved in ``model_dir``, or else the standard one fitted to the ratings."""
+    if model_dir:
+        return BoostedTrees.load(spark, model_dir)
+    return boosting.fit(lookups.training_table(read_table(spark, data_dir, "ratings")))

@@ -57,12 +57,14 @@ FROM ({ITEM_CF_ERRORS}) GROUP BY ALL
 
 WORST_PREDICTED_BUSINESSES = f"""
 WITH businesses AS (
-    SELECT business_id, count(*) AS evaluated_rows, sum(pow(prediction - stars, 2)) AS squared_error,
+    SELECT business_id, count(*) AS evaluated_rows,
+           sum(pow(prediction - stars, 2)) AS squared_error,
            round(avg(prediction - stars), 9) AS mean_error
     FROM ({ITEM_CF_ERRORS}) WHERE business_id IS NOT NULL GROUP BY ALL
 )
 SELECT business_id,
-       row_number() OVER (ORDER BY round(squared_error, 6) DESC, business_id)::INTEGER AS error_rank,
+       row_number() OVER (ORDER BY round(squared_error, 6) DESC, business_id)::INTEGER
+           AS error_rank,
        evaluated_rows, squared_error, mean_error
 FROM businesses QUALIFY error_rank <= 100
 """

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starcast.functions import business as decode
 from starcast.operators import features
 from starcast.operators.ratings import PAIR
-from starcast.plans.inputs import feature_lookups, pairs_to_score
+from starcast.plans._inputs import feature_lookups, pairs_to_score
 from starcast.sources.storage import publish_table, scratch_path
 from starcast.sources.tables import read_table
 

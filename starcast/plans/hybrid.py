@@ -1,5 +1,6 @@
 """The hybrid recommender from end to end: boosted trees blended with item-based filtering."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,13 +14,19 @@ from starcast.operators.boosting import BoostedTrees, BoostingSettings
 from starcast.operators.features import FeatureLookups
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import PAIR, labelled
-from starcast.plans.inputs import feature_lookups, labelled_pairs, pairs_to_score
+from starcast.plans._inputs import feature_lookups, labelled_pairs, pairs_to_score
 from starcast.session import side_by_side
 from starcast.sources import feeds
 from starcast.sources.exports import read_predictions, write_predictions
 from starcast.sources.lines import land_files
-from starcast.sources.storage import exists, matches_anything, resumable_table, scratch_path
-from starcast.sources.tables import read_table
+from starcast.sources.storage import (
+    claim_folder,
+    exists,
+    matches_anything,
+    resumable_table,
+    scratch_path,
+)
+from starcast.sources.tables import read_table, table_path
 
 # Where each feed lies in an input folder. A match may be a file or a folder of files.
 FEED_PATTERNS = {
@@ -29,6 +36,7 @@ FEED_PATTERNS = {
     "review": "review*.json",
     "tip": "tip*.json",
 }
+INPUT_TABLES = ("ratings", "candidate_pairs", "user_profiles", "businesses", "reviews")
 BLEND_WEIGHTS_BP = (0, 2_500, 5_000, 7_500, 9_000, 9_999, 10_000)
 
 
@@ -60,12 +68,12 @@ def predict_in_stages(
     """Score every row of ``pairs``, publishing each finished stage under ``folder``.
 
     Run again on the same folder, the job takes up the stages that are there and does only the rest.
-    So a folder belongs to one set of inputs and settings.
+    So a folder belongs to one set of inputs and settings, which ``claim_folder`` can enforce.
     """
     spark = ratings.sparkSession
     pairs = pairs.select("seq", *PAIR)
 
-    def stored(name: str, build) -> DataFrame:
+    def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return resumable_table(spark, f"{folder}/{name}", build)
 
     def model() -> BoostedTrees:
@@ -109,6 +117,7 @@ def predict_from_files(
     # The standard features use no tips, so a delivery may come without them.
     if not matches_anything(spark, paths["tip"]):
         del paths["tip"]
+    claim_folder(spark, work_dir, list(paths.values()), settings)
 
     lines = land_files(spark, paths)
     loads = {
@@ -123,7 +132,7 @@ def predict_from_files(
     write_predictions(scored, output_path)
     has_labels = not labelled(rows["pairs"]).isEmpty()
     report = evaluate_file(rows["pairs"], output_path).first() if has_labels else None
-    scores = [F.min(name).alias(name) for name in ("route", "cf_score", "model_score", "prediction")]
+    scores = [F.min(name).alias(name) for name in scored.drop("seq", *PAIR).columns]
     return FileRun(scored.groupBy(*PAIR).agg(F.count("*").alias("line_count"), *scores), report)
 
 
@@ -153,11 +162,14 @@ def hybrid_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the hybrid prediction of every candidate pair, resuming any run in ``output_dir``."""
+    folder, settings = output_dir or scratch_path(spark, "hybrid"), HybridSettings()
+    claim_folder(spark, folder, [table_path(data_dir, name) for name in INPUT_TABLES], settings)
     return predict_in_stages(
         read_table(spark, data_dir, "ratings"),
         pairs_to_score(spark, data_dir),
         feature_lookups(spark, data_dir),
-        output_dir or scratch_path(spark, "hybrid"),
+        folder,
+        settings,
     )
 
 

@@ -1,12 +1,6 @@
 """The results of ``loading`` in plain DuckDB SQL."""
 
-from starcast.sources.feeds import (
-    BUSINESS_PROFILES,
-    REVIEWS,
-    TIPS,
-    USER_PROFILES,
-    JsonFeed,
-)
+from starcast.sources.feeds import BUSINESS_PROFILES, REVIEWS, TIPS, USER_PROFILES, JsonFeed
 
 _FIELD = '("(?:[^"]|"")*"|[^,]*)'
 
@@ -25,7 +19,9 @@ SELECT seq, feed, file_name, is_header, field[1] AS user_id, field[2] AS busines
 FROM fields
 """
 
-_CSV_PAIRS = f"SELECT seq, user_id, business_id, stars FROM ({CSV_ROWS}) WHERE is_pair AND NOT is_header"
+_CSV_PAIRS = f"""
+SELECT seq, user_id, business_id, stars FROM ({CSV_ROWS}) WHERE is_pair AND NOT is_header
+"""
 LOADED_TRAINING_RATINGS = f"{_CSV_PAIRS} AND feed = 'train' AND stars IS NOT NULL"
 LOADED_CANDIDATE_PAIRS = f"{_CSV_PAIRS} AND feed = 'pairs'"
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.operators import feature_reports
 from starcast.operators.features import training_rows
 from starcast.operators.ratings import PAIR
-from starcast.plans.inputs import feature_lookups, labelled_pairs, pairs_to_score
+from starcast.plans._inputs import feature_lookups, labelled_pairs, pairs_to_score
 from starcast.sources.tables import read_table
 
 

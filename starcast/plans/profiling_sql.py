@@ -56,7 +56,8 @@ GROUP BY feature
 
 FEATURE_SHIFT = f"""
 WITH counts AS (
-    SELECT feature, value, count(*) FILTER (is_training) AS t, count(*) FILTER (NOT is_training) AS s
+    SELECT feature, value,
+           count(*) FILTER (is_training) AS t, count(*) FILTER (NOT is_training) AS s
     FROM (
         SELECT {_CELLS}, true AS is_training FROM ({TRAINING_FEATURE_TABLE})
         UNION ALL
@@ -85,7 +86,8 @@ WITH sorted AS (
     FROM (SELECT {_CELLS} FROM ({TRAINING_FEATURE_TABLE})) WHERE value IS NOT NULL GROUP BY feature
 )
 SELECT feature, unnest(range(1, 32))::INTEGER AS cut_no, value_count,
-       unnest([ascending[ceil(cut * value_count / 32)::BIGINT] FOR cut IN range(1, 32)]) AS cut_value
+       unnest([ascending[ceil(cut * value_count / 32)::BIGINT] FOR cut IN range(1, 32)])
+           AS cut_value
 FROM sorted
 """
 
@@ -94,7 +96,9 @@ WITH entries AS (
     SELECT unnest(map_keys(attributes)) AS attribute_key, unnest(map_values(attributes)) AS value
     FROM {CURRENT_BUSINESSES}
 ),
-rated AS (SELECT attributes, label FROM {TRAINING_ROWS} JOIN {CURRENT_BUSINESSES} USING (business_id))
+rated AS (
+    SELECT attributes, label FROM {TRAINING_ROWS} JOIN {CURRENT_BUSINESSES} USING (business_id)
+)
 SELECT attribute_key, count(*) AS business_count, count(*) FILTER (value = 'True') AS true_count,
        count(DISTINCT value) AS distinct_values,
        (SELECT avg(label) FROM rated WHERE attributes[attribute_key] = 'True') AS mean_stars_true,

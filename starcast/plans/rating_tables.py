@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import ratings
 from starcast.operators.components import business_components
-from starcast.plans.inputs import pairs_to_score
+from starcast.plans._inputs import pairs_to_score
 from starcast.sources.exports import write_sorted_pairs
 from starcast.sources.storage import scratch_path
 from starcast.sources.tables import read_table

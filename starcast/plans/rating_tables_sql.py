@@ -71,6 +71,7 @@ LEFT JOIN standing s USING (user_id, business_id)
 
 SORTED_PAIRS = """
 SELECT seq, user_id, business_id,
-       row_number() OVER (ORDER BY user_id NULLS FIRST, business_id NULLS FIRST, seq) AS sort_position
+       row_number() OVER (ORDER BY user_id NULLS FIRST, business_id NULLS FIRST, seq)
+           AS sort_position
 FROM candidate_pairs
 """

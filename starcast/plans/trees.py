@@ -11,12 +11,12 @@ from starcast.operators import boosting, features, leaves, tuning
 from starcast.operators.boosting import BoostedTrees, BoostingSettings
 from starcast.operators.model_registry import ModelRegistry
 from starcast.operators.ratings import PAIR, RATING, usable
-from starcast.plans.inputs import feature_lookups, labelled_pairs, pairs_to_score
+from starcast.plans._inputs import feature_lookups, labelled_pairs, pairs_to_score, tree_model
 from starcast.session import side_by_side
 from starcast.sources.storage import scratch_path
 from starcast.sources.tables import read_table
 
-LEARNING_RATE_PERCENTS = (5, 10, 23, 30, 50)
+RATE_PERCENTS = (5, 10, 23, 30, 50)
 CURVE_TREE_COUNT = 50
 FEATURE_SETS = {
     "user": features.USER_FEATURES,
@@ -27,20 +27,31 @@ FEATURE_SETS = {
 }
 
 
-def boosted_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the trees and score every pair, including those without features."""
-    trees, scoring = _model_and_scoring_table(spark, data_dir)
-    return trees.score(scoring).select("seq", *PAIR, "has_features", "model_score")
+def boosted_tree_predictions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Score every pair with the boosted trees, including pairs without features."""
+    lookups = feature_lookups(spark, data_dir).staged()
+    trees = tree_model(spark, data_dir, lookups, model_dir)
+    scored = trees.score(lookups.scoring_table(pairs_to_score(spark, data_dir)))
+    return scored.select("seq", *PAIR, "has_features", "model_score")
 
 
-def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_explanations(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Split each pair's tree score into a common base and one contribution per feature."""
-    return leaves.explain(*_model_and_scoring_table(spark, data_dir))
+    lookups = feature_lookups(spark, data_dir).staged()
+    trees = tree_model(spark, data_dir, lookups, model_dir)
+    return leaves.explain(trees, lookups.scoring_table(pairs_to_score(spark, data_dir)))
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Rank the 40 features by how much the fitted trees gain from each."""
-    return tuning.importances(spark, boosting.fit(_training_table(spark, data_dir)))
+    lookups = feature_lookups(spark, data_dir)
+    return tuning.importances(spark, tree_model(spark, data_dir, lookups, model_dir))
 
 
 def boosted_tree_training(
@@ -48,7 +59,8 @@ def boosted_tree_training(
 ) -> DataFrame:
     """Fit the trees and save them for later scoring; summarise the model as loaded again."""
     path = output_dir or scratch_path(spark, "model")
-    training = _training_table(spark, data_dir)
+    ratings = read_table(spark, data_dir, "ratings")
+    training = feature_lookups(spark, data_dir).staged().training_table(ratings)
     boosting.fit(training).save(spark, path)
     trees = BoostedTrees.load(spark, path)
     return trees.score(training).agg(
@@ -64,20 +76,27 @@ def boosted_tree_training(
 def learning_rate_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the best learning rate by RMSE on the labelled pairs."""
     training, held_out = _training_and_held_out(spark, data_dir)
-    candidates = {rate: BoostingSettings(learning_rate=rate / 100) for rate in LEARNING_RATE_PERCENTS}
-    models = boosting.fit_each(training, candidates)
+    models = boosting.fit_each(
+        training, {rate: BoostingSettings(learning_rate=rate / 100) for rate in RATE_PERCENTS}
+    )
     fitted = tuning.model_errors(models, training, "rate_percent")
     return (
         tuning.model_errors(models, held_out, "rate_percent")
         .join(fitted.selectExpr("rate_percent", "rmse AS training_rmse"), "rate_percent")
-        .select("rate_percent", "evaluated_rows", _baseline(spark, data_dir), "training_rmse", "rmse")
-        .select("*", tuning.is_best("rate_percent"))
+        .select(
+            "rate_percent",
+            "evaluated_rows",
+            _baseline(spark, data_dir),
+            "training_rmse",
+            "rmse",
+            tuning.is_best("rate_percent"),
+        )
     )
 
 
 def feature_group_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each group of features adds, by fitting the trees with and without it."""
-    tips, businesses = read_table(spark, data_dir, "tips"), read_table(spark, data_dir, "businesses")
+    tips, businesses = (read_table(spark, data_dir, name) for name in ("tips", "businesses"))
     training, held_out = (
         features.with_extra_features(table, tips, businesses)
         for table in _training_and_held_out(spark, data_dir)
@@ -151,16 +170,6 @@ def model_refresh_after_updates(
     )
 
 
-def _training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_lookups(spark, data_dir).training_table(read_table(spark, data_dir, "ratings"))
-
-
-def _model_and_scoring_table(spark: SparkSession, data_dir: str) -> tuple[BoostedTrees, DataFrame]:
-    lookups = feature_lookups(spark, data_dir).staged()
-    trees = boosting.fit(lookups.training_table(read_table(spark, data_dir, "ratings")))
-    return trees, lookups.scoring_table(pairs_to_score(spark, data_dir))
-
-
 def _training_and_held_out(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     lookups = feature_lookups(spark, data_dir).staged()
     return (
@@ -170,4 +179,5 @@ def _training_and_held_out(spark: SparkSession, data_dir: str) -> tuple[DataFram
 
 
 def _baseline(spark: SparkSession, data_dir: str) -> Column:
-    return tuning.baseline_rmse(read_table(spark, data_dir, "ratings"), labelled_pairs(spark, data_dir))
+    ratings = read_table(spark, data_dir, "ratings")
+    return tuning.baseline_rmse(ratings, labelled_pairs(spark, data_dir))

@@ -6,10 +6,9 @@ each job resumes where it stopped.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.operators import boosting
 from starcast.operators.boosting import BoostedTrees
 from starcast.operators.upserts import BusinessFeatureStore
-from starcast.plans.inputs import feature_lookups, pairs_to_score, rating_matrix
+from starcast.plans._inputs import feature_lookups, pairs_to_score, rating_matrix, tree_model
 from starcast.sources import feeds
 from starcast.sources.storage import exists, scratch_path
 from starcast.sources.tables import read_table
@@ -21,7 +20,8 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Merge the rating updates into a table of each user's current rating of each business."""
     folder = output_dir or scratch_path(spark, "current_ratings")
     updates = replay(read_table(spark, data_dir, "rating_updates"), f"{folder}/inbox")
-    return ingest.maintain_ratings(read_table(spark, data_dir, "ratings"), updates, folder).catch_up()
+    ratings = read_table(spark, data_dir, "ratings")
+    return ingest.maintain_ratings(ratings, updates, folder).catch_up()
 
 
 def upsert_business_features(
@@ -59,14 +59,16 @@ def stream_user_feature_refresh(
 ) -> DataFrame:
     """Keep one current feature row per user while profiles, reviews and tips arrive."""
     folder = output_dir or scratch_path(spark, "user_features")
-    streams = [
-        replay(read_table(spark, data_dir, name).drop("review_text", "tip_text"), f"{folder}/inbox/{name}")
-        for name in ("user_profiles", "reviews", "tips")
-    ]
+    streams = []
+    for name in ("user_profiles", "reviews", "tips"):
+        table = read_table(spark, data_dir, name).drop("review_text", "tip_text")
+        streams.append(replay(table, f"{folder}/inbox/{name}"))
     return ingest.maintain_user_features(*streams, folder).catch_up()
 
 
-def stream_cf_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_cf_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Score pairs by item-based filtering as they arrive, against the fixed ratings."""
     folder = output_dir or scratch_path(spark, "cf_scores")
     pairs = replay(pairs_to_score(spark, data_dir), f"{folder}/inbox")
@@ -80,8 +82,7 @@ def stream_model_scoring(
     folder = output_dir or scratch_path(spark, "model_scores")
     lookups = feature_lookups(spark, data_dir).staged()
     if not exists(spark, f"{folder}/model"):
-        training = lookups.training_table(read_table(spark, data_dir, "ratings"))
-        boosting.fit(training).save(spark, f"{folder}/model")
+        tree_model(spark, data_dir, lookups).save(spark, f"{folder}/model")
     trees = BoostedTrees.load(spark, f"{folder}/model")
     pairs = replay(pairs_to_score(spark, data_dir), f"{folder}/inbox")
     return scoring.score_by_model(trees, lookups, pairs, folder).catch_up()

@@ -31,8 +31,8 @@ def read_predictions(spark: SparkSession, path: str, line_breaks_in_ids: bool =
     Ids with line breaks oblige Spark to read each file in one piece. That suits the bounded files
     of ``write_predictions``; for one very large file from elsewhere, turn it off.
     """
-    reader = spark.read.schema(PREDICTION_SCHEMA).options(multiLine=line_breaks_in_ids, **_CSV_OPTIONS)
-    return reader.csv(path).where("prediction IS NOT NULL AND NOT isnan(prediction)").fillna("")
+    rows = spark.read.csv(path, PREDICTION_SCHEMA, multiLine=line_breaks_in_ids, **_CSV_OPTIONS)
+    return rows.where("prediction IS NOT NULL AND NOT isnan(prediction)").fillna("")
 
 
 def write_sorted_pairs(pairs: DataFrame, path: str) -> DataFrame:

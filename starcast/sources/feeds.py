@@ -1,14 +1,14 @@
 """The six feeds of a delivery, and how their raw lines become typed rows.
 
 Everything here takes a table of lines (``seq``, ``feed``, ``file_name``, ``line_text``). No line is
-lost: each gets the ``verdict`` ``accepted``, ``rejected`` or ``header``.
+lost: each gets the ``status`` ``accepted``, ``rejected`` or ``header``.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.features import BUSINESS_FIELDS, REVIEW_FIELDS, USER_FIELDS
@@ -36,8 +36,8 @@ class CsvFeed:
     columns = ("user_id", "business_id", "stars")
     numbers = ("stars",)
 
-    def judge(self, lines: DataFrame) -> DataFrame:
-        """The feed's lines with their fields and verdict.
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """The feed's lines with their fields and status.
 
         Every line that equals its file's first is a header, so concatenated files load.
         """
@@ -46,27 +46,27 @@ class CsvFeed:
         with_headers = lookup(own, (stage(headers, "headers"), "file_name"))
         return self._parse(with_headers, is_header=F.expr("line_text = header")).drop("header")
 
-    def judge_each_alone(self, lines: DataFrame) -> DataFrame:
-        """As ``judge``, for a stream, where no line is known to be a header."""
+    def parse_each_alone(self, lines: DataFrame) -> DataFrame:
+        """As ``parse``, for a stream, where no line is known to be a header."""
         return self._parse(lines.where(F.col("feed") == self.name), is_header=F.lit(False))
 
-    def _parse(self, lines: DataFrame, is_header) -> DataFrame:
+    def _parse(self, lines: DataFrame, is_header: Column) -> DataFrame:
         fields = lines.withColumn("fields", F.from_csv("line_text", _CSV_SCHEMA, _CSV_OPTIONS))
         stars = F.regexp_extract("fields.stars", _PLAIN_DECIMAL, 1).try_cast("double")
         quotes_closed = F.regexp_count("line_text", F.lit('"')) % 2 == 0
         is_pair = quotes_closed & F.expr("fields.user_id != '' AND fields.business_id != ''")
-        verdict = F.when(is_header, "header")
+        status = F.when(is_header, "header")
         if self.strict:
             message = F.format_string("stars are not a number in %s: %s", "file_name", "line_text")
             unreadable = F.expr("stars IS NULL AND trim(fields.stars) != ''")
-            verdict = verdict.when(is_pair & unreadable, F.raise_error(message))
+            status = status.when(is_pair & unreadable, F.raise_error(message))
         accepted = is_pair & F.isnotnull("stars") if self.needs_stars else is_pair
         return fields.withColumn("stars", stars).select(
             *lines.columns,
             "fields.user_id",
             "fields.business_id",
             "stars",
-            verdict.when(accepted, "accepted").otherwise("rejected").alias("verdict"),
+            status.when(accepted, "accepted").otherwise("rejected").alias("status"),
         )
 
 
@@ -87,8 +87,8 @@ class JsonFeed:
     def columns(self) -> tuple[str, ...]:
         return (self.id, *self.numbers, *self.texts, *self.maps)
 
-    def judge(self, lines: DataFrame) -> DataFrame:
-        """The feed's lines with their fields and verdict."""
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """The feed's lines with their fields and status."""
         texts = (self.id, *self.texts)
         value_schema = ", ".join(
             [f"{name} double" for name in self.numbers]
@@ -99,19 +99,13 @@ class JsonFeed:
         text_schema = f"array<struct<{', '.join(f'{name}: variant' for name in texts)}>>"
         listed = F.from_json(F.expr("concat('[', line_text, ',null]')"), text_schema, _STRICT_JSON)
         values = F.from_json("line_text", value_schema, _STRICT_JSON)
+        only_text = "if(schema_of_variant(record.{0}) = 'STRING', string(record.{0}), NULL) AS {0}"
         return (
             lines.where(F.col("feed") == self.name)
             .withColumns({"listed": listed, "values": values})
-            .selectExpr(
-                *lines.columns,
-                "values.*",
-                *[
-                    f"""if(array_size(listed) = 2 AND schema_of_variant(get(listed, 0).{name}) = 'STRING',
-                           string(get(listed, 0).{name}), NULL) AS {name}"""
-                    for name in texts
-                ],
-            )
-            .withColumn("verdict", F.expr(f"if({self.id} IS NULL, 'rejected', 'accepted')"))
+            .withColumn("record", F.expr("if(array_size(listed) = 2, get(listed, 0), NULL)"))
+            .selectExpr(*lines.columns, "values.*", *map(only_text.format, texts))
+            .withColumn("status", F.expr(f"if({self.id} IS NULL, 'rejected', 'accepted')"))
         )
 
 
@@ -135,47 +129,47 @@ class LoadedFeed(NamedTuple):
     rejected: DataFrame
 
 
-def stored_form(feed: Feed, judged: DataFrame) -> DataFrame:
-    """What is kept of judged lines: the raw text only where it did not become a row."""
-    raw_text = "if(verdict = 'accepted', NULL, line_text) AS line_text"
-    return judged.selectExpr("seq", "file_name", *feed.columns, raw_text, "verdict")
+def stored_form(feed: Feed, parsed: DataFrame) -> DataFrame:
+    """What is kept of parsed lines: the raw text only where it did not become a row."""
+    raw_text = "if(status = 'accepted', NULL, line_text) AS line_text"
+    return parsed.selectExpr("seq", "file_name", *feed.columns, raw_text, "status")
 
 
-def split_by_verdict(feed: Feed, stored: DataFrame) -> LoadedFeed:
+def split_by_status(feed: Feed, stored: DataFrame) -> LoadedFeed:
     return LoadedFeed(
-        stored.where("verdict = 'accepted'").select("seq", "file_name", *feed.columns),
-        stored.where("verdict = 'rejected'").select("seq", "file_name", "line_text"),
+        stored.where("status = 'accepted'").select("seq", "file_name", *feed.columns),
+        stored.where("status = 'rejected'").select("seq", "file_name", "line_text"),
     )
 
 
 def load(feed: Feed, lines: DataFrame, path: str) -> LoadedFeed:
-    """Parse a feed once, into the tables ``<path>/verdict=accepted`` and ``verdict=rejected``."""
-    stored = publish_table(stored_form(feed, feed.judge(lines)), path, partition_by="verdict")
-    return split_by_verdict(feed, stored)
+    """Parse a feed once, into the tables ``<path>/status=accepted`` and ``status=rejected``."""
+    stored = publish_table(stored_form(feed, feed.parse(lines)), path, partition_by="status")
+    return split_by_status(feed, stored)
 
 
 def validate(csv_lines: DataFrame, json_lines: DataFrame) -> DataFrame:
     """Count each file's lines by what loading would make of them."""
-    judged = [
-        feed.judge(lines).selectExpr(
+    parsed = [
+        feed.parse(lines).selectExpr(
             "feed",
             "file_name",
-            "verdict",
+            "status",
             f"{' OR '.join(f'{name} IS NULL' for name in feed.numbers)} AS incomplete",
             "unhex(sha2(line_text, 256)) AS digest",
         )
         for feeds, lines in ((CSV_FEEDS, csv_lines), (JSON_FEEDS, json_lines))
         for feed in feeds
     ]
-    accepted = "verdict = 'accepted'"
+    accepted = "status = 'accepted'"
     return (
-        reduce(DataFrame.union, judged)
+        reduce(DataFrame.union, parsed)
         .groupBy("feed", "file_name")
         .agg(
             F.expr("count(*) AS total_lines"),
-            F.expr("count_if(verdict = 'header') AS header_lines"),
+            F.expr("count_if(status = 'header') AS header_lines"),
             F.expr(f"count_if({accepted}) AS accepted_lines"),
-            F.expr("count_if(verdict = 'rejected') AS rejected_lines"),
+            F.expr("count_if(status = 'rejected') AS rejected_lines"),
             F.expr(f"count_if({accepted} AND incomplete) AS incomplete_lines"),
             F.expr(f"count(DISTINCT if({accepted}, digest, NULL)) AS distinct_lines"),
         )

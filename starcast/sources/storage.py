@@ -121,7 +121,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def publish(
     spark: SparkSession, path: str, write: Callable[[str], None], replace: bool = False
 ) -> None:
-    """Have ``write`` fill a hidden folder, then move it to ``path``: readers see all or nothing.
+    """Have ``write`` fill a hidden path, then move that to ``path``: readers see all or nothing.
 
     With ``replace``, an earlier output gives way only once the new one is complete. It is kept
     beside it as ``_replaced-<name>-<time>-<id>``, so a mistyped path never costs data.
@@ -167,3 +167,17 @@ def resumable_table(spark: SparkSession, path: str, build: Callable[[], DataFram
     if exists(spark, path):
         return spark.read.parquet(path)
     return publish_table(build(), path)
+
+
+def claim_folder(spark: SparkSession, folder: str, inputs: list[str], settings: object) -> None:
+    """Tie a folder of resumable stages to one set of input files and settings.
+
+    Stages left by any other run would give stale results without a word, so they are refused.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(inputs)
+    digest = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    claim = f"inputs: {digest}\nsettings: {settings!r}\n"
+    if not exists(spark, f"{folder}/claim"):
+        publish(spark, f"{folder}/claim", lambda path: write_text(spark, path, claim))
+    elif read_text(spark, f"{folder}/claim") != claim:
+        raise FileExistsError(f"{folder} holds a run with other inputs or settings; use a new one")

@@ -14,7 +14,7 @@ from starcast.operators.features import (
 )
 from starcast.operators.ratings import RATING, totals_by_kind, usable
 from starcast.operators.upserts import RatingStore
-from starcast.sources.feeds import TRAINING_RATINGS, split_by_verdict, stored_form
+from starcast.sources.feeds import TRAINING_RATINGS, split_by_status, stored_form
 from starcast.sources.versioned import KeyedTable
 from starcast.streaming.runner import StreamJob, each_batch
 
@@ -28,12 +28,12 @@ _USER_COLUMNS_BY_SEQ = {
 
 def ingest_rating_lines(lines: DataFrame, folder: str) -> StreamJob:
     """Parse arriving training lines into ``<folder>/table``, accepted and rejected ones apart."""
-    judged = stored_form(TRAINING_RATINGS, TRAINING_RATINGS.judge_each_alone(lines))
-    writer = judged.writeStream.format("parquet").partitionBy("verdict")
+    parsed = stored_form(TRAINING_RATINGS, TRAINING_RATINGS.parse_each_alone(lines))
+    writer = parsed.writeStream.format("parquet").partitionBy("status")
 
     def accepted() -> DataFrame:
-        stored = lines.sparkSession.read.schema(judged.schema).parquet(f"{folder}/table")
-        return split_by_verdict(TRAINING_RATINGS, stored).accepted
+        stored = lines.sparkSession.read.schema(parsed.schema).parquet(f"{folder}/table")
+        return split_by_status(TRAINING_RATINGS, stored).accepted
 
     options = {"path": f"{folder}/table", "checkpointLocation": f"{folder}/checkpoint"}
     return StreamJob(writer.options(**options), accepted)

@@ -47,7 +47,8 @@ def each_batch(
             batch.write.parquet(path)
             handle(spark.read.schema(batch.schema).parquet(path), batch_no)
 
-    return stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoint")
+    writer = stream.writeStream.foreachBatch(process)
+    return writer.option("checkpointLocation", f"{folder}/checkpoint")
 
 
 def replay(table: DataFrame, inbox: str, batches: int = 3) -> DataFrame:

@@ -27,7 +27,8 @@ def score_by_model(
     """Append each arriving pair's tree score, from fixed feature lookups."""
 
     def score(batch: DataFrame) -> DataFrame:
-        return trees.score(lookups.enrich(batch)).select("seq", *PAIR, "has_features", "model_score")
+        scored = trees.score(lookups.enrich(batch))
+        return scored.select("seq", *PAIR, "has_features", "model_score")
 
     return _append_scores(pairs, folder, score)
 

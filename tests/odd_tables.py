@@ -17,6 +17,8 @@ from tests.support import write_table
 AWKWARD_IDS = ["same", "Same", " same ", "a,b", 'say "hi"', "é", "～", "😀", "", "#1", "a\\b"]
 USERS = AWKWARD_IDS + [f"u{no}" for no in range(60)]
 BUSINESSES = AWKWARD_IDS + [f"b{no}" for no in range(30)]
+TIMES = ["10:0-22:0", "8:30-19:0", "18:0-2:0", "0:0-0:0", "9:0-24:0", "9-17", " 9:0-1:0", None]
+CATEGORIES = ["Bars, Cafes", "Bars,Bars,", "bars", " Shops , ,Cafes", "", None]
 # Town centres, one of them on the date line and one at the pole.
 CENTRES = [(48.0, 11.0), (0.0, 180.0), (89.996, 0.0)]
 
@@ -53,13 +55,12 @@ class _Rows:
         return row | {"user_id": self.pick(*USERS), "average_stars": average, "compliment_list": 3}
 
     def business(self) -> dict:
-        north, east = (centre + self.random.uniform(-0.008, 0.008) for centre in self.pick(*CENTRES))
+        north, east = (part + self.random.uniform(-0.008, 0.008) for part in self.pick(*CENTRES))
         flags = ("True", "True", "False", "true", "True ", "None", "", None)
         attributes = {key: self.pick(*flags) for key in FLAG_ATTRIBUTES.values() if self.pick(0, 1)}
         attributes[PRICE_KEY] = self.pick("1", " 3 ", "-2", "2.5", "$$", "99999999999", "", None)
         attributes[PARKING_KEY] = self.pick("{'lot': True, 'street': True}", "True", "true", None)
-        times = ("10:0-22:0", "8:30-19:0", "18:0-2:0", "0:0-0:0", "9:0-24:0", "9-17", " 9:0-1:0", None)
-        hours = {day: self.pick(*times) for day in WEEKDAYS if self.pick(0, 1, 1)}
+        hours = {day: self.pick(*TIMES) for day in WEEKDAYS if self.pick(0, 1, 1)}
         return {
             "business_id": self.pick(*BUSINESSES),
             "city": self.or_null(self.pick("Oakford", "Oakford", "Oakford", "OAKFORD", "Élan", "")),
@@ -69,7 +70,7 @@ class _Rows:
             "latitude": self.or_null(north),
             "longitude": self.or_null((east + 180) % 360 - 180),
             "attributes": self.or_null(self.pick(attributes, attributes, {})),
-            "categories": self.pick("Bars, Cafes", "Bars,Bars,", "bars", " Shops , ,Cafes", "", None),
+            "categories": self.pick(*CATEGORIES),
             "hours": self.or_null(hours),
         }
 
@@ -89,7 +90,8 @@ class _Rows:
 
     def json_line(self, record: dict) -> str:
         line = json.dumps(record, default=str, ensure_ascii=self.pick(True, False))
-        wrong = json.dumps(record | {self.pick(*record): self.pick("n/a", 7, {"a": [1]})}, default=str)
+        mistyped = {self.pick(*record): self.pick("n/a", 7, {"a": [1]})}
+        wrong = json.dumps(record | mistyped, default=str)
         broken = self.pick("", "not json", line[:-5], f"[{line}]", f"{line} x", "null")
         return self.pick(broken, wrong, f"  {line} ", *[line] * 6)
 
@@ -118,7 +120,11 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
     ]
     records = {"user": make.user, "business": make.business, "review": make.review, "tip": make.tip}
     json_lines = [
-        {"feed": feed, "file_name": make.pick("a.json", "b.json"), "line_text": make.json_line(record())}
+        {
+            "feed": feed,
+            "file_name": make.pick("a.json", "b.json"),
+            "line_text": make.json_line(record()),
+        }
         for feed, record in records.items()
         for _ in range(120)
     ]

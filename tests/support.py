@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starcast.operators import cold_start, matrix, skew, top_matches
+from starcast.operators import matrix, nearby, skew, top_matches
 from starcast.session import build_session
 from starcast.sources.tables import SCHEMAS, read_table
 
@@ -41,7 +41,7 @@ def large_data_paths(spark: SparkSession):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "ROWS_PER_SALT", 8)
         patch.setattr(matrix, "PAGE_SIZE", 6)
-        patch.setattr(cold_start, "PLACES_PER_CELL", 2)
+        patch.setattr(nearby, "PLACES_PER_CELL", 2)
         patch.setattr(top_matches, "BLOCK_SIZE", 4)
         patch.setattr(top_matches, "USERS_PER_TILE", 16)
         for name, value in settings.items():

@@ -94,10 +94,8 @@ def test_signs_stay_exact_for_billions_of_ratings(spark):
     # The common raters give (1, 1), (1, 5), (5, 1) and (5, 5) equally often; each overall mean is 3
     # or off by a single star in all those ratings.
     offsets = [(0, 0), (1, 0), (1, 1), (1, -1)]
-    rows = [
-        (n, n, common, 3.0 * n + a, 3.0 * n + b, *[common * each for each in (3.0, 3.0, 13.0, 13.0, 9.0)])
-        for a, b in offsets
-    ]
+    moments = [common * each for each in (3.0, 3.0, 13.0, 13.0, 9.0)]
+    rows = [(n, n, common, 3.0 * n + a, 3.0 * n + b, *moments) for a, b in offsets]
     schema = """count_a long, count_b long, common long, total_a double, total_b double,
                 sum_a double, sum_b double, sum_aa double, sum_bb double, sum_ab double"""
     found = [row.sxy for row in frame(spark, rows, schema).withColumns(centred_sums()).collect()]
@@ -126,7 +124,9 @@ def test_user_based_prediction_follows_like_minded_users_only(spark):
     ],
     ids=["item", "user"],
 )
-def test_looking_up_all_co_ratings_changes_nothing(spark, odd_dir, as_if_large, monkeypatch, job, sql):
+def test_looking_up_all_co_ratings_changes_nothing(
+    spark, odd_dir, as_if_large, monkeypatch, job, sql
+):
     monkeypatch.setattr(matrix, "USERS_PER_LOOKED_UP_REQUEST", 0)
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
 
@@ -149,7 +149,9 @@ def test_approximate_predictions_stay_close(spark, medium_dir):
     assert rmse_against_baseline(both, medium_dir) < 1.01 * exact_rmse
 
 
-def test_approximation_holds_for_a_user_who_rated_everything(spark, medium_dir, tmp_path, monkeypatch):
+def test_approximation_holds_for_a_user_who_rated_everything(
+    spark, medium_dir, tmp_path, monkeypatch
+):
     monkeypatch.setattr(matrix, "PAGE_SIZE", 200)
     ratings = spark.read.parquet(f"{medium_dir}/ratings.parquet").dropna().drop("seq").collect()
     last_stars = {row.business_id: row.stars for row in ratings}

@@ -10,7 +10,7 @@ from starcast.__main__ import main
 from starcast.operators import boosting, item_cf
 from starcast.operators.blend import blend
 from starcast.plans import filtering_sql, hybrid
-from starcast.plans.inputs import labelled_pairs
+from starcast.plans._inputs import labelled_pairs
 from tests.support import assert_matches_sql, assert_same_rows, frame, rmse_against_baseline
 
 
@@ -41,7 +41,7 @@ def resumed_run(spark, medium_dir, tmp_path_factory):
 
 def test_predictions_blend_both_scores(spark, medium_dir, resumed_run):
     predicted = hybrid.hybrid_predictions(spark, medium_dir, resumed_run)
-    filtered = predicted.drop("model_score", "prediction").withColumnRenamed("cf_score", "prediction")
+    filtered = predicted.selectExpr(*predicted.columns[:4], "cf_score AS prediction")
     assert_matches_sql(filtered, medium_dir, filtering_sql.ITEM_CF_PREDICTIONS)
     mixed = predicted.selectExpr("seq", "0.9999D * model_score + 0.0001D * cf_score")
     assert_same_rows(predicted.select("seq", "prediction"), mixed)
@@ -62,6 +62,11 @@ def test_report_and_blend_search_agree(spark, medium_dir, resumed_run):
     assert list(search.index[search.is_best]) == [search.rmse.idxmin()]
 
 
+def test_stages_of_other_inputs_are_not_resumed(spark, small_dir, resumed_run):
+    with pytest.raises(FileExistsError, match="other inputs or settings"):
+        hybrid.hybrid_predictions(spark, small_dir, resumed_run)
+
+
 @pytest.fixture
 def delivery(tmp_path):
     """Raw files in which everyone gives a business exactly its profile's stars."""
@@ -84,10 +89,11 @@ def write_csv(path, rows):
         csv.writer(file).writerows(rows)
 
 
-def run_command(delivery, pairs) -> list[tuple]:
+def run_command(delivery, pairs, *options) -> list[tuple]:
     pairs_path, output = delivery.parent / "pairs.csv", delivery.parent / "out"
     write_csv(pairs_path, pairs)
-    main([str(delivery), str(pairs_path), str(output), "--trees=2", "--model-weight=0.5"])
+    paths = map(str, (delivery, pairs_path, output))
+    main(["predict", *paths, "--trees=2", "--model-weight=0.5", *options])
     parts = [list(csv.reader(part.read_text().splitlines())) for part in output.glob("*.csv")]
     assert all(part[0] == ["user_id", "business_id", "prediction"] for part in parts)
     return [(user, name, float(value)) for part in parts for user, name, value in part[1:]]
@@ -97,10 +103,28 @@ def test_command_line_scores_files_and_reports(spark, delivery, capsys):
     pairs = [("u", "b", "s"), ('bo, "b"', "good", 5), ("cy", "poor", 1), ("cy", "poor", "")]
     # Each business is the other's neighbour with weight 1, so filtering says 3.5 throughout.
     expected = [('bo, "b"', "good", 4.25), ("cy", "poor", 2.75), ("cy", "poor", 2.75)]
-    assert_same_rows(run_command(delivery, pairs), expected)
+    work = delivery.parent / "work"
+    assert_same_rows(run_command(delivery, pairs, f"--work-dir={work}"), expected)
+    assert (work / "feeds" / "train" / "status=header").exists() and (work / "model").exists()
     report = dict(line.split(": ") for line in capsys.readouterr().out.splitlines()[1:])
     assert float(report["rmse"]) == pytest.approx(math.sqrt((0.75**2 + 1.75**2) / 2))
     assert (report["errors_0_to_1"], report["errors_1_to_2"]) == ("1", "1")
 
     assert_same_rows(run_command(delivery, [("u", "b"), ("ann", "good")]), [("ann", "good", 4.25)])
     assert "nothing to evaluate" in capsys.readouterr().out
+
+
+def test_command_line_runs_a_listed_job_with_a_saved_model(
+    spark, medium_dir, resumed_run, tmp_path, capsys
+):
+    main(["jobs"])
+    assert "\nboosted_tree_predictions: Score every pair" in capsys.readouterr().out
+    options = [f"--model-dir={resumed_run}/model", f"--result={tmp_path}/scores"]
+    main(["run", "boosted_tree_predictions", medium_dir, *options])
+    scores, published = (
+        spark.read.parquet(path).select("seq", "model_score")
+        for path in (f"{tmp_path}/scores", f"{resumed_run}/predictions")
+    )
+    assert_same_rows(scores, published)
+    with pytest.raises(SystemExit, match="takes no model_dir"):
+        main(["run", "rating_means", medium_dir, *options])

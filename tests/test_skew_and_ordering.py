@@ -20,12 +20,13 @@ def lopsided(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, lopsided, as_if_large, how):
     table = spark.range(120).selectExpr("id % 60 AS key", "id AS found")
-    assert_same_rows(skew.lookup(lopsided, (table, "key"), how=how), lopsided.join(table, "key", how))
+    salted = skew.lookup(lopsided, (table, "key"), how=how)
+    assert_same_rows(salted, lopsided.join(table, "key", how))
 
 
 def test_salting_spreads_hot_and_null_keys(spark, lopsided, as_if_large):
     joined = skew.lookup(lopsided, (spark.range(60).selectExpr("id AS key", "id AS found"), "key"))
-    per_task = joined.select("*", F.spark_partition_id().alias("task")).toPandas().task.value_counts()
+    per_task = joined.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts()
     assert per_task.max() < 0.25 * per_task.sum()
 
 

@@ -48,7 +48,8 @@ def test_pairs_need_no_stars(spark, tmp_path):
 def test_strict_loading_fails_on_non_numeric_stars_and_publishes_nothing(spark, tmp_path):
     strict = replace(feeds.TRAINING_RATINGS, strict=True)
     texts = ["user,business,stars", "u,b,4", "user,business,stars", ""]
-    assert feeds.load(strict, lines_of(spark, strict, texts), str(tmp_path / "ok")).accepted.count() == 1
+    loaded = feeds.load(strict, lines_of(spark, strict, texts), str(tmp_path / "ok"))
+    assert loaded.accepted.count() == 1
     with pytest.raises(Exception, match="stars are not a number in file: u,b,five"):
         feeds.load(strict, lines_of(spark, strict, [*texts, "u,b,five"]), str(tmp_path / "bad"))
     assert not (tmp_path / "bad").exists()
@@ -90,11 +91,11 @@ def test_lines_from_the_standard_writers_parse_back(spark, rows):
     text = io.StringIO()
     csv.writer(text).writerows(rows)
     lines = lines_of(spark, feeds.TRAINING_RATINGS, text.getvalue().splitlines())
-    parsed = feeds.TRAINING_RATINGS.judge_each_alone(lines).where("verdict = 'accepted'")
+    parsed = feeds.TRAINING_RATINGS.parse_each_alone(lines).where("status = 'accepted'")
     assert_same_rows(parsed.select("user_id", "business_id", "stars"), rows)
 
     tips = [json.dumps({"likes": likes, "user_id": user}) for user, _, likes in rows]
-    parsed = feeds.TIPS.judge(lines_of(spark, feeds.TIPS, tips))
+    parsed = feeds.TIPS.parse(lines_of(spark, feeds.TIPS, tips))
     assert_same_rows(parsed.select("user_id", "likes"), [(user, likes) for user, _, likes in rows])
 
 

@@ -53,5 +53,5 @@ def test_ingest_appends_new_files_and_keeps_rejected_lines(spark, tmp_path):
     ingest_lines([(1, "train", "a", "user,business,stars"), (2, "train", "a", "u,b,4")])
     accepted = ingest_lines([(3, "train", "b", "u,b,4"), (4, "pairs", "c", "u,b,4")])
     assert_same_rows(accepted, [(2, "a", "u", "b", 4.0), (3, "b", "u", "b", 4.0)])
-    rejected = spark.read.parquet(str(tmp_path / "table")).where("verdict = 'rejected'")
+    rejected = spark.read.parquet(str(tmp_path / "table")).where("status = 'rejected'")
     assert_same_rows(rejected.select("file_name", "line_text"), [("a", "user,business,stars")])

@@ -11,7 +11,7 @@ from starcast.operators.model_registry import ModelRegistry
 from starcast.plans import trees as jobs
 from starcast.plans import updates
 from starcast.plans.feature_tables_sql import TRAINING_FEATURE_TABLE
-from starcast.plans.inputs import feature_lookups, labelled_pairs, pairs_to_score
+from starcast.plans._inputs import feature_lookups, labelled_pairs, pairs_to_score
 from starcast.session import side_by_side
 from tests.support import assert_same_rows, frame, numbered, rmse_against_baseline, run_sql
 
@@ -38,13 +38,15 @@ def two_stumps(spark):
     rows = [("u", "b", x, y, 2.0 * x + (y is None)) for x in (0, 1) for y in (7, None)]
     schema = "seq long, user_id string, business_id string, x int, y int, label double"
     table = frame(spark, numbered(rows), schema)
-    return boosting.fit(table, BoostingSettings(tree_count=2, max_depth=1, features=("x", "y"))), table
+    settings = BoostingSettings(tree_count=2, max_depth=1, features=("x", "y"))
+    return boosting.fit(table, settings), table
 
 
 def test_a_later_tree_adds_the_learning_rate_times_its_residual(two_stumps):
     model, table = two_stumps
     scores = [row.model_score for row in model.score(table).orderBy("seq").collect()]
-    assert scores == pytest.approx([first + 0.23 * rest for first in (0.5, 2.5) for rest in (-0.5, 0.5)])
+    expected = [first + 0.23 * rest for first in (0.5, 2.5) for rest in (-0.5, 0.5)]
+    assert scores == pytest.approx(expected)
 
 
 def test_contributions_go_to_the_feature_that_was_tested(two_stumps):
@@ -76,7 +78,8 @@ def test_contributions_add_up_to_the_score_of_a_repeatable_fit(results):
     explained = results[jobs.prediction_explanations]
     rows = explained.toPandas()
     assert np.allclose(rows.base_score + rows[list(FEATURES)].sum(axis=1), rows.model_score)
-    assert_same_rows(explained.drop("base_score", *FEATURES), results[jobs.boosted_tree_predictions])
+    scores = explained.drop("base_score", *FEATURES)
+    assert_same_rows(scores, results[jobs.boosted_tree_predictions])
 
 
 def test_training_summary(results, medium_dir):
