@@ -41,7 +41,7 @@ def nearby_estimates(ratings: DataFrame, businesses: DataFrame, radius_km: float
     on_the_map = "centre.x IS NOT NULL"
     sums = sums_within(
         unrated.where(on_the_map).select("centre").distinct(),
-        rated.where(on_the_map).selectExpr("centre.*", "1 AS count", "mean_stars AS total"),
+        rated.where(on_the_map).selectExpr("centre AS place", "1 AS count", "mean_stars AS total"),
         chord_km(radius_km),
     )
     return lookup(unrated, (sums, "centre")).selectExpr(

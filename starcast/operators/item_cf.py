@@ -65,16 +65,8 @@ def predict_approximately(
     keep their exact weights, so such a user's predictions are off by about 0.7 / sqrt(neighbours)
     stars on average. Everyone else's are exact.
     """
-    taken = f"least(size(entries), int(ceil({neighbours} / page_count)))"
-    # Steps of the golden ratio make the pages of one history start at well-spread places.
-    start = "((0.5D + page_no * 0.6180339887D) % 1)"
-    by_stars = "(x, y) -> int(sign(if(x.stars = y.stars, x.key - y.key, x.stars - y.stars)))"
-    stand_ins = f"""filter(
-        array_sort(entries, {by_stars}),
-        (entry, no) -> floor((no + 1) * {taken} / size(entries) + {start})
-                       > floor(no * {taken} / size(entries) + {start})
-    )"""
-    return _routed(matrix, pairs, weighted_neighbours(matrix, pairs, entries=stand_ins))
+    weighted = weighted_neighbours(matrix, pairs, entries=_stand_ins(neighbours))
+    return _routed(matrix, pairs, weighted)
 
 
 def weighted_neighbours(
@@ -154,6 +146,17 @@ def strongest_first() -> Order:
     return [highest_first("weight"), "neighbour_key"]
 
 
+def _stand_ins(per_user: int) -> str:
+    """SQL that takes a page's share of ``per_user`` entries, at even steps in order of stars."""
+    share = f"int(ceil({per_user} / page_count))"
+    by_stars = "(x, y) -> int(sign(if(x.stars = y.stars, x.key - y.key, x.stars - y.stars)))"
+    # Steps of the golden ratio make the pages of one history start at well-spread places.
+    taken_before = f"floor({{no}} * {share} / size(entries) + (0.5D + page_no * 0.618034D) % 1)"
+    is_taken = f"{taken_before.format(no='(no + 1)')} > {taken_before.format(no='no')}"
+    thinned = f"filter(array_sort(entries, {by_stars}), (entry, no) -> {is_taken})"
+    return f"if(size(entries) <= {share}, entries, {thinned})"
+
+
 def _routed(matrix: RatingMatrix, pairs: DataFrame, weighted: DataFrame) -> DataFrame:
     scores = weighted.groupBy(*REQUEST).agg(F.expr("sum(weight * stars) / sum(weight) AS cf_stars"))
     return lookup(matrix.with_means(pairs), (scores, REQUEST)).selectExpr(

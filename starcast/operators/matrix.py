@@ -102,14 +102,14 @@ class RatingMatrix:
         """Per request and business that its user rated: ``rater``, ``target`` and ``neighbour``.
 
         A target that the user has rated is its own neighbour. ``entries`` is SQL that may narrow
-        down each page's entries first.
+        down each page's entries first, to no fewer than one.
         """
-        page = ["user_key", "page_no"]
+        pages = self.pages.withColumn("entries", F.expr(entries))
         by_page = requests.selectExpr(
             "user_key", "target", "explode(sequence(0, page_count - 1)) AS page_no"
         )
-        return lookup(by_page, (self.pages, page), how="inner").selectExpr(
-            "rater", "target", f"explode({entries}) AS neighbour"
+        return lookup(by_page, (pages, ["user_key", "page_no"]), how="inner").selectExpr(
+            "rater", "target", "explode_outer(entries) AS neighbour"
         )
 
     def co_ratings(self, requests: DataFrame, wanted: DataFrame, condition: str) -> DataFrame:

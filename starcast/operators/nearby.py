@@ -21,7 +21,7 @@ _SMALLEST_CELL_KM = 1e-9
 _CELL = [f"cell_{axis}" for axis in AXES]
 _PARENT = [f"parent_{axis}" for axis in AXES]
 # Along one axis, the gap from a centre to a place and to a cell's nearest and farthest places.
-_TO_PLACE = "({axis} - centre.{axis})"
+_TO_PLACE = "(place.{axis} - centre.{axis})"
 _TO_NEAREST = "greatest(low_{axis} - centre.{axis}, centre.{axis} - high_{axis}, 0)"
 _TO_FARTHEST = "greatest(centre.{axis} - low_{axis}, high_{axis} - centre.{axis})"
 
@@ -29,11 +29,11 @@ _TO_FARTHEST = "greatest(centre.{axis} - low_{axis}, high_{axis} - centre.{axis}
 def sums_within(centres: DataFrame, places: DataFrame, reach: float) -> DataFrame:
     """Per ``centre`` with any place within ``reach``, the sums of their ``count`` and ``total``.
 
-    ``centres`` holds distinct structs of ``AXES``; ``places`` has those as columns.
+    A ``centre`` and a ``place`` are structs of ``AXES``. Centres must be distinct.
     """
     # A little over twice the reach, so that a centre touches two cells per axis despite rounding.
     size = 2.001 * reach
-    places = _in_cells(_summed(places, *AXES), size)
+    places = _in_cells(_summed(places, "place"), size)
     cells = _summarise(places, _CELL, size)
     visits = lookup(_cells_around(centres, size), (cells, _CELL), how="inner")
     partly, wholly = _within(_TO_NEAREST, reach), _within(_TO_FARTHEST, reach)
@@ -68,7 +68,8 @@ def _summed(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _in_cells(places: DataFrame, size: float) -> DataFrame:
-    return places.selectExpr("*", *[f"floor({axis} / {size}D) AS cell_{axis}" for axis in AXES])
+    cell = [f"floor(place.{axis} / {size}D) AS cell_{axis}" for axis in AXES]
+    return places.selectExpr("*", *cell)
 
 
 def _cells_around(centres: DataFrame, size: float) -> DataFrame:
@@ -87,7 +88,7 @@ def _summarise(places: DataFrame, cell: list[str], size: float) -> DataFrame:
         F.expr("sum(count) AS count"),
         F.expr("sum(total) AS total"),
         F.expr(f"count(*) > {PLACES_PER_CELL} AND {size > _SMALLEST_CELL_KM} AS crowded"),
-        *[F.expr(f"min({axis}) AS low_{axis}") for axis in AXES],
-        *[F.expr(f"max({axis}) AS high_{axis}") for axis in AXES],
+        *[F.expr(f"min(place.{axis}) AS low_{axis}") for axis in AXES],
+        *[F.expr(f"max(place.{axis}) AS high_{axis}") for axis in AXES],
     )
     return stage(summary, "cells")

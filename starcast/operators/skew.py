@@ -72,8 +72,10 @@ def salted_join(
     if not hot:
         return rows.join(table, keys, how)
     salts = _salt_count(keys, hot)
-    # The salt depends only on the row, so a task that is run again sends it to the same place.
-    salt = F.when(salts > 1, F.pmod(F.hash(*rows.columns), salts)).otherwise(0)
+    # A task that is run again must send each row to the same place. So the salt depends only on the
+    # row, and not on its doubles, whose last bits can vary with the order of summing.
+    steady = [name for name, kind in rows.dtypes if kind != "double" and "map<" not in kind]
+    salt = F.when(salts > 1, F.pmod(F.hash(*steady), salts)).otherwise(0)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 

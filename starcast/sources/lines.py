@@ -28,6 +28,7 @@ def land_files(spark: SparkSession, feed_paths: dict[str, str]) -> DataFrame:
     landed = stage(reduce(DataFrame.union, feeds), "lines")
     block = ["feed", "file_name", "block_start"]
     lines_so_far = F.sum("lines").over(Window.partitionBy("feed").orderBy(*block))
+    # One row per block of a file.
     offsets = (
         landed.groupBy(*block)
         .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_row_id"))

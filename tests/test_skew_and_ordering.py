@@ -30,6 +30,15 @@ def test_salting_spreads_hot_and_null_keys(spark, lopsided, as_if_large):
     assert per_task.max() < 0.25 * per_task.sum()
 
 
+def test_rounding_noise_does_not_move_a_row_to_another_task(spark, lopsided, as_if_large):
+    def tasks(noise):
+        rows = lopsided.withColumn("score", F.col("id") / 3 + noise)
+        joined = skew.lookup(rows, (spark.range(60).selectExpr("id AS key", "id AS found"), "key"))
+        return joined.select("id", "found", F.spark_partition_id())
+
+    assert_same_rows(tasks(0.0), tasks(1e-12))
+
+
 def test_hot_keys_are_found_at_the_default_thresholds(spark):
     rows = spark.range(3_000_000).selectExpr("if(id % 3 = 0, -1L, id) AS key")
     hot_hash = spark.sql("SELECT xxhash64(-1L)").first()[0]
