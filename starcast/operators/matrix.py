@@ -9,13 +9,13 @@ ways are exact, and no user is left out.
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.ratings import PAIR, standing, totals, with_means
 from starcast.operators.skew import HotKeys, hot_keys, is_small, lookup, salted_join, task_count
 from starcast.session import side_by_side
-from starcast.sources.storage import stage
+from starcast.sources.storage import lasting_scratch, stage
 
 PAGE_SIZE = 1_000
 # With more users per request than this, looking co-ratings up is less work than reading them off.
@@ -71,9 +71,16 @@ class RatingMatrix:
         )
         return cls(users, businesses, stage(pages, "pages"))
 
+    def of_raters(self, condition: Column | str) -> "RatingMatrix":
+        """Only the pages that meet the condition; keys and totals stay those of all ratings."""
+        return RatingMatrix(self.users, self.businesses, self.pages.where(condition))
+
     @property
     def cells(self) -> DataFrame:
-        return cells_of(self.pages)
+        """One row per standing rating: ``user_key``, ``business_key``, ``stars`` and ``rater``."""
+        return self.pages.selectExpr("user_key", "rater", "inline(entries)").selectExpr(
+            "user_key", "key AS business_key", "stars", "rater"
+        )
 
     @cached_property
     def has_long_histories(self) -> bool:
@@ -120,13 +127,36 @@ class RatingMatrix:
         """
         asked = wanted.select(*KEY_PAIR).distinct()
         if self._are_few(requests):
-            return look_up_co_ratings(asked, self.cells).where(condition)
+            return self.look_up(asked).where(condition)
         found = _within_pages(self.pages.where("page_count = 1"))
         if self.has_long_histories:
-            long_histories = cells_of(self.pages.where("page_count > 1"))
-            found = found.unionByName(look_up_co_ratings(asked, long_histories))
+            found = found.unionByName(self._long_histories.look_up(asked))
         return found.where(condition)
 
+    def look_up(self, pairs: DataFrame) -> DataFrame:
+        """The co-ratings of just the given distinct business pairs.
+
+        Each pair walks the raters of its less rated business and looks them up at the other one, so
+        its cost does not depend on how popular the other is or how much any user has rated.
+        """
+        for side in "ab":
+            pairs = pairs.join(self._audiences.toDF(f"key_{side}", f"raters_{side}"), f"key_{side}")
+        walks = pairs.selectExpr(*KEY_PAIR, "raters_a <= raters_b AS from_a")
+        walks = stage(walks, "walks").withColumn("business_key", F.expr("if(from_a, key_a, key_b)"))
+        walked = self.cells.withColumnRenamed("stars", "walked_stars")
+        probes = lookup(walked, (walks, "business_key"), how="inner").withColumn(
+            "business_key", F.expr("if(from_a, key_b, key_a)")
+        )
+        if is_small(walks) and not is_small(self.pages):
+            # Once Spark can see that the probes are few, it scans the cells and shuffles none.
+            probes = stage(probes, "probes")
+        return probes.join(self.cells.drop("rater"), REQUEST).selectExpr(
+            "rater",
+            *KEY_PAIR,
+            "if(from_a, walked_stars, stars) AS stars_a",
+            "if(from_a, stars, walked_stars) AS stars_b",
+        )
+
     def all_co_ratings(self) -> DataFrame:
         """Every co-rating with ``key_a < key_b``, for results that list every linked pair.
 
@@ -134,7 +164,7 @@ class RatingMatrix:
         """
         found = _within_pages(self.pages.where("page_count = 1"))
         if self.has_long_histories:
-            long_histories = self.pages.where("page_count > 1")
+            long_histories = self._long_histories.pages
             every_page = "explode(sequence(0, page_count - 1))"
             rows = long_histories.selectExpr(
                 "user_key", "page_no AS row_no", f"{every_page} AS column_no", "rater", "entries"
@@ -178,45 +208,23 @@ class RatingMatrix:
             rows = salted_join(rows, ids.toDF(key, columns[no]), key, hot)
         return rows.select(*columns)
 
-    def _are_few(self, requests: DataFrame) -> bool:
-        if is_small(self.pages):
-            return False
-        return requests.count() * USERS_PER_LOOKED_UP_REQUEST < self.users.count()
-
-
-def cells_of(pages: DataFrame) -> DataFrame:
-    """One row per standing rating: ``user_key``, ``business_key``, ``stars`` and ``rater``."""
-    return pages.selectExpr("user_key", "rater", "inline(entries)").selectExpr(
-        "user_key", "key AS business_key", "stars", "rater"
-    )
+    @cached_property
+    def _long_histories(self) -> "RatingMatrix":
+        return self.of_raters("page_count > 1")
 
+    @cached_property
+    def _audiences(self) -> DataFrame:
+        with lasting_scratch():
+            return stage(self.cells.groupBy("business_key").count(), "audiences")
 
-def look_up_co_ratings(pairs: DataFrame, cells: DataFrame) -> DataFrame:
-    """The co-ratings that ``cells`` hold for the given distinct business pairs.
+    @cached_property
+    def _user_count(self) -> int:
+        return self.users.count()
 
-    Each pair walks the raters of its less rated business and looks them up at the other one, so
-    its cost does not depend on how popular the other is or how much any user has rated.
-    """
-    audiences = stage(cells.groupBy("business_key").count(), "audiences")
-    for side in "ab":
-        sizes = audiences.selectExpr(f"business_key AS key_{side}", f"count AS raters_{side}")
-        pairs = pairs.join(sizes, f"key_{side}")
-    walks = pairs.selectExpr(*KEY_PAIR, "raters_a <= raters_b AS from_a")
-    walks = stage(walks.repartition(task_count(walks), *KEY_PAIR), "walks").selectExpr(
-        "*", "if(from_a, key_a, key_b) AS business_key"
-    )
-    first = cells.withColumnRenamed("stars", "first_stars")
-    return (
-        lookup(first, (walks, "business_key"), how="inner")
-        .withColumn("business_key", F.expr("if(from_a, key_b, key_a)"))
-        .join(cells.drop("rater"), REQUEST)
-        .selectExpr(
-            "rater",
-            *KEY_PAIR,
-            "if(from_a, first_stars, stars) AS stars_a",
-            "if(from_a, stars, first_stars) AS stars_b",
-        )
-    )
+    def _are_few(self, requests: DataFrame) -> bool:
+        if is_small(self.pages):
+            return False
+        return requests.count() * USERS_PER_LOOKED_UP_REQUEST < self._user_count
 
 
 def _within_pages(pages: DataFrame, partners: str = "entries") -> DataFrame:

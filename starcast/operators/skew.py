@@ -25,7 +25,7 @@ def is_small(rows: DataFrame) -> bool:
 
     Work on such input is over too soon for skew to matter, so nothing is spent on finding it.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _broadcast_limit(rows)
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return all(int(inputs.apply(no).stats().sizeInBytes()) <= limit for no in range(inputs.size()))
 
@@ -88,15 +88,32 @@ def lookup(
 ) -> DataFrame:
     """Join each ``(table, keys)`` to the rows.
 
-    A table within the broadcast limit is left to Spark to broadcast; any other is joined salted.
-    Finding hot keys takes a pass over the rows. Where those are costly to compute, ``skew_of``
-    names a cheaper table in which the same keys are hot.
+    A table within the broadcast limit is left to Spark to broadcast. If it is the rows that are
+    few, the table is first cut down to their keys, so that it is scanned and not shuffled. Any
+    other join is salted. Finding hot keys takes a pass over the rows; where those are costly to
+    compute, ``skew_of`` names a cheaper table in which the same keys are hot.
     """
-    probed = rows if skew_of is None else skew_of
+    joined = rows
     for table, keys in tables:
-        hot = {} if is_small(probed) or is_small(table) else hot_keys(probed, keys)
-        rows = salted_join(rows, table, keys, hot, how)
-    return rows
+        keys, hot = _as_list(keys), {}
+        if not is_small(table):
+            if _will_be_broadcast(rows.select(*keys)):
+                table = table.join(rows.select(*keys), keys, "left_semi")
+            else:
+                hot = hot_keys(rows if skew_of is None else skew_of, keys)
+        joined = salted_join(joined, table, keys, hot, how)
+    return joined
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    if not is_small(rows):
+        return False
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= _broadcast_limit(rows)
 
 
 def _salt_count(keys: list[str], hot: HotKeys) -> Column:

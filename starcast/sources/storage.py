@@ -98,6 +98,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+@contextmanager
+def lasting_scratch() -> Iterator[None]:
+    """Keep the scratch space taken inside the block, even if a surrounding scope ends."""
+    token = _scoped_scratch.set(None)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+
+
 def stage(rows: DataFrame, name: str) -> DataFrame:
     """Compute rows once, into shared scratch space, and read them from there.
 

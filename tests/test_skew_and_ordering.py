@@ -1,5 +1,7 @@
 """Joins and running aggregates give plain results while keeping a hot key off any single task."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -47,6 +49,13 @@ def test_hot_keys_are_found_at_the_default_thresholds(spark):
     assert found[hot_hash] >= 8
 
 
+def test_a_large_table_is_cut_down_to_the_keys_of_few_rows(spark):
+    few = frame(spark, [(1,), (1,), (None,), (-5,)], "key long")
+    joined = skew.lookup(few, (spark.range(3_000_000).selectExpr("id AS key", "-id"), "key"))
+    assert_same_rows(joined, [(1, -1), (1, -1), (None, None), (-5, None)])
+    assert re.search("BroadcastHashJoin .* LeftSemi", final_plan(joined))
+
+
 def test_running_aggregates_carry_across_slices(lopsided, as_if_large):
     rows = lopsided.dropna(subset="key")
     group = Window.partitionBy("key")
