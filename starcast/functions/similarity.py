@@ -11,6 +11,8 @@ Moments do not involve the means. They can be added up in any order, and they st
 ratings move a mean.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,9 +26,8 @@ _MOMENT_TERMS = {
 }
 MOMENTS = tuple(_MOMENT_TERMS)
 
-# The sum of (x - mean of x) * (y - mean of y), times both counts so that it needs no division.
-_SCALED_SUM = """({count_x} * ({count_y} * {sum_xy} - {total_y} * {sum_x})
-                  - {total_x} * ({count_y} * {sum_y} - {total_y} * {common}))"""
+# Decimal places for exact arithmetic; sums of stars have three.
+_PLACES = {"count_a": 0, "count_b": 0, "common": 0, "sum_ab": 6}
 
 
 def moment_terms(stars_a: str, stars_b: str) -> dict[str, Column]:
@@ -51,28 +52,27 @@ def centred_sums() -> dict[str, Column]:
     it. For whole and half stars it does not. A side without deviations subtracts equal products,
     which round alike, and where ``sxy`` nearly cancels it is worked out again in decimals.
     """
-    quick = _SCALED_SUM.format(**_inputs("a", "b"))
-    exact = _SCALED_SUM.format(
-        **{role: _as_decimal(column) for role, column in _inputs("a", "b").items()}
-    )
+    quick, exact = _scaled_sum("a", "b"), _scaled_sum("a", "b", _as_decimal)
     size = "abs(count_a * sum_ab * count_b)"
     sxy = f"if(abs({quick}) > 1e-9 * {size} OR {size} > 1e31, {quick}, coalesce({exact}, 0D))"
     return {
         "sxy": F.expr(f"{sxy} / count_a / count_b"),
-        "sxx": F.expr(f"{_SCALED_SUM.format(**_inputs('a', 'a'))} / count_a / count_a"),
-        "syy": F.expr(f"{_SCALED_SUM.format(**_inputs('b', 'b'))} / count_b / count_b"),
+        "sxx": F.expr(f"{_scaled_sum('a', 'a')} / count_a / count_a"),
+        "syy": F.expr(f"{_scaled_sum('b', 'b')} / count_b / count_b"),
     }
 
 
-def _inputs(x: str, y: str) -> dict[str, str]:
-    columns = {"common": "common", "sum_xy": f"sum_{x}{y}"}
-    for name in ("count", "total", "sum"):
-        columns |= {f"{name}_x": f"{name}_{x}", f"{name}_y": f"{name}_{y}"}
-    return columns
+def _scaled_sum(x: str, y: str, number: Callable[[str], str] = str) -> str:
+    """SQL for the sum of (x - mean of x) * (y - mean of y), times both counts to avoid division."""
+    count_x, total_x, sum_x = (number(f"{name}_{x}") for name in ("count", "total", "sum"))
+    count_y, total_y, sum_y = (number(f"{name}_{y}") for name in ("count", "total", "sum"))
+    common, sum_xy = number("common"), number(f"sum_{x}{y}")
+    return f"""({count_x} * ({count_y} * {sum_xy} - {total_y} * {sum_x})
+                - {total_x} * ({count_y} * {sum_y} - {total_y} * {common}))"""
 
 
 def _as_decimal(column: str) -> str:
-    places = 0 if column.startswith("co") else 6 if column == "sum_ab" else 3
+    places = _PLACES.get(column, 3)
     return f"try_cast({column} AS DECIMAL({15 + places}, {places}))"
 
 

@@ -145,6 +145,23 @@ def ranking_quality(predicted: DataFrame, depth: int = 5) -> DataFrame:
     )
 
 
+def hit_rates(
+    lists: DataFrame, liked: DataFrame, sizes: Sequence[int] = (1, 3, 5, 10)
+) -> DataFrame:
+    """How many of the distinct ``liked`` pairs the lists hold, when cut to each ``list_size``."""
+    placed = liked.join(lists.select(*PAIR, "list_rank"), PAIR, "left")
+    results = [
+        F.struct(
+            F.lit(size).alias("list_size"),
+            F.expr("count(*) AS liked_pairs"),
+            F.expr(f"count_if(list_rank <= {size}) AS hits"),
+            F.expr(f"try_divide(count_if(list_rank <= {size}), count(*)) AS hit_rate"),
+        )
+        for size in sizes
+    ]
+    return rows_of_aggregates(placed, results)
+
+
 def neighbourhood_sweep(
     matrix: RatingMatrix, pairs: DataFrame, limits: Sequence[int] = (1, 2, 5, 10, 20, 50)
 ) -> DataFrame:

@@ -136,6 +136,29 @@ def previous_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
+def without_own_review(table: DataFrame, reviews: DataFrame) -> DataFrame:
+    """In a feature table, take ``REVIEW_FEATURES`` from the last review of *another* business.
+
+    A review of the row's own business nearly always repeats the label.
+    """
+    review = F.expr(f"struct(business_id, {', '.join(as_features('r', REVIEW_FIELDS))}) AS review")
+    written = reviews.where("user_id IS NOT NULL").select("user_id", "seq", review)
+    last = stage(written.groupBy("user_id").agg(F.expr("max_by(review, seq) AS last")), "reviews")
+    runner_up = (
+        lookup(written, (last, "user_id"))
+        .where("NOT review.business_id <=> last.business_id")
+        .groupBy("user_id")
+        .agg(F.expr("max_by(review, seq) AS runner_up"))
+    )
+    is_own = F.expr("has_features AND business_id = last.business_id")
+    replaced = {
+        name: F.when(is_own, F.col(f"runner_up.{name}")).otherwise(F.col(name))
+        for name in REVIEW_FEATURES
+    }
+    both = last.join(runner_up, "user_id", "left")
+    return lookup(table, (both, "user_id")).withColumns(replaced).select(*table.columns)
+
+
 def profile_vectors(pairs: DataFrame, profiles: DataFrame, businesses: DataFrame) -> DataFrame:
     """Add ``features``, the user's and then the business's; pairs that lack a profile drop out."""
     sides = (user_features(profiles), "user_id"), (business_features(businesses), "business_id")

@@ -18,7 +18,8 @@ count(*) FILTER (error >= 4) AS errors_4_up
 """
 
 ITEM_CF_ERRORS = f"""
-SELECT p.*, stars, round(abs(stars - prediction), 9) AS error
+SELECT seq, p.user_id, p.business_id, stars, route, prediction,
+       round(abs(stars - prediction), 9) AS error
 FROM ({ITEM_CF_PREDICTIONS}) p JOIN candidate_pairs USING (seq) WHERE stars IS NOT NULL
 """
 

@@ -49,7 +49,7 @@ class HybridSettings:
 
 @dataclass(frozen=True)
 class FileRun:
-    """``pairs`` has each distinct pair's scores and its ``line_count`` in the written output.
+    """``pairs`` has each distinct pair's scores and ``line_count``, its number of lines.
 
     ``report`` holds the RMSE and the error histogram; there is none if no pair is labelled.
     """
@@ -73,30 +73,51 @@ def predict_in_stages(
     spark = ratings.sparkSession
     pairs = pairs.select("seq", *PAIR)
 
-    def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return resumable_table(spark, f"{folder}/{name}", build)
-
-    def model() -> BoostedTrees:
-        if exists(spark, f"{folder}/model"):
-            return BoostedTrees.load(spark, f"{folder}/model")
-        training = stored("training_features", lambda: lookups.training_table(ratings))
-        trees = boosting.fit(training, settings.trees)
-        trees.save(spark, f"{folder}/model")
-        return trees
-
     def filtering() -> DataFrame:
         return item_cf.predict(RatingMatrix.of(ratings), pairs, settings.co_raters)
 
     def predictions() -> DataFrame:
-        trees, filtered, scoring = side_by_side(
+        filtered, modelled = side_by_side(
             spark,
-            model,
-            lambda: stored("cf_scores", filtering),
-            lambda: stored("scoring_features", lambda: lookups.scoring_table(pairs)),
+            lambda: resumable_table(spark, f"{folder}/cf_scores", filtering),
+            lambda: _tree_stages(ratings, pairs, lookups, folder, settings.trees),
         )
-        return blend(filtered, trees.score(scoring), settings.model_weight)
+        return blend(filtered, modelled, settings.model_weight)
+
+    return resumable_table(spark, f"{folder}/predictions", predictions)
+
+
+def _tree_stages(
+    ratings: DataFrame,
+    pairs: DataFrame,
+    lookups: FeatureLookups,
+    folder: str,
+    settings: BoostingSettings,
+) -> DataFrame:
+    """The pairs with their ``model_score``, by way of stored features and a stored model."""
+    spark = ratings.sparkSession
+
+    def step(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+        return partial(resumable_table, spark, f"{folder}/{name}", build)
+
+    users, businesses = side_by_side(
+        spark,
+        step("user_features", lambda: lookups.users),
+        step("business_features", lambda: lookups.businesses),
+    )
+    stored = FeatureLookups(users, businesses)
+    training_table = step("training_features", lambda: stored.training_table(ratings))
+    scoring_table = step("scoring_features", lambda: stored.scoring_table(pairs))
+
+    def model() -> BoostedTrees:
+        if exists(spark, f"{folder}/model"):
+            return BoostedTrees.load(spark, f"{folder}/model")
+        trees = boosting.fit(training_table(), settings)
+        trees.save(spark, f"{folder}/model")
+        return trees
 
-    return stored("predictions", predictions)
+    trees, scoring = side_by_side(spark, model, scoring_table)
+    return trees.score(scoring)
 
 
 def predict_from_files(

@@ -21,6 +21,20 @@ FROM proposed ANTI JOIN standing USING (user_id, business_id)
 QUALIFY list_rank <= 10
 """
 
+HIT_RATES = f"""
+WITH {RATING_BASICS},
+liked AS (
+    SELECT user_id, business_id FROM candidate_pairs ANTI JOIN usable USING (user_id, business_id)
+    WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND stars IS NOT NULL
+    GROUP BY ALL HAVING arg_max(stars, seq) >= 4
+),
+placed AS (FROM liked LEFT JOIN ({NEIGHBOUR_RECOMMENDATIONS}) USING (user_id, business_id))
+SELECT list_size, count(user_id) AS liked_pairs, count(*) FILTER (list_rank <= list_size) AS hits,
+       hits / nullif(liked_pairs, 0) AS hit_rate
+FROM (SELECT unnest([1, 3, 5, 10]) AS list_size) LEFT JOIN placed ON true
+GROUP BY list_size
+"""
+
 CITY_FAVOURITES = f"""
 WITH {RATING_BASICS}
 SELECT city,

@@ -115,6 +115,21 @@ def feature_group_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def leak_free_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what the trees gain when no row's features come from a review of its own business."""
+    reviews = read_table(spark, data_dir, "reviews")
+    standard = _training_and_held_out(spark, data_dir)
+    leak_free = [features.without_own_review(table, reviews) for table in standard]
+
+    def measure(name: str, training: DataFrame, held_out: DataFrame) -> DataFrame:
+        return tuning.model_errors({name: boosting.fit(training)}, held_out, "review_features")
+
+    first, second = side_by_side(
+        spark, lambda: measure("standard", *standard), lambda: measure("leak_free", *leak_free)
+    )
+    return first.union(second)
+
+
 def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow training and held-out RMSE tree by tree, to choose how many trees to keep."""
     training, held_out = _training_and_held_out(spark, data_dir)

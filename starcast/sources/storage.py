@@ -157,12 +157,8 @@ def publish(
 
 
 def _is_replaceable(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return (
-        file_system.isFile(location)
-        or exists(spark, f"{path}/_SUCCESS")
-        or not child_names(spark, path)
-    )
+    """Only a finished output or an empty folder is; anything else may be someone's input."""
+    return exists(spark, f"{path}/_SUCCESS") or not child_names(spark, path)
 
 
 def publish_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

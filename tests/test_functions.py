@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from starcast.functions import business
 from starcast.functions.errors import error_summary
 from starcast.operators.evaluation import error_report, prediction_errors
-from starcast.operators.features import FEATURES, FLAG_ATTRIBUTES, FeatureLookups, business_features
-from tests.support import frame, numbered
+from starcast.operators.features import (
+    FEATURES,
+    FLAG_ATTRIBUTES,
+    FeatureLookups,
+    business_features,
+    without_own_review,
+)
+from tests.support import assert_same_rows, frame, numbered
 
 
 def as_attribute(decode):
@@ -66,6 +72,20 @@ def test_one_missed_lookup_blanks_all_features_and_keeps_the_label(spark):
     assert [missed[name] for name in FEATURES] == [None] * 40
 
 
+def test_review_features_skip_every_review_of_the_own_business(spark):
+    written = [("u", "a", 1.0), ("u", None, 2.0), ("u", "b", 3.0), ("u", "b", 4.0), ("v", "b", 5.0)]
+    reviews = frame(spark, numbered(written), "reviews")
+    lookups = FeatureLookups.of(
+        frame(spark, numbered("uv"), "user_profiles"),
+        frame(spark, numbered("ab"), "businesses"),
+        reviews,
+    )
+    expected = [("u", "a", 4.0), ("u", "b", 2.0), ("v", "b", None), ("u", "unknown", None)]
+    table = lookups.scoring_table(frame(spark, numbered(expected), "candidate_pairs"))
+    found = without_own_review(table, reviews).select("user_id", "business_id", "r_stars")
+    assert_same_rows(found, expected)
+
+
 @pytest.mark.parametrize(
     "errors, expected",
     [

@@ -1,13 +1,17 @@
-"""Results that SQL cannot state exactly, against brute force and true values."""
+"""Graph, set-similarity and sketch results, against brute force and true values."""
 
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
+import pytest
 
+from starcast.operators.matrix import RatingMatrix
+from starcast.operators.similarity import overlapping_audiences
 from starcast.plans import accuracy, accuracy_sql, profiling, profiling_sql, rating_tables
 from starcast.sources.tables import read_table
-from tests.support import assert_same_rows, numbered, run_sql, write_table
+from tests.support import assert_same_rows, frame, numbered, run_sql, write_table
 
 
 def flooded_components(ratings) -> list[tuple]:
@@ -46,6 +50,21 @@ def test_components_along_two_long_chains(spark, tmp_path):
     assert_components_are_right(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.75])
+def test_the_prefix_filter_misses_no_overlapping_pair(spark, threshold):
+    chance = random.Random(0)
+    raters = {f"b{no:03}": set(chance.sample(range(12), chance.randint(1, 8))) for no in range(120)}
+    rows = [(f"u{user}", name, 3.0) for name, users in raters.items() for user in users]
+    matrix = RatingMatrix.of(frame(spark, numbered(rows + rows[:40]), "ratings"))
+    overlaps = [
+        (a, b, len(of_a & of_b), len(of_a & of_b) / len(of_a | of_b))
+        for (a, of_a), (b, of_b) in combinations(raters.items(), 2)
+        if min(len(of_a), len(of_b)) >= 3
+    ]
+    expected = [row for row in overlaps if row[-1] >= threshold]
+    assert_same_rows(overlapping_audiences(matrix, threshold), expected)
+
+
 def test_audience_estimates_are_close(spark, medium_dir, odd_dir):
     for data_dir in (medium_dir, odd_dir):
         found = profiling.approx_audience_sizes(spark, data_dir).toPandas()

@@ -54,6 +54,7 @@ SQL_OF_JOB = {
     similarities.top_similar_businesses: similarities_sql.TOP_SIMILAR_BUSINESSES,
     similarities.approx_similar_businesses: similarities_sql.OVERLAPPING_AUDIENCES,
     recommendations.top_recommendations_per_user: recommendations_sql.NEIGHBOUR_RECOMMENDATIONS,
+    recommendations.recommendation_hit_rate: recommendations_sql.HIT_RATES,
     recommendations.cold_user_city_favourites: recommendations_sql.CITY_FAVOURITES,
     recommendations.cold_business_nearby_estimate: recommendations_sql.NEARBY_ESTIMATES,
     feature_tables.user_features: feature_tables_sql.USER_FEATURE_TABLE,
@@ -75,6 +76,7 @@ SQL_OF_JOB = {
     profiling.approx_feature_cut_points: profiling_sql.FEATURE_CUT_POINTS,
     profiling.attribute_census: profiling_sql.ATTRIBUTE_CENSUS,
     accuracy.predictor_comparison: accuracy_sql.PREDICTOR_COMPARISON,
+    accuracy.prediction_errors: accuracy_sql.ITEM_CF_ERRORS,
     accuracy.cf_error_by_segment: accuracy_sql.ERRORS_BY_SEGMENT,
     accuracy.cf_calibration: accuracy_sql.CALIBRATION,
     accuracy.worst_predicted_businesses: accuracy_sql.WORST_PREDICTED_BUSINESSES,

@@ -35,10 +35,11 @@ def test_replacing_an_output_removes_nothing(spark, tmp_path):
     assert list(earlier.glob("*.parquet"))
 
 
-def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_other_files_are_never_replaced(spark, tmp_path, target):
     (tmp_path / "notes.txt").write_text("mine")
     with pytest.raises(FileExistsError):
-        storage.publish_table(spark.range(3), str(tmp_path))
+        storage.publish_table(spark.range(3), str(tmp_path / target))
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 

@@ -1,5 +1,7 @@
 """The boosted trees: fitting, saving, explaining, tuning and refreshing."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -22,14 +24,19 @@ REPORTS = (
     jobs.feature_importance,
     jobs.learning_rate_search,
     jobs.feature_group_comparison,
+    jobs.leak_free_model_comparison,
     jobs.boosting_curve,
 )
 
 
+def run_reports(spark, data_dir):
+    runs = [partial(job, spark, data_dir) for job in REPORTS]
+    return dict(zip(REPORTS, side_by_side(spark, *runs)))
+
+
 @pytest.fixture(scope="module")
 def results(spark, medium_dir):
-    runs = [lambda job=job: job(spark, medium_dir) for job in REPORTS]
-    return dict(zip(REPORTS, side_by_side(spark, *runs)))
+    return run_reports(spark, medium_dir)
 
 
 @pytest.fixture(scope="module")
@@ -119,6 +126,21 @@ def test_feature_groups(results):
     assert groups.rmse["profiles"] < min(groups.rmse["user"], groups.rmse["business"])
 
 
+def test_leaving_out_the_own_review_lowers_the_error(results):
+    errors = dict(results[jobs.leak_free_model_comparison].drop("evaluated_rows").collect())
+    standard = results[jobs.learning_rate_search].where("rate_percent = 23").first()
+    assert errors["leak_free"] < errors["standard"] == pytest.approx(standard.rmse)
+
+
+def test_odd_rows_leave_every_result_whole_and_finite(spark, odd_dir):
+    pairs = pairs_to_score(spark, odd_dir).count()
+    sizes = dict(zip(REPORTS, (pairs, 1, pairs, 40, 5, 5, 2, 50), strict=True))
+    for job, result in run_reports(spark, odd_dir).items():
+        rows = result.toPandas()
+        assert len(rows) == sizes[job]
+        assert np.isfinite(rows.select_dtypes("number")).all(axis=None)
+
+
 def test_the_curve_passes_through_the_standard_model(results):
     curve = results[jobs.boosting_curve].toPandas().set_index("tree_count").sort_index()
     assert list(curve.index) == list(range(1, 51))
