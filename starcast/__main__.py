@@ -12,9 +12,10 @@ from starcast import plans
 from starcast.functions.errors import ERROR_BUCKETS
 from starcast.operators.boosting import BoostingSettings
 from starcast.operators.item_cf import CoRaters
-from starcast.plans.hybrid import FEED_PATTERNS, HybridSettings, predict_from_files
+from starcast.plans.hybrid import HybridSettings, predict_from_files
 from starcast.session import build_session
-from starcast.sources.storage import publish_table
+from starcast.sources.delivery import FEED_PATTERNS
+from starcast.storage import publish_table
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starcast.operators.features import FEATURES
 from starcast.operators.ratings import PAIR
 from starcast.session import side_by_side
-from starcast.sources.storage import checkpointed, publish, read_text, write_text
+from starcast.storage import checkpointed, publish, read_text, write_text
 
 # MLlib's trees take no nulls. A stand-in below every real value lets one split set them apart.
 MISSING = -1e9

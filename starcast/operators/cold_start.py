@@ -10,7 +10,7 @@ from starcast.operators.nearby import sums_within
 from starcast.operators.ordering import top_per_group
 from starcast.operators.ratings import totals
 from starcast.operators.skew import lookup
-from starcast.sources.storage import stage
+from starcast.storage import stage
 
 
 def city_favourites(

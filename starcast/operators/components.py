@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.ratings import PAIR, totals, usable
 from starcast.operators.skew import lookup
-from starcast.sources.storage import stage
+from starcast.storage import stage
 
 
 def business_components(ratings: DataFrame) -> DataFrame:

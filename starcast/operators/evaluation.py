@@ -17,7 +17,7 @@ from starcast.operators.ordering import top_per_group
 from starcast.operators.ratings import PAIR, RATING, labelled, usable
 from starcast.operators.skew import lookup, task_count
 from starcast.session import side_by_side
-from starcast.sources.storage import stage
+from starcast.storage import stage
 
 ERROR_DECIMALS = 9
 

@@ -13,7 +13,7 @@ from starcast.operators.features import FEATURES, FeatureLookups, current_profil
 from starcast.operators.ordering import latest_per_key, running_sums
 from starcast.operators.ratings import PAIR, totals, usable
 from starcast.operators.skew import lookup
-from starcast.sources.storage import stage
+from starcast.storage import stage
 
 
 def value_totals(rows: DataFrame, lookups: FeatureLookups, amounts: dict[str, str]) -> DataFrame:

@@ -10,7 +10,7 @@ from starcast.operators.ordering import latest_per_key, running_max
 from starcast.operators.ratings import PAIR, labelled, usable
 from starcast.operators.skew import lookup
 from starcast.session import side_by_side
-from starcast.sources.storage import stage
+from starcast.storage import stage
 
 # The source fields of the model's 40 features, in model order: 15 of the user's profile, 5 of the
 # business's, its price range, 15 attribute flags, and 4 of the user's last review.

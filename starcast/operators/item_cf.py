@@ -22,7 +22,7 @@ from starcast.functions.similarity import (
 from starcast.operators.matrix import KEY_PAIR, REQUEST, RatingMatrix
 from starcast.operators.ordering import Order, ranked
 from starcast.operators.skew import lookup
-from starcast.sources.storage import stage
+from starcast.storage import stage
 
 _TARGET_AND_NEIGHBOUR = [
     "if(target_is_a, key_a, key_b) AS business_key",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starcast.operators.ratings import PAIR, standing, totals, with_means
 from starcast.operators.skew import HotKeys, hot_keys, is_small, lookup, salted_join, task_count
 from starcast.session import side_by_side
-from starcast.sources.storage import lasting_scratch, stage
+from starcast.storage import lasting_scratch, stage
 
 PAGE_SIZE = 1_000
 # With more users per request than this, looking co-ratings up is less work than reading them off.

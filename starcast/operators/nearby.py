@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.geo import AXES
 from starcast.operators.skew import lookup, task_count
-from starcast.sources.storage import stage
+from starcast.storage import stage
 
 PLACES_PER_CELL = 256
 _SPLIT = 4

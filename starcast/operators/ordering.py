@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.skew import task_count
-from starcast.sources.storage import stage
+from starcast.storage import stage
 
 Order = Sequence[Column | str]
 

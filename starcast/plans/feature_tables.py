@@ -7,8 +7,8 @@ from starcast.functions import business as decode
 from starcast.operators import features
 from starcast.operators.ratings import PAIR
 from starcast.plans._inputs import feature_lookups, pairs_to_score
-from starcast.sources.storage import publish_table, scratch_path
 from starcast.sources.tables import read_table
+from starcast.storage import publish_table, scratch_path
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,26 +17,11 @@ from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import PAIR, labelled
 from starcast.plans._inputs import feature_lookups, labelled_pairs, pairs_to_score
 from starcast.session import side_by_side
-from starcast.sources import feeds
+from starcast.sources.delivery import find_files, load_files
 from starcast.sources.exports import read_predictions, write_predictions
-from starcast.sources.lines import land_files
-from starcast.sources.storage import (
-    claim_folder,
-    exists,
-    matches_anything,
-    resumable_table,
-    scratch_path,
-)
 from starcast.sources.tables import read_table, table_path
+from starcast.storage import check_replaceable, claim_folder, exists, resumable_table, scratch_path
 
-# Where each feed lies in an input folder. A match may be a file or a folder of files.
-FEED_PATTERNS = {
-    "train": "*train*.csv",
-    "user": "user*.json",
-    "business": "business*.json",
-    "review": "review*.json",
-    "tip": "tip*.json",
-}
 INPUT_TABLES = ("ratings", "candidate_pairs", "user_profiles", "businesses", "reviews")
 BLEND_WEIGHTS_BP = (0, 2_500, 5_000, 7_500, 9_000, 9_999, 10_000)
 
@@ -133,20 +119,11 @@ def predict_from_files(
     ``work_dir`` keeps the typed feeds, their rejected lines, the model and the other stages.
     """
     work_dir = work_dir or scratch_path(spark, "work")
-    paths = {feed: f"{input_folder}/{pattern}" for feed, pattern in FEED_PATTERNS.items()}
-    paths["pairs"] = pairs_path
-    # The standard features use no tips, so a delivery may come without them.
-    if not matches_anything(spark, paths["tip"]):
-        del paths["tip"]
-    claim_folder(spark, work_dir, list(paths.values()), settings)
-
-    lines = land_files(spark, paths)
-    loads = {
-        feed.name: partial(feeds.load, feed, lines, f"{work_dir}/feeds/{feed.name}")
-        for feed in feeds.CSV_FEEDS + feeds.JSON_FEEDS
-        if feed.name in paths
-    }
-    rows = {name: each.accepted for name, each in zip(loads, side_by_side(spark, *loads.values()))}
+    paths = find_files(spark, input_folder, pairs_path)
+    check_replaceable(spark, output_path)
+    claim_folder(spark, work_dir, list(chain(*paths.values())), settings)
+
+    rows = load_files(spark, paths, f"{work_dir}/feeds")
     lookups = FeatureLookups.of(rows["user"], rows["business"], rows["review"])
     scored = predict_in_stages(rows["train"], rows["pairs"], lookups, work_dir, settings)
 

@@ -5,8 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.sources import feeds
-from starcast.sources.storage import scratch_path
 from starcast.sources.tables import read_table
+from starcast.storage import scratch_path
 
 
 def load_training_ratings(

@@ -6,8 +6,8 @@ from starcast.operators import ratings
 from starcast.operators.components import business_components
 from starcast.plans._inputs import pairs_to_score
 from starcast.sources.exports import write_sorted_pairs
-from starcast.sources.storage import scratch_path
 from starcast.sources.tables import read_table
+from starcast.storage import scratch_path
 
 
 def rating_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:

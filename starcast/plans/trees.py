@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from starcast.functions.errors import rmse
 from starcast.operators import boosting, features, leaves, tuning
 from starcast.operators.boosting import BoostedTrees, BoostingSettings
-from starcast.operators.model_registry import ModelRegistry
 from starcast.operators.ratings import PAIR, RATING, usable
 from starcast.plans._inputs import feature_lookups, labelled_pairs, pairs_to_score, tree_model
 from starcast.session import side_by_side
-from starcast.sources.storage import scratch_path
 from starcast.sources.tables import read_table
+from starcast.storage import scratch_path
+from starcast.stores.models import ModelRegistry
 
 RATE_PERCENTS = (5, 10, 23, 30, 50)
 CURVE_TREE_COUNT = 50
@@ -130,7 +130,7 @@ def leak_free_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.union(second)
 
 
-def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow training and held-out RMSE tree by tree, to choose how many trees to keep."""
     training, held_out = _training_and_held_out(spark, data_dir)
     trees = boosting.fit(training, BoostingSettings(tree_count=CURVE_TREE_COUNT))

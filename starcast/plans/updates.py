@@ -7,11 +7,11 @@ each job resumes where it stopped.
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators.boosting import BoostedTrees
-from starcast.operators.upserts import BusinessFeatureStore
 from starcast.plans._inputs import feature_lookups, pairs_to_score, rating_matrix, tree_model
 from starcast.sources import feeds
-from starcast.sources.storage import exists, scratch_path
 from starcast.sources.tables import read_table
+from starcast.storage import exists, scratch_path
+from starcast.stores.upserts import BusinessFeatureStore
 from starcast.streaming import ingest, scoring
 from starcast.streaming.runner import replay
 

@@ -1 +1 @@
-"""Reading inputs and storing results."""
+"""Reading input tables and raw files, and writing exports."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starcast.sources.storage import publish, publish_table
+from starcast.storage import publish, publish_table
 
 PREDICTION_SCHEMA = "user_id string, business_id string, prediction double"
 ROWS_PER_CSV_FILE = 5_000_000

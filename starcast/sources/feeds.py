@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators.features import BUSINESS_FIELDS, REVIEW_FIELDS, USER_FIELDS
 from starcast.operators.skew import lookup
-from starcast.sources.storage import publish_table, stage
+from starcast.storage import publish_table, stage
 
 _CSV_SCHEMA = "user_id string, business_id string, stars string"
 _CSV_OPTIONS = {"escape": '"'}
@@ -33,7 +33,7 @@ class CsvFeed:
     needs_stars: bool
     strict: bool = False
 
-    columns = ("user_id", "business_id", "stars")
+    columns = {"user_id": "string", "business_id": "string", "stars": "double"}
     numbers = ("stars",)
 
     def parse(self, lines: DataFrame) -> DataFrame:
@@ -84,16 +84,18 @@ class JsonFeed:
     maps: tuple[str, ...] = ()
 
     @property
-    def columns(self) -> tuple[str, ...]:
-        return (self.id, *self.numbers, *self.texts, *self.maps)
+    def columns(self) -> dict[str, str]:
+        return {
+            self.id: "string",
+            **dict.fromkeys(self.numbers, "double"),
+            **dict.fromkeys(self.texts, "string"),
+            **dict.fromkeys(self.maps, "map<string, string>"),
+        }
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """The feed's lines with their fields and status."""
         texts = (self.id, *self.texts)
-        value_schema = ", ".join(
-            [f"{name} double" for name in self.numbers]
-            + [f"{name} map<string, string>" for name in self.maps]
-        )
+        value_schema = _ddl({name: self.columns[name] for name in self.numbers + self.maps})
         # Spark reads any JSON value as a string and ignores what follows an object. Variants keep
         # their type, and inside a list the whole line has to be well formed.
         text_schema = f"array<struct<{', '.join(f'{name}: variant' for name in texts)}>>"
@@ -135,19 +137,21 @@ def stored_form(feed: Feed, parsed: DataFrame) -> DataFrame:
     return parsed.selectExpr("seq", "file_name", *feed.columns, raw_text, "status")
 
 
-def split_by_status(feed: Feed, stored: DataFrame) -> LoadedFeed:
+def load(feed: Feed, lines: DataFrame, path: str) -> LoadedFeed:
+    """Parse a feed once, into the tables ``<path>/status=accepted`` and ``status=rejected``."""
+    publish_table(stored_form(feed, feed.parse(lines)), path, partition_by="status")
+    return read_loaded(lines.sparkSession, feed, path)
+
+
+def read_loaded(spark: SparkSession, feed: Feed, path: str) -> LoadedFeed:
+    schema = f"seq bigint, file_name string, {_ddl(feed.columns)}, line_text string, status string"
+    stored = spark.read.schema(schema).parquet(path)
     return LoadedFeed(
         stored.where("status = 'accepted'").select("seq", "file_name", *feed.columns),
         stored.where("status = 'rejected'").select("seq", "file_name", "line_text"),
     )
 
 
-def load(feed: Feed, lines: DataFrame, path: str) -> LoadedFeed:
-    """Parse a feed once, into the tables ``<path>/status=accepted`` and ``status=rejected``."""
-    stored = publish_table(stored_form(feed, feed.parse(lines)), path, partition_by="status")
-    return split_by_status(feed, stored)
-
-
 def validate(csv_lines: DataFrame, json_lines: DataFrame) -> DataFrame:
     """Count each file's lines by what loading would make of them."""
     parsed = [
@@ -176,3 +180,7 @@ def validate(csv_lines: DataFrame, json_lines: DataFrame) -> DataFrame:
         .withColumn("repeated_lines", F.expr("accepted_lines - distinct_lines"))
         .drop("distinct_lines")
     )
+
+
+def _ddl(columns: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())

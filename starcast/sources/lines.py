@@ -5,24 +5,24 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starcast.sources.storage import stage
+from starcast.storage import stage
 
 
-def land_files(spark: SparkSession, feed_paths: dict[str, str]) -> DataFrame:
-    """Read each feed's file, folder or glob as ``seq``, ``feed``, ``file_name`` and ``line_text``.
+def land_files(spark: SparkSession, feed_paths: dict[str, list[str]]) -> DataFrame:
+    """Read each feed's files or folders as ``seq``, ``feed``, ``file_name`` and ``line_text``.
 
     ``seq`` follows the files of a feed by name and the lines of a file from top to bottom, which is
     what "the last record wins" refers to. Large files are still read in parallel blocks.
     """
     feeds = [
-        spark.read.text(path).select(
+        spark.read.text(paths).select(
             F.lit(feed).alias("feed"),
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").alias("line_text"),
         )
-        for feed, path in feed_paths.items()
+        for feed, paths in feed_paths.items()
     ]
     # Blocks and row ids can differ from one read to the next, so the files are read only once.
     landed = stage(reduce(DataFrame.union, feeds), "lines")

@@ -27,9 +27,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matches_anything(spark: SparkSession, pattern: str) -> bool:
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
+    return [match.getPath().toString() for match in file_system.globStatus(location) or []]
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -139,8 +139,10 @@ def publish(
     file_system, target = _locate(spark, path)
     target = file_system.makeQualified(target)
     occupied = file_system.exists(target)
-    if occupied and not (replace and _is_replaceable(spark, path)):
-        raise FileExistsError(f"{path} already exists and is not an output that may be replaced")
+    if occupied and not replace:
+        raise FileExistsError(f"{path} already exists")
+    if occupied:
+        check_replaceable(spark, path)
 
     label = f"{target.getName()}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     parent = target.getParent().toString()
@@ -156,9 +158,10 @@ def publish(
         file_system.delete(pending, True)
 
 
-def _is_replaceable(spark: SparkSession, path: str) -> bool:
-    """Only a finished output or an empty folder is; anything else may be someone's input."""
-    return exists(spark, f"{path}/_SUCCESS") or not child_names(spark, path)
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but a finished output; it may be someone's input."""
+    if not exists(spark, f"{path}/_SUCCESS") and child_names(spark, path):
+        raise FileExistsError(f"{path} already exists and is not an output that may be replaced")
 
 
 def publish_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 from starcast.operators.boosting import BoostedTrees
-from starcast.sources.storage import child_names, publish, read_text, write_text
+from starcast.storage import child_names, publish, read_text, write_text
 
 
 class ModelRegistry:

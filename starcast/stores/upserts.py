@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators.features import BUSINESS_FEATURES, business_features
 from starcast.operators.ratings import PAIR, standing
-from starcast.sources.versioned import KeyedTable
+from starcast.stores.versioned import KeyedTable
 
 
 class RatingStore:

@@ -13,9 +13,9 @@ from starcast.operators.features import (
     as_features,
 )
 from starcast.operators.ratings import RATING, totals_by_kind, usable
-from starcast.operators.upserts import RatingStore
-from starcast.sources.feeds import TRAINING_RATINGS, split_by_status, stored_form
-from starcast.sources.versioned import KeyedTable
+from starcast.sources.feeds import TRAINING_RATINGS, read_loaded, stored_form
+from starcast.stores.upserts import RatingStore
+from starcast.stores.versioned import KeyedTable
 from starcast.streaming.runner import StreamJob, each_batch
 
 # Each group of a user's columns comes whole from the row with the highest seq in its source.
@@ -32,8 +32,7 @@ def ingest_rating_lines(lines: DataFrame, folder: str) -> StreamJob:
     writer = parsed.writeStream.format("parquet").partitionBy("status")
 
     def accepted() -> DataFrame:
-        stored = lines.sparkSession.read.schema(parsed.schema).parquet(f"{folder}/table")
-        return split_by_status(TRAINING_RATINGS, stored).accepted
+        return read_loaded(lines.sparkSession, TRAINING_RATINGS, f"{folder}/table").accepted
 
     options = {"path": f"{folder}/table", "checkpointLocation": f"{folder}/checkpoint"}
     return StreamJob(writer.options(**options), accepted)

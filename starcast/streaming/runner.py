@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starcast.operators.skew import is_small, task_count
-from starcast.sources.storage import exists, publish, scratch_path, scratch_scope
+from starcast.storage import exists, publish, scratch_path, scratch_scope
 
 
 @dataclass(frozen=True)

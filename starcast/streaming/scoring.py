@@ -12,12 +12,15 @@ from starcast.operators.evaluation import ERROR_DECIMALS
 from starcast.operators.features import FeatureLookups
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import PAIR, RATING, usable
-from starcast.sources.versioned import AppendTable, KeyedTable
+from starcast.stores.versioned import AppendTable, KeyedTable
 from starcast.streaming.runner import StreamJob, each_batch
 
 
 def score_by_filtering(matrix: RatingMatrix, pairs: DataFrame, folder: str) -> StreamJob:
-    """Append each arriving pair's route and item-based prediction from a fixed matrix."""
+    """Append each arriving pair's route and item-based prediction from a fixed matrix.
+
+    The matrix is prepared once. A batch that is small next to it looks up only its own weights.
+    """
     return _append_scores(pairs, folder, lambda batch: item_cf.predict(matrix, batch))
 
 

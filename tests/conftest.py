@@ -1,7 +1,7 @@
 import pytest
 
-from starcast.sources import versioned
 from starcast.sources.tables import SCHEMAS
+from starcast.stores import versioned
 from tests.odd_tables import write_odd_tables
 from tests.support import large_data_paths, start_spark, supplied_tables, write_table
 

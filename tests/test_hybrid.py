@@ -11,6 +11,8 @@ from starcast.operators import boosting, item_cf
 from starcast.operators.blend import blend
 from starcast.plans import filtering_sql, hybrid
 from starcast.plans._inputs import labelled_pairs
+from starcast.sources import feeds
+from starcast.sources.delivery import find_files, load_files
 from tests.support import assert_matches_sql, assert_same_rows, frame, rmse_against_baseline
 
 
@@ -114,6 +116,22 @@ def test_command_line_scores_files_and_reports(spark, delivery, capsys):
     assert "nothing to evaluate" in capsys.readouterr().out
 
 
+def test_loaded_feeds_are_not_parsed_again(spark, delivery, tmp_path, monkeypatch):
+    (delivery / "tip.json").write_text("")
+    paths = find_files(spark, str(delivery), str(delivery / "ratings_train.csv"))
+    first = load_files(spark, paths, str(tmp_path / "feeds"))
+    monkeypatch.delattr(feeds, "load")
+    again = load_files(spark, paths, str(tmp_path / "feeds"))
+    assert len(first) == 6
+    for name, rows in first.items():
+        assert_same_rows(again[name], rows)
+
+
+def test_a_missing_feed_is_named(spark, delivery):
+    with pytest.raises(FileNotFoundError, match="pairs feed at .*absent.csv"):
+        find_files(spark, str(delivery), str(delivery / "absent.csv"))
+
+
 def test_command_line_runs_a_listed_job_with_a_saved_model(
     spark, medium_dir, resumed_run, tmp_path, capsys
 ):

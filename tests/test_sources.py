@@ -105,7 +105,7 @@ def test_landed_lines_keep_their_order_across_blocks_and_files(spark, tmp_path):
     (tmp_path / "b.txt.gz").write_bytes(gzip.compress("\n".join(texts[2_000:]).encode()))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
     try:
-        landed = land_files(spark, {"feed": str(tmp_path)})
+        landed = land_files(spark, {"feed": [str(tmp_path)]})
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert_same_rows(landed.select("seq", "line_text"), enumerate(texts, start=1))

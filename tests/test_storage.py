@@ -5,12 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from starcast.operators.similarity_store import SimilarityStore
-from starcast.operators.upserts import RatingStore
+from starcast import storage
 from starcast.plans import similarities_sql, updates, updates_sql
-from starcast.sources import storage
 from starcast.sources.tables import read_table
-from starcast.sources.versioned import KeyedTable
+from starcast.stores.similarities import SimilarityStore
+from starcast.stores.upserts import RatingStore
+from starcast.stores.versioned import KeyedTable
 from tests.support import assert_matches_sql, assert_same_rows, frame, numbered, write_table
 
 KEYED = "key string, value long"

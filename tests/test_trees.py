@@ -9,12 +9,12 @@ from pyspark.errors import StreamingQueryException
 from starcast.operators import boosting, leaves, tuning
 from starcast.operators.boosting import BoostedTrees, BoostingSettings
 from starcast.operators.features import FEATURES, FLAG_ATTRIBUTES
-from starcast.operators.model_registry import ModelRegistry
 from starcast.plans import trees as jobs
 from starcast.plans import updates
-from starcast.plans.feature_tables_sql import TRAINING_FEATURE_TABLE
 from starcast.plans._inputs import feature_lookups, labelled_pairs, pairs_to_score
+from starcast.plans.feature_tables_sql import TRAINING_FEATURE_TABLE
 from starcast.session import side_by_side
+from starcast.stores.models import ModelRegistry
 from tests.support import assert_same_rows, frame, numbered, rmse_against_baseline, run_sql
 
 REPORTS = (
@@ -25,7 +25,7 @@ REPORTS = (
     jobs.learning_rate_search,
     jobs.feature_group_comparison,
     jobs.leak_free_model_comparison,
-    jobs.boosting_curve,
+    jobs.boosting_round_curve,
 )
 
 
@@ -142,7 +142,7 @@ def test_odd_rows_leave_every_result_whole_and_finite(spark, odd_dir):
 
 
 def test_the_curve_passes_through_the_standard_model(results):
-    curve = results[jobs.boosting_curve].toPandas().set_index("tree_count").sort_index()
+    curve = results[jobs.boosting_round_curve].toPandas().set_index("tree_count").sort_index()
     assert list(curve.index) == list(range(1, 51))
     assert curve.training_rmse.is_monotonic_decreasing
     assert list(curve.index[curve.is_best]) == [curve.rmse.idxmin()]
