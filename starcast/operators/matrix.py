@@ -128,7 +128,7 @@ class RatingMatrix:
         asked = wanted.select(*KEY_PAIR).distinct()
         if self._are_few(requests):
             return self.look_up(asked).where(condition)
-        found = _within_pages(self.pages.where("page_count = 1"))
+        found = self._short_co_ratings()
         if self.has_long_histories:
             found = found.unionByName(self._long_histories.look_up(asked))
         return found.where(condition)
@@ -162,7 +162,7 @@ class RatingMatrix:
 
         A long history is handled two pages at a time, and those tiles are spread over the cluster.
         """
-        found = _within_pages(self.pages.where("page_count = 1"))
+        found = self._short_co_ratings()
         if self.has_long_histories:
             long_histories = self._long_histories.pages
             every_page = "explode(sequence(0, page_count - 1))"
@@ -208,6 +208,13 @@ class RatingMatrix:
             rows = salted_join(rows, ids.toDF(key, columns[no]), key, hot)
         return rows.select(*columns)
 
+    def _short_co_ratings(self) -> DataFrame:
+        pages = self.pages.where("page_count = 1")
+        if not is_small(pages):
+            # Pages compress so well that one file split of them expands to far too much for a task.
+            pages = pages.repartition(task_count(pages), "user_key")
+        return _within_pages(pages)
+
     @cached_property
     def _long_histories(self) -> "RatingMatrix":
         return self.of_raters("page_count > 1")
