@@ -16,9 +16,14 @@ from starcast.operators.skew import lookup
 from starcast.storage import publish_table, stage
 
 _CSV_SCHEMA = "user_id string, business_id string, stars string"
-_CSV_OPTIONS = {"escape": '"'}
+# A line with more fields than maxColumns would fail the whole job.
+_CSV_OPTIONS = {"escape": '"', "maxColumns": "1000000"}
 _PLAIN_DECIMAL = r"\A *([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)) *\z"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
 @dataclass(frozen=True)
@@ -95,17 +100,19 @@ class JsonFeed:
     def parse(self, lines: DataFrame) -> DataFrame:
         """The feed's lines with their fields and status."""
         texts = (self.id, *self.texts)
-        value_schema = _ddl({name: self.columns[name] for name in self.numbers + self.maps})
+        values = _ddl({name: self.columns[name] for name in self.numbers + self.maps})
         # Spark reads any JSON value as a string and ignores what follows an object. Variants keep
         # their type, and inside a list the whole line has to be well formed.
-        text_schema = f"array<struct<{', '.join(f'{name}: variant' for name in texts)}>>"
-        listed = F.from_json(F.expr("concat('[', line_text, ',null]')"), text_schema, _STRICT_JSON)
-        values = F.from_json("line_text", value_schema, _STRICT_JSON)
+        wrapped = F.concat(F.lit('{"list":['), "line_text", F.lit(",null]}"))
+        variants = _ddl(dict.fromkeys(texts, "variant"))
+        wrapper = f"list array<struct<{variants}>>, corrupt string"
+        record = "if(doc.corrupt IS NULL AND array_size(doc.list) = 2, get(doc.list, 0), NULL)"
         only_text = "if(schema_of_variant(record.{0}) = 'STRING', string(record.{0}), NULL) AS {0}"
         return (
             lines.where(F.col("feed") == self.name)
-            .withColumns({"listed": listed, "values": values})
-            .withColumn("record", F.expr("if(array_size(listed) = 2, get(listed, 0), NULL)"))
+            .withColumn("values", F.from_json("line_text", values, _JSON_OPTIONS))
+            .withColumn("doc", F.from_json(wrapped, wrapper, _JSON_OPTIONS))
+            .withColumn("record", F.expr(record))
             .selectExpr(*lines.columns, "values.*", *map(only_text.format, texts))
             .withColumn("status", F.expr(f"if({self.id} IS NULL, 'rejected', 'accepted')"))
         )

@@ -30,6 +30,7 @@ def test_csv_lines_are_accepted_or_set_aside(spark, tmp_path):
     good = {
         "u,b,4.0": ("u", "b", 4.0),
         '"a,""b""",b, -.5 ,extra': ('a,"b"', "b", -0.5),
+        "u,wide,2" + "," * 30_000: ("u", "wide", 2.0),
         " u , b ,12": (" u ", " b ", 12.0),
     }
     bad = ["", "u,b", ",b,4", "u;b;4", "u,b,NaN", "u,b,1e0", "u,b,five", 'u,b,4,"open']
@@ -77,6 +78,7 @@ def test_json_lines_are_accepted_or_set_aside(spark, tmp_path):
         '{"business_id": "a"} tail',
         '{"business_id": "a"},{"business_id": "b"}',
         '{"business_id": "a", "stars": NaN}',
+        '{"categories": [.], "business_id": "a"}',
     ]
     feed = feeds.BUSINESS_PROFILES
     loaded = feeds.load(feed, lines_of(spark, feed, [*good, *bad]), str(tmp_path / "business"))
