@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starcast.functions import business as decode
 from starcast.operators.ordering import latest_per_key, running_max
 from starcast.operators.ratings import PAIR, labelled, usable
-from starcast.operators.skew import lookup
+from starcast.operators.skew import is_small, lookup, spread
 from starcast.session import side_by_side
 from starcast.storage import stage
 
@@ -222,8 +222,11 @@ class FeatureLookups:
 
     def training_table(self, ratings: DataFrame) -> DataFrame:
         """The features and the ``label`` of every usable rating."""
-        enriched = self.enrich(training_rows(ratings))
-        return enriched.selectExpr("seq", *PAIR, "has_features", *FEATURES, "label")
+        rows = training_rows(ratings)
+        if is_small(self.users) and is_small(self.businesses):
+            # Both joins are broadcast, so no shuffle would deal the rows out.
+            rows = spread(rows)
+        return self.enrich(rows).selectExpr("seq", *PAIR, "has_features", *FEATURES, "label")
 
     def scoring_table(self, pairs: DataFrame) -> DataFrame:
         """The features of every pair. Its true stars are left out, so no model can see them."""

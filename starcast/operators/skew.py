@@ -15,6 +15,9 @@ ROWS_PER_SALT = 20_000
 # A key outside the busiest thousand holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 _PROBED_ROWS_PER_SALT = 100
+_WORTH_SPREADING_BYTES = 2**20
+# A Parquet row group is read by one task, and is often about this large.
+_ROW_GROUP_BYTES = 32 * 2**20
 
 Keys = str | Sequence[str]
 HotKeys = dict[int, int]
@@ -25,9 +28,7 @@ def is_small(rows: DataFrame) -> bool:
 
     Work on such input is over too soon for skew to matter, so nothing is spent on finding it.
     """
-    limit = _broadcast_limit(rows)
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(int(inputs.apply(no).stats().sizeInBytes()) <= limit for no in range(inputs.size()))
+    return _largest_input_bytes(rows) <= _broadcast_limit(rows)
 
 
 def task_count(rows: DataFrame) -> int:
@@ -39,6 +40,14 @@ def task_count(rows: DataFrame) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out by ``seq`` ahead of costly per-row work, if their files leave cores idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if _WORTH_SPREADING_BYTES <= _largest_input_bytes(rows) < cores * _ROW_GROUP_BYTES:
+        return rows.repartition(cores, "seq")
+    return rows
+
+
 def hot_keys(rows: DataFrame, keys: Keys) -> HotKeys:
     """For each overfull key, by its hash, the number of parts to split it into.
 
@@ -105,6 +114,11 @@ def lookup(
     return joined
 
 
+def _largest_input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(inputs.apply(no).stats().sizeInBytes()) for no in range(inputs.size()))
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

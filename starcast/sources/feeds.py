@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators.features import BUSINESS_FIELDS, REVIEW_FIELDS, USER_FIELDS
-from starcast.operators.skew import lookup
+from starcast.operators.skew import lookup, spread
 from starcast.storage import publish_table, stage
 
 _CSV_SCHEMA = "user_id string, business_id string, stars string"
@@ -48,7 +48,7 @@ class CsvFeed:
         """
         own = lines.where(F.col("feed") == self.name)
         headers = own.groupBy("file_name").agg(F.min_by("line_text", "seq").alias("header"))
-        with_headers = lookup(own, (stage(headers, "headers"), "file_name"))
+        with_headers = lookup(spread(own), (stage(headers, "headers"), "file_name"))
         return self._parse(with_headers, is_header=F.expr("line_text = header")).drop("header")
 
     def parse_each_alone(self, lines: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ class JsonFeed:
         record = "if(doc.corrupt IS NULL AND array_size(doc.list) = 2, get(doc.list, 0), NULL)"
         only_text = "if(schema_of_variant(record.{0}) = 'STRING', string(record.{0}), NULL) AS {0}"
         return (
-            lines.where(F.col("feed") == self.name)
+            spread(lines.where(F.col("feed") == self.name))
             .withColumn("values", F.from_json("line_text", values, _JSON_OPTIONS))
             .withColumn("doc", F.from_json(wrapped, wrapper, _JSON_OPTIONS))
             .withColumn("record", F.expr(record))

@@ -56,6 +56,14 @@ def test_a_large_table_is_cut_down_to_the_keys_of_few_rows(spark):
     assert re.search("BroadcastHashJoin .* LeftSemi", final_plan(joined))
 
 
+def test_only_inputs_of_middling_size_are_spread(spark):
+    def partitions(size):
+        return skew.spread(spark.range(size, numPartitions=1).toDF("seq")).rdd.getNumPartitions()
+
+    cores = spark.sparkContext.defaultParallelism
+    assert [partitions(size) for size in (100, 500_000, 10**12)] == [1, cores, 1]
+
+
 def test_running_aggregates_carry_across_slices(lopsided, as_if_large):
     rows = lopsided.dropna(subset="key")
     group = Window.partitionBy("key")
