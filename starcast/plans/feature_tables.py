@@ -12,12 +12,19 @@ from starcast.storage import publish_table, scratch_path
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce user profiles to one row of 15 features per user."""
+    """Reduce user profiles to one row of 15 features per user.
+
+    A user's last profile counts as a whole; its nulls are not filled from earlier ones.
+    """
     return features.user_features(read_table(spark, data_dir, "user_profiles"))
 
 
 def business_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce business profiles to one row of 21 features per business."""
+    """Reduce business profiles to one row of 21 features per business.
+
+    The last profile counts. A flag is 1 only for the exact text ``True``, and an unreadable price
+    range is 0.
+    """
     return features.business_features(read_table(spark, data_dir, "businesses"))
 
 
@@ -32,7 +39,11 @@ def last_tip_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def previous_review_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each review the features of its user's review before it, so that no label leaks."""
+    """Give each review the features of its user's review before it, so that no label leaks.
+
+    Here "before" is by ``written_at`` and strict: reviews of the same instant do not see each
+    other.
+    """
     return features.previous_reviews(read_table(spark, data_dir, "reviews"))
 
 
@@ -43,7 +54,10 @@ def business_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_opening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each business's opening times into hours open on each day of the week."""
+    """Turn each business's opening times into hours open on each day of the week.
+
+    Seven rows per business. Minutes are ignored, and a missing or unreadable day counts 0.
+    """
     day = F.explode(F.lit(list(decode.WEEKDAYS)))
     hours_open = decode.open_hours(F.col("hours")[F.col("day_name")])
     return (
@@ -69,7 +83,10 @@ def pair_profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extra_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach tip likes, category count, weekly hours and parking options to every rating."""
+    """Attach tip likes, category count, weekly hours and parking options to every rating.
+
+    The standard model does not use these four; ``feature_group_comparison`` measures what they add.
+    """
     return features.with_extra_features(
         features.training_rows(read_table(spark, data_dir, "ratings")),
         read_table(spark, data_dir, "tips"),
@@ -80,7 +97,11 @@ def extra_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the 40 features and the label of every usable rating."""
+    """Store the 40 features and the label of every usable rating.
+
+    Where the user's profile, the business's or a review by the user is missing, ``has_features`` is
+    false and all 40 are null. The row stays, so that the model learns a score for such pairs.
+    """
     table = feature_lookups(spark, data_dir).training_table(read_table(spark, data_dir, "ratings"))
     return publish_table(table, output_dir or scratch_path(spark, "training_features"))
 

@@ -174,7 +174,10 @@ def hybrid_predictions(
 def hybrid_evaluation_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Report the RMSE and error histogram of the published hybrid predictions."""
+    """Report the RMSE and error histogram of the published hybrid predictions.
+
+    One row. ``baseline_rmse`` is that of always predicting the mean rating.
+    """
     pairs = labelled_pairs(spark, data_dir)
     baseline = tuning.baseline_rmse(read_table(spark, data_dir, "ratings"), pairs)
     return (

@@ -58,7 +58,11 @@ def load_tips(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 
 def input_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check a delivery before a run: each file's usable, incomplete, repeated and bad lines."""
+    """Check a delivery before a run: each file's usable, incomplete, repeated and bad lines.
+
+    One row per feed and file. A line is incomplete if it loads with a null number, and repeated if
+    an accepted line of the same file has exactly its text.
+    """
     return feeds.validate(
         read_table(spark, data_dir, "csv_lines"), read_table(spark, data_dir, "json_lines")
     )

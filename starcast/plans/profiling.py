@@ -10,7 +10,10 @@ from starcast.sources.tables import read_table
 
 
 def feature_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many training and scoring rows lose their features, and to which lookup."""
+    """Show how many training and scoring rows lose their features, and to which lookup.
+
+    One row per dataset and combination of found user profile, business profile and review.
+    """
     training = _training_rows(spark, data_dir).selectExpr("'training' AS dataset", "seq", *PAIR)
     scoring = pairs_to_score(spark, data_dir).selectExpr("'scoring' AS dataset", "seq", *PAIR)
     return feature_reports.coverage(
@@ -36,7 +39,10 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure for each feature how far the pairs to score differ from the training rows."""
+    """Measure for each feature how far the pairs to score differ from the training rows.
+
+    ``max_gap`` runs from 0, for equal distributions, to 1, for values that do not overlap.
+    """
     return feature_reports.shift(
         _training_rows(spark, data_dir),
         pairs_to_score(spark, data_dir),
@@ -45,7 +51,10 @@ def feature_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each feature into 32 equally filled bins, the split candidates for tree training."""
+    """Cut each feature into 32 equally filled bins, the split candidates for tree training.
+
+    31 rows per feature. A value that fills several bins is the cut point of each of them.
+    """
     rows = _training_rows(spark, data_dir)
     return feature_reports.cut_points(rows, feature_lookups(spark, data_dir))
 
@@ -58,7 +67,10 @@ def attribute_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different users stand behind the ratings of each business category."""
+    """Estimate how many different users stand behind the ratings of each business category.
+
+    ``rating_count`` is exact, and ``rater_estimate`` typically within 1%.
+    """
     return feature_reports.audience_sizes(
         read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "businesses")
     )

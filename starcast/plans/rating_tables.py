@@ -11,40 +11,64 @@ from starcast.storage import scratch_path
 
 
 def rating_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the ratings before training: unusable rows, repeats, density and the busiest keys."""
+    """Check the ratings before training: unusable rows, repeats, density and the busiest keys.
+
+    One row. A pair is repeated if it has several ratings, and conflicting if their stars differ.
+    """
     return ratings.audit(read_table(spark, data_dir, "ratings"))
 
 
 def rating_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the mean stars of every user and every business."""
+    """Compute the mean stars of every user and every business.
+
+    These are what a prediction falls back on. ``kind`` tells users from businesses, and a pair that
+    was rated twice counts twice.
+    """
     return ratings.totals_by_kind(read_table(spark, data_dir, "ratings")).selectExpr(
         "kind", "entity_id", "rating_count", "star_total / rating_count AS mean_stars"
     )
 
 
 def user_rating_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each user's businesses and stars, in pages of a thousand."""
+    """List each user's businesses and stars, in pages of a thousand.
+
+    Meant for a service that looks histories up by id. Entries are in id order, with the last rating
+    of each pair.
+    """
     return ratings.rating_index(read_table(spark, data_dir, "ratings"), "user", "business")
 
 
 def business_rating_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each business's raters and stars, in pages of a thousand."""
+    """List each business's raters and stars, in pages of a thousand.
+
+    Paging keeps every row small, also for a business that most users rated.
+    """
     return ratings.rating_index(read_table(spark, data_dir, "ratings"), "business", "user")
 
 
 def pair_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say what the ratings know of each pair, and give the mean to fall back on."""
+    """Say what the ratings know of each pair, and give the mean to fall back on.
+
+    One row per candidate row. It shows, before any scoring, how much of a batch is a cold start.
+    """
     return ratings.routes(read_table(spark, data_dir, "ratings"), pairs_to_score(spark, data_dir))
 
 
 def sorted_pairs_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the pairs to score in one total order, by user and then business."""
+    """Write the pairs to score in one total order, by user and then business.
+
+    Files in name order continue each other, for consumers that merge or compare exports. Nulls come
+    first, and ``sort_position`` counts from 1.
+    """
     path = output_dir or scratch_path(spark, "sorted_pairs")
     return write_sorted_pairs(pairs_to_score(spark, data_dir), path)
 
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group businesses by chains of common raters; no rating says anything across two groups."""
+    """Group businesses by chains of common raters; no rating says anything across two groups.
+
+    One row per rated business. A group is named after its first business id.
+    """
     return business_components(read_table(spark, data_dir, "ratings"))

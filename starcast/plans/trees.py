@@ -40,7 +40,10 @@ def boosted_tree_predictions(
 def prediction_explanations(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Split each pair's tree score into a common base and one contribution per feature."""
+    """Split each pair's tree score into a common base and one contribution per feature.
+
+    One row per candidate row. ``base_score`` and the 40 feature columns add up to ``model_score``.
+    """
     lookups = feature_lookups(spark, data_dir).staged()
     trees = tree_model(spark, data_dir, lookups, model_dir)
     return leaves.explain(trees, lookups.scoring_table(pairs_to_score(spark, data_dir)))
@@ -74,7 +77,10 @@ def boosted_tree_training(
 
 
 def learning_rate_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the best learning rate by RMSE on the labelled pairs."""
+    """Find the best learning rate by RMSE on the labelled pairs.
+
+    One row per rate. ``baseline_rmse`` is that of always predicting the mean rating.
+    """
     training, held_out = _training_and_held_out(spark, data_dir)
     models = boosting.fit_each(
         training, {rate: BoostingSettings(learning_rate=rate / 100) for rate in RATE_PERCENTS}

@@ -17,7 +17,11 @@ from starcast.streaming.runner import replay
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the rating updates into a table of each user's current rating of each business."""
+    """Merge the rating updates into a table of each user's current rating of each business.
+
+    ``status`` compares each rating with the starting table: ``inserted``, ``changed`` or
+    ``unchanged``.
+    """
     folder = output_dir or scratch_path(spark, "current_ratings")
     updates = replay(read_table(spark, data_dir, "rating_updates"), f"{folder}/inbox")
     ratings = read_table(spark, data_dir, "ratings")
@@ -27,7 +31,10 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
 def upsert_business_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the delivered business profiles into the stored business features."""
+    """Merge the delivered business profiles into the stored business features.
+
+    ``status`` is ``inserted``, ``replaced`` or ``kept``. Nothing is ever deleted.
+    """
     folder = output_dir or scratch_path(spark, "business_features")
     store = BusinessFeatureStore(spark, f"{folder}/table")
     store.start(read_table(spark, data_dir, "businesses"))
@@ -48,7 +55,10 @@ def stream_rating_file_ingest(
 def stream_rating_means(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the user and business means current as new ratings arrive."""
+    """Keep the user and business means current as new ratings arrive.
+
+    An update counts once however often it is delivered; ``update_count`` says how many have.
+    """
     folder = output_dir or scratch_path(spark, "rating_means")
     updates = replay(read_table(spark, data_dir, "rating_updates"), f"{folder}/inbox")
     return ingest.maintain_means(read_table(spark, data_dir, "ratings"), updates, folder).catch_up()
@@ -91,7 +101,10 @@ def stream_model_scoring(
 def stream_error_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Track item-based filtering's daily error against the true ratings as they arrive."""
+    """Track item-based filtering's daily error against the true ratings as they arrive.
+
+    One row per UTC day. A late rating corrects the day on which it was given.
+    """
     folder = output_dir or scratch_path(spark, "daily_errors")
     updates = replay(read_table(spark, data_dir, "rating_updates"), f"{folder}/inbox")
     return scoring.monitor_errors(rating_matrix(spark, data_dir), updates, folder).catch_up()

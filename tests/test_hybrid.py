@@ -3,10 +3,12 @@
 import csv
 import json
 import math
+import re
+from pathlib import Path
 
 import pytest
 
-from starcast.__main__ import main
+from starcast.__main__ import find_jobs, main
 from starcast.operators import boosting, item_cf
 from starcast.operators.blend import blend
 from starcast.plans import filtering_sql, hybrid
@@ -146,3 +148,8 @@ def test_command_line_runs_a_listed_job_with_a_saved_model(
     assert_same_rows(scores, published)
     with pytest.raises(SystemExit, match="takes no model_dir"):
         main(["run", "rating_means", medium_dir, *options])
+
+
+def test_the_documented_jobs_are_the_jobs():
+    listing = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == sorted(find_jobs())
