@@ -1,7 +1,9 @@
 """Connected components of businesses, linked wherever one user rated both."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from starcast.operators.ratings import PAIR, totals, usable
 from starcast.operators.skew import lookup
 from starcast.storage import stage
 
+LINKS_PER_TASK = 200_000
+
 
 def business_components(ratings: DataFrame) -> DataFrame:
     """Each rated business with its ``component_id``, ``business_count`` and ``user_count``."""
@@ -45,13 +49,14 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into the first of itself and its neighbours in a fresh pseudo-random
     order (Bögeholz et al., ICDE 2020). That removes a constant share of the nodes in expectation,
-    so even one long chain takes only a logarithmic number of passes, over ever fewer edges.
+    so even one long chain takes only a logarithmic number of passes, over ever fewer edges. When a
+    pass leaves no more than ``LINKS_PER_TASK``, one task finishes those.
     """
     both_ways = "stack(2, node, other, other, node) AS (node, other)"
     merges = []
     for pass_no in count():
         links = stage(edges.where("node != other").selectExpr(both_ways).distinct(), "links")
-        if links.isEmpty():
+        if links.count() <= (LINKS_PER_TASK if merges else 0):
             break
         merged = (
             links.selectExpr("node", "explode(array(node, other)) AS choice")
@@ -63,9 +68,25 @@ def component_labels(edges: DataFrame) -> DataFrame:
             links, (merged, "node"), (merged.toDF("other", "other_label"), "other")
         ).selectExpr("label AS node", "other_label AS other")
 
-    labels = merges.pop() if merges else links.toDF("node", "label")
+    labels = links.coalesce(1).mapInArrow(_union_find, "node long, label long")
     for merged in reversed(merges):
         labels = lookup(merged, (labels.toDF("label", "final"), "label")).selectExpr(
             "node", "coalesce(final, label) AS label"
         )
     return labels
+
+
+def _union_find(links: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node], node = parents[parent], parent
+        return node
+
+    for batch in links:
+        for node, other in zip(batch["node"].to_pylist(), batch["other"].to_pylist()):
+            smaller, larger = sorted([root(node), root(other)])
+            parents[larger] = smaller
+    if parents:
+        yield pa.record_batch({"node": list(parents), "label": [root(node) for node in parents]})
