@@ -2,21 +2,25 @@
 
 import math
 import os
+from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starcast.operators import matrix, nearby, skew, top_matches
+from starcast.operators import components, matrix, nearby, skew, top_matches
 from starcast.session import build_session
 from starcast.sources.tables import SCHEMAS, read_table
 
+_recording: ContextVar[list[str] | None] = ContextVar("recording", default=None)
+
 
 def start_spark() -> SparkSession:
     spark = build_session(
@@ -28,6 +32,7 @@ def start_spark() -> SparkSession:
         }
     )
     spark.sparkContext.setLogLevel("OFF")
+    _record_plans_of_writes()
     return spark
 
 
@@ -41,6 +46,7 @@ def large_data_paths(spark: SparkSession):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "ROWS_PER_SALT", 8)
         patch.setattr(matrix, "PAGE_SIZE", 6)
+        patch.setattr(components, "LINKS_PER_TASK", 20)
         patch.setattr(nearby, "PLACES_PER_CELL", 2)
         patch.setattr(top_matches, "BLOCK_SIZE", 4)
         patch.setattr(top_matches, "USERS_PER_TILE", 16)
@@ -54,6 +60,8 @@ def large_data_paths(spark: SparkSession):
 
 
 def supplied_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -79,11 +87,9 @@ def numbered(rows) -> list[tuple]:
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(database.sql(sql))
 
 
@@ -107,6 +113,27 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plan of every table that is staged or published inside the block, or in its threads."""
+    token = _recording.set(plans := [])
+    try:
+        yield plans
+    finally:
+        _recording.reset(token)
+
+
+def _record_plans_of_writes() -> None:
+    start_writing = DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, rows: DataFrame) -> None:
+        if (plans := _recording.get()) is not None:
+            plans.append(final_plan(rows))
+        start_writing(writer, rows)
+
+    DataFrameWriter.__init__ = recording
+
+
 def assert_same_rows(actual, expected) -> None:
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual, expected):
