@@ -50,6 +50,8 @@ _FURNITURE_NAME = re.compile(
 )
 _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_UNFINISHED_MARKUP = re.compile("<[a-zA-Z/!?]")
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _PUNCTUATION = re.compile("[.,;:!?。，、！？]")
 
 # The share of a ratio that smoothing carries across the edge of a layout container.
@@ -125,8 +127,9 @@ class _Blocks(HTMLParser):
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link = False
-        self.feed(source)
-        self.close()
+        self.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source))
+        if not _UNFINISHED_MARKUP.match(self.rawdata):
+            self.close()
         self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -163,6 +166,10 @@ class _Blocks(HTMLParser):
         if self._in_link:
             self._path.link_chars += len(data.strip())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read ``<![...>`` as a comment, where the base class may raise an error."""
+        return self.parse_bogus_comment(i, report)
+
     def _leave(self) -> str:
         tag, self._path = self._path.tag, self._path.parent
         self._open[tag] -= 1
