@@ -7,6 +7,7 @@ both judge every unlabelled document, and each learns from the confident verdict
 the end each is calibrated on labels that it has not learnt from, and the two are combined.
 """
 
+import math
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -43,8 +44,8 @@ class CoTraining:
     """How to co-train.
 
     ``catalogue`` names the categorical metadata columns. A verdict is passed on if its probability
-    reaches ``confidence``. Each fit takes about ``sample_rows`` labelled rows at most, and as many
-    pseudo-labelled ones, drawn from the whole corpus.
+    reaches ``confidence``, unless the other view is as sure of the opposite. Each fit takes about
+    ``sample_rows`` labelled rows at most, and as many pseudo-labelled ones from the whole corpus.
     """
 
     catalogue: Sequence[str] = ("lang", "source")
@@ -101,8 +102,8 @@ class QualityModel:
         calibrates = sample["lot"].to_numpy() < _CALIBRATION_SHARE
         training, unseen = sample.filter(~calibrates), sample.filter(calibrates)
 
-        classifiers = {view: _fit_view(view, training, training[:0]) for view in VIEWS}
-        exchanged = []
+        lessons, exchanged = dict.fromkeys(VIEWS, training[:0]), []
+        classifiers = {view: _fit_view(view, training, lessons[view]) for view in VIEWS}
         for round_no in range(1, settings.rounds + 1):
             offered, lessons = _pseudo_labels(unlabelled, classifiers, settings, _lot(round_no))
             classifiers = {view: _fit_view(view, training, lessons[view]) for view in VIEWS}
@@ -113,6 +114,8 @@ class QualityModel:
         calibrations = {view: Logistic.fit(raw[view], truth) for view in VIEWS}
         calibrated = np.column_stack([calibrations[view].log_odds(raw[view]) for view in VIEWS])
         combination = Logistic.fit(calibrated, truth)
+        # Labels are scarce, so those that served for calibration are learnt from as well.
+        classifiers = {view: _fit_view(view, sample, lessons[view]) for view in VIEWS}
         return cls(settings.catalogue, classifiers, calibrations, combination, exchanged)
 
     def _score_views(self, views: DataFrame) -> DataFrame:
@@ -129,12 +132,12 @@ def _pseudo_labels(
     unlabelled: DataFrame, classifiers: dict[str, Logistic], settings: CoTraining, lot: Column
 ) -> tuple[dict[str, int], dict[str, pa.Table]]:
     """For each view, the number of the other's confident verdicts, and a sample of them."""
-    verdicts = {}
+    sure_from = math.log(settings.confidence / (1 - settings.confidence))
+    judged = unlabelled.withColumns({f"by_{v}": _log_odds(classifiers[v], v) for v in VIEWS})
     for pupil, teacher in zip(VIEWS, reversed(VIEWS)):
-        chance = _chance(_log_odds(classifiers[teacher], teacher))
-        is_sure = F.greatest(chance, 1 - chance) >= settings.confidence
-        verdicts[f"for_{pupil}"] = F.when(is_sure, (chance > 0.5).cast("int"))
-    judged = unlabelled.withColumns(verdicts)
+        taught, own = F.col(f"by_{teacher}"), F.col(f"by_{pupil}")
+        is_undisputed = (F.abs(taught) >= sure_from) & (F.sign(taught) * own > -sure_from)
+        judged = judged.withColumn(f"for_{pupil}", F.when(is_undisputed, (taught > 0).cast("int")))
     offered = judged.agg(*[F.count(f"for_{view}").alias(view) for view in VIEWS]).first().asDict()
     lessons = {
         view: _fetch(
