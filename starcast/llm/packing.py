@@ -1,13 +1,14 @@
 """Packing pieces of documents into as few training sequences as possible, by local search.
 
 Full pieces are sequences already. The others are dealt into pools of bounded size, and only their
-lengths travel there. A pool starts from best-fit decreasing. Then underfull bins trade: a piece is
+lengths travel there. A pool starts from a best-fit packing. Then underfull bins trade: a piece is
 moved, or one or two are exchanged for one, whenever that makes the fuller bin fuller. Every trade
 raises the sum of squared fills, which drains the emptiest bins until they vanish.
 """
 
 import heapq
 import math
+import random
 from collections import defaultdict
 from itertools import combinations
 
@@ -74,12 +75,27 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def best_fit_decreasing(lengths: list[int], capacity: int) -> list[Bin]:
-    """Put each length, longest first, into the bin with the least room that holds it."""
+def fewest_bins(lengths: list[int], capacity: int) -> list[Bin]:
+    """The better of two local searches, from best-fit decreasing and from a loose, mixed start.
+
+    The first suits long pieces. The second leaves nearly every bin underfull and so open to trades.
+    """
+    decreasing = sorted(lengths, reverse=True)
+    loose: list[Bin] = []
+    for length in random.Random(0).sample(decreasing, len(decreasing)):
+        if not loose or sum(loose[-1]) + length > capacity:
+            loose.append([])
+        loose[-1].append(length)
+    starts = best_fit(decreasing, capacity), loose
+    return min((improve_by_swaps(bins, capacity) for bins in starts), key=len)
+
+
+def best_fit(lengths: list[int], capacity: int) -> list[Bin]:
+    """Put each length in turn into the bin with the least room that holds it."""
     bins: list[Bin] = []
     by_room: dict[int, list[Bin]] = defaultdict(list)
     rooms = 0  # Bit r is set while some bin has room r.
-    for length in sorted(lengths, reverse=True):
+    for length in lengths:
         if fitting := rooms >> length:
             room = length + (fitting & -fitting).bit_length() - 1
             chosen = by_room[room].pop()
@@ -178,7 +194,7 @@ def _placements(pool: pa.Table, capacity: int) -> pa.Table:
     for piece_no, length in zip(pool["piece_no"].to_pylist(), lengths):
         waiting[length].append(piece_no)
     rows = []
-    for contents in improve_by_swaps(best_fit_decreasing(lengths, capacity), capacity):
+    for contents in fewest_bins(lengths, capacity):
         sequence_id, offset = waiting[contents[0]][-1], 0
         for length in contents:
             rows.append((waiting[length].pop(), sequence_id, offset))
