@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 20_000
-# A key outside the busiest thousand holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+# A key outside the busiest, this many for each task, holds under an eighth of a task's share.
+HOT_KEYS_PER_TASK = 8
 _PROBED_ROWS_PER_SALT = 100
 _WORTH_SPREADING_BYTES = 2**20
 # A Parquet row group is read by one task, and is often about this large.
@@ -56,37 +56,54 @@ def hot_keys(rows: DataFrame, keys: Keys) -> HotKeys:
     if is_small(rows):
         return {}
     fraction = min(1.0, _PROBED_ROWS_PER_SALT / ROWS_PER_SALT)
-    per_salt = ROWS_PER_SALT * fraction
+    sample = rows.select(*_as_list(keys)).sample(fraction=fraction, seed=0)
+    return heavy_keys(sample.groupBy(*_as_list(keys)).count(), keys, F.col("count") / fraction)
+
+
+def heavy_keys(sizes: DataFrame, keys: Keys, size: Column) -> HotKeys:
+    """As ``hot_keys``, from one row per key that tells how many rows the key has or will make."""
+    tasks = task_count(sizes)
     busiest = (
-        rows.select(F.xxhash64(*_as_list(keys)).alias("key"))
-        .sample(fraction=fraction, seed=0)
-        .groupBy("key")
-        .count()
-        .where(F.col("count") > per_salt)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        sizes.select(F.xxhash64(*_as_list(keys)).alias("key"), size.alias("size"))
+        .where(F.col("size") > ROWS_PER_SALT)
+        .orderBy(F.desc("size"), "key")
+        .take(HOT_KEYS_PER_TASK * tasks)
     )
-    most_salts = 4 * task_count(rows)
-    return {key: min(math.ceil(count / per_salt), most_salts) for key, count in busiest}
+    return {key: min(math.ceil(size / ROWS_PER_SALT), 4 * tasks) for key, size in busiest}
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Keys, hot: HotKeys, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Keys,
+    hot: HotKeys,
+    how: str = "left",
+    expands: bool = False,
 ) -> DataFrame:
     """Equi-join, dealing each hot key's rows out to several tasks, each with a copy of its matches.
 
-    ``how`` may be any join type that does not keep the unmatched rows of ``table``.
+    ``how`` may be any join type that does not keep the unmatched rows of ``table``. Spark merges
+    tasks by the size of their input, so a join that ``expands`` its input fixes their number.
     """
     keys = _as_list(keys)
     if not hot:
         return rows.join(table, keys, how)
     salts = _salt_count(keys, hot)
-    # A task that is run again must send each row to the same place. So the salt depends only on the
-    # row, and not on its doubles, whose last bits can vary with the order of summing.
-    steady = [name for name, kind in rows.dtypes if kind != "double" and "map<" not in kind]
-    salt = F.when(salts > 1, F.pmod(F.hash(*steady), salts)).otherwise(0)
+    salted = rows.withColumn("_salt", F.when(salts > 1, F.pmod(_row_hash(rows), salts)).otherwise(0))
+    if expands:
+        salted = salted.repartition(task_count(rows), *keys, "_salt").hint("merge")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def expanding_join(rows: DataFrame, table: DataFrame, keys: Keys) -> DataFrame:
+    """Inner-join stored tables that can both have many rows of a key, salted by the output."""
+    keys = _as_list(keys)
+    if is_small(table):
+        return rows.repartition(task_count(rows), _row_hash(rows)).join(F.broadcast(table), keys)
+    sizes = rows.groupBy(*keys).count().join(table.groupBy(*keys).count().toDF(*keys, "other"), keys)
+    hot = heavy_keys(sizes, keys, F.expr("double(count) * other"))
+    return salted_join(rows, table, keys, hot, "inner", expands=True)
 
 
 def lookup(
@@ -114,6 +131,11 @@ def lookup(
     return joined
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """The same for a row in every retry, so without its doubles, whose last bits can vary."""
+    return F.hash(*[name for name, kind in rows.dtypes if kind != "double" and "map<" not in kind])
+
+
 def _largest_input_bytes(rows: DataFrame) -> int:
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return max(int(inputs.apply(no).stats().sizeInBytes()) for no in range(inputs.size()))
