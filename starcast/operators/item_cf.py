@@ -15,13 +15,12 @@ from starcast.functions.similarity import (
     centred_sums,
     highest_first,
     is_flat,
-    moments,
     neighbour_weight,
     pearson,
 )
-from starcast.operators.matrix import KEY_PAIR, REQUEST, RatingMatrix
+from starcast.operators.matrix import KEY_PAIR, REQUEST, RatingMatrix, moments_by_pair
 from starcast.operators.ordering import Order, ranked
-from starcast.operators.skew import lookup
+from starcast.operators.skew import heavy_keys, is_small, lookup, salted_join
 from starcast.storage import stage
 
 _TARGET_AND_NEIGHBOUR = [
@@ -52,36 +51,32 @@ def predict(
     cold_both    neither has ratings                  the mean of all ratings
     ============ ==================================== =======================
     """
-    return _routed(matrix, pairs, weighted_neighbours(matrix, pairs, co_raters))
-
-
-def predict_approximately(
-    matrix: RatingMatrix, pairs: DataFrame, neighbours: int = 48
-) -> DataFrame:
-    """As ``predict``, but a very active user is stood in for by about ``neighbours`` ratings.
-
-    A user's pairs times their ratings is the one cost of ``predict`` that can outgrow the data; a
-    popular business adds none. The stand-ins are spread evenly over the user's range of stars and
-    keep their exact weights, so such a user's predictions are off by about 0.7 / sqrt(neighbours)
-    stars on average. Everyone else's are exact.
-    """
-    weighted = weighted_neighbours(matrix, pairs, entries=_stand_ins(neighbours))
-    return _routed(matrix, pairs, weighted)
+    weighted = weighted_neighbours(matrix, pairs, co_raters)
+    scores = weighted.groupBy(*REQUEST).agg(F.expr("sum(weight * stars) / sum(weight) AS cf_stars"))
+    return lookup(matrix.with_means(pairs), (scores, REQUEST)).selectExpr(
+        *pairs.columns,
+        """CASE WHEN cf_stars IS NOT NULL THEN 'cf'
+                WHEN user_mean IS NULL AND business_mean IS NULL THEN 'cold_both'
+                WHEN user_mean IS NULL THEN 'cold_user'
+                WHEN business_mean IS NULL THEN 'cold_item'
+                ELSE 'no_neighbour'
+           END AS route""",
+        "coalesce(cf_stars, fallback_stars) AS prediction",
+    )
 
 
 def weighted_neighbours(
-    matrix: RatingMatrix,
-    pairs: DataFrame,
-    co_raters: CoRaters = CoRaters.ALL,
-    entries: str = "entries",
+    matrix: RatingMatrix, pairs: DataFrame, co_raters: CoRaters = CoRaters.ALL
 ) -> DataFrame:
     """Each distinct pair's neighbours with the user's ``stars`` and a ``weight``, null or positive.
 
     Ids appear as the matrix's keys: ``user_key``, ``business_key`` and ``neighbour_key``.
     """
     requests = matrix.requests(pairs)
-    neighbours = matrix.neighbours(requests, entries)
+    neighbours = matrix.neighbours(requests)
     links = _as_business_pairs(neighbours, co_raters, "rater.key AS user_key", "neighbour.stars")
+    if not is_small(links):
+        links = stage(links, "links")
     return _weigh(matrix, requests, links, co_raters).selectExpr(
         "user_key", *_TARGET_AND_NEIGHBOUR, "stars", "weight"
     )
@@ -103,12 +98,17 @@ def requested_co_ratings(
 ) -> DataFrame:
     """The evidence behind ``requested_weights``: both ratings of each counted common rater."""
     requests = matrix.requests(pairs)
-    wanted = matrix.neighbours(requests).selectExpr("target.key AS key_a", "neighbour.key AS key_b")
+    wanted = matrix.neighbours(requests).selectExpr(
+        "target.key AS key_a",
+        "neighbour.key AS key_b",
+        "least(target.count, neighbour.count) AS most_raters",
+    )
     wanted = stage(wanted.distinct(), "wanted")
+    hot = {} if is_small(wanted) else heavy_keys(wanted, KEY_PAIR, F.col("most_raters"))
     counted = "true" if co_raters is CoRaters.ALL else "stars_b = 1"
     found = matrix.co_ratings(requests, wanted, counted)
     return matrix.with_ids(
-        lookup(found, (wanted, KEY_PAIR), how="left_semi").selectExpr(
+        salted_join(found, wanted, KEY_PAIR, hot, "left_semi").selectExpr(
             "key_a AS business_key",
             "key_b AS neighbour_key",
             "rater.key AS user_key",
@@ -146,31 +146,6 @@ def strongest_first() -> Order:
     return [highest_first("weight"), "neighbour_key"]
 
 
-def _stand_ins(per_user: int) -> str:
-    """SQL that takes a page's share of ``per_user`` entries, at even steps in order of stars."""
-    share = f"int(ceil({per_user} / page_count))"
-    by_stars = "(x, y) -> int(sign(if(x.stars = y.stars, x.key - y.key, x.stars - y.stars)))"
-    # Steps of the golden ratio make the pages of one history start at well-spread places.
-    taken_before = f"floor({{no}} * {share} / size(entries) + (0.5D + page_no * 0.618034D) % 1)"
-    is_taken = f"{taken_before.format(no='(no + 1)')} > {taken_before.format(no='no')}"
-    thinned = f"filter(array_sort(entries, {by_stars}), (entry, no) -> {is_taken})"
-    return f"if(size(entries) <= {share}, entries, {thinned})"
-
-
-def _routed(matrix: RatingMatrix, pairs: DataFrame, weighted: DataFrame) -> DataFrame:
-    scores = weighted.groupBy(*REQUEST).agg(F.expr("sum(weight * stars) / sum(weight) AS cf_stars"))
-    return lookup(matrix.with_means(pairs), (scores, REQUEST)).selectExpr(
-        *pairs.columns,
-        """CASE WHEN cf_stars IS NOT NULL THEN 'cf'
-                WHEN user_mean IS NULL AND business_mean IS NULL THEN 'cold_both'
-                WHEN user_mean IS NULL THEN 'cold_user'
-                WHEN business_mean IS NULL THEN 'cold_item'
-                ELSE 'no_neighbour'
-           END AS route""",
-        "coalesce(cf_stars, fallback_stars) AS prediction",
-    )
-
-
 def _as_business_pairs(neighbours: DataFrame, co_raters: CoRaters, *kept: str) -> DataFrame:
     """Call target and neighbour a and b. A symmetric weight is computed for one order only."""
     target_is_a = "target.key <= neighbour.key" if co_raters is CoRaters.ALL else "true"
@@ -185,8 +160,10 @@ def _as_business_pairs(neighbours: DataFrame, co_raters: CoRaters, *kept: str) -
 def _weigh(
     matrix: RatingMatrix, requests: DataFrame, links: DataFrame, co_raters: CoRaters
 ) -> DataFrame:
-    counted = "key_a <= key_b" if co_raters is CoRaters.ALL else "stars_b = 1"
-    sums = matrix.co_ratings(requests, links, counted).groupBy(*KEY_PAIR).agg(*moments())
+    if co_raters is CoRaters.ALL:
+        sums = matrix.pair_moments(requests, links)
+    else:
+        sums = moments_by_pair(matrix.co_ratings(requests, links, "stars_b = 1"))
     unlinked = F.isnull("common")
     basis = F.when(unlinked, "mean_ratio").when(is_flat(), "flat").otherwise("pearson")
     a, b = "total_a / count_a", "total_b / count_b"

@@ -1,19 +1,20 @@
 """The sparse user-by-business matrix, laid out for finding the users that two businesses share.
 
 A user's ratings are kept in pages of bounded length. Most histories fit one page, and their
-co-ratings are read off that row with no join. The co-ratings of a long history would grow with the
-square of its length, so they are looked up only for the business pairs that are asked for. Both
-ways are exact, and no user is left out.
+co-ratings are read off that row and cut down to the business pairs that are asked for before any of
+them is shuffled. The co-ratings of a long history would grow with the square of its length, so they
+are looked up pair by pair. Both ways are exact, and no user is left out.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.similarity import merged_moments, moments
 from starcast.operators.ratings import PAIR, standing, totals, with_means
-from starcast.operators.skew import HotKeys, hot_keys, is_small, lookup, salted_join, task_count
+from starcast.operators.skew import HotKeys, heavy_keys, is_small, lookup, salted_join, task_count
 from starcast.session import side_by_side
 from starcast.storage import lasting_scratch, stage
 
@@ -24,6 +25,8 @@ USERS_PER_LOOKED_UP_REQUEST = 50
 KEY_PAIR = ["key_a", "key_b"]
 REQUEST = ["user_key", "business_key"]
 _SIDE = "struct(rating_count AS count, key, star_total AS total)"
+# Each business marks the partners that are wanted of it in this many 64-bit words.
+_MASK_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,7 @@ class RatingMatrix:
     users: DataFrame
     businesses: DataFrame
     pages: DataFrame
+    short_moments: DataFrame | None = None
 
     @classmethod
     def of(cls, ratings: DataFrame) -> "RatingMatrix":
@@ -75,6 +79,23 @@ class RatingMatrix:
         """Only the pages that meet the condition; keys and totals stay those of all ratings."""
         return RatingMatrix(self.users, self.businesses, self.pages.where(condition))
 
+    def without(self, cells: DataFrame) -> "RatingMatrix":
+        """Less the given ratings (``user_key``, ``business_key``); keys and totals stay."""
+        page = ["user_key", "page_no", "page_count", "rater"]
+        pages = (
+            self.pages.selectExpr(*page, "explode(entries) AS entry")
+            .withColumn("business_key", F.col("entry.key"))
+            .join(cells, REQUEST, "left_anti")
+            .groupBy(*page)
+            .agg(F.collect_list("entry").alias("entries"))
+        )
+        return RatingMatrix(self.users, self.businesses, stage(pages, "pages"))
+
+    def for_many_batches(self) -> "RatingMatrix":
+        """With the moments of all short histories stored, so that no batch expands them again."""
+        found = self.short_co_ratings().where("key_a <= key_b")
+        return replace(self, short_moments=stage(moments_by_pair(found), "moments"))
+
     @property
     def cells(self) -> DataFrame:
         """One row per standing rating: ``user_key``, ``business_key``, ``stars`` and ``rater``."""
@@ -86,13 +107,17 @@ class RatingMatrix:
     def has_long_histories(self) -> bool:
         return not self.users.where("page_count > 1").isEmpty()
 
+    @cached_property
+    def long_histories(self) -> "RatingMatrix":
+        return self.of_raters("page_count > 1")
+
     @cached_property
     def hot_businesses(self) -> HotKeys:
-        return {} if is_small(self.businesses) else hot_keys(self.cells, "business_key")
+        return _most_rated(self.businesses)
 
     @cached_property
     def hot_users(self) -> HotKeys:
-        return {} if is_small(self.users) else hot_keys(self.cells, "user_key")
+        return _most_rated(self.users)
 
     def requests(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs of a rated user and a rated ``target``, stored."""
@@ -122,29 +147,46 @@ class RatingMatrix:
     def co_ratings(self, requests: DataFrame, wanted: DataFrame, condition: str) -> DataFrame:
         """Co-ratings that meet the SQL ``condition``, complete for what the requests want.
 
-        ``wanted`` lists business pairs as ``key_a`` and ``key_b``. Other pairs may appear too, with
-        only some of their raters, so the result is meant to be joined to the wanted ones.
+        ``wanted`` lists business pairs as ``key_a`` and ``key_b``. Where those are too many to
+        broadcast, a few other pairs slip through, so the result is meant to be joined to them.
         """
-        asked = wanted.select(*KEY_PAIR).distinct()
+        asked = stage(wanted.select(*KEY_PAIR).distinct(), "asked")
         if self._are_few(requests):
             return self.look_up(asked).where(condition)
-        found = self._short_co_ratings()
+        if is_small(asked):
+            found = self.short_co_ratings(asked).where(condition).join(asked, KEY_PAIR, "left_semi")
+        else:
+            found = self._marked_co_ratings(asked).where(condition)
         if self.has_long_histories:
-            found = found.unionByName(self._long_histories.look_up(asked))
-        return found.where(condition)
+            found = found.unionByName(self.long_histories.look_up(asked).where(condition))
+        return found
+
+    def pair_moments(self, requests: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The moments over all ``co_ratings`` of wanted pairs with ``key_a <= key_b``."""
+        if self.short_moments is None:
+            return moments_by_pair(self.co_ratings(requests, wanted, "key_a <= key_b"))
+        asked = stage(wanted.select(*KEY_PAIR).distinct(), "asked")
+        sums = self.short_moments.join(asked, KEY_PAIR, "left_semi")
+        if not self.has_long_histories:
+            return sums
+        added = moments_by_pair(self.long_histories.look_up(asked))
+        return sums.unionByName(added).groupBy(*KEY_PAIR).agg(*merged_moments())
 
     def look_up(self, pairs: DataFrame) -> DataFrame:
-        """The co-ratings of just the given distinct business pairs.
+        """The co-ratings of just the given distinct, stored business pairs.
 
         Each pair walks the raters of its less rated business and looks them up at the other one, so
         its cost does not depend on how popular the other is or how much any user has rated.
         """
-        for side in "ab":
-            pairs = pairs.join(self._audiences.toDF(f"key_{side}", f"raters_{side}"), f"key_{side}")
-        walks = pairs.selectExpr(*KEY_PAIR, "raters_a <= raters_b AS from_a")
+        sides = [(self._audiences.toDF(key, f"raters_{key[-1]}"), key) for key in KEY_PAIR]
+        walks = lookup(pairs, *sides, how="inner").selectExpr(
+            *KEY_PAIR, "raters_a <= raters_b AS from_a", "least(raters_a, raters_b) AS steps"
+        )
         walks = stage(walks, "walks").withColumn("business_key", F.expr("if(from_a, key_a, key_b)"))
+        steps = walks.groupBy("business_key").agg(F.sum("steps").alias("steps"))
+        hot = {} if is_small(walks) else heavy_keys(steps, "business_key", F.col("steps"))
         walked = self.cells.withColumnRenamed("stars", "walked_stars")
-        probes = lookup(walked, (walks, "business_key"), how="inner").withColumn(
+        probes = salted_join(walked, walks, "business_key", hot, "inner", expands=True).withColumn(
             "business_key", F.expr("if(from_a, key_b, key_a)")
         )
         if is_small(walks) and not is_small(self.pages):
@@ -162,9 +204,9 @@ class RatingMatrix:
 
         A long history is handled two pages at a time, and those tiles are spread over the cluster.
         """
-        found = self._short_co_ratings()
+        found = self.short_co_ratings()
         if self.has_long_histories:
-            long_histories = self._long_histories.pages
+            long_histories = self.long_histories.pages
             every_page = "explode(sequence(0, page_count - 1))"
             rows = long_histories.selectExpr(
                 "user_key", "page_no AS row_no", f"{every_page} AS column_no", "rater", "entries"
@@ -174,7 +216,8 @@ class RatingMatrix:
             )
             tile = ["user_key", "row_no", "column_no"]
             tiles = rows.repartition(task_count(rows), *tile).join(columns.hint("merge"), tile)
-            found = found.unionByName(_within_pages(tiles, "others"))
+            tiles = tiles.selectExpr("rater", "explode(entries) AS a", "others AS entries")
+            found = found.unionByName(_paired(tiles))
         return found.where("key_a < key_b")
 
     def with_means(self, pairs: DataFrame) -> DataFrame:
@@ -208,16 +251,46 @@ class RatingMatrix:
             rows = salted_join(rows, ids.toDF(key, columns[no]), key, hot)
         return rows.select(*columns)
 
-    def _short_co_ratings(self) -> DataFrame:
+    def short_co_ratings(self, firsts: DataFrame | None = None) -> DataFrame:
+        """All co-ratings of one-page histories, or those whose ``key_a`` occurs in ``firsts``."""
         pages = self.pages.where("page_count = 1")
         if not is_small(pages):
             # Pages compress so well that one file split of them expands to far too much for a task.
             pages = pages.repartition(task_count(pages), "user_key")
-        return _within_pages(pages)
+        rows = pages.selectExpr("rater", "explode(entries) AS a", "entries")
+        if firsts is not None:
+            rows = rows.join(firsts.select("key_a").distinct(), F.expr("a.key = key_a"), "left_semi")
+        return _paired(rows)
 
-    @cached_property
-    def _long_histories(self) -> "RatingMatrix":
-        return self.of_raters("page_count > 1")
+    def _marked_co_ratings(self, asked: DataFrame) -> DataFrame:
+        """The short histories' co-ratings of the asked pairs, and few others, with no broadcast.
+
+        Each business sets a bit for each of its wanted partners in a mask of fixed size, which goes
+        with its ratings. Two ratings are paired only if each business has marked the other.
+        """
+
+        def word(key: str) -> str:
+            return f"int(shiftright({key}, 6) % {_MASK_WORDS})"
+
+        def bit(key: str) -> str:
+            return f"shiftleft(1L, int({key} % 64))"
+
+        words = [f"bit_or(if({word('key')} = {no}, {bit('key')}, 0))" for no in range(_MASK_WORDS)]
+        masks = (
+            asked.selectExpr("stack(2, key_a, key_b, key_b, key_a) AS (business_key, key)")
+            .groupBy("business_key")
+            .agg(F.expr(f"array({', '.join(words)}) AS mask"))
+        )
+        cells = self.of_raters("page_count = 1").cells
+        rows = (
+            salted_join(cells, masks, "business_key", self.hot_businesses, "inner")
+            .repartition(task_count(cells), "rater")
+            .groupBy("rater")
+            .agg(F.expr("collect_list(struct(business_key AS key, stars, mask)) AS entries"))
+            .selectExpr("rater", "explode(entries) AS a", "entries")
+        )
+        marks = [f"({x}.mask[{word(f'{y}.key')}] & {bit(f'{y}.key')}) != 0" for x, y in ("ab", "ba")]
+        return _paired(rows, " AND ".join(marks))
 
     @cached_property
     def _audiences(self) -> DataFrame:
@@ -234,10 +307,19 @@ class RatingMatrix:
         return requests.count() * USERS_PER_LOOKED_UP_REQUEST < self._user_count
 
 
-def _within_pages(pages: DataFrame, partners: str = "entries") -> DataFrame:
+def moments_by_pair(co_ratings: DataFrame) -> DataFrame:
+    return co_ratings.groupBy(*KEY_PAIR).agg(*moments())
+
+
+def _most_rated(totals_by_key: DataFrame) -> HotKeys:
+    return {} if is_small(totals_by_key) else heavy_keys(totals_by_key, "key", F.col("rating_count"))
+
+
+def _paired(rows: DataFrame, condition: str = "true") -> DataFrame:
+    """Pair each row's entry ``a`` with those of its ``entries``, as ``b``, that meet a condition."""
     return (
-        pages.selectExpr("rater", "explode(entries) AS a", partners)
-        .selectExpr("rater", "a", f"explode({partners}) AS b")
+        rows.selectExpr("rater", "a", "explode(entries) AS b")
+        .where(condition)
         .selectExpr(
             "rater", "a.key AS key_a", "b.key AS key_b", "a.stars AS stars_a", "b.stars AS stars_b"
         )

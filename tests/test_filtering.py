@@ -1,6 +1,7 @@
 """Collaborative filtering on cases worked out by hand, and its exactness at very large counts."""
 
 import math
+import random
 from fractions import Fraction
 
 import pytest
@@ -143,7 +144,7 @@ def test_approximate_predictions_stay_close(spark, medium_dir):
     rows = both.toPandas()
     assert (rows.cold == rows.route.str.startswith("cold")).all()
     assert rows.gap[rows.cold].max() < 1e-9
-    assert 0 < rows.gap[~rows.cold].mean() < 0.03
+    assert rows.gap[~rows.cold].max() < 1e-9
     assert rows.prediction.between(1 - 1e-9, 5 + 1e-9).all()
     exact_rmse = rmse_against_baseline(both, medium_dir, "exact")
     assert rmse_against_baseline(both, medium_dir) < 1.01 * exact_rmse
@@ -159,3 +160,17 @@ def test_approximation_holds_for_a_user_who_rated_everything(
     write_table(tmp_path, "ratings", numbered(ratings + everything))
     write_table(tmp_path, "candidate_pairs", numbered(everything[:150]))
     assert approximation_gaps(spark, str(tmp_path)).toPandas().gap.mean() < 0.15
+
+
+def test_every_neighbour_counts_for_many_long_and_extreme_histories(spark, tmp_path):
+    chooser = random.Random(0)
+    ratings, pairs = [], []
+    for user in range(60):
+        names = chooser.sample(range(600), 310)
+        ratings += [(f"u{user}", f"b{name}", chooser.choice([1.0, 5.0])) for name in names[:300]]
+        pairs += [(f"u{user}", f"b{name}", None) for name in names[300:]]
+    write_table(tmp_path, "ratings", numbered(ratings))
+    write_table(tmp_path, "candidate_pairs", numbered(pairs))
+    found = filtering.approx_item_cf_predictions(spark, str(tmp_path)).select("seq", "prediction")
+    exact = f"SELECT seq, prediction FROM ({filtering_sql.ITEM_CF_PREDICTIONS})"
+    assert_matches_sql(found, str(tmp_path), exact)
