@@ -18,12 +18,16 @@ from starcast.storage import checkpointed, publish, read_text, write_text
 
 # MLlib's trees take no nulls. A stand-in below every real value lets one split set them apart.
 MISSING = -1e9
-FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 5_000, 1_000_000
+FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 3_000, 1_000_000
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """``learning_rate`` is the share of its fitted residual that each tree after the first adds."""
+    """``learning_rate`` is the share of its fitted residual that each tree after the first adds.
+
+    A split must leave ``min_leaf_rows`` training rows on each side, and must lower the variance of
+    what its tree is fitted to, among the rows that reach it, by ``min_gain``.
+    """
 
     learning_rate: float = 0.23
     tree_count: int = 20
@@ -31,6 +35,8 @@ class BoostingSettings:
     max_bins: int = 32
     seed: int = 42
     features: tuple[str, ...] = FEATURES
+    min_leaf_rows: int = 1
+    min_gain: float = 0.0
 
     def estimator(self) -> GBTRegressor:
         return GBTRegressor(
@@ -41,6 +47,8 @@ class BoostingSettings:
             maxIter=self.tree_count,
             maxDepth=self.max_depth,
             maxBins=self.max_bins,
+            minInstancesPerNode=self.min_leaf_rows,
+            minInfoGain=self.min_gain,
             seed=self.seed,
         )
 
@@ -124,9 +132,9 @@ def fit_each(
 def _laid_out(training: DataFrame, size: int) -> DataFrame:
     """The rows in even partitions and a fixed order.
 
-    MLlib draws its split candidates partition by partition, so a fixed layout makes a fit
-    repeatable. It also undoes any skew left by the joins that built the rows.
+    MLlib draws its split candidates partition by partition. The layout therefore follows from the
+    number of rows alone, so that any machine fits the same model. It also undoes any skew left by
+    the joins that built the rows.
     """
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, size // FEWEST_ROWS_PER_TASK), math.ceil(size / MOST_ROWS_PER_TASK))
+    tasks = max(math.isqrt(size // FEWEST_ROWS_PER_TASK), math.ceil(size / MOST_ROWS_PER_TASK))
     return training.repartition(tasks, "seq").sortWithinPartitions("seq", *PAIR)

@@ -38,9 +38,9 @@ def model_errors(models: Mapping[str | int, BoostedTrees], rows: DataFrame, name
     return rows_of_aggregates(rows, results)
 
 
-def is_best(setting: str) -> Column:
-    """Marks the lowest ``rmse`` in a short list of candidates; ties go to the lower setting."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("rmse"), setting))
+def is_best(*order: Column | str) -> Column:
+    """Marks the lowest ``rmse`` in a short list of candidates; ties go to the first in order."""
+    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("rmse"), *order))
     return (place == 1).alias("is_best")
 
 

@@ -3,6 +3,9 @@
 The true stars of the candidate pairs serve only to measure a fitted model; no fit sees them.
 """
 
+from functools import partial
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from starcast.stores.models import ModelRegistry
 
 RATE_PERCENTS = (5, 10, 23, 30, 50)
 CURVE_TREE_COUNT = 50
+MIN_LEAF_ROWS = (1, 20, 200)
+MIN_GAIN = 0.002
 FEATURE_SETS = {
     "user": features.USER_FEATURES,
     "business": features.BUSINESS_FEATURES,
@@ -85,18 +90,31 @@ def learning_rate_search(spark: SparkSession, data_dir: str) -> DataFrame:
     models = boosting.fit_each(
         training, {rate: BoostingSettings(learning_rate=rate / 100) for rate in RATE_PERCENTS}
     )
-    fitted = tuning.model_errors(models, training, "rate_percent")
+    errors = _errors(spark, data_dir, models, training, held_out, "rate_percent")
+    return errors.select("*", tuning.is_best("rate_percent"))
+
+
+def tree_regularisation_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the least leaf size and least gain per split that give the lowest held-out RMSE.
+
+    One row per setting, with the number of leaves in all trees and the training rows of the
+    smallest. Of equally good settings, the more restrained is best.
+    """
+    training, held_out = _training_and_held_out(spark, data_dir)
+    limits = list(product(MIN_LEAF_ROWS, (False, True)))
+    candidates = [BoostingSettings(min_leaf_rows=n, min_gain=MIN_GAIN * on) for n, on in limits]
+    models = boosting.fit_each(training, dict(enumerate(candidates)))
+    found = side_by_side(spark, *[partial(leaves.leaves_of, spark, m) for m in models.values()])
+    shapes = [
+        F.expr(f"""struct({n} AS min_leaf_rows, {on} AS gain_limited,
+                          {len(own.rows)}L AS leaf_count, {own.rows.min()}L AS smallest_leaf)""")
+        for (n, on), own in zip(limits, found)
+    ]
     return (
-        tuning.model_errors(models, held_out, "rate_percent")
-        .join(fitted.selectExpr("rate_percent", "rmse AS training_rmse"), "rate_percent")
-        .select(
-            "rate_percent",
-            "evaluated_rows",
-            _baseline(spark, data_dir),
-            "training_rmse",
-            "rmse",
-            tuning.is_best("rate_percent"),
-        )
+        _errors(spark, data_dir, models, training, held_out, "setting")
+        .withColumn("setting", F.array(*shapes)[F.col("setting")])
+        .selectExpr("setting.*", "* EXCEPT (setting)")
+        .select("*", tuning.is_best(F.desc("min_leaf_rows"), F.desc("gain_limited")))
     )
 
 
@@ -199,6 +217,22 @@ def _training_and_held_out(spark: SparkSession, data_dir: str) -> tuple[DataFram
     )
 
 
+def _errors(
+    spark: SparkSession,
+    data_dir: str,
+    models: dict[str | int, BoostedTrees],
+    training: DataFrame,
+    held_out: DataFrame,
+    name: str,
+) -> DataFrame:
+    fitted = tuning.model_errors(models, training, name).selectExpr(name, "rmse AS training_rmse")
+    return (
+        tuning.model_errors(models, held_out, name)
+        .join(fitted, name)
+        .select(name, "evaluated_rows", _baseline(spark, data_dir), "training_rmse", "rmse")
+    )
+
+
 def _baseline(spark: SparkSession, data_dir: str) -> Column:
     ratings = read_table(spark, data_dir, "ratings")
     return tuning.baseline_rmse(ratings, labelled_pairs(spark, data_dir))

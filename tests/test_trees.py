@@ -26,6 +26,8 @@ REPORTS = (
     jobs.feature_group_comparison,
     jobs.leak_free_model_comparison,
     jobs.boosting_round_curve,
+    jobs.tree_regularisation_search,
+    jobs.model_refresh_after_updates,
 )
 
 
@@ -118,6 +120,29 @@ def test_learning_rate_search(spark, results, medium_dir):
     assert search.rmse[23] / search.baseline_rmse[23] == pytest.approx(share)
 
 
+def test_regularisation_search(results):
+    search = results[jobs.tree_regularisation_search].toPandas()
+    assert (search.smallest_leaf >= search.min_leaf_rows).all()
+    assert (search.rmse < 0.9 * search.baseline_rmse).all()
+    assert list(search.rmse[search.is_best]) == [search.rmse.min()]
+    search = search.set_index(["min_leaf_rows", "gain_limited"])
+    assert search.leaf_count[1, True] < search.leaf_count[1, False] <= 20 * 32
+    standard = results[jobs.learning_rate_search].where("rate_percent = 23").first()
+    assert search.rmse[1, False] == pytest.approx(standard.rmse)
+
+
+def test_both_models_of_a_refresh_beat_the_mean_by_a_tenth(results):
+    baseline = results[jobs.learning_rate_search].first().baseline_rmse
+    assert results[jobs.model_refresh_after_updates].toPandas().rmse.max() < 0.9 * baseline
+
+
+@pytest.mark.parametrize("cores", [1, 3])
+def test_the_model_does_not_depend_on_the_cores(spark, results, medium_dir, monkeypatch, cores):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+    job = jobs.boosted_tree_predictions
+    assert_same_rows(job(spark, medium_dir), results[job])
+
+
 def test_feature_groups(results):
     groups = results[jobs.feature_group_comparison].toPandas().set_index("feature_set")
     sizes = {"user": 15, "business": 21, "profiles": 36, "all": 40, "extended": 44}
@@ -134,7 +159,7 @@ def test_leaving_out_the_own_review_lowers_the_error(results):
 
 def test_odd_rows_leave_every_result_whole_and_finite(spark, odd_dir):
     pairs = pairs_to_score(spark, odd_dir).count()
-    sizes = dict(zip(REPORTS, (pairs, 1, pairs, 40, 5, 5, 2, 50), strict=True))
+    sizes = dict(zip(REPORTS, (pairs, 1, pairs, 40, 5, 5, 2, 50, 6, 2), strict=True))
     for job, result in run_reports(spark, odd_dir).items():
         rows = result.toPandas()
         assert len(rows) == sizes[job]
