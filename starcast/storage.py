@@ -154,6 +154,10 @@ def publish(
             raise OSError(f"could not set the earlier {path} aside")
         if not file_system.rename(pending, target):
             raise OSError(f"could not publish {path}")
+    except BaseException:
+        if file_system.exists(replaced) and not file_system.exists(target):
+            file_system.rename(replaced, target)
+        raise
     finally:
         file_system.delete(pending, True)
 

@@ -28,6 +28,14 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     assert spark.read.parquet(path).count() == 3
 
 
+def test_a_failed_rename_puts_the_earlier_table_back(spark, tmp_path):
+    path = str(tmp_path / "table")
+    storage.publish_table(spark.range(3), path)
+    with pytest.raises(Exception, match="_pending-table|could not publish"):
+        storage.publish(spark, path, write=lambda _: None, replace=True)
+    assert spark.read.parquet(path).count() == 3
+
+
 def test_replacing_an_output_removes_nothing(spark, tmp_path):
     for size in (3, 5):
         assert storage.publish_table(spark.range(size), str(tmp_path / "table")).count() == size
@@ -69,6 +77,15 @@ def test_keyed_table_follows_a_dictionary_through_compaction(spark, tmp_path):
     assert_same_rows(reopened.rows_for(frame(spark, [("e", 0), ("z", 0)], KEYED)), [("e", 4)])
 
 
+def test_a_small_batch_reads_only_its_part_of_a_large_table(spark, tmp_path, as_if_large):
+    rows = spark.range(800).selectExpr("string(id) AS key", "id AS value")
+    KeyedTable(spark, str(tmp_path), ["key"]).upsert(rows)
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    found = table.rows_for(frame(spark, [("7", 0)], KEYED))
+    assert_same_rows(found, [("7", 7)])
+    assert spark.read.parquet(*found.inputFiles()).count() < 0.25 * table.read().count()
+
+
 def test_a_batch_is_added_once_even_after_a_failure(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     batch = frame(spark, [("a", 1)], KEYED)
