@@ -35,14 +35,15 @@ def ingest_rating_lines(lines: DataFrame, folder: str) -> StreamJob:
         return read_loaded(lines.sparkSession, TRAINING_RATINGS, f"{folder}/table").accepted
 
     options = {"path": f"{folder}/table", "checkpointLocation": f"{folder}/checkpoint"}
-    return StreamJob(writer.options(**options), accepted)
+    return StreamJob(lines.sparkSession, writer.options(**options), accepted)
 
 
 def maintain_ratings(ratings: DataFrame, updates: DataFrame, folder: str) -> StreamJob:
     """Keep each user's current rating of each business, starting from ``ratings``."""
     store = RatingStore(ratings.sparkSession, f"{folder}/table")
     store.start(ratings)
-    return StreamJob(each_batch(updates, folder, lambda batch, _: store.merge(batch)), store.read)
+    writer = each_batch(updates, folder, lambda batch, _: store.merge(batch))
+    return StreamJob(updates.sparkSession, writer, store.read)
 
 
 def maintain_means(ratings: DataFrame, updates: DataFrame, folder: str) -> StreamJob:
@@ -63,7 +64,7 @@ def maintain_means(ratings: DataFrame, updates: DataFrame, folder: str) -> Strea
         return table.read().selectExpr(*keys, "rating_count", "update_count", mean)
 
     once = usable(updates).select(*RATING).dropDuplicates(["seq"])
-    return StreamJob(each_batch(once, folder, add), means)
+    return StreamJob(table.spark, each_batch(once, folder, add), means)
 
 
 def maintain_user_features(
@@ -87,4 +88,5 @@ def maintain_user_features(
         both = batch.unionByName(table.rows_for(batch)) if table.version >= 0 else batch
         table.upsert(both.groupBy("user_id").agg(*latest), batch_no)
 
-    return StreamJob(each_batch(arrivals.where("user_id IS NOT NULL"), folder, merge), table.read)
+    writer = each_batch(arrivals.where("user_id IS NOT NULL"), folder, merge)
+    return StreamJob(table.spark, writer, table.read)

@@ -1,35 +1,60 @@
 """What the streaming jobs share: running them, and backfilling them from a stored table."""
 
 from collections.abc import Callable
+from contextvars import copy_context
 from dataclasses import dataclass
+from functools import partial
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starcast.operators.skew import is_small, task_count
 from starcast.storage import exists, publish, scratch_path, scratch_scope
 
+_OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that feeds a stored table, which ``read`` returns as it stands.
 
     The job keeps its checkpoint and its table in one folder. Set up again on that folder, it
-    resumes where it stopped, and no row is lost or counted twice.
+    resumes where it stopped, and no row is lost or counted twice. Its state can grow without bound,
+    so that is kept off the heap, in RocksDB, unless the session names a state store of its own.
     """
 
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Run until stopped."""
-        return self.writer.trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the table."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.read()
 
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        """A query copies its session's settings as it starts, so they are changed only that long."""
+        with _starting:
+            unset = [name for name in _OFF_HEAP_STATE if self.spark.conf.get(name, None) is None]
+            try:
+                for name in unset:
+                    self.spark.conf.set(name, _OFF_HEAP_STATE[name])
+                return self.writer.trigger(**trigger).start()
+            finally:
+                for name in unset:
+                    self.spark.conf.unset(name)
+
 
 def each_batch(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]
@@ -47,7 +72,7 @@ def each_batch(
             batch.write.parquet(path)
             handle(spark.read.schema(batch.schema).parquet(path), batch_no)
 
-    writer = stream.writeStream.foreachBatch(process)
+    writer = stream.writeStream.foreachBatch(partial(copy_context().run, process))
     return writer.option("checkpointLocation", f"{folder}/checkpoint")
 
 

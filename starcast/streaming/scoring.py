@@ -19,8 +19,9 @@ from starcast.streaming.runner import StreamJob, each_batch
 def score_by_filtering(matrix: RatingMatrix, pairs: DataFrame, folder: str) -> StreamJob:
     """Append each arriving pair's route and item-based prediction from a fixed matrix.
 
-    The matrix is prepared once. A batch that is small next to it looks up only its own weights.
+    The sums behind the weights are stored once, and each batch looks up its own.
     """
+    matrix = matrix.for_many_batches()
     return _append_scores(pairs, folder, lambda batch: item_cf.predict(matrix, batch))
 
 
@@ -42,6 +43,7 @@ def monitor_errors(matrix: RatingMatrix, updates: DataFrame, folder: str) -> Str
     A rating counts for its own day however late it comes, and once however often it comes. So there
     is no watermark: the table holds sums per day, which a late rating simply adds to.
     """
+    matrix = matrix.for_many_batches()
     table = KeyedTable(updates.sparkSession, f"{folder}/table", ["rated_on"])
     error = absolute_error(decimals=ERROR_DECIMALS)
 
@@ -63,7 +65,7 @@ def monitor_errors(matrix: RatingMatrix, updates: DataFrame, folder: str) -> Str
 
     dated = usable(updates).where("rated_at IS NOT NULL")
     once = dated.selectExpr(*RATING, "date(rated_at) AS rated_on").dropDuplicates(["seq"])
-    return StreamJob(each_batch(once, folder, add), days)
+    return StreamJob(table.spark, each_batch(once, folder, add), days)
 
 
 def _append_scores(
@@ -74,4 +76,5 @@ def _append_scores(
     def append(batch: DataFrame, batch_no: int) -> None:
         table.append(score(batch), batch_no)
 
-    return StreamJob(each_batch(pairs.select("seq", *PAIR), folder, append), table.read)
+    writer = each_batch(pairs.select("seq", *PAIR), folder, append)
+    return StreamJob(table.spark, writer, table.read)

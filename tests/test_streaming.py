@@ -39,6 +39,8 @@ def test_a_copy_that_comes_after_a_restart_counts_once(spark, tmp_path):
         stream = deliver(spark, tmp_path / "inbox", rows, "rating_updates")
         means = ingest.maintain_means(ratings, stream, str(tmp_path)).catch_up()
     assert_same_rows(means, [("user", "u", 3, 2, 3.0), ("business", "b", 3, 2, 3.0)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "1").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_ingest_appends_new_files_and_keeps_rejected_lines(spark, tmp_path):
