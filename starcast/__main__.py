@@ -12,9 +12,10 @@ from starcast import plans
 from starcast.functions.errors import ERROR_BUCKETS
 from starcast.operators.boosting import BoostingSettings
 from starcast.operators.item_cf import CoRaters
-from starcast.plans.hybrid import HybridSettings, predict_from_files
+from starcast.plans.hybrid import FileOptions, HybridSettings, predict_from_files
 from starcast.session import build_session
 from starcast.sources.delivery import FEED_PATTERNS
+from starcast.sources.quarantine import BrokenDelivery
 from starcast.storage import publish_table
 
 
@@ -32,19 +33,29 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def predict(options: argparse.Namespace) -> None:
-    settings = HybridSettings(
-        BoostingSettings(options.learning_rate, options.trees, options.depth),
-        CoRaters(options.co_raters),
-        options.model_weight,
+    trees = BoostingSettings(
+        options.learning_rate,
+        options.trees,
+        options.depth,
+        min_leaf_rows=options.min_leaf_rows,
+        min_gain=options.min_gain,
     )
+    settings = HybridSettings(trees, CoRaters(options.co_raters), options.model_weight)
+    named = {feed: path for feed in FEED_PATTERNS if (path := getattr(options, feed))}
+    files = FileOptions(named, options.strict, options.keep_order)
     paths = options.input_folder, options.pairs, options.output, options.work_dir
-    report = predict_from_files(build_session(), *paths, settings).report
+    try:
+        run = predict_from_files(build_session(), *paths, settings, files)
+    except BrokenDelivery as problem:
+        raise SystemExit(f"Nothing was predicted: {problem}") from None
     print(f"Predictions written to {options.output}")
-    if report is None:
+    for feed, count in run.rejected.items():
+        print(f"rejected_{feed}_lines: {count}")
+    if run.report is None:
         print("No pair has true stars, so there is nothing to evaluate.")
         return
     for name in ("evaluated_rows", "rmse", *ERROR_BUCKETS):
-        print(f"{name}: {report[name]}")
+        print(f"{name}: {run.report[name]}")
 
 
 def list_jobs(_: argparse.Namespace) -> None:
@@ -79,10 +90,16 @@ def build_parser() -> argparse.ArgumentParser:
     add("input_folder", help=f"folder with {', '.join(FEED_PATTERNS.values())}")
     add("pairs", help="headed CSV of user, business and, if known, the true stars")
     add("output", help="folder for the predictions")
-    add("--work-dir", help="keep the loaded feeds, rejected lines and model here, and resume them")
+    for feed, pattern in FEED_PATTERNS.items():
+        add(f"--{feed}", metavar="PATH", help=f"a path or glob to read in place of {pattern}")
+    add("--strict", action="store_true", help="stop if any line is rejected")
+    add("--keep-order", action="store_true", help="write the lines in the order of the pairs")
+    add("--work-dir", help="keep the loaded feeds and the model here, and resume them")
     add("--learning-rate", type=float, default=usual.trees.learning_rate)
     add("--trees", type=int, default=usual.trees.tree_count)
     add("--depth", type=int, default=usual.trees.max_depth)
+    add("--min-leaf-rows", type=int, default=usual.trees.min_leaf_rows)
+    add("--min-gain", type=float, default=usual.trees.min_gain, help="least gain of a split")
     add("--model-weight", type=float, default=usual.model_weight, help="the trees' share")
     add("--co-raters", choices=[who.value for who in CoRaters], default=usual.co_raters.value)
 

@@ -1,6 +1,6 @@
 """The hybrid recommender from end to end: boosted trees blended with item-based filtering."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -19,6 +19,7 @@ from starcast.plans._inputs import feature_lookups, labelled_pairs, pairs_to_sco
 from starcast.session import side_by_side
 from starcast.sources.delivery import find_files, load_files
 from starcast.sources.exports import read_predictions, write_predictions
+from starcast.sources.quarantine import BrokenDelivery, rejected_counts, write_rejected
 from starcast.sources.tables import read_table, table_path
 from starcast.storage import check_replaceable, claim_folder, exists, resumable_table, scratch_path
 
@@ -33,15 +34,31 @@ class HybridSettings:
     model_weight: float = MODEL_WEIGHT
 
 
+@dataclass(frozen=True)
+class FileOptions:
+    """How the file job treats its files; none of this changes a score.
+
+    ``feed_paths`` names feeds that do not lie where ``FEED_PATTERNS`` expects them. With ``strict``,
+    any rejected line stops the job before it fits or predicts. With ``keep_order``, the output
+    follows the pairs file line by line.
+    """
+
+    feed_paths: Mapping[str, str] | None = None
+    strict: bool = False
+    keep_order: bool = False
+
+
 @dataclass(frozen=True)
 class FileRun:
     """``pairs`` has each distinct pair's scores and ``line_count``, its number of lines.
 
     ``report`` holds the RMSE and the error histogram; there is none if no pair is labelled.
+    ``rejected`` counts each feed's rejected lines.
     """
 
     pairs: DataFrame
     report: Row | None
+    rejected: dict[str, int]
 
 
 def predict_in_stages(
@@ -113,25 +130,41 @@ def predict_from_files(
     output_path: str,
     work_dir: str | None = None,
     settings: HybridSettings = HybridSettings(),
+    options: FileOptions = FileOptions(),
 ) -> FileRun:
     """Score the pairs at ``pairs_path`` from raw files, write them as CSV and evaluate that CSV.
 
-    ``work_dir`` keeps the typed feeds, their rejected lines, the model and the other stages.
+    Any rejected lines are listed in the table ``<output_path>-rejected``. ``work_dir`` keeps the
+    typed feeds, the model and the other stages.
     """
     work_dir = work_dir or scratch_path(spark, "work")
-    paths = find_files(spark, input_folder, pairs_path)
+    paths = find_files(spark, input_folder, pairs_path, options.feed_paths)
     check_replaceable(spark, output_path)
-    claim_folder(spark, work_dir, list(chain(*paths.values())), settings)
+    claim_folder(spark, work_dir, list(chain(*paths.values())), (settings, paths))
+
+    loaded = load_files(spark, paths, f"{work_dir}/feeds")
+    rows = {name: feed.accepted for name, feed in loaded.items()}
+    rejected, rejected_path = rejected_counts(loaded), f"{output_path.rstrip('/')}-rejected"
+
+    def quarantine() -> None:
+        if any(rejected.values()) or exists(spark, rejected_path):
+            write_rejected(loaded, rejected_path)
 
-    rows = load_files(spark, paths, f"{work_dir}/feeds")
-    lookups = FeatureLookups.of(rows["user"], rows["business"], rows["review"])
-    scored = predict_in_stages(rows["train"], rows["pairs"], lookups, work_dir, settings)
+    def predict() -> DataFrame:
+        lookups = FeatureLookups.of(rows["user"], rows["business"], rows["review"])
+        return predict_in_stages(rows["train"], rows["pairs"], lookups, work_dir, settings)
 
-    write_predictions(scored, output_path)
+    if options.strict and any(rejected.values()):
+        quarantine()
+        raise BrokenDelivery(rejected, rejected_path)
+    scored, _ = side_by_side(spark, predict, quarantine)
+
+    write_predictions(scored, output_path, options.keep_order)
     has_labels = not labelled(rows["pairs"]).isEmpty()
     report = evaluate_file(rows["pairs"], output_path).first() if has_labels else None
     scores = [F.min(name).alias(name) for name in scored.drop("seq", *PAIR).columns]
-    return FileRun(scored.groupBy(*PAIR).agg(F.count("*").alias("line_count"), *scores), report)
+    pairs = scored.groupBy(*PAIR).agg(F.count("*").alias("line_count"), *scores)
+    return FileRun(pairs, report, rejected)
 
 
 def export_blend(ratings: DataFrame, modelled: DataFrame, output_path: str) -> DataFrame:
@@ -144,15 +177,17 @@ def export_blend(ratings: DataFrame, modelled: DataFrame, output_path: str) -> D
     scores = filtered.withColumnRenamed("prediction", "cf_score")
     write_predictions(scores.withColumn("prediction", blended()), output_path)
     return (
-        read_predictions(ratings.sparkSession, output_path)
+        read_predictions(ratings.sparkSession, output_path, line_breaks_in_ids=True)
         .groupBy(*PAIR)
         .agg(F.min("prediction").alias("prediction"), F.count("*").alias("line_count"))
     )
 
 
-def evaluate_file(pairs: DataFrame, predictions_path: str) -> DataFrame:
+def evaluate_file(
+    pairs: DataFrame, predictions_path: str, line_breaks_in_ids: bool = False
+) -> DataFrame:
     """Report the RMSE and error histogram of a saved predictions CSV on the labelled pairs."""
-    predictions = read_predictions(pairs.sparkSession, predictions_path)
+    predictions = read_predictions(pairs.sparkSession, predictions_path, line_breaks_in_ids)
     return evaluation.error_report(evaluation.prediction_errors(pairs, predictions))
 
 

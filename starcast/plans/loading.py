@@ -1,10 +1,13 @@
 """Jobs that turn a delivery's raw lines into typed tables, setting rejected lines aside."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.session import side_by_side
 from starcast.sources import feeds
+from starcast.sources.quarantine import BrokenDelivery, rejected_counts, write_rejected
 from starcast.sources.tables import read_table
 from starcast.storage import scratch_path
 
@@ -68,6 +71,26 @@ def input_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delivery_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Store every rejected line of a delivery with its place in its file and the reason.
+
+    With ``strict``, the job then fails if there is any.
+    """
+
+    def load(feed: feeds.Feed) -> tuple[str, feeds.LoadedFeed]:
+        lines = read_table(spark, data_dir, "csv_lines" if feed in feeds.CSV_FEEDS else "json_lines")
+        return feed.name, feeds.load(feed, lines, scratch_path(spark, feed.name))
+
+    loads = [partial(load, feed) for feed in feeds.CSV_FEEDS + feeds.JSON_FEEDS]
+    loaded, path = dict(side_by_side(spark, *loads)), output_dir or scratch_path(spark, "rejected")
+    rejected = write_rejected(loaded, path)
+    if strict and not rejected.isEmpty():
+        raise BrokenDelivery(rejected_counts(loaded), path)
+    return rejected
+
+
 def _load(feed: feeds.Feed, lines: DataFrame, output_dir: str | None) -> DataFrame:
     path = output_dir or scratch_path(lines.sparkSession, feed.name)
     return feeds.load(feed, lines, path).accepted.drop("file_name")

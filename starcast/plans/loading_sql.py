@@ -68,13 +68,30 @@ _ACCEPTED = " UNION ALL ".join(
     )
 )
 
-INPUT_FILE_VALIDATION = f"""
+_LINES = f"""
+SELECT c.*, is_header, is_pair FROM csv_lines c JOIN ({CSV_ROWS}) USING (seq)
+WHERE c.feed IN ('train', 'pairs')
+UNION ALL
+SELECT *, false, false FROM json_lines WHERE feed IN ('user', 'business', 'review', 'tip')
+"""
+
+REJECTED_LINES = f"""
 WITH lines AS (
-    SELECT c.*, is_header FROM csv_lines c JOIN ({CSV_ROWS}) USING (seq)
-    WHERE c.feed IN ('train', 'pairs')
-    UNION ALL
-    SELECT *, false FROM json_lines WHERE feed IN ('user', 'business', 'review', 'tip')
+    SELECT *, row_number() OVER (PARTITION BY feed, file_name ORDER BY seq) AS line_no,
+           CASE WHEN feed IN ('train', 'pairs') THEN len(string_split(line_text, '"')) % 2 = 1
+                WHEN json_valid(line_text) THEN json_type(line_text) = 'OBJECT' END AS is_whole
+    FROM ({_LINES})
 )
+SELECT feed, file_name, line_no, seq,
+       CASE WHEN trim(line_text, ' ') = '' THEN 'blank' WHEN is_whole IS NOT TRUE THEN 'malformed'
+            WHEN is_pair THEN 'bad_stars' ELSE 'missing_id' END AS reason,
+       line_text
+FROM lines ANTI JOIN ({_ACCEPTED}) USING (feed, seq)
+WHERE NOT is_header
+"""
+
+INPUT_FILE_VALIDATION = f"""
+WITH lines AS ({_LINES})
 SELECT feed, file_name, count(*) AS total_lines, count(*) FILTER (is_header) AS header_lines,
        count(incomplete) AS accepted_lines,
        total_lines - header_lines - accepted_lines AS rejected_lines,

@@ -1,15 +1,17 @@
 """A delivery: a folder of raw CSV and JSON Lines files, and a file of pairs to score."""
 
+from collections.abc import Mapping
 from functools import partial
+from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from starcast.session import side_by_side
 from starcast.sources import feeds
 from starcast.sources.lines import land_files
 from starcast.storage import exists, matching_paths
 
-# Where each feed lies in an input folder. A match may be a file or a folder of files.
+# Where each feed lies in an input folder by default. The match may be a file or a folder of files.
 FEED_PATTERNS = {
     "train": "*train*.csv",
     "user": "user*.json",
@@ -23,26 +25,53 @@ OPTIONAL_FEEDS = {"tip"}
 _FEEDS = {feed.name: feed for feed in feeds.CSV_FEEDS + feeds.JSON_FEEDS}
 
 
-def find_files(spark: SparkSession, input_folder: str, pairs_path: str) -> dict[str, list[str]]:
-    """The paths of each feed that the delivery has."""
-    patterns = {name: f"{input_folder}/{pattern}" for name, pattern in FEED_PATTERNS.items()}
+def find_files(
+    spark: SparkSession, input_folder: str, pairs_path: str, named: Mapping[str, str] | None = None
+) -> dict[str, list[str]]:
+    """The paths of each feed that the delivery has; ``named`` gives a path or glob for any feed.
+
+    Held-out data must not slip into training. So a default pattern passes over the pairs and has to
+    match just once, and no file may belong to two feeds.
+    """
+    named = {**(named or {}), "pairs": pairs_path}
+    if unknown := named.keys() - _FEEDS.keys():
+        raise ValueError(f"there is no feed called {', '.join(sorted(unknown))}")
+    pairs = matching_paths(spark, pairs_path)
     found = {}
-    for name, pattern in {**patterns, "pairs": pairs_path}.items():
-        if paths := matching_paths(spark, pattern):
+    for name in _FEEDS:
+        pattern = named.get(name) or f"{input_folder}/{FEED_PATTERNS[name]}"
+        paths = [path for path in matching_paths(spark, pattern) if name in named or path not in pairs]
+        if len(paths) > 1 and name not in named:
+            raise ValueError(f"the {name} feed could be any of {', '.join(paths)}; name its path")
+        if paths:
             found[name] = paths
-        elif name not in OPTIONAL_FEEDS:
+        elif name in named or name not in OPTIONAL_FEEDS:
             raise FileNotFoundError(f"found no {name} feed at {pattern}")
+    _refuse_overlaps(found)
     return found
 
 
 def load_files(
     spark: SparkSession, paths: dict[str, list[str]], folder: str
-) -> dict[str, DataFrame]:
-    """Each feed's accepted rows, loaded into ``<folder>/<feed>`` unless they are already there."""
-    targets = {name: f"{folder}/{name}" for name in paths}
-    missing = {name: paths[name] for name in paths if not exists(spark, targets[name])}
-    if missing:
-        lines = land_files(spark, missing)
-        loads = [partial(feeds.load, _FEEDS[name], lines, targets[name]) for name in missing]
-        side_by_side(spark, *loads)
-    return {name: feeds.read_loaded(spark, _FEEDS[name], targets[name]).accepted for name in paths}
+) -> dict[str, feeds.LoadedFeed]:
+    """Each feed, loaded into ``<folder>/<feed>`` unless it is already there."""
+
+    def load(name: str) -> feeds.LoadedFeed:
+        feed, files, target = _FEEDS[name], {name: paths[name]}, f"{folder}/{name}"
+        if exists(spark, target):
+            return feeds.read_loaded(spark, feed, target)
+        if isinstance(feed, feeds.CsvFeed):
+            # Which lines are headers shows only once they are numbered.
+            return feeds.load(feed, land_files(spark, files), target)
+        parsed = land_files(spark, files, lambda lines: feeds.without_used_text(feed.parse(lines)))
+        return feeds.store(feed, parsed, target)
+
+    return dict(zip(paths, side_by_side(spark, *[partial(load, name) for name in paths])))
+
+
+def _refuse_overlaps(found: dict[str, list[str]]) -> None:
+    owners = {PurePosixPath(path): name for name, paths in found.items() for path in paths}
+    for name, paths in found.items():
+        for path in map(PurePosixPath, paths):
+            for other in {owners.get(place, name) for place in (path, *path.parents)} - {name}:
+                raise ValueError(f"{path} belongs to both the {name} feed and the {other} feed")

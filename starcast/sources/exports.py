@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starcast.sources.lines import numbered, placed
 from starcast.storage import publish, publish_table
 
 PREDICTION_SCHEMA = "user_id string, business_id string, prediction double"
@@ -17,38 +18,49 @@ _CSV_OPTIONS = {
 }
 
 
-def write_predictions(predictions: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a folder of CSV files headed ``user_id,business_id,prediction``."""
-    writer = predictions.select("user_id", "business_id", "prediction").write.options(
+def write_predictions(predictions: DataFrame, path: str, keep_order: bool = False) -> None:
+    """Overwrite ``path`` with a folder of CSV files headed ``user_id,business_id,prediction``.
+
+    With ``keep_order``, the files taken by name hold the lines in order of ``seq``.
+    """
+    rows = predictions.orderBy("seq") if keep_order else predictions
+    writer = rows.select("user_id", "business_id", "prediction").write.options(
         maxRecordsPerFile=ROWS_PER_CSV_FILE, **_CSV_OPTIONS
     )
     publish(predictions.sparkSession, path, writer.csv, replace=True)
 
 
-def read_predictions(spark: SparkSession, path: str, line_breaks_in_ids: bool = True) -> DataFrame:
+def read_predictions(spark: SparkSession, path: str, line_breaks_in_ids: bool = False) -> DataFrame:
     """Read prediction files, without their headers or any other line that holds no prediction.
 
-    Ids with line breaks oblige Spark to read each file in one piece. That suits the bounded files
-    of ``write_predictions``; for one very large file from elsewhere, turn it off.
+    A large file is read in parallel blocks, unless ids with line breaks oblige Spark to read each
+    file in one piece. The files of ``write_predictions`` are small enough for that.
     """
     rows = spark.read.csv(path, PREDICTION_SCHEMA, multiLine=line_breaks_in_ids, **_CSV_OPTIONS)
     return rows.where("prediction IS NOT NULL AND NOT isnan(prediction)").fillna("")
 
 
+def read_predictions_in_order(spark: SparkSession, path: str) -> DataFrame:
+    """What ``write_predictions`` wrote, with each line's ``line_no`` across the files, from 1."""
+    rows = spark.read.csv(path, PREDICTION_SCHEMA, multiLine=True, **_CSV_OPTIONS)
+    lines = numbered(placed(rows, "predictions"))
+    return lines.selectExpr("seq AS line_no", *rows.columns).fillna("")
+
+
 def write_sorted_pairs(pairs: DataFrame, path: str) -> DataFrame:
     """Write pairs by user, business and ``seq``, so that files in name order continue each other.
 
     Returns the written rows with their ``sort_position``, as found in the files.
     """
     stored = publish_table(pairs.orderBy("user_id", "business_id", "seq"), path)
-    placed = stored.select("*", "_metadata.file_name", "_metadata.row_index")
+    located = stored.select("*", "_metadata.file_name", "_metadata.row_index")
     earlier_files = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     # One row per written file.
     offsets = (
-        placed.groupBy("file_name")
+        located.groupBy("file_name")
         .count()
         .select("file_name", F.sum("count").over(earlier_files).alias("rows_before"))
     )
-    return placed.join(F.broadcast(offsets), "file_name").selectExpr(
+    return located.join(F.broadcast(offsets), "file_name").selectExpr(
         *pairs.columns, "coalesce(rows_before, 0) + row_index + 1 AS sort_position"
     )

@@ -1,9 +1,11 @@
 """The six feeds of a delivery, and how their raw lines become typed rows.
 
 Everything here takes a table of lines (``seq``, ``feed``, ``file_name``, ``line_text``). No line is
-lost: each gets the ``status`` ``accepted``, ``rejected`` or ``header``.
+lost: each gets the ``status`` ``accepted``, ``rejected`` or ``header``. A rejected line also gets a
+``reason``, the first that applies of ``blank``, ``malformed``, ``missing_id`` and ``bad_stars``.
 """
 
+import secrets
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -24,6 +26,7 @@ _JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 
 @dataclass(frozen=True)
@@ -58,20 +61,20 @@ class CsvFeed:
     def _parse(self, lines: DataFrame, is_header: Column) -> DataFrame:
         fields = lines.withColumn("fields", F.from_csv("line_text", _CSV_SCHEMA, _CSV_OPTIONS))
         stars = F.regexp_extract("fields.stars", _PLAIN_DECIMAL, 1).try_cast("double")
-        quotes_closed = F.regexp_count("line_text", F.lit('"')) % 2 == 0
-        is_pair = quotes_closed & F.expr("fields.user_id != '' AND fields.business_id != ''")
-        status = F.when(is_header, "header")
+        quote_is_open = F.regexp_count("line_text", F.lit('"')) % 2 == 1
+        lacks_id = F.expr("(fields.user_id != '' AND fields.business_id != '') IS NOT TRUE")
+        reason = _reason(quote_is_open, lacks_id)
         if self.strict:
             message = F.format_string("stars are not a number in %s: %s", "file_name", "line_text")
             unreadable = F.expr("stars IS NULL AND trim(fields.stars) != ''")
-            status = status.when(is_pair & unreadable, F.raise_error(message))
-        accepted = is_pair & F.isnotnull("stars") if self.needs_stars else is_pair
-        return fields.withColumn("stars", stars).select(
-            *lines.columns,
-            "fields.user_id",
-            "fields.business_id",
-            "stars",
-            status.when(accepted, "accepted").otherwise("rejected").alias("status"),
+            reason = reason.when(unreadable, F.raise_error(message))
+        if self.needs_stars:
+            reason = reason.when(F.isnull("stars"), "bad_stars")
+        return (
+            fields.withColumn("stars", stars)
+            .withColumn("reason", F.when(~is_header, reason))
+            .select(*lines.columns, "fields.user_id", "fields.business_id", "stars", "reason")
+            .withColumn("status", F.when(is_header, "header").otherwise(_status()))
         )
 
 
@@ -100,21 +103,26 @@ class JsonFeed:
     def parse(self, lines: DataFrame) -> DataFrame:
         """The feed's lines with their fields and status."""
         texts = (self.id, *self.texts)
-        values = _ddl({name: self.columns[name] for name in self.numbers + self.maps})
-        # Spark reads any JSON value as a string and ignores what follows an object. Variants keep
-        # their type, and inside a list the whole line has to be well formed.
-        wrapped = F.concat(F.lit('{"list":['), "line_text", F.lit(",null]}"))
-        variants = _ddl(dict.fromkeys(texts, "variant"))
-        wrapper = f"list array<struct<{variants}>>, corrupt string"
-        record = "if(doc.corrupt IS NULL AND array_size(doc.list) = 2, get(doc.list, 0), NULL)"
-        only_text = "if(schema_of_variant(record.{0}) = 'STRING', string(record.{0}), NULL) AS {0}"
+        # Spark ignores what follows an object, but inside a list the whole line has to be well
+        # formed. So that no line can close or reopen that list, its name and its end are a secret.
+        sealed = F.concat(F.lit(f'{{"{_SEAL}":['), "line_text", F.lit(f',{{"{_SEAL}":true}}]}}'))
+        # Read as a string or a double, a value of another type would be converted or fail the line.
+        variants = _ddl(dict.fromkeys(texts + self.numbers, "variant"))
+        wrapper = f"{_SEAL} array<struct<{variants}, {_SEAL} boolean>>, corrupt string"
+        is_whole = f"doc.corrupt IS NULL AND get(doc.{_SEAL}, 1).{_SEAL}"
+        fields = {name: _of_kind(name, "STRING", "string") for name in texts}
+        fields |= {name: _of_kind(name, "BIGINT|DECIMAL|DOUBLE", "double") for name in self.numbers}
+        if self.maps:
+            # A variant would respell the numbers in a map, so maps are read from the line itself.
+            maps = _ddl({name: self.columns[name] for name in self.maps})
+            fields |= {name: F.from_json("line_text", maps, _JSON_OPTIONS)[name] for name in self.maps}
         return (
             spread(lines.where(F.col("feed") == self.name))
-            .withColumn("values", F.from_json("line_text", values, _JSON_OPTIONS))
-            .withColumn("doc", F.from_json(wrapped, wrapper, _JSON_OPTIONS))
-            .withColumn("record", F.expr(record))
-            .selectExpr(*lines.columns, "values.*", *map(only_text.format, texts))
-            .withColumn("status", F.expr(f"if({self.id} IS NULL, 'rejected', 'accepted')"))
+            .withColumn("doc", F.from_json(sealed, wrapper, _JSON_OPTIONS))
+            .withColumn("record", F.expr(f"if({is_whole}, get(doc.{_SEAL}, 0), NULL)"))
+            .withColumns(fields)
+            .withColumn("reason", _reason(F.isnull("record"), F.isnull(self.id)))
+            .select(*lines.columns, *fields, "reason", _status().alias("status"))
         )
 
 
@@ -134,28 +142,40 @@ JSON_FEEDS = (USER_PROFILES, BUSINESS_PROFILES, REVIEWS, TIPS)
 
 
 class LoadedFeed(NamedTuple):
+    """``lines`` has the place, ``status`` and ``reason`` of every line."""
+
     accepted: DataFrame
     rejected: DataFrame
+    lines: DataFrame
+
+
+def without_used_text(parsed: DataFrame) -> DataFrame:
+    """Keep a line's raw text only where it did not become a row."""
+    return parsed.withColumn("line_text", F.expr("if(status = 'accepted', NULL, line_text)"))
 
 
 def stored_form(feed: Feed, parsed: DataFrame) -> DataFrame:
-    """What is kept of parsed lines: the raw text only where it did not become a row."""
-    raw_text = "if(status = 'accepted', NULL, line_text) AS line_text"
-    return parsed.selectExpr("seq", "file_name", *feed.columns, raw_text, "status")
+    columns = ["seq", "file_name", *feed.columns, "line_text", "reason", "status"]
+    return without_used_text(parsed).select(*columns)
 
 
 def load(feed: Feed, lines: DataFrame, path: str) -> LoadedFeed:
     """Parse a feed once, into the tables ``<path>/status=accepted`` and ``status=rejected``."""
-    publish_table(stored_form(feed, feed.parse(lines)), path, partition_by="status")
-    return read_loaded(lines.sparkSession, feed, path)
+    return store(feed, feed.parse(lines), path)
+
+
+def store(feed: Feed, parsed: DataFrame, path: str) -> LoadedFeed:
+    publish_table(stored_form(feed, parsed), path, partition_by="status")
+    return read_loaded(parsed.sparkSession, feed, path)
 
 
 def read_loaded(spark: SparkSession, feed: Feed, path: str) -> LoadedFeed:
-    schema = f"seq bigint, file_name string, {_ddl(feed.columns)}, line_text string, status string"
-    stored = spark.read.schema(schema).parquet(path)
+    texts = dict.fromkeys(["file_name", "line_text", "reason", "status"], "string")
+    stored = spark.read.schema(_ddl({"seq": "bigint", **feed.columns, **texts})).parquet(path)
     return LoadedFeed(
         stored.where("status = 'accepted'").select("seq", "file_name", *feed.columns),
         stored.where("status = 'rejected'").select("seq", "file_name", "line_text"),
+        stored.select("seq", *texts),
     )
 
 
@@ -189,5 +209,20 @@ def validate(csv_lines: DataFrame, json_lines: DataFrame) -> DataFrame:
     )
 
 
+def _reason(is_malformed: Column, lacks_id: Column) -> Column:
+    blank = F.when(F.trim("line_text") == "", "blank")
+    return blank.when(is_malformed, "malformed").when(lacks_id, "missing_id")
+
+
+def _status() -> Column:
+    return F.expr("if(reason IS NULL, 'accepted', 'rejected')")
+
+
+def _of_kind(field: str, json_kinds: str, kind: str) -> Column:
+    """A field of ``record`` as the given type, or null if it holds another kind of JSON value."""
+    value = F.col(f"record.{field}")
+    return F.when(F.schema_of_variant(value).rlike(f"^({json_kinds})"), value.cast(kind))
+
+
 def _ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())

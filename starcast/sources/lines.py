@@ -1,5 +1,6 @@
-"""Landing raw text files as a table of numbered lines."""
+"""Reading raw text files as a table of numbered lines."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,32 +9,49 @@ from pyspark.sql import functions as F
 from starcast.storage import stage
 
 
-def land_files(spark: SparkSession, feed_paths: dict[str, list[str]]) -> DataFrame:
+def land_files(
+    spark: SparkSession,
+    feed_paths: dict[str, list[str]],
+    reduce_lines: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+) -> DataFrame:
     """Read each feed's files or folders as ``seq``, ``feed``, ``file_name`` and ``line_text``.
 
     ``seq`` follows the files of a feed by name and the lines of a file from top to bottom, which is
-    what "the last record wins" refers to. Large files are still read in parallel blocks.
+    what "the last record wins" refers to. Large files are still read in parallel blocks. The lines
+    are stored in order to be numbered; ``reduce_lines`` may parse them and shed their text first.
     """
     feeds = [
-        spark.read.text(paths).select(
-            F.lit(feed).alias("feed"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line_text"),
-        )
+        placed(spark.read.text(paths), feed).withColumnRenamed("value", "line_text")
         for feed, paths in feed_paths.items()
     ]
+    return numbered(reduce_lines(reduce(DataFrame.union, feeds)))
+
+
+def placed(scan: DataFrame, feed: str) -> DataFrame:
+    """The rows of a file scan with their place: a file, a block and a ``seq`` that rises in it."""
+    return scan.select(
+        F.monotonically_increasing_id().alias("seq"),
+        F.lit(feed).alias("feed"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        "*",
+    )
+
+
+def numbered(rows: DataFrame) -> DataFrame:
+    """Make the ``seq`` of all ``placed`` rows of a feed run from 1 through its files."""
     # Blocks and row ids can differ from one read to the next, so the files are read only once.
-    landed = stage(reduce(DataFrame.union, feeds), "lines")
+    landed = stage(rows, "lines")
     block = ["feed", "file_name", "block_start"]
     lines_so_far = F.sum("lines").over(Window.partitionBy("feed").orderBy(*block))
     # One row per block of a file.
     offsets = (
         landed.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_row_id"))
-        .select(*block, (lines_so_far - F.col("last_row_id")).alias("offset"))
+        .agg(F.count("*").alias("lines"), F.max("seq").alias("last_seq"))
+        .select(*block, (lines_so_far - F.col("last_seq")).alias("offset"))
     )
-    return landed.join(stage(offsets, "blocks"), block, "left").selectExpr(
-        "row_id + offset AS seq", "feed", "file_name", "line_text"
+    return (
+        landed.join(stage(offsets, "blocks"), block, "left")
+        .withColumn("seq", F.expr("seq + offset"))
+        .select(*rows.drop("block_start").columns)
     )

@@ -4,6 +4,7 @@ import csv
 import json
 import math
 import re
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -93,12 +94,13 @@ def write_csv(path, rows):
         csv.writer(file).writerows(rows)
 
 
-def run_command(delivery, pairs, *options) -> list[tuple]:
-    pairs_path, output = delivery.parent / "pairs.csv", delivery.parent / "out"
+def run_command(delivery, pairs, *options, pairs_name="pairs.csv") -> list[tuple]:
+    pairs_path, output = delivery.parent / pairs_name, delivery.parent / "out"
     write_csv(pairs_path, pairs)
     paths = map(str, (delivery, pairs_path, output))
     main(["predict", *paths, "--trees=2", "--model-weight=0.5", *options])
-    parts = [list(csv.reader(part.read_text().splitlines())) for part in output.glob("*.csv")]
+    files = sorted(output.glob("*.csv"))
+    parts = [list(csv.reader(file.read_text().splitlines())) for file in files]
     assert all(part[0] == ["user_id", "business_id", "prediction"] for part in parts)
     return [(user, name, float(value)) for part in parts for user, name, value in part[1:]]
 
@@ -118,15 +120,51 @@ def test_command_line_scores_files_and_reports(spark, delivery, capsys):
     assert "nothing to evaluate" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("stars", [1, 5])
+def test_pairs_that_are_named_like_training_data_teach_nothing(spark, delivery, stars):
+    pairs = [("u", "b", "s"), ("new", "poor", stars), ("ann", "good", stars), ("new", "poor", stars)]
+    predicted = run_command(delivery, pairs, "--keep-order", pairs_name="in/train_holdout.csv")
+    assert predicted == [("new", "poor", 2.0), ("ann", "good", 4.25), ("new", "poor", 2.0)]
+
+
+def test_an_ambiguous_feed_must_be_named_and_no_file_serves_two(spark, delivery):
+    (delivery / "review_val.json").write_text("")
+    (delivery / "pairs.csv").write_text("")
+    find = partial(find_files, spark, str(delivery), str(delivery / "pairs.csv"))
+    with pytest.raises(ValueError, match="review feed could be any of"):
+        find()
+    review = {"review": str(delivery / "review_train.json")}
+    assert [Path(path).name for path in find(review)["review"]] == ["review_train.json"]
+    for train in (delivery / "*.csv", delivery):
+        with pytest.raises(ValueError, match="belongs to both"):
+            find({**review, "train": str(train)})
+
+
+def test_a_strict_run_stops_on_a_bad_line_and_a_lenient_one_counts_it(
+    spark, delivery, capsys, monkeypatch
+):
+    pairs = [("u", "b"), ("ann", "good"), ("lonely",)]
+    assert len(run_command(delivery, pairs)) == 1
+    assert "rejected_train_lines: 0\nrejected_pairs_lines: 1\n" in capsys.readouterr().out
+    written = sorted((delivery.parent / "out").iterdir())
+    monkeypatch.delattr(boosting, "fit")
+    with pytest.raises(SystemExit, match="train 0, pairs 2"):
+        run_command(delivery, [*pairs, ("alone",)], "--strict")
+    assert sorted((delivery.parent / "out").iterdir()) == written
+    rejected = spark.read.parquet(str(delivery.parent / "out-rejected"))
+    assert_same_rows(rejected.select("line_no", "line_text"), [(3, "lonely"), (4, "alone")])
+
+
 def test_loaded_feeds_are_not_parsed_again(spark, delivery, tmp_path, monkeypatch):
     (delivery / "tip.json").write_text("")
-    paths = find_files(spark, str(delivery), str(delivery / "ratings_train.csv"))
+    write_csv(tmp_path / "pairs.csv", [("user", "business"), ("ann", "good")])
+    paths = find_files(spark, str(delivery), str(tmp_path / "pairs.csv"))
     first = load_files(spark, paths, str(tmp_path / "feeds"))
     monkeypatch.delattr(feeds, "load")
     again = load_files(spark, paths, str(tmp_path / "feeds"))
     assert len(first) == 6
-    for name, rows in first.items():
-        assert_same_rows(again[name], rows)
+    for name, feed in first.items():
+        assert_same_rows(again[name].accepted, feed.accepted)
 
 
 def test_a_missing_feed_is_named(spark, delivery):

@@ -11,11 +11,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starcast.plans import rating_tables
+from starcast.plans import loading, rating_tables
 from starcast.sources import exports, feeds
 from starcast.sources.lines import land_files
+from starcast.sources.quarantine import BrokenDelivery
 from tests.odd_tables import AWKWARD_IDS
-from tests.support import assert_same_rows, frame, numbered
+from tests.support import assert_same_rows, final_plan, frame, numbered, write_table
 
 IDS = st.text(alphabet='ab ,"\\#é😀\t', min_size=1, max_size=6)
 FEW_EXAMPLES = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -77,6 +78,8 @@ def test_json_lines_are_accepted_or_set_aside(spark, tmp_path):
         '[{"business_id": "a"}]',
         '{"business_id": "a"} tail',
         '{"business_id": "a"},{"business_id": "b"}',
+        '{"business_id": "a"},null]}',
+        '{"business_id": "a"}],"list":[{"business_id": "b"}',
         '{"business_id": "a", "stars": NaN}',
         '{"categories": [.], "business_id": "a"}',
     ]
@@ -87,6 +90,24 @@ def test_json_lines_are_accepted_or_set_aside(spark, tmp_path):
     assert_same_rows(loaded.rejected.select("line_text"), [(text,) for text in bad])
 
 
+def test_a_json_line_is_parsed_once(spark, small_dir):
+    parsed = feeds.USER_PROFILES.parse(spark.read.parquet(f"{small_dir}/json_lines.parquet"))
+    assert final_plan(feeds.stored_form(feeds.USER_PROFILES, parsed)).count("from_json") == 1
+
+
+def test_rejected_lines_keep_their_place_and_reason(spark, tmp_path):
+    train = ["who,where,stars", "u,b,4", "  ", 'u,"b', ",b,five", "who,where,stars", "u,b,five"]
+    tips = ["[1]", '{"user_id": "u"}', '{"user_id": 7}', "null"]
+    for table, feed, texts in (("csv_lines", "train", train), ("json_lines", "tip", tips)):
+        write_table(tmp_path, table, [(10 * no, feed, "f", text) for no, text in enumerate(texts)])
+    with pytest.raises(BrokenDelivery, match="train 4, pairs 0, .* tip 3"):
+        loading.delivery_quarantine(spark, str(tmp_path), str(tmp_path / "out"), strict=True)
+    reasons = [("train", 3, "blank"), ("train", 4, "malformed"), ("train", 5, "missing_id")]
+    reasons += [("train", 7, "bad_stars"), ("tip", 1, "malformed"), ("tip", 3, "missing_id")]
+    rejected = spark.read.parquet(str(tmp_path / "out")).select("feed", "line_no", "reason")
+    assert_same_rows(rejected, [*reasons, ("tip", 4, "malformed")])
+
+
 @FEW_EXAMPLES
 @given(st.lists(st.tuples(IDS, IDS, st.integers(1, 5).map(float)), min_size=30, max_size=60))
 def test_lines_from_the_standard_writers_parse_back(spark, rows):
@@ -119,7 +140,7 @@ def test_predictions_come_back_unchanged_after_an_overwrite(spark, tmp_path):
     path = str(tmp_path / "out")
     exports.write_predictions(frame(spark, [("old", "old", 1.0)], exports.PREDICTION_SCHEMA), path)
     exports.write_predictions(frame(spark, rows, exports.PREDICTION_SCHEMA), path)
-    assert_same_rows(exports.read_predictions(spark, path), rows)
+    assert_same_rows(exports.read_predictions(spark, path, line_breaks_in_ids=True), rows)
 
 
 def test_predictions_are_headed_and_minimally_quoted(spark, tmp_path):
@@ -134,6 +155,27 @@ def test_concatenated_prediction_files_lose_their_headers(spark, tmp_path):
     assert_same_rows(exports.read_predictions(spark, str(tmp_path)), [("u", "b", 2.5)] * 2)
 
 
+def test_one_large_prediction_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "all.csv").write_text("user_id,business_id,prediction\n" + "u,b,2.5\n" * 1_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        tasks = exports.read_predictions(spark, str(tmp_path)).selectExpr("spark_partition_id()")
+        assert tasks.count() == 1_000 and tasks.distinct().count() >= 4
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_ordered_predictions_continue_from_file_to_file(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(exports, "ROWS_PER_CSV_FILE", 4)
+    rows = [(user, business, 0.5) for user in AWKWARD_IDS for business in AWKWARD_IDS] * 2
+    table = frame(spark, numbered(rows)[::-1], f"seq long, {exports.PREDICTION_SCHEMA}")
+    exports.write_predictions(table, str(tmp_path / "out"), keep_order=True)
+    parts = [part.read_text().splitlines()[1:] for part in sorted(tmp_path.glob("out/*.csv"))]
+    assert len(parts) > 8
+    assert list(csv.reader(sum(parts, []))) == [[user, business, "0.5"] for user, business, _ in rows]
+    assert_same_rows(exports.read_predictions_in_order(spark, str(tmp_path / "out")), numbered(rows))
+
+
 def test_sorted_files_continue_each_other(spark, odd_dir, tmp_path, as_if_large):
     placed = rating_tables.sorted_pairs_export(spark, odd_dir, str(tmp_path / "out"))
     files = sorted((tmp_path / "out").glob("*.parquet"))
