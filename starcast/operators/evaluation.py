@@ -3,8 +3,8 @@
 ``predicted`` stands for labelled pairs with a ``prediction`` and, where needed, its ``route``.
 """
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -162,6 +162,33 @@ def hit_rates(
     return rows_of_aggregates(placed, results)
 
 
+def compare_lists(lists: Mapping[str, DataFrame], liked: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """For each ``method``, its lists' share of the ``liked`` pairs and of the ``catalogue``.
+
+    All three hold distinct rows. A method without any list still gets its row.
+    """
+    liked_pairs, catalogue_size = (F.lit(rows.count()).cast("long") for rows in (liked, catalogue))
+    reports = [
+        listed.select(*PAIR)
+        .join(liked.select(*PAIR, F.lit(True).alias("is_liked")), PAIR, "left")
+        .agg(
+            F.lit(method).alias("method"),
+            liked_pairs.alias("liked_pairs"),
+            catalogue_size.alias("catalogue_size"),
+            F.count("*").alias("listed_rows"),
+            F.count_distinct("user_id").alias("listed_users"),
+            F.count_distinct("business_id").alias("listed_businesses"),
+            F.count("is_liked").alias("hits"),
+        )
+        for method, listed in lists.items()
+    ]
+    return reduce(DataFrame.union, reports).selectExpr(
+        "*",
+        "try_divide(hits, liked_pairs) AS hit_rate",
+        "try_divide(listed_businesses, catalogue_size) AS coverage",
+    )
+
+
 def neighbourhood_sweep(
     matrix: RatingMatrix, pairs: DataFrame, limits: Sequence[int] = (1, 2, 5, 10, 20, 50)
 ) -> DataFrame:

@@ -55,9 +55,10 @@ def running_sums(
     return _running(rows, group, order, columns, F.sum, _add_present)
 
 
-def running_max(rows: DataFrame, group: Sequence[str], order: Order, column: str) -> DataFrame:
-    """Replace a column by its greatest non-null value up to this row."""
-    return _running(rows, group, order, [column], F.max, F.greatest).drop(f"{column}_overall")
+def running_max(rows: DataFrame, group: Sequence[str], order: Order, *columns: str) -> DataFrame:
+    """Replace each column by its greatest non-null value up to this row."""
+    greatest = _running(rows, group, order, columns, F.max, F.greatest)
+    return greatest.drop(*[f"{name}_overall" for name in columns])
 
 
 def _add_present(left: Column, right: Column) -> Column:

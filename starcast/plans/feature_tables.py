@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions import business as decode
-from starcast.operators import features
+from starcast.operators import features, history
 from starcast.operators.ratings import PAIR
 from starcast.plans._inputs import feature_lookups, pairs_to_score
 from starcast.sources.tables import read_table
@@ -112,3 +112,15 @@ def scoring_feature_table(
     """Store the 40 features of every pair to score, with its true stars hidden."""
     table = feature_lookups(spark, data_dir).scoring_table(pairs_to_score(spark, data_dir))
     return publish_table(table, output_dir or scratch_path(spark, "scoring_features"))
+
+
+def point_in_time_training_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every dated rating with the means, last review and last tip as they stood before it.
+
+    ``origin`` says whether the rating is a review or an update. "Before" is by time and strict.
+    """
+    tables = [read_table(spark, data_dir, name) for name in ("reviews", "rating_updates", "tips")]
+    path = output_dir or scratch_path(spark, "point_in_time_features")
+    return publish_table(history.point_in_time_table(*tables), path)

@@ -104,3 +104,32 @@ LEFT JOIN ({LAST_REVIEWS}) r ON r.user_id = p.user_id
 
 TRAINING_FEATURE_TABLE = f"SELECT {_FEATURE_COLUMNS}, label FROM {TRAINING_ROWS} p {_FEATURE_JOINS}"
 SCORING_FEATURE_TABLE = f"SELECT {_FEATURE_COLUMNS} FROM candidate_pairs p {_FEATURE_JOINS}"
+
+_EARLIER = "ORDER BY given_at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP"
+_LAST_OF_EACH_INSTANT = """
+WHERE user_id IS NOT NULL AND written_at IS NOT NULL
+QUALIFY seq = max(seq) OVER (PARTITION BY user_id, written_at)
+"""
+
+POINT_IN_TIME_TABLE = f"""
+WITH dated AS (
+    SELECT 'review' AS origin, seq, user_id, business_id, stars, written_at AS given_at FROM reviews
+    UNION
+    SELECT 'update', seq, user_id, business_id, stars, rated_at FROM rating_updates
+), with_means AS (
+    SELECT *, count(*) OVER of_user AS user_ratings, avg(stars) OVER of_user AS user_mean,
+           count(*) OVER of_business AS business_ratings,
+           avg(stars) OVER of_business AS business_mean
+    FROM dated WHERE COLUMNS(*) IS NOT NULL
+    WINDOW of_user AS (PARTITION BY user_id {_EARLIER}),
+           of_business AS (PARTITION BY business_id {_EARLIER})
+)
+SELECT d.* EXCLUDE (stars, given_at), r.seq AS review_seq, r.stars AS r_stars,
+       r.useful::DOUBLE AS r_useful, r.funny::DOUBLE AS r_funny, r.cool::DOUBLE AS r_cool,
+       t.likes AS tip_likes, d.stars AS label
+FROM with_means d
+ASOF LEFT JOIN (FROM reviews {_LAST_OF_EACH_INSTANT}) r
+    ON d.user_id = r.user_id AND d.given_at > r.written_at
+ASOF LEFT JOIN (FROM tips {_LAST_OF_EACH_INSTANT}) t
+    ON d.user_id = t.user_id AND d.given_at > t.written_at
+"""

@@ -25,7 +25,9 @@ from starcast.plans import (
     updates,
     updates_sql,
 )
-from tests.support import assert_matches_sql, final_plan, large_data_paths
+from starcast.session import side_by_side
+from starcast.storage import stage
+from tests.support import assert_matches_sql, final_plan, large_data_paths, recorded_plans
 
 SQL_OF_JOB = {
     loading.load_training_ratings: loading_sql.LOADED_TRAINING_RATINGS,
@@ -35,6 +37,7 @@ SQL_OF_JOB = {
     loading.load_reviews: loading_sql.LOADED_REVIEWS,
     loading.load_tips: loading_sql.LOADED_TIPS,
     loading.input_file_validation: loading_sql.INPUT_FILE_VALIDATION,
+    loading.delivery_quarantine: loading_sql.REJECTED_LINES,
     rating_tables.rating_table_audit: rating_tables_sql.RATING_TABLE_AUDIT,
     rating_tables.rating_means: rating_tables_sql.RATING_MEANS,
     rating_tables.user_rating_index: rating_tables_sql.USER_RATING_INDEX,
@@ -69,6 +72,7 @@ SQL_OF_JOB = {
     feature_tables.extra_pair_features: feature_tables_sql.EXTRA_PAIR_FEATURES,
     feature_tables.training_feature_table: feature_tables_sql.TRAINING_FEATURE_TABLE,
     feature_tables.scoring_feature_table: feature_tables_sql.SCORING_FEATURE_TABLE,
+    feature_tables.point_in_time_training_table: feature_tables_sql.POINT_IN_TIME_TABLE,
     profiling.feature_coverage_report: profiling_sql.FEATURE_COVERAGE,
     profiling.review_leakage_report: profiling_sql.REVIEW_LEAKAGE,
     profiling.feature_statistics: profiling_sql.FEATURE_STATISTICS,
@@ -95,10 +99,11 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 
 def check(spark, job, data_dir):
-    result = job(spark, data_dir)
+    with recorded_plans() as plans:
+        result = job(spark, data_dir)
     assert_matches_sql(result, data_dir, SQL_OF_JOB[job])
-    plan = final_plan(result)
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+    plans.append(final_plan(result))
+    assert [step for step in UNSCALABLE_STEPS for plan in plans if step in plan] == []
 
 
 @pytest.fixture(scope="module", params=["small_dir", "odd_dir", "barren_dir"])
@@ -118,3 +123,9 @@ def checks(request, spark):
 @pytest.mark.parametrize("job", SQL_OF_JOB)
 def test_job(checks, job):
     checks[job].result()
+
+
+def test_plans_behind_stored_tables_are_inspected_too(spark):
+    with recorded_plans() as plans:
+        side_by_side(spark, lambda: stage(spark.range(2).crossJoin(spark.range(2).toDF("b")), "t"))
+    assert "BroadcastNestedLoopJoin" in plans[0]
