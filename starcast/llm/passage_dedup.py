@@ -8,8 +8,8 @@ right and to the left. Where it reaches ``min_words``, that stretch is a repeat,
 of consecutive minimisers chain up to the whole passage.
 
 The array is compared in blocks of bounded size, so no task holds all copies of a common passage.
-Where a block cannot tell that a stretch has no equal beyond its neighbours, one document's copy of
-it goes on to a small second comparison. The result is that of a full suffix array.
+Where a block cannot tell that a stretch has no equal beyond its neighbours, its first and last
+document go on to a small second comparison. The result is that of a full suffix array.
 """
 
 from collections.abc import Iterator
@@ -219,7 +219,7 @@ class _Block:
         return (
             exists & (first_id != last_id),
             exists & (doc_id != first_id),
-            exists & (doc_id == first_id) & (has_rivals | goes_beyond),
+            exists & ((doc_id == first_id) | (doc_id == last_id)) & (has_rivals | goes_beyond),
         )
 
     def _hashes(self, entries: np.ndarray, lefts: np.ndarray) -> np.ndarray:
