@@ -138,7 +138,8 @@ class _Blocks(HTMLParser):
             return
         values = {name: (value or "").lower() for name, value in attrs}
         names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        unseen = tag in _UNSEEN or "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+        is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+        unseen = tag in _UNSEEN or is_hidden
         if tag in _INLINE and not (unseen or self._open[tag] or _FURNITURE_NAME.search(names)):
             self._in_link |= tag == "a" and "href" in values
             return

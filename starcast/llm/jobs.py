@@ -1,7 +1,7 @@
 """The corpus operators as jobs on a folder of tables, with compact results that are easy to audit.
 
-The tables are ``documents(doc_id, text, lang, source, n_chars)``, ``labels(doc_id, quality, toxic)``,
-``benchmark(item_id, text)`` and ``pages(page_id, url, html)``. Digests are SHA-256 in lower-case hex.
+The tables are ``documents(doc_id, text, lang, source, n_chars)``, ``benchmark(item_id, text)``,
+``labels(doc_id, quality, toxic)`` and ``pages(page_id, url, html)``. Digests are SHA-256, in hex.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -11,7 +11,7 @@ _NEWTON_STEPS = 25
 
 
 def is_held_out() -> Column:
-    """Whether a ``doc_id`` falls in the fifth of the documents whose labels are kept for testing."""
+    """Whether a ``doc_id`` is in the fifth whose labels are kept for testing."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
 
 

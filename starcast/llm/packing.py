@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starcast.llm.tokens import SEQUENCE_TOKENS
 from starcast.storage import stage
 
-# Packing in pools costs about one sequence for each pool, which is nothing against this many pieces.
+# Packing in pools costs about one sequence per pool, which is little against this many pieces.
 POOL_PIECES = 50_000
 
 Bin = list[int]
@@ -29,7 +29,7 @@ Bundle = tuple[int, ...]
 def pack(
     pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces: int = POOL_PIECES
 ) -> DataFrame:
-    """Give each piece (``doc_id``, ``piece``, ``length``) a ``sequence_id`` and an ``offset`` there.
+    """Give each piece (``doc_id``, ``piece``, ``length``) a ``sequence_id`` and an ``offset``.
 
     Offsets run from 0 without gaps, and no sequence exceeds ``capacity``. Other columns are carried
     along, except that any with these two names are replaced. Each row is placed, also those with

@@ -1,16 +1,17 @@
 """Document quality by co-training (Blum and Mitchell, COLT 1998).
 
 Two classifiers see different views of a document. The content view has its words, their repetition
-and the shapes of its characters. The metadata view has what a catalogue would say of the page: where
-it comes from, its language, its size, its line lengths and how well it compresses. In each round
-both judge every unlabelled document, and each learns from the confident verdicts of the other. At
-the end each is calibrated on labels that it has not learnt from, and the two are combined.
+and the shapes of its characters. The metadata view has what a catalogue would say of the page: its
+source, its language, its size, its line lengths and how well it compresses. In each round both
+judge every unlabelled document, and each learns from the confident verdicts of the other. At the
+end each is calibrated on labels that it has not learnt from, and the two are combined.
 """
 
 import math
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import Words, bytes_of, slices, to_binaries
-from starcast.llm.frames import stage_result, text_hash, whole_text
+from starcast.llm.frames import DOCUMENT, stage_result, text_hash, whole_text
 from starcast.llm.learning import Logistic, draw, known_labels
 from starcast.storage import stage
 
@@ -85,7 +86,7 @@ class QualityModel:
     @classmethod
     def fit(
         cls, documents: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()
-    ) -> "QualityModel":
+    ) -> Self:
         """The model behind ``score_quality``, for use on other documents too."""
         views = stage(_views(documents, settings.catalogue), "views")
         return cls._fit_views(views, labels, settings)
@@ -94,7 +95,7 @@ class QualityModel:
         return self._score_views(_views(documents, self.catalogue))
 
     @classmethod
-    def _fit_views(cls, views: DataFrame, labels: DataFrame, settings: CoTraining) -> "QualityModel":
+    def _fit_views(cls, views: DataFrame, labels: DataFrame, settings: CoTraining) -> Self:
         views = stage(views.join(known_labels(labels, "quality"), "doc_id", "left"), "labelled")
         labelled, unlabelled = views.where("label IS NOT NULL"), views.where("label IS NULL")
         share = settings.sample_rows / max(labelled.count(), 1)
@@ -166,7 +167,7 @@ def _lot(round_no: int) -> Column:
 
 
 def _fetch(sample: DataFrame) -> pa.Table:
-    return sample.distinct().toArrow().sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
+    return sample.distinct().toArrow().sort_by([(name, "ascending") for name in DOCUMENT])
 
 
 def _log_odds(model: Logistic, view: str) -> Column:

@@ -18,7 +18,7 @@ _SEARCH_STEPS = 30
 
 
 def sketch(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A row of registers for each set ``hashes[offsets[i]:offsets[i + 1]]``; zeros if it is empty."""
+    """A row of registers for each set ``hashes[offsets[i]:offsets[i + 1]]``; zeros if empty."""
     filled = np.diff(offsets) > 0
     registers = np.zeros((len(filled), REGISTERS), np.uint16)
     if not filled.any():

@@ -32,12 +32,12 @@ def token_pieces(
     capacity: int = SEQUENCE_TOKENS,
     end_id: int = END_OF_DOCUMENT,
 ) -> DataFrame:
-    """Each row's ids, closed by ``end_id``, as ``doc_id``, ``piece``, ``start``, ``length``, ``ids``.
+    """Each row's tokens as ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
-    Only a document beyond ``capacity`` is cut; its first piece takes the remainder, and the others
-    are full. ``ids`` holds little-endian unsigned 32-bit numbers. A null or empty text is just
-    ``end_id``. Rows with null or repeated ids give their pieces like all others. The tokenizer file
-    is read where the job is submitted, so executors need no copy of it.
+    A document ends with ``end_id``, which is all that a null or empty text has. Only one beyond
+    ``capacity`` is cut; its first piece takes the remainder, and the others are full. ``ids`` holds
+    little-endian unsigned 32-bit numbers. Rows with null or repeated ids give their pieces like all
+    others. The tokenizer file is read where the job is submitted, so executors need no copy of it.
     """
     definition = Path(tokenizer_path or default_tokenizer()).read_text(encoding="utf-8")
 
@@ -52,7 +52,9 @@ def token_pieces(
     return identified(documents).select("doc_id", "text").mapInArrow(cut, _PIECES)
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+def _encode(
+    tokenizer: Tokenizer, texts: pa.Array
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """For each slice of the texts, their ids end to end and the offsets between them.
 
     Most words of a batch are repeats, so each distinct one goes through the tokenizer only once.
@@ -84,7 +86,8 @@ def _split(tokenizer: Tokenizer, texts: pa.Array) -> tuple[pa.Array, np.ndarray]
     if is_byte_level and splitter.use_regex and not splitter.add_prefix_space:
         two_before, before, here = data[:-2], data[1:-1], data[2:]
         # No two-byte character from U+00C0 up is white space.
-        visible = ((before > 0x20) & (before < 0x7F)) | ((two_before >= 0xC3) & (two_before <= 0xDF))
+        visible = (two_before >= 0xC3) & (two_before <= 0xDF)
+        visible |= (before > 0x20) & (before < 0x7F)
         after_letter = byte_set(string.ascii_letters.encode()).take(before)
         is_cut[2:-1] = visible & byte_set(b" \n").take(here)
         is_cut[2:-1] |= after_letter & byte_set(b".,").take(here)

@@ -20,7 +20,8 @@ CASES = {
         f"""<html><head><title>Site</title><style>p {{}}</style><script>x = "</p>"</script></head>
         <body class="has-sidebar"><header><p>{ASIDE}</p></header><nav>{MENU}</nav><!-- {ASIDE} -->
         <div id="cookie-notice">{ASIDE}</div><main><article><header><h1>Title</h1></header>
-        <p>{ONE}<span class="ad">Buy <span>it</span> now.</span></p><div class="ad-slot">{ASIDE}</div>
+        <p>{ONE}<span class="ad">Buy <span>it</span> now.</span></p>
+        <div class="ad-slot">{ASIDE}</div>
         <form><p>{ASIDE}</p></form><p hidden>{ASIDE}</p><p>No.</p></article><aside>{ASIDE}</aside>
         <section class="comments"><article><p>{ASIDE * 9}</p></article></section></main>
         <footer>{ASIDE}</footer>""",

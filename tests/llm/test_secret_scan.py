@@ -17,7 +17,11 @@ from tests.llm.support import documents, odd_rows
 from tests.support import assert_same_rows
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_SHAPES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+PLAIN_SHAPES = [
+    ("assign", ASSIGN, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 BASE62 = string.ascii_letters + string.digits
 
 

@@ -32,7 +32,8 @@ def model(labelled):
 def test_held_out_accuracy(spark):
     data_dir = supplied_tables("sf0.1")
     labels = jobs.read_corpus_table(spark, data_dir, "labels")
-    tested = jobs.toxicity_scores(spark, data_dir).where("held_out").join(labels, "doc_id").toPandas()
+    held_out = jobs.toxicity_scores(spark, data_dir).where("held_out")
+    tested = held_out.join(labels, "doc_id").toPandas()
     assert tested.predicted[tested.toxic == 1].mean() > 0.85
     assert tested.predicted[tested.toxic == 0].mean() < 0.01
 
@@ -56,7 +57,8 @@ def test_the_offending_sentence_is_located(spark, model):
 
 def test_a_document_is_the_noisy_or_of_its_sentences(spark):
     one_in_four = toxicity.ToxicityModel(np.array([], np.uint64), np.array([]), -np.log(3), 0.0)
-    scored = score_toxicity(documents(spark, [(1, "a b"), (2, "a. b!\n\nc?"), (3, "...")]), one_in_four)
+    rows = [(1, "a b"), (2, "a. b!\n\nc?"), (3, "...")]
+    scored = score_toxicity(documents(spark, rows), one_in_four)
     assert_same_rows(scored.drop("sentences"), [(1, 0.25), (2, 1 - 0.75**3), (3, 0.0)])
 
 
@@ -69,7 +71,8 @@ def test_odd_rows_are_scored_and_long_texts_are_read_to_the_end(spark, model):
 
 def test_the_training_sample_is_bounded_and_has_both_classes(labelled):
     sample = toxicity._training_sample(*labelled, training_bytes=40_000).toPandas()
-    assert sample.groupby("label").text.sum().str.len().between(8_000, 25_000).tolist() == [True] * 2
+    sizes = sample.groupby("label").text.sum().str.len()
+    assert len(sizes) == 2 and sizes.between(8_000, 25_000).all()
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "Some text.")]])
