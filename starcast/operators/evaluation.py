@@ -162,7 +162,9 @@ def hit_rates(
     return rows_of_aggregates(placed, results)
 
 
-def compare_lists(lists: Mapping[str, DataFrame], liked: DataFrame, catalogue: DataFrame) -> DataFrame:
+def compare_lists(
+    lists: Mapping[str, DataFrame], liked: DataFrame, catalogue: DataFrame
+) -> DataFrame:
     """For each ``method``, its lists' share of the ``liked`` pairs and of the ``catalogue``.
 
     All three hold distinct rows. A method without any list still gets its row.

@@ -259,7 +259,8 @@ class RatingMatrix:
             pages = pages.repartition(task_count(pages), "user_key")
         rows = pages.selectExpr("rater", "explode(entries) AS a", "entries")
         if firsts is not None:
-            rows = rows.join(firsts.select("key_a").distinct(), F.expr("a.key = key_a"), "left_semi")
+            keys = firsts.select("key_a").distinct()
+            rows = rows.join(keys, F.expr("a.key = key_a"), "left_semi")
         return _paired(rows)
 
     def _marked_co_ratings(self, asked: DataFrame) -> DataFrame:
@@ -289,8 +290,9 @@ class RatingMatrix:
             .agg(F.expr("collect_list(struct(business_key AS key, stars, mask)) AS entries"))
             .selectExpr("rater", "explode(entries) AS a", "entries")
         )
-        marks = [f"({x}.mask[{word(f'{y}.key')}] & {bit(f'{y}.key')}) != 0" for x, y in ("ab", "ba")]
-        return _paired(rows, " AND ".join(marks))
+        a_wants_b = f"(a.mask[{word('b.key')}] & {bit('b.key')}) != 0"
+        b_wants_a = f"(b.mask[{word('a.key')}] & {bit('a.key')}) != 0"
+        return _paired(rows, f"{a_wants_b} AND {b_wants_a}")
 
     @cached_property
     def _audiences(self) -> DataFrame:
@@ -311,12 +313,12 @@ def moments_by_pair(co_ratings: DataFrame) -> DataFrame:
     return co_ratings.groupBy(*KEY_PAIR).agg(*moments())
 
 
-def _most_rated(totals_by_key: DataFrame) -> HotKeys:
-    return {} if is_small(totals_by_key) else heavy_keys(totals_by_key, "key", F.col("rating_count"))
+def _most_rated(side: DataFrame) -> HotKeys:
+    return {} if is_small(side) else heavy_keys(side, "key", F.col("rating_count"))
 
 
 def _paired(rows: DataFrame, condition: str = "true") -> DataFrame:
-    """Pair each row's entry ``a`` with those of its ``entries``, as ``b``, that meet a condition."""
+    """Pair each row's entry ``a`` with each ``b`` of its ``entries`` that meets a condition."""
     return (
         rows.selectExpr("rater", "a", "explode(entries) AS b")
         .where(condition)

@@ -89,7 +89,8 @@ def salted_join(
     if not hot:
         return rows.join(table, keys, how)
     salts = _salt_count(keys, hot)
-    salted = rows.withColumn("_salt", F.when(salts > 1, F.pmod(_row_hash(rows), salts)).otherwise(0))
+    salt = F.when(salts > 1, F.pmod(_row_hash(rows), salts)).otherwise(0)
+    salted = rows.withColumn("_salt", salt)
     if expands:
         salted = salted.repartition(task_count(rows), *keys, "_salt").hint("merge")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -101,8 +102,9 @@ def expanding_join(rows: DataFrame, table: DataFrame, keys: Keys) -> DataFrame:
     keys = _as_list(keys)
     if is_small(table):
         return rows.repartition(task_count(rows), _row_hash(rows)).join(F.broadcast(table), keys)
-    sizes = rows.groupBy(*keys).count().join(table.groupBy(*keys).count().toDF(*keys, "other"), keys)
-    hot = heavy_keys(sizes, keys, F.expr("double(count) * other"))
+    matches = table.groupBy(*keys).agg(F.count("*").alias("matches"))
+    sizes = rows.groupBy(*keys).count().join(matches, keys)
+    hot = heavy_keys(sizes, keys, F.expr("double(count) * matches"))
     return salted_join(rows, table, keys, hot, "inner", expands=True)
 
 

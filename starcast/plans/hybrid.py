@@ -38,7 +38,7 @@ class HybridSettings:
 class FileOptions:
     """How the file job treats its files; none of this changes a score.
 
-    ``feed_paths`` names feeds that do not lie where ``FEED_PATTERNS`` expects them. With ``strict``,
+    ``feed_paths`` names feeds that ``FEED_PATTERNS`` would not find. With ``strict``,
     any rejected line stops the job before it fits or predicts. With ``keep_order``, the output
     follows the pairs file line by line.
     """

@@ -80,7 +80,8 @@ def delivery_quarantine(
     """
 
     def load(feed: feeds.Feed) -> tuple[str, feeds.LoadedFeed]:
-        lines = read_table(spark, data_dir, "csv_lines" if feed in feeds.CSV_FEEDS else "json_lines")
+        table = "csv_lines" if feed in feeds.CSV_FEEDS else "json_lines"
+        lines = read_table(spark, data_dir, table)
         return feed.name, feeds.load(feed, lines, scratch_path(spark, feed.name))
 
     loads = [partial(load, feed) for feed in feeds.CSV_FEEDS + feeds.JSON_FEEDS]

@@ -40,7 +40,8 @@ def find_files(
     found = {}
     for name in _FEEDS:
         pattern = named.get(name) or f"{input_folder}/{FEED_PATTERNS[name]}"
-        paths = [path for path in matching_paths(spark, pattern) if name in named or path not in pairs]
+        matches = matching_paths(spark, pattern)
+        paths = [path for path in matches if name in named or path not in pairs]
         if len(paths) > 1 and name not in named:
             raise ValueError(f"the {name} feed could be any of {', '.join(paths)}; name its path")
         if paths:

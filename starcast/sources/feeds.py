@@ -115,7 +115,8 @@ class JsonFeed:
         if self.maps:
             # A variant would respell the numbers in a map, so maps are read from the line itself.
             maps = _ddl({name: self.columns[name] for name in self.maps})
-            fields |= {name: F.from_json("line_text", maps, _JSON_OPTIONS)[name] for name in self.maps}
+            read = F.from_json("line_text", maps, _JSON_OPTIONS)
+            fields |= {name: read[name] for name in self.maps}
         return (
             spread(lines.where(F.col("feed") == self.name))
             .withColumn("doc", F.from_json(sealed, wrapper, _JSON_OPTIONS))

@@ -44,7 +44,7 @@ class StreamJob:
         return self.read()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        """A query copies its session's settings as it starts, so they are changed only that long."""
+        """A query copies its session's settings as it starts, so they change only that long."""
         with _starting:
             unset = [name for name in _OFF_HEAP_STATE if self.spark.conf.get(name, None) is None]
             try:

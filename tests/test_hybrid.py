@@ -122,7 +122,8 @@ def test_command_line_scores_files_and_reports(spark, delivery, capsys):
 
 @pytest.mark.parametrize("stars", [1, 5])
 def test_pairs_that_are_named_like_training_data_teach_nothing(spark, delivery, stars):
-    pairs = [("u", "b", "s"), ("new", "poor", stars), ("ann", "good", stars), ("new", "poor", stars)]
+    newcomer = ("new", "poor", stars)
+    pairs = [("u", "b", "s"), newcomer, ("ann", "good", stars), newcomer]
     predicted = run_command(delivery, pairs, "--keep-order", pairs_name="in/train_holdout.csv")
     assert predicted == [("new", "poor", 2.0), ("ann", "good", 4.25), ("new", "poor", 2.0)]
 

@@ -31,8 +31,8 @@ def tables(spark, tmp_path):
 
 def test_calibration(spark, tables):
     report = accuracy.cf_calibration(spark, tables(ratings=RATINGS, candidate_pairs=PAIRS))
-    expected = [("cf", 4.0, 1, FOR_T, 2.0), ("cf", 1.5, 1, FOR_U, 5.0), ("cold_user", 4.0, 2, 4.0, 3.5)]
-    assert_same_rows(report, expected)
+    expected = [("cf", 4.0, 1, FOR_T, 2.0), ("cf", 1.5, 1, FOR_U, 5.0)]
+    assert_same_rows(report, [*expected, ("cold_user", 4.0, 2, 4.0, 3.5)])
 
 
 def test_ranking_quality(spark, tables):
@@ -42,7 +42,8 @@ def test_ranking_quality(spark, tables):
 
 
 def test_neighbourhood_sizes(spark, tables):
-    report = accuracy.neighbourhood_size_sweep(spark, tables(ratings=RATINGS, candidate_pairs=PAIRS))
+    data_dir = tables(ratings=RATINGS, candidate_pairs=PAIRS)
+    report = accuracy.neighbourhood_size_sweep(spark, data_dir)
     strongest_only = (1, 4, 2, math.sqrt((3**2 + 4**2 + 1) / 4))
     both = math.sqrt(((FOR_T - 2) ** 2 + (FOR_U - 5) ** 2 + 1) / 4)
     assert_same_rows(report, [strongest_only, *((n, 4, 0, both) for n in (2, 5, 10, 20, 50))])
@@ -79,7 +80,8 @@ def test_feature_shift(spark, tables):
 
 
 def test_review_leakage(spark, tables):
-    data_dir = tables(reviews=[("me", "B", 3.0), ("me", "A", 5.0)], ratings=RATINGS, candidate_pairs=PAIRS)
+    reviews = [("me", "B", 3.0), ("me", "A", 5.0)]
+    data_dir = tables(reviews=reviews, ratings=RATINGS, candidate_pairs=PAIRS)
     report = profiling.review_leakage_report(spark, data_dir)
     assert_same_rows(
         report.select("dataset", "own_business", "row_count", "equal_share", "rmse"),
@@ -106,13 +108,15 @@ def test_list_comparison(spark):
         for rows in (["uA", "uB", "vA"], ["uA", "wA"], [])
     )
     report = evaluation.compare_lists({"some": listed, "none": none}, liked, spark.range(8))
-    assert_same_rows(report, [("some", 2, 8, 3, 2, 2, 1, 0.5, 0.25), ("none", 2, 8, 0, 0, 0, 0, 0.0, 0.0)])
+    expected = [("some", 2, 8, 3, 2, 2, 1, 0.5, 0.25), ("none", 2, 8, 0, 0, 0, 0, 0.0, 0.0)]
+    assert_same_rows(report, expected)
 
 
 def test_point_in_time_features_see_only_earlier_instants(spark, tables):
     first, second, third = (datetime(2024, 1, day) for day in (1, 2, 3))
+    written = (5.0, second), (2.0, second), (1.0, None)
     data_dir = tables(
-        reviews=[("u", "A", stars, 0, 0, 0, "", at) for stars, at in ((5.0, second), (2.0, second), (1.0, None))],
+        reviews=[("u", "A", stars, 0, 0, 0, "", at) for stars, at in written],
         rating_updates=[("u", "B", 4.0, third), ("v", "A", 3.0, first)],
         tips=[("u", None, 7, "", second), ("u", None, 9, "", third)],
     )

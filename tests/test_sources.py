@@ -172,8 +172,8 @@ def test_ordered_predictions_continue_from_file_to_file(spark, tmp_path, as_if_l
     exports.write_predictions(table, str(tmp_path / "out"), keep_order=True)
     parts = [part.read_text().splitlines()[1:] for part in sorted(tmp_path.glob("out/*.csv"))]
     assert len(parts) > 8
-    assert list(csv.reader(sum(parts, []))) == [[user, business, "0.5"] for user, business, _ in rows]
-    assert_same_rows(exports.read_predictions_in_order(spark, str(tmp_path / "out")), numbered(rows))
+    assert list(csv.reader(sum(parts, []))) == [list(map(str, row)) for row in rows]
+    assert_same_rows(exports.read_predictions_in_order(spark, f"{tmp_path}/out"), numbered(rows))
 
 
 def test_sorted_files_continue_each_other(spark, odd_dir, tmp_path, as_if_large):
