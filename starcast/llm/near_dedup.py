@@ -9,9 +9,9 @@ A bucket may hold a third of the corpus, so its pairs are never listed. Instead:
 1. Documents with equal sets become one node.
 2. Each node is tried against one pivot, the most central node of its buckets. That joins a crowd
    of near copies with a link each.
-3. Buckets that now lie within one component are done. From the rest go the nodes that have too few
-   shingles in common with all other components together, which empties the crowd around a passage.
-4. What remains is paired across components only.
+3. Buckets that now lie within one component are done. Nodes in the others, such as the fringe of a
+   crowd or the documents around a common passage, are settled by an exact prefix filter (Xiao et
+   al., WWW 2008): a link between components must show among the rarest shingles of both its nodes.
 
 No step caps or samples. Banding misses a link at the threshold of 0.75 about twice in a million.
 """
@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm import set_sketch
@@ -44,12 +44,20 @@ from starcast.llm.frames import (
     without,
 )
 from starcast.operators.components import component_labels
-from starcast.operators.skew import lookup
+from starcast.operators.skew import (
+    HotKeys,
+    expanding_join,
+    heavy_keys,
+    hot_keys,
+    lookup,
+    salted_join,
+)
 from starcast.storage import stage
 
 # A pair is ruled out if its estimate is e^14 times likelier than the threshold. By Chernoff's bound
 # that befalls a true link less than once in a million.
 _DECISIVE_LOG_RATIO = 14.0
+_SIZE_CLASS_RATIO = 1.06
 
 
 @dataclass(frozen=True)
@@ -63,6 +71,10 @@ class Likeness:
     shingle_words: int = 5
     band_registers: int = 5
 
+    def is_met(self, shared: Column, both_sizes: Column) -> Column:
+        """Whether two sets are linked, in whole numbers so that rounding decides nothing."""
+        return (100 + self.percent) * shared.cast("long") >= self.percent * both_sizes.cast("long")
+
 
 def near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Each row's ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -78,7 +90,7 @@ def near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> Da
         nodes = (
             sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
             .groupBy("set_hash", "n_shingles", "registers")
-            .agg(F.min("doc_id").alias("doc_id"), F.min_by("text_hash", "doc_id").alias("text_hash"))
+            .agg(*[F.min_by(name, "doc_id").alias(name) for name in DOCUMENT])
         )
         nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
         classes = _smallest_ids(nodes, _links(documents, nodes, likeness))
@@ -115,23 +127,23 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
 
 def _links(documents: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """Enough verified links (``node``, ``other``) to connect all that any links connect."""
-    members = _shared_buckets(nodes, likeness)
+    members, crowded = _shared_buckets(nodes, likeness)
     centrality = members.groupBy("node").agg(F.sum("bucket_size").alias("centrality"))
     candidates = stage(nodes.join(centrality, "node"), "candidates")
     verifier = _Verifier(likeness, candidates, _full_sets(documents, candidates, likeness))
 
-    to_pivots = stage(verifier.links(_pivot_pairs(members, candidates)), "links")
+    to_pivots = stage(verifier.links(_pivot_pairs(members, candidates, crowded)), "links")
     components = stage(component_labels(to_pivots), "components")
     placed = members.join(components, "node", "left").selectExpr(
         "bucket", "node", "coalesce(label, node) AS component"
     )
-    unsettled = _in_mixed_buckets(placed)
-    unsettled = _in_mixed_buckets(unsettled.join(verifier.able_to_link(unsettled), "node"))
-    return to_pivots.union(verifier.links(_cross_pairs(unsettled, likeness)))
+    unsettled = _in_mixed_buckets(placed, crowded).groupBy("node").min("component")
+    prefixes = _rare_prefixes(unsettled.toDF("node", "component"), verifier.sets, likeness)
+    return to_pivots.union(verifier.links(_cross_pairs(prefixes, likeness)))
 
 
-def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``node``, ``bucket`` and ``bucket_size`` wherever nodes agree in a band."""
+def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> tuple[DataFrame, HotKeys]:
+    """``node``, ``bucket`` and ``bucket_size`` where nodes agree in a band, and the hot buckets."""
     width = 2 * likeness.band_registers
     buckets = [
         F.xxhash64(F.lit(band), F.substring("registers", band * width + 1, width))
@@ -140,10 +152,11 @@ def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     banded = nodes.select("node", F.explode(F.array(*buckets)).alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
     shared = stage(sizes.where("bucket_size > 1"), "buckets")
-    return stage(lookup(banded, (shared, "bucket"), how="inner"), "members")
+    crowded = heavy_keys(shared, "bucket", F.col("bucket_size"))
+    return stage(salted_join(banded, shared, "bucket", crowded, "inner"), "members"), crowded
 
 
-def _pivot_pairs(members: DataFrame, candidates: DataFrame) -> DataFrame:
+def _pivot_pairs(members: DataFrame, candidates: DataFrame, crowded: HotKeys) -> DataFrame:
     """Each node with the pivot that leads most of its buckets."""
     pivots = (
         members.join(candidates.select("node", "centrality"), "node")
@@ -151,8 +164,9 @@ def _pivot_pairs(members: DataFrame, candidates: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("centrality", "node")).alias("pivot"))
     )
     return (
-        lookup(members, (stage(pivots, "pivots"), "bucket"), how="inner")
+        salted_join(members, stage(pivots, "pivots"), "bucket", crowded, "inner")
         .where("node != pivot.node")
+        .repartition("node")
         .groupBy("node", "pivot")
         .count()
         .groupBy("node")
@@ -160,9 +174,9 @@ def _pivot_pairs(members: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def _in_mixed_buckets(placed: DataFrame) -> DataFrame:
+def _in_mixed_buckets(placed: DataFrame, crowded: HotKeys) -> DataFrame:
     """The members of buckets with several components, each with its bucket's ``largest`` one."""
-    placed = stage(placed.drop("largest"), "placed")
+    placed = stage(placed, "placed")
     mixed = (
         placed.groupBy("bucket", "component")
         .count()
@@ -171,18 +185,55 @@ def _in_mixed_buckets(placed: DataFrame) -> DataFrame:
         .where("components > 1")
         .drop("components")
     )
-    return stage(lookup(placed, (stage(mixed, "mixed"), "bucket"), how="inner"), "unsettled")
+    return salted_join(placed, stage(mixed, "mixed"), "bucket", crowded, "inner")
+
+
+def _rare_prefixes(nodes: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """As a ``bucket``, each shingle that can be the rarest which a node shares with a linked one.
+
+    ``reach`` is the most that the two can then share: the node's shingles from that one on, of
+    those that some other component holds at all.
+    """
+    held = stage(nodes.join(sets, "node"), "held").selectExpr(
+        "node", "component", "size(shingles) AS n_shingles", "explode(shingles) AS bucket"
+    )
+    foreign = (
+        held.groupBy("bucket")
+        .agg(F.count("*").alias("holders"), F.expr("min(component) < max(component) AS is_foreign"))
+        .where("is_foreign")
+    )
+    foreign = stage(foreign, "foreign")
+    crowded = heavy_keys(foreign, "bucket", F.col("holders"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
+    prefixes = (
+        salted_join(held, foreign, "bucket", crowded, "inner")
+        .select(*held.columns, F.row_number().over(commonest_first).alias("reach"))
+        .where(likeness.is_met(F.col("reach"), F.col("reach") + F.col("n_shingles")))
+    )
+    return _in_mixed_buckets(prefixes, crowded)
 
 
-def _cross_pairs(unsettled: DataFrame, likeness: Likeness) -> DataFrame:
-    """Bucket mates from different components, where sizes and reach leave room for a link."""
-    outsiders = unsettled.where("component != largest").select("bucket", F.struct("*").alias("b"))
-    most_shared = F.least("reach", "b.reach")
-    least_united = F.col("n_shingles") + F.col("b.n_shingles") - most_shared
+def _cross_pairs(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Bucket mates from different components, where sizes and reach leave room for a link.
+
+    A node outside the bucket's largest component meets only the size classes that it could match.
+    """
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(_SIZE_CLASS_RATIO, size))
+
+    prefixes, size, share = stage(prefixes, "prefixes"), F.col("n_shingles"), likeness.percent / 100
+    fewest, most = size * share * 0.999, F.col("reach") * (1 + 1 / share) * 1.001 - size
+    outsiders = prefixes.where("component != largest").select(
+        "bucket",
+        F.struct("node", "component", "n_shingles", "reach").alias("b"),
+        F.explode(F.sequence(size_class(fewest), size_class(most))).alias("size_class"),
+    )
+    members = prefixes.withColumn("size_class", size_class(size))
     return (
-        lookup(unsettled, (outsiders, "bucket"), how="inner")
+        expanding_join(outsiders, members, ["bucket", "size_class"])
         .where("component = largest OR component < b.component")
-        .where(100 * most_shared >= likeness.percent * least_united)
+        .where(likeness.is_met(F.least("reach", "b.reach"), size + F.col("b.n_shingles")))
         .selectExpr("least(node, b.node) AS node", "greatest(node, b.node) AS other")
         .distinct()
     )
@@ -220,46 +271,19 @@ class _Verifier:
             log_ratio = likelihood.log(estimate) - likelihood.log(threshold)
             return pa.array((estimate >= threshold) | (log_ratio < _DECISIVE_LOG_RATIO))
 
-        sketches = self.sketches.select("node", F.struct("registers", "n_shingles"))
-        plausible = _with_both_sides(pairs, sketches).where(is_plausible("a", "b"))
-        shared = F.size(F.array_intersect("a", "b")).cast("long")
-        return (
-            _with_both_sides(plausible, self.sets)
-            .select("node", "other", shared.alias("shared"), (F.size("a") + F.size("b")).alias("n"))
-            .where((100 + self.likeness.percent) * F.col("shared") >= self._share_of("n"))
-            .select("node", "other")
-        )
-
-    def able_to_link(self, placed: DataFrame) -> DataFrame:
-        """The nodes whose ``reach``, their shingles that other components hold, allows a link."""
-        held = (
-            placed.select("node", "component")
-            .distinct()
-            .join(self.sets, "node")
-            .selectExpr("node", "component", "size(shingles) AS n_shingles", "shingles")
-        )
-        held = stage(held, "held").withColumn("shingle", F.explode("shingles")).drop("shingles")
-        foreign = (
-            held.groupBy("shingle")
-            .agg((F.min("component") != F.max("component")).alias("is_foreign"))
-            .where("is_foreign")
-        )
-        return (
-            lookup(held, (stage(foreign, "foreign"), "shingle"), how="left_semi")
-            .groupBy("node", "n_shingles")
-            .agg(F.count("*").alias("reach"))
-            .where(100 * F.col("reach") >= self._share_of("n_shingles"))
-        )
-
-    def _share_of(self, count: str) -> Column:
-        return self.likeness.percent * F.col(count).cast("long")
+        pairs = stage(pairs, "pairs")
+        busy = hot_keys(pairs.selectExpr("explode(array(node, other)) AS node"), "node")
 
+        def with_both_sides(rows: DataFrame, values: DataFrame) -> DataFrame:
+            for key, name in (("node", "a"), ("other", "b")):
+                rows = salted_join(rows, values.toDF(key, name), key, busy, "inner")
+            return rows
 
-def _with_both_sides(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Attach a table of nodes and one value each, as ``a`` for ``node`` and ``b`` for ``other``."""
-    pairs = stage(pairs.select("node", "other"), "pairs")
-    sides = (values.toDF("node", "a"), "node"), (values.toDF("other", "b"), "other")
-    return lookup(pairs, *sides, how="inner")
+        sketches = self.sketches.select("node", F.struct("registers", "n_shingles"))
+        plausible = with_both_sides(pairs, sketches).where(is_plausible("a", "b")).drop("a", "b")
+        shared, both = F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b")
+        linked = with_both_sides(plausible, self.sets).where(self.likeness.is_met(shared, both))
+        return linked.select("node", "other")
 
 
 def _sketched(documents: DataFrame, likeness: Likeness) -> DataFrame:
@@ -285,9 +309,8 @@ def _full_sets(documents: DataFrame, nodes: DataFrame, likeness: Likeness) -> Da
     @F.arrow_udf("array<long>")
     def shingles_of(texts: pa.Array) -> pa.Array:
         sets = (_shingle_sets(texts[part], likeness.shingle_words) for part in slices(texts))
-        return pa.concat_arrays(
-            [pa.ListArray.from_arrays(at.astype(np.int32), held.view(np.int64)) for held, at in sets]
-        )
+        columns = ((offsets.astype(np.int32), held.view(np.int64)) for held, offsets in sets)
+        return pa.concat_arrays([pa.ListArray.from_arrays(*column) for column in columns])
 
     texts = identified(documents).join(broadcast_if_few(nodes.select(*DOCUMENT, "node")), DOCUMENT)
     once = texts.select("node", "text").distinct()
