@@ -28,8 +28,8 @@ from starcast.operators.skew import lookup
 from starcast.storage import stage
 
 MIN_WORDS = 50
-# Suffixes that begin alike are split among tasks beyond this many documents.
-DOCUMENTS_PER_PART = 1_000
+# Suffixes that begin alike are split among tasks beyond this many.
+SUFFIXES_PER_PART = 1_000
 
 _MINIMISER_WINDOW = 24
 _ROW = "doc_id long, text_hash long"
@@ -68,7 +68,7 @@ def _repeats(texts: DataFrame, array: "_SparseSuffixArray") -> DataFrame:
     found = (
         texts.join(_ties(texts, array), DOCUMENT)
         .mapInArrow(array.tied_suffixes, _SUFFIXES)
-        .repartition("prefix", F.pmod(F.hash("doc_id"), "parts"))
+        .repartition("prefix", F.pmod(F.hash("doc_id", "position"), "parts"))
         .sortWithinPartitions("prefix", "after", "before")
         .mapInArrow(array.compare, _STRETCHES)
     )
@@ -91,11 +91,12 @@ def _repeats(texts: DataFrame, array: "_SparseSuffixArray") -> DataFrame:
 
 def _ties(texts: DataFrame, array: "_SparseSuffixArray") -> DataFrame:
     """Each document's prefixes that another has too. Any other suffix has no equal neighbour."""
-    prefixes = stage(texts.mapInArrow(array.prefixes, f"{_ROW}, prefix long"), "prefixes")
+    prefixes = texts.mapInArrow(array.prefixes, f"{_ROW}, prefix long, suffixes long")
+    prefixes = stage(prefixes, "prefixes")
     tied = (
         prefixes.groupBy("prefix")
         .agg(
-            F.ceil(F.count("*") / DOCUMENTS_PER_PART).cast("int").alias("parts"),
+            F.ceil(F.sum("suffixes") / SUFFIXES_PER_PART).cast("int").alias("parts"),
             (F.min("doc_id") != F.max("doc_id")).alias("is_tied"),
         )
         .where("is_tied")
@@ -116,7 +117,7 @@ class _SparseSuffixArray:
         return self.min_words - self.window + 1
 
     def _minimisers(self, words: Words, hashes: np.ndarray) -> pa.Table:
-        """Each minimiser's ``row``, ``word`` and ``prefix``, and how far left its stretches start."""
+        """Each minimiser's ``row``, ``word`` and ``prefix``, and how far left its stretches go."""
         rows, places = ragged((words.counts - self.min_words + 1).clip(0))
         starts = words.offsets[rows] + places
         everywhere = np.arange(len(hashes) + self.window).clip(max=len(hashes))
@@ -138,12 +139,14 @@ class _SparseSuffixArray:
 
     def prefixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, words in _with_words(batches):
-            distinct = self._minimisers(words, words.hashes()).group_by(["row", "prefix"], False)
-            row, prefix = (column.combine_chunks() for column in distinct.aggregate([]).columns)
-            yield rows.select(DOCUMENT).take(row).append_column("prefix", prefix)
+            alike = self._minimisers(words, words.hashes()).group_by(["row", "prefix"], False)
+            for counted in alike.aggregate([([], "count_all")]).to_batches():
+                named = rows.select(DOCUMENT).take(counted["row"])
+                named = named.append_column("prefix", counted["prefix"])
+                yield named.append_column("suffixes", counted["count_all"])
 
     def tied_suffixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Tied suffixes with the words on both sides, nearest first, as far as their stretches go."""
+        """Tied suffixes with the words of their stretches on both sides, nearest first."""
         steps = np.arange(self.window - 1)
         for rows, words in _with_words(batches):
             hashes = words.hashes()
@@ -191,8 +194,8 @@ class _Block:
         """The repeated stretches, united for each suffix, and one by one those left unsettled."""
         lefts = np.arange(self._before.shape[1] + 1)
         repeated, copied, unsettled = map(np.column_stack, zip(*map(self._judge, lefts)))
-        for is_copy, found, wanted in ((True, copied, copied), (False, repeated, repeated & ~copied)):
-            entries = np.flatnonzero(wanted.any(axis=1))
+        for is_copy, found in ((True, copied), (False, repeated & ~copied)):
+            entries = np.flatnonzero(found.any(axis=1))
             least, most = found[entries].argmax(1), lefts[-1] - found[entries, ::-1].argmax(1)
             yield self._rows(entries, least, most, is_copy, pa.nulls(len(entries), pa.int64()))
         entries, left = np.nonzero(unsettled)
@@ -205,9 +208,8 @@ class _Block:
         that match far enough to the left as well form a run of equal stretches. Two runs of one
         interval may still be equal, and so may runs in other blocks.
         """
-        doc_id, parts, least_left, most_left = (
-            self._suffixes[name].to_numpy() for name in ("doc_id", "parts", "least_left", "most_left")
-        )
+        columns = self._suffixes.select(["doc_id", "parts", "least_left", "most_left"]).columns
+        doc_id, parts, least_left, most_left = (column.to_numpy() for column in columns)
         exists = (least_left <= left) & (left <= most_left)
         opens_interval = self._right_match < self._after.shape[1] - left
         opens_run = opens_interval | (self._left_match < left)
@@ -230,7 +232,12 @@ class _Block:
         return self._prefix[entries] + (np.hstack([before, after]) @ factors).view(np.int64)
 
     def _rows(
-        self, entries: np.ndarray, least: np.ndarray, most: np.ndarray, is_copy: bool, hashes: pa.Array
+        self,
+        entries: np.ndarray,
+        least: np.ndarray,
+        most: np.ndarray,
+        is_copy: bool,
+        hashes: pa.Array,
     ) -> pa.RecordBatch:
         position = self._suffixes["position"].to_numpy()[entries]
         return pa.record_batch(
@@ -292,4 +299,5 @@ def _spans(words: Words, row: int, states: np.ndarray) -> list[tuple[int, int, b
     firsts = np.flatnonzero((np.diff(states, prepend=0) != 0) & (states > 0))
     lasts = np.flatnonzero((np.diff(states, append=0) != 0) & (states > 0))
     ends = [words.starts[words.offsets[row] + firsts], words.ends[words.offsets[row] + lasts]]
-    return list(zip(*words.code_points(row, np.array(ends)).tolist(), (states[firsts] > 1).tolist()))
+    places = words.code_points(row, np.array(ends)).tolist()
+    return list(zip(*places, (states[firsts] > 1).tolist()))

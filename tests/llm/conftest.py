@@ -9,7 +9,7 @@ _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 def as_if_vast(spark, as_if_large, monkeypatch):
     """Nothing is broadcast, every group is split, and batches end after a few rows."""
     monkeypatch.setattr(frames, "BROADCAST_ROWS", -1)
-    monkeypatch.setattr(passage_dedup, "DOCUMENTS_PER_PART", 4)
+    monkeypatch.setattr(passage_dedup, "SUFFIXES_PER_PART", 4)
     spark.conf.set(_BATCH_ROWS, "37")
     yield
     spark.conf.unset(_BATCH_ROWS)

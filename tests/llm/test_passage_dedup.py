@@ -45,7 +45,8 @@ def brute_force(rows, min_words: int) -> list[tuple]:
 
 def test_the_job_equals_brute_force(spark, medium_dir):
     rows = jobs.read_corpus_table(spark, medium_dir).select("doc_id", "text").collect()
-    assert_same_rows(jobs.passage_dedup(spark, medium_dir).drop("has_repeats"), brute_force(rows, 50))
+    result = jobs.passage_dedup(spark, medium_dir)
+    assert_same_rows(result.drop("has_repeats"), brute_force(rows, 50))
 
 
 def test_the_shortest_passage_and_odd_rows(spark):
@@ -53,15 +54,15 @@ def test_the_shortest_passage_and_odd_rows(spark):
         (no, f"{prose(100 + no, no)} {prose(no // 2, 49 + no // 2 % 2)} {prose(200 + no, no % 3)}")
         for no in range(24)
     ]
-    rows += [*odd_rows(), (30, prose(20_001, 70).upper().replace("É", "é")), (31, prose(20_003, 70))]
-    rows += [(40, "spam " * 300), (41, "Spam\n" * 50), (42, "ham " * 300)]
+    rows += [*odd_rows(), (30, prose(20_001, 70).upper().replace("É", "é"))]
+    rows += [(31, prose(20_003, 70)), (40, "spam " * 300), (41, "Spam\n" * 50), (42, "ham " * 300)]
     expected = brute_force(rows, 50)
     assert [row[2:4] for row in expected[:4]] == [(0, 0), (0, 0), (50, 0), (50, 50)]
     assert_same_rows(deduplicate_passages(documents(spark, rows)), expected)
 
 
 @pytest.mark.parametrize("min_words, vocabulary", [(2, 90), (14, 2)])
-def test_repeats_are_found_where_other_suffixes_lie_between(spark, at_any_size, min_words, vocabulary):
+def test_repeats_are_found_past_other_suffixes(spark, at_any_size, min_words, vocabulary):
     rows = [(no, prose(no, random.Random(no).randrange(160), vocabulary)) for no in range(60)]
     result = deduplicate_passages(documents(spark, rows), min_words)
     assert_same_rows(result, brute_force(rows, min_words))
