@@ -22,7 +22,7 @@ WINDOW_WORDS = 10
 
 # Between words stands any ASCII character other than a digit or a small letter.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# A roomy dictionary for the terms and differences for the positions make a posting about 2 bytes.
+# A roomy dictionary for the terms and differences for the positions keep a posting to a few bytes.
 _POSTING_FILES = {
     "parquet.writer.version": "v2",
     "parquet.block.size": 32 * 2**20,
@@ -59,7 +59,8 @@ class PositionalIndex:
             identified(documents)
             .withColumns({"doc": F.monotonically_increasing_id(), "words": _words()})
             .withColumn("n_words", F.size("words").cast("long"))
-            .selectExpr("*", "posexplode_outer(words) AS (position, term)")
+            .selectExpr("*", "posexplode_outer(words) AS (position, word)")
+            .withColumn("term", _term())
             .selectExpr(
                 *_POSTING, "if(position > 0, NULL, struct(doc_id, text_hash, n_words)) AS document"
             )
@@ -76,8 +77,8 @@ class PositionalIndex:
 
         An item with fewer words, but some, is one window. With ``slop``, each word may stand that
         many places from where the window's rarest word puts it. Returns ``doc_id``, ``item_id``,
-        the word places ``start`` and ``end``, and the ``distance`` of the most displaced word, which
-        is 0 for an exact phrase.
+        the word places ``start`` and ``end``, and the ``distance`` of the most displaced word,
+        which is 0 for an exact phrase.
         """
         phrases, sources = _phrases(benchmark, window)
         found = stage(self._search(phrases, slop), "matches")
@@ -122,7 +123,8 @@ class PositionalIndex:
 
     def _search(self, phrases: DataFrame, slop: int) -> DataFrame:
         """Each match's ``phrase_no``, ``doc``, ``start``, ``end`` and ``distance``."""
-        terms = phrases.selectExpr("phrase_no", "posexplode(words) AS (offset, term)")
+        terms = phrases.selectExpr("phrase_no", "posexplode(words) AS (offset, word)")
+        terms = terms.select("phrase_no", "offset", _term().alias("term"))
         terms_are_few = terms.count() <= frames.BROADCAST_ROWS
 
         def join_terms(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -164,6 +166,11 @@ def _words() -> Column:
     return F.array_remove(F.split(ascii_lower(whole_text()), _SEPARATORS), "")
 
 
+def _term() -> Column:
+    """A word's 64-bit hash, which is scanned and joined several times faster than its letters."""
+    return F.xxhash64("word")
+
+
 def _phrases(benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
     """The distinct windows as (``phrase_no``, ``words``), and the items that each comes from."""
     windows = (
