@@ -28,6 +28,7 @@ _BRANCH = np.dtype([("hash", "S8"), ("chars", np.int32), ("children", np.int32)]
 _BRANCHES = "array<struct<hash: long, chars: int, children: int>>"
 _TREE = f"struct<root: string, {', '.join(f'{level}: {_BRANCHES}' for level in LEVELS)}>"
 _SPANS = "array<struct<start: long, end: long>>"
+_CHANGE = f"struct<likeness: double, removed: {_SPANS}, added: {_SPANS}>"
 
 
 def fingerprints(documents: DataFrame) -> DataFrame:
@@ -72,20 +73,44 @@ def merkle_tree(text: Column) -> Column:
 
 
 def compare_trees(old: Column, new: Column) -> Column:
-    """A struct of ``likeness`` and the spans ``removed`` from the old text and ``added`` to the new.
+    """A struct of ``likeness`` and the spans ``removed`` from ``old`` and ``added`` to ``new``.
 
     Only branches without an equal on the other side are opened. ``likeness`` is the share of both
     texts' code points that lie under equal branches: 1 for equal texts, empty ones included, and 0
     if no sentence is shared. Text that has merely moved counts as shared. Neither tree may be null.
     """
 
-    @F.arrow_udf(f"struct<likeness: double, removed: {_SPANS}, added: {_SPANS}>")
+    @F.arrow_udf(_CHANGE)
     def comparisons(olds: pa.Array, news: pa.Array) -> pa.Array:
         return _compare(olds, news)
 
     return comparisons(old, new)
 
 
+def compare_texts(text: Column, **versions: Column) -> Column:
+    """A struct of the text's ``root`` and, for each named version, its ``root`` and its ``change``.
+
+    That is ``compare_trees`` of their ``merkle_tree``, without the trees ever leaving the task.
+    """
+    fields = "".join(f", `{name}`: struct<root: string, change: {_CHANGE}>" for name in versions)
+    names = ["root", *versions]
+
+    def compare_slice(texts: list[pa.Array]) -> pa.Array:
+        own, *others = (_trees(column.to_pylist()) for column in texts)
+        changes = [
+            pa.StructArray.from_arrays([new.field("root"), _compare(own, new)], ["root", "change"])
+            for new in others
+        ]
+        return pa.StructArray.from_arrays([own.field("root"), *changes], names)
+
+    @F.arrow_udf(f"struct<root: string{fields}>")
+    def comparisons(first: pa.Array, *others: pa.Array) -> pa.Array:
+        parts = ([texts[part] for texts in (first, *others)] for part in slices(first))
+        return pa.concat_arrays([compare_slice(part) for part in parts])
+
+    return comparisons(text, *versions.values())
+
+
 def _trees(texts: list[str | None]) -> pa.StructArray:
     branches = {level: [] for level in LEVELS}
     offsets = {level: [0] for level in LEVELS}
@@ -135,7 +160,7 @@ class _Descent:
         self.is_open = above.is_open.repeat(above.children) if above else self.chars >= 0
 
     def keys(self) -> np.ndarray:
-        """A key for each open branch. Equal ones are numbered, so that each is matched only once."""
+        """A key for each open branch. Equal ones are numbered, so each is matched only once."""
         keys = mix(self.hash.view(np.uint64) + self.tree.astype(np.uint64))[self.is_open]
         order = np.argsort(keys, kind="stable")
         _, counts = np.unique(keys, return_counts=True)

@@ -2,7 +2,15 @@
 
 from pyspark.sql import functions as F
 
-from starcast.llm.merkle import LEVELS, compare_trees, edits, exact_copies, fingerprints, merkle_tree
+from starcast.llm.merkle import (
+    LEVELS,
+    compare_texts,
+    compare_trees,
+    edits,
+    exact_copies,
+    fingerprints,
+    merkle_tree,
+)
 from tests.llm.support import documents, odd_rows, sentences
 from tests.support import assert_same_rows, frame
 
@@ -28,10 +36,11 @@ def test_every_level_covers_the_whole_text(spark):
 def test_edits_are_located_and_disturb_few_sections(spark):
     head, tail, added = "".join(PARAGRAPHS[:80]), "".join(PARAGRAPHS[81:]), "Quite néw. "
     whole = head + PARAGRAPHS[80] + tail
-    old = fingerprints(documents(spark, [(1, whole), (2, whole), (3, whole), (3, whole), (None, "a")]))
+    old = fingerprints(documents(spark, [(doc_id, whole) for doc_id in (1, 2, 3, 3, None)]))
     rows = [(1, head + added + PARAGRAPHS[80] + tail), (2, head + tail), (3, whole), (None, "b")]
     new = fingerprints(documents(spark, rows))
-    inserted, deleted = ({"start": len(head), "end": len(head + x)} for x in (added, PARAGRAPHS[80]))
+    inserted = {"start": len(head), "end": len(head + added)}
+    deleted = {"start": len(head), "end": len(head + PARAGRAPHS[80])}
     assert_same_rows(edits(old, new).drop("likeness"), [(1, [], [inserted]), (2, [deleted], [])])
     before, after = (set(trees.where("doc_id = 2").first().tree.sections) for trees in (old, new))
     assert len(before) > 20 and len(before ^ after) <= 3
@@ -49,6 +58,9 @@ def test_likeness_is_the_shared_part_of_both_texts(spark):
     pairs = frame(spark, [row[:2] for row in expected], "old string, new string")
     compared = compare_trees(merkle_tree(F.col("old")), merkle_tree(F.col("new")))
     assert_same_rows(pairs.select("*", compared["likeness"]), expected)
+    at_once = pairs.select(compare_texts(F.col("old"), new=F.col("new")).alias("both"))
+    in_steps = pairs.select(merkle_tree(F.col("old"))["root"], compared)
+    assert_same_rows(at_once.select("both.root", "both.new.change"), in_steps)
 
 
 def test_an_empty_table_stays_empty(spark):
