@@ -50,6 +50,7 @@ def fit_toxicity(
     with scratch_scope(documents.sparkSession):
         sample = _training_sample(documents, labels, training_bytes).toArrow().sort_by("order")
     texts = sample["text"].combine_chunks()
+    pa.default_memory_pool().release_unused()
     return _fit(texts, sample["label"].to_numpy() == 1, sample["importance"].to_numpy())
 
 
@@ -88,7 +89,7 @@ class ToxicityModel:
 
     def _verdicts(self, texts: pa.Array) -> pa.StructArray:
         bags = _Bags.of(texts)
-        log_odds = self._log_odds(bags.log_lengths, *bags.occurrences(self.features))
+        log_odds = self.log_odds(bags.log_lengths, *bags.occurrences(self.features))
         scores = -np.expm1(-np.bincount(bags.owners, np.logaddexp(0, log_odds), len(texts)))
         chances, worst = sigmoid(log_odds), np.zeros(len(texts))
         np.maximum.at(worst, bags.owners, chances)
@@ -101,10 +102,11 @@ class ToxicityModel:
         listed = pa.ListArray.from_arrays(offsets.astype(np.int32), sentences)
         return pa.StructArray.from_arrays([scores + 0.0, listed], ["score", "sentences"])
 
-    def _log_odds(
+    def log_odds(
         self, log_lengths: np.ndarray, sentence: np.ndarray, feature: np.ndarray
     ) -> np.ndarray:
-        evidence = np.bincount(sentence, self.weights[feature], len(log_lengths))
+        """Each sentence's log-odds, given which feature occurs in which sentence."""
+        evidence = np.bincount(sentence, self.weights.take(feature), len(log_lengths))
         return evidence + self.bias + self.length_weight * log_lengths
 
 
@@ -180,15 +182,39 @@ def _training_sample(documents: DataFrame, labels: DataFrame, training_bytes: in
     )
 
 
-def _sliced_bags(texts: pa.Array) -> Iterator[tuple[int, _Bags]]:
-    return ((part.start, _Bags.of(texts[part])) for part in slices(texts))
+@dataclass(frozen=True)
+class _Examples:
+    """A slice of the training sample, reduced to where the chosen features occur."""
+
+    toxic: np.ndarray
+    importance: np.ndarray
+    owners: np.ndarray
+    log_lengths: np.ndarray
+    sentence: np.ndarray
+    feature: np.ndarray
+
+    @classmethod
+    def of(cls, bags: _Bags, features: np.ndarray, *labels: np.ndarray) -> "_Examples":
+        places = (column.astype(np.int32) for column in bags.occurrences(features))
+        return cls(*labels, bags.owners, bags.log_lengths, *places)
+
+    def gradient(self, model: ToxicityModel) -> np.ndarray:
+        """Of the negative log-likelihood, by the weights, the bias and the length weight."""
+        hazards = np.logaddexp(0, model.log_odds(self.log_lengths, self.sentence, self.feature))
+        hazard = np.bincount(self.owners, hazards, len(self.toxic)).clip(1e-12, 50)
+        by_text = self.importance * np.where(self.toxic, -1 / np.expm1(hazard), 1)
+        by_sentence = by_text[self.owners] * -np.expm1(-hazards)
+        by_feature = np.bincount(self.feature, by_sentence.take(self.sentence), len(model.weights))
+        by_length = (by_sentence * self.log_lengths).sum()
+        return np.concatenate([by_feature, [by_sentence.sum(), by_length]])
 
 
 def _telling_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """The features that toxic documents hold clearly more often than the others do."""
 
     def held_by_each(chosen: np.ndarray) -> Iterator[np.ndarray]:
-        for _, bags in _sliced_bags(texts.filter(pa.array(chosen))):
+        for part in slices(texts):
+            bags = _Bags.of(texts[part].filter(pa.array(chosen[part])))
             sentence, hashes = bags.features()
             _, once = np.unique(hashes + bags.owners[sentence].astype(np.uint64), return_index=True)
             yield hashes[once]
@@ -210,24 +236,16 @@ def _telling_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
 def _fit(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray) -> ToxicityModel:
     """Maximise the noisy-or likelihood, less an L1 penalty, by projected Adam steps."""
     features = _telling_features(texts, toxic)
-    parts, n_sentences = [], 0
-    for first_text, bags in _sliced_bags(texts):
-        sentence, feature = bags.occurrences(features)
-        parts.append((bags.owners + first_text, bags.log_lengths, sentence + n_sentences, feature))
-        n_sentences += len(bags.owners)
-    owners, log_lengths, sentence, feature = map(np.concatenate, zip(*parts))
-
+    batches = [
+        _Examples.of(_Bags.of(texts[part]), features, toxic[part], importance[part])
+        for part in slices(texts)
+    ]
     theta = np.concatenate([np.zeros(len(features)), [-2.0, -1.0]])
     momentum, energy = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, _STEPS + 1):
         model = ToxicityModel(features, theta[:-2], *theta[-2:])
-        log_odds = model._log_odds(log_lengths, sentence, feature)
-        hazards = np.logaddexp(0, log_odds)
-        hazard = np.bincount(owners, hazards, len(texts)).clip(1e-12, 50)
-        by_text = importance * np.where(toxic, -1 / np.expm1(hazard), 1)
-        by_sentence = by_text[owners] * -np.expm1(-hazards)
-        by_feature = np.bincount(feature, by_sentence[sentence], len(features)) + _SPARSITY
-        gradient = np.concatenate([by_feature, [by_sentence.sum(), by_sentence @ log_lengths]])
+        gradient = sum(batch.gradient(model) for batch in batches)
+        gradient[:-2] += _SPARSITY
         momentum += 0.1 * (gradient - momentum)
         energy += 0.05 * (gradient**2 - energy)
         scale = np.sqrt(energy / (1 - 0.95**step)) + 1e-9
