@@ -193,7 +193,7 @@ class _Block:
     def stretches(self) -> Iterator[pa.RecordBatch]:
         """The repeated stretches, united for each suffix, and one by one those left unsettled."""
         lefts = np.arange(self._before.shape[1] + 1)
-        repeated, copied, unsettled = map(np.column_stack, zip(*map(self._judge, lefts)))
+        repeated, copied, unsettled = map(np.column_stack, zip(*map(self._classify, lefts)))
         for is_copy, found in ((True, copied), (False, repeated & ~copied)):
             entries = np.flatnonzero(found.any(axis=1))
             least, most = found[entries].argmax(1), lefts[-1] - found[entries, ::-1].argmax(1)
@@ -201,7 +201,7 @@ class _Block:
         entries, left = np.nonzero(unsettled)
         yield self._rows(entries, left, left, False, pa.array(self._hashes(entries, left)))
 
-    def _judge(self, left: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _classify(self, left: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the stretches that start ``left`` words early: the repeated, copied and unsettled.
 
         Entries that match far enough to the right are adjacent, and form an interval. Neighbours

@@ -3,7 +3,7 @@
 Two classifiers see different views of a document. The content view has its words, their repetition
 and the shapes of its characters. The metadata view has what a catalogue would say of the page: its
 source, its language, its size, its line lengths and how well it compresses. In each round both
-judge every unlabelled document, and each learns from the confident verdicts of the other. At the
+score every unlabelled document, and each learns from the confident labels of the other. At the
 end each is calibrated on labels that it has not learnt from, and the two are combined.
 """
 
@@ -44,7 +44,7 @@ _CALIBRATION_SHARE = 0.25
 class CoTraining:
     """How to co-train.
 
-    ``catalogue`` names the categorical metadata columns. A verdict is passed on if its probability
+    ``catalogue`` names the categorical metadata columns. A label is passed on if its probability
     reaches ``confidence``, unless the other view is as sure of the opposite. Each fit takes about
     ``sample_rows`` labelled rows at most, and as many pseudo-labelled ones from the whole corpus.
     """
@@ -132,7 +132,7 @@ class QualityModel:
 def _pseudo_labels(
     unlabelled: DataFrame, classifiers: dict[str, Logistic], settings: CoTraining, lot: Column
 ) -> tuple[dict[str, int], dict[str, pa.Table]]:
-    """For each view, the number of the other's confident verdicts, and a sample of them."""
+    """For each view, the number of the other's confident labels, and a sample of them."""
     sure_from = math.log(settings.confidence / (1 - settings.confidence))
     judged = unlabelled.withColumns({f"by_{v}": _log_odds(classifiers[v], v) for v in VIEWS})
     for pupil, teacher in zip(VIEWS, reversed(VIEWS)):

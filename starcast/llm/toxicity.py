@@ -61,8 +61,8 @@ def score_toxicity(documents: DataFrame, model: "ToxicityModel") -> DataFrame:
     of them; places are code points, end exclusive. The score depends on the text alone, so null and
     repeated ids come back as they are. A text without words, null included, scores 0.
     """
-    judged = documents.select("doc_id", model.judge(F.col("text")).alias("verdict"))
-    return judged.select("doc_id", "verdict.*")
+    assessed = documents.select("doc_id", model.assess(F.col("text")).alias("toxicity"))
+    return assessed.select("doc_id", "toxicity.*")
 
 
 @dataclass(frozen=True)
@@ -78,16 +78,16 @@ class ToxicityModel:
     bias: float
     length_weight: float
 
-    def judge(self, text: Column) -> Column:
+    def assess(self, text: Column) -> Column:
         """A struct of a text's ``score`` and its offending ``sentences``."""
 
         @F.arrow_udf(f"struct<score: double, sentences: array<{_SENTENCE}>>")
-        def verdicts(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._verdicts(texts[part]) for part in slices(texts)])
+        def assessments(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([self._assessments(texts[part]) for part in slices(texts)])
 
-        return verdicts(text)
+        return assessments(text)
 
-    def _verdicts(self, texts: pa.Array) -> pa.StructArray:
+    def _assessments(self, texts: pa.Array) -> pa.StructArray:
         bags = _Bags.of(texts)
         log_odds = self.log_odds(bags.log_lengths, *bags.occurrences(self.features))
         scores = -np.expm1(-np.bincount(bags.owners, np.logaddexp(0, log_odds), len(texts)))

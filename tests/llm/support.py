@@ -10,7 +10,7 @@ from tests.support import frame
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
-    "text_hash score kept key line lines dropped original doc term position node label verdict "
+    "text_hash score kept key line lines dropped original doc term position node label toxicity "
     "prefix tree secrets views length ids row cleaned count rejected_id"
 ).split()
 
