@@ -24,8 +24,8 @@ from starcast.storage import stage
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds toxic."""
     labelled = read_corpus_table(spark, sf_dir), training_labels(spark, sf_dir)
-    verdict = toxicity.fit_toxicity(*labelled).judge(F.col("text"))
-    return docs.where(verdict["score"] < toxicity.THRESHOLD)
+    assessment = toxicity.fit_toxicity(*labelled).assess(F.col("text"))
+    return docs.where(assessment["score"] < toxicity.THRESHOLD)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
