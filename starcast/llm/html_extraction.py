@@ -6,7 +6,9 @@ four ratios are smoothed over the tree of paths, so that a heading or a list bor
 paragraphs beside it, and fused into one score. Paths that come near the page's best are content.
 
 Markup that declares a purpose is believed: a path through a menu, an advert or a comment section
-counts for nothing, and where a page marks its article, paths outside it count for little.
+counts for nothing, and where a page marks its article, paths outside it count for little. A class
+name is doubted only on an element that wraps the headline and the story, as ``sidebar-left`` may.
+Reader comments that no name declares are known by their shape: repeated, signed and off the story.
 """
 
 import re
@@ -29,7 +31,9 @@ _INLINE = set(
 )
 _UNSEEN = set("audio canvas iframe noscript object script style svg template title video".split())
 _FURNITURE = set("aside button dialog footer label menu nav select textarea".split())
-_PROSE = set("h1 h2 h3 h4 h5 h6 p".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | {"p"}
+_POSTS = set("article div li section".split())
 _FLOW = _PROSE | set("blockquote dd dl dt figcaption figure li ol pre table tbody tr ul".split())
 # The open elements that a start tag ends. Besides, any block ends a paragraph.
 _ENDS = {
@@ -57,6 +61,9 @@ _PUNCTUATION = re.compile("[.,;:!?。，、！？]")
 # The share of a ratio that smoothing carries across the edge of a layout container.
 _ACROSS_CONTAINERS = 0.25
 _WEIGHT_OUTSIDE_ARTICLE = 0.05
+# More characters than a site's slogan has, and the most that a name and a date take.
+_STORY_CHARS = 200
+_BYLINE_CHARS = 48
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -85,6 +92,9 @@ class _Path:
     in_article: bool = False
     is_furniture: bool = False
     in_form: bool = False
+    is_main: bool = False
+    has_furniture_name: bool = False
+    elements: int = 0
     blocks: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -95,17 +105,27 @@ class _Path:
         is_article = is_main or tag == "article"
         names = "" if is_main or tag in ("html", "body") else names
         is_page_header = not self.in_article and (tag == "header" or _HEADER_NAME.search(names))
-        declared = unseen or tag in _FURNITURE or is_page_header or _FURNITURE_NAME.search(names)
+        declared = unseen or tag in _FURNITURE or is_page_header
         # Some sites wrap the whole page in one form.
         in_form = tag == "form" or (self.in_form and not is_article)
         is_furniture = bool(declared) or (self.is_furniture and not is_main)
-        return _Path(tag, self, self.in_article or is_article, is_furniture, in_form)
+        in_article, is_named = self.in_article or is_article, bool(_FURNITURE_NAME.search(names))
+        return _Path(tag, self, in_article, is_furniture, in_form, is_main, is_named)
 
     @property
     def may_be_content(self) -> bool:
         is_link_list = self.tag not in _PROSE and 2 * self.link_chars > self.chars
         return self.blocks > 0 and not (self.is_furniture or self.in_form or is_link_list)
 
+    @property
+    def prose_chars(self) -> int:
+        return self.chars if self.may_be_content and self.tag not in _HEADINGS else 0
+
+    def signs(self, post: "_Path") -> bool:
+        """Whether this path gives each of several posts a short line that is no heading."""
+        is_short = self.tag not in _HEADINGS and self.chars <= _BYLINE_CHARS * self.blocks
+        return is_short and post.tag in _POSTS and 1 < post.elements <= self.blocks
+
     @property
     def closeness_to_parent(self) -> float:
         return 1.0 if self.tag in _FLOW or self.parent.in_article else _ACROSS_CONTAINERS
@@ -151,6 +171,7 @@ class _Blocks(HTMLParser):
         if step not in self.paths:
             self.paths[step] = _Path.below(*step)
         self._path = self.paths[step]
+        self._path.elements += 1
         self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -193,9 +214,63 @@ def _main_text(source: str, threshold: float) -> str:
     return " ".join(text for path, text in page.blocks if path in scores and scores[path] >= bar)
 
 
+def _under(paths: list[_Path], roots: set[_Path]) -> set[_Path]:
+    """The roots and the paths through them, short of any element that is declared the main one."""
+    inside = set(roots)
+    for path in paths:
+        if path.parent in inside and not path.is_main:
+            inside.add(path)
+    return inside
+
+
+def _named_furniture(paths: list[_Path]) -> set[_Path]:
+    """The paths through an element named as furniture, unless that wraps the headline and story."""
+    named = {path for path in paths if path.has_furniture_name}
+    suspects = _under(paths, named)
+    bar = max(_STORY_CHARS, sum(path.prose_chars for path in paths if path not in suspects))
+    prose = {path: path.prose_chars for path in paths}
+    titled = {path: path.tag == "h1" and path.may_be_content for path in paths}
+    for path in reversed(paths[1:]):
+        if titled[path] and prose[path] > bar:
+            named.discard(path)
+        if path not in named:
+            prose[path.parent] += prose[path]
+            titled[path.parent] |= titled[path]
+    return _under(paths, named)
+
+
+def _reader_posts(paths: list[_Path], candidates: list[_Path]) -> set[_Path]:
+    """The paths through repeated, signed posts outside the element with the headline and story."""
+    prose = Counter({path: path.prose_chars for path in candidates})
+    for path in reversed(paths[1:]):
+        prose[path.parent] += prose[path]
+    titled = {path.parent for path in candidates if path.tag == "h1"}
+    stories = {path for path in titled if prose[path] > (0 if path.in_article else _STORY_CHARS)}
+    if not stories:
+        return set()
+    spared = _under(paths, stories)
+    for path in reversed(paths[1:]):
+        if path in spared:
+            spared.add(path.parent)
+    posts = {
+        post
+        for byline in paths[1:]
+        for post in (byline, byline.parent)
+        if byline.signs(post) and prose[post] > byline.prose_chars
+    }
+    return _under(paths, posts - spared)
+
+
+def _candidates(paths: list[_Path]) -> list[_Path]:
+    furniture = _named_furniture(paths)
+    candidates = [path for path in paths if path.may_be_content and path not in furniture]
+    posts = _reader_posts(paths, candidates)
+    return [path for path in candidates if path not in posts]
+
+
 def _scores(paths: list[_Path]) -> dict[_Path, float]:
     """The fused, smoothed ratios of each path that may be content. Parents precede children."""
-    candidates = [path for path in paths if path.may_be_content]
+    candidates = _candidates(paths)
     has_article = any(path.in_article for path in candidates)
     smoothed = dict.fromkeys(paths, [0.0] * 4)
     for path in candidates:

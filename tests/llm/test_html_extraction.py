@@ -14,6 +14,8 @@ from tests.support import assert_same_rows, frame
 PAGES = "page_id long, url string, html string"
 ONE, TWO, THREE, ASIDE = (sentences(seed, 4) for seed in range(4))
 MENU = "<ul>" + "<li><a href='/x'>Home page, and more.</a>" * 30 + "</ul>"
+STORY, STORY_TEXT = f"<h1>Title</h1><p>{ONE}<p>{TWO}", f"Title {ONE} {TWO}"
+COMMENTS = f"<div class='k'><b>Kim</b>, 3 May<p>{ASIDE * 2}</p></div>" * 5
 
 CASES = {
     "declared parts": (
@@ -38,6 +40,29 @@ CASES = {
         f"<div class='x'>{sentences(8, 1)}</div><article><p>Yes, it is so.</p></article>",
         "Yes, it is so.",
     ),
+    "layout names around the story": (
+        f"""<div class="page sidebar-left"><article class="post comments-open">{STORY}</article>
+        <div class="sidebar"><p>{ASIDE * 9}</div></div><div>Copyright 2020.</div>""",
+        STORY_TEXT,
+    ),
+    "a headline in a banner": (
+        f"<div class='banner'><h1>Site</h1><p>{ASIDE}</div><div>{STORY}</div>",
+        STORY_TEXT,
+    ),
+    "nothing but a banner": ("<div class='banner'><h1>Site</h1><p>All the news.</div>", ""),
+    "long comments without a name": (f"<div>{STORY}</div><div id='z'>{COMMENTS}</div>", STORY_TEXT),
+    "comments without a name in the main part": (
+        f"<main><article>{STORY}</article><section>{COMMENTS}</section></main>",
+        STORY_TEXT,
+    ),
+    "signed parts of the story": (
+        f"<article>{STORY}" + f"<div><b>Kim:</b><p>{THREE}</div>" * 2,
+        f"{STORY_TEXT} Kim: {THREE} Kim: {THREE}",
+    ),
+    "sections apart from the headline": (
+        f"<main><div>{STORY}</div>" + f"<section><h2>Part</h2><p>{THREE}</section>" * 2,
+        f"{STORY_TEXT} Part {THREE} Part {THREE}",
+    ),
     "references, inline tags and breaks": (
         "<p>Fish &amp;\n\t chips&#33; <b>un<i>clos</b>ed &lt;b&gt;<br>next <a href=x>link</a>",
         "Fish & chips! unclosed <b> next link",
