@@ -10,6 +10,7 @@ as its count crosses the limit. Deleting documents therefore undoes their insert
 """
 
 import json
+import math
 from dataclasses import asdict, dataclass
 
 import pyarrow as pa
@@ -32,6 +33,8 @@ from starcast.storage import publish, read_text, stage, write_text
 
 # Two differently seeded 64-bit hashes stand for a key. The filters see only the first.
 KEY = ["key", "key_check"]
+# A task holds the keys of at most about this many lines at a time.
+LINES_PER_TASK = 2_000_000
 _TABLES = {
     "references": "key long, key_check long, doc_id long",
     "counts": "key long, key_check long, n_documents long, keeper long",
@@ -53,7 +56,8 @@ def deduplicate_lines(documents: DataFrame, rule: LineRule = LineRule()) -> Data
 
     def dropped_lines() -> DataFrame:
         lines = _keyed_lines(documents, rule)
-        return LineIndex.empty(spark, rule)._with_lines(lines)._dropped(lines)
+        shards = max(spark.sparkContext.defaultParallelism, _parts_for(lines))
+        return LineIndex.empty(spark, rule, shards)._with_lines(lines)._dropped(lines)
 
     return _remove(documents, stage_result(spark, "dropped_lines", dropped_lines))
 
@@ -109,6 +113,11 @@ class LineIndex:
         recounted = _count(lookup(remaining, (touched, KEY), how="left_semi"))
         return self._updated(remaining, touched.join(recounted, KEY, "left"))
 
+    def resharded(self, shards: int) -> "LineIndex":
+        """Rebuild the filters from the exact counts, for an index that has outgrown its shards."""
+        empty = LineIndex.empty(self.counts.sparkSession, self.rule, shards)
+        return empty._updated(self.references, self.counts)
+
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, remaining ``text``, ``n_lines``, ``n_dropped`` and ``original``.
 
@@ -154,12 +163,19 @@ class LineIndex:
         return LineIndex(self.rule, self.shards, references, counts, stage(filters, "filters"))
 
     def _dropped(self, lines: DataFrame) -> DataFrame:
-        """The numbers of the lines that each document loses. Any key is probed only once."""
+        """The numbers of the lines that each document loses.
+
+        Any key is probed only once. Where a shard's keys are too many for a task, they are dealt
+        into parts, each with a copy of the filter.
+        """
+        parts = F.lit(math.ceil(_parts_for(lines) / self.shards)).cast("long")
+        copies = self.filters.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
         suspects = (
-            lines.select(self._shard(), *KEY)
+            lines.select(*KEY)
             .distinct()
-            .groupBy("shard")
-            .cogroup(self.filters.groupBy("shard"))
+            .select(self._shard(), F.pmod("key", parts).alias("part"), *KEY)
+            .groupBy("shard", "part")
+            .cogroup(copies.groupBy("shard", "part"))
             .applyInArrow(_probe_filter, "key long, key_check long")
         )
         boilerplate = self.counts.where(F.col("n_documents") >= self.rule.min_documents)
@@ -189,6 +205,10 @@ def _keyed_lines(documents: DataFrame, rule: LineRule) -> DataFrame:
     return stage(lines, "lines")
 
 
+def _parts_for(lines: DataFrame) -> int:
+    return max(1, math.ceil(lines.count() / LINES_PER_TASK))
+
+
 def _count(references: DataFrame) -> DataFrame:
     return references.groupBy(*KEY).agg(
         F.count("*").alias("n_documents"), F.max("doc_id").alias("keeper")
