@@ -12,12 +12,15 @@ A bucket may hold a third of the corpus, so its pairs are never listed. Instead:
 3. Buckets that now lie within one component are done. Nodes in the others, such as the fringe of a
    crowd or the documents around a common passage, are settled by an exact prefix filter (Xiao et
    al., WWW 2008): a link between components must show among the rarest shingles of both its nodes.
+4. Before that filter pairs anything, a rare shingle that still gathers a crowd gets a leader, and
+   its holders are tried against that one node, for as long as this joins many of them.
 
 No step caps or samples. Banding misses a link at the threshold of 0.75 about twice in a million.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +61,10 @@ from starcast.storage import stage
 # that befalls a true link less than once in a million.
 _DECISIVE_LOG_RATIO = 14.0
 _SIZE_CLASS_RATIO = 1.06
+# With more nodes than this outside its largest component, a bucket first gets a leader.
+LEADERLESS_NODES = 256
+# Leaders are drawn again while at least this share of their pairs are links.
+_WORTHWHILE_YIELD = 0.05
 
 
 @dataclass(frozen=True)
@@ -132,14 +139,28 @@ def _links(documents: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFr
     candidates = stage(nodes.join(centrality, "node"), "candidates")
     verifier = _Verifier(likeness, candidates, _full_sets(documents, candidates, likeness))
 
-    to_pivots = stage(verifier.links(_pivot_pairs(members, candidates, crowded)), "links")
-    components = stage(component_labels(to_pivots), "components")
-    placed = members.join(components, "node", "left").selectExpr(
-        "bucket", "node", "coalesce(label, node) AS component"
-    )
+    links = stage(verifier.links(_pivot_pairs(members, candidates, crowded)), "links")
+    placed = _with_components(members.select("bucket", "node"), links)
     unsettled = _in_mixed_buckets(placed, crowded).groupBy("node").min("component")
-    prefixes = _rare_prefixes(unsettled.toDF("node", "component"), verifier.sets, likeness)
-    return to_pivots.union(verifier.links(_cross_pairs(prefixes, likeness)))
+    prefixes, crowded = _rare_prefixes(unsettled.toDF("node", "component"), verifier.sets, likeness)
+    for turn in count():
+        prefixes = stage(_in_mixed_buckets(prefixes, crowded), "prefixes")
+        leaders = stage(_leaders(prefixes, likeness, turn), "leaders")
+        if leaders.isEmpty():
+            break
+        tried = stage(_leader_pairs(prefixes, leaders, crowded, likeness), "tried")
+        found = stage(verifier.links(tried), "links")
+        if found.count() <= _WORTHWHILE_YIELD * tried.count():
+            break
+        links = links.union(found)
+        prefixes = _with_components(prefixes.drop("largest"), links)
+    return links.union(verifier.links(_cross_pairs(prefixes, likeness)))
+
+
+def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Set the ``component`` of each row's ``node`` to the one that the links give it."""
+    labelled = rows.join(stage(component_labels(links), "components"), "node", "left")
+    return labelled.withColumn("component", F.coalesce("label", "node")).drop("label")
 
 
 def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> tuple[DataFrame, HotKeys]:
@@ -188,11 +209,13 @@ def _in_mixed_buckets(placed: DataFrame, crowded: HotKeys) -> DataFrame:
     return salted_join(placed, stage(mixed, "mixed"), "bucket", crowded, "inner")
 
 
-def _rare_prefixes(nodes: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+def _rare_prefixes(
+    nodes: DataFrame, sets: DataFrame, likeness: Likeness
+) -> tuple[DataFrame, HotKeys]:
     """As a ``bucket``, each shingle that can be the rarest which a node shares with a linked one.
 
     ``reach`` is the most that the two can then share: the node's shingles from that one on, of
-    those that some other component holds at all.
+    those that some other component holds at all. The hot buckets are returned too.
     """
     held = stage(nodes.join(sets, "node"), "held").selectExpr(
         "node", "component", "size(shingles) AS n_shingles", "explode(shingles) AS bucket"
@@ -210,7 +233,39 @@ def _rare_prefixes(nodes: DataFrame, sets: DataFrame, likeness: Likeness) -> Dat
         .select(*held.columns, F.row_number().over(commonest_first).alias("reach"))
         .where(likeness.is_met(F.col("reach"), F.col("reach") + F.col("n_shingles")))
     )
-    return _in_mixed_buckets(prefixes, crowded)
+    return prefixes, crowded
+
+
+def _leaders(prefixes: DataFrame, likeness: Likeness, turn: int) -> DataFrame:
+    """A ``leader`` for each bucket with many outsiders that could link to a node of their own size.
+
+    All buckets draw in one order, so the many buckets of one crowd mostly draw the same leader.
+    """
+    leader = F.struct("node", "component", "n_shingles", "reach")
+    return (
+        prefixes.where("component != largest")
+        .where(likeness.is_met(F.col("reach"), 2 * F.col("n_shingles")))
+        .groupBy("bucket")
+        .agg(
+            F.min_by(leader, F.xxhash64("node", F.lit(turn))).alias("leader"),
+            F.count("*").alias("outsiders"),
+        )
+        .where(F.col("outsiders") > LEADERLESS_NODES)
+    )
+
+
+def _leader_pairs(
+    prefixes: DataFrame, leaders: DataFrame, crowded: HotKeys, likeness: Likeness
+) -> DataFrame:
+    """Each node with the leaders of its buckets, where a link is possible and would be news."""
+    both_sizes = F.col("n_shingles") + F.col("leader.n_shingles")
+    return (
+        salted_join(prefixes, leaders, "bucket", crowded, "inner")
+        .where("component != leader.component")
+        .where(likeness.is_met(F.least("reach", "leader.reach"), both_sizes))
+        .selectExpr("node", "leader.node AS other")
+        .distinct()
+    )
 
 
 def _cross_pairs(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -222,7 +277,7 @@ def _cross_pairs(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
     def size_class(size: Column) -> Column:
         return F.floor(F.log(_SIZE_CLASS_RATIO, size))
 
-    prefixes, size, share = stage(prefixes, "prefixes"), F.col("n_shingles"), likeness.percent / 100
+    size, share = F.col("n_shingles"), likeness.percent / 100
     fewest, most = size * share * 0.999, F.col("reach") * (1 + 1 / share) * 1.001 - size
     outsiders = prefixes.where("component != largest").select(
         "bucket",

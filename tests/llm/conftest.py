@@ -1,6 +1,6 @@
 import pytest
 
-from starcast.llm import frames, passage_dedup
+from starcast.llm import frames, line_dedup, near_dedup, passage_dedup
 
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
@@ -9,6 +9,8 @@ _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 def as_if_vast(spark, as_if_large, monkeypatch):
     """Nothing is broadcast, every group is split, and batches end after a few rows."""
     monkeypatch.setattr(frames, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(line_dedup, "LINES_PER_TASK", 100)
+    monkeypatch.setattr(near_dedup, "LEADERLESS_NODES", 0)
     monkeypatch.setattr(passage_dedup, "SUFFIXES_PER_PART", 4)
     spark.conf.set(_BATCH_ROWS, "37")
     yield

@@ -39,6 +39,19 @@ def sketches_of(*sets: np.ndarray) -> np.ndarray:
     return set_sketch.sketch(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
 
 
+@pytest.fixture
+def tried(monkeypatch) -> list[int]:
+    """The number of pairs in each batch that is verified."""
+    counts, links = [], near_dedup._Verifier.links
+
+    def counting(self, pairs):
+        counts.append(pairs.count())
+        return links(self, pairs)
+
+    monkeypatch.setattr(near_dedup._Verifier, "links", counting)
+    return counts
+
+
 def test_the_job_matches_its_sql(spark, medium_dir):
     result = jobs.near_duplicate_groups(spark, medium_dir)
     assert_matches_sql(result, medium_dir, jobs_sql.NEAR_DUPLICATE_GROUPS)
@@ -58,14 +71,7 @@ def test_crowds_chains_borderline_pairs_and_odd_rows(spark, at_any_size):
     assert_same_rows(result.drop("text_hash"), brute_force(rows))
 
 
-def test_crowds_cost_about_one_pair_for_each_document(spark, monkeypatch):
-    tried, links = [], near_dedup._Verifier.links
-
-    def counting(self, pairs):
-        tried.append(pairs.count())
-        return links(self, pairs)
-
-    monkeypatch.setattr(near_dedup._Verifier, "links", counting)
+def test_crowds_cost_about_one_pair_for_each_document(spark, tried):
     texts = [prose(1, 50)] * 500
     texts += [edited(prose(2, 150), seed, 3) for seed in range(500)] + [prose(2, 150)]
     texts += [f"{prose(3, 70)} {prose(10 + seed, 30)}" for seed in range(500)]
@@ -73,6 +79,15 @@ def test_crowds_cost_about_one_pair_for_each_document(spark, monkeypatch):
     assert sum(tried) < 1_100
 
 
+def test_a_crowd_that_no_pivot_joins_is_not_paired_in_full(spark, tried, monkeypatch):
+    pivot_pairs = near_dedup._pivot_pairs
+    monkeypatch.setattr(near_dedup, "_pivot_pairs", lambda *inputs: pivot_pairs(*inputs).limit(0))
+    texts = [edited(prose(2 + seed % 2, 150), seed, 1) for seed in range(1_200)]
+    kept = near_duplicates(documents(spark, enumerate(texts))).where("kept")
+    assert_same_rows(kept.select("doc_id"), [(0,), (1,)])
+    assert sum(tried) < 4 * len(texts)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
 
