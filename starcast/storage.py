@@ -4,6 +4,8 @@ Paths may name any Hadoop file system. Publishing relies on an atomic rename of
 streaming checkpoints do. The only things ever removed are folders that this run made for itself.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -67,7 +69,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starcast-"))
+    own_folder = tempfile.mkdtemp(prefix="starcast-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

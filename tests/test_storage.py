@@ -65,6 +65,22 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.checkpoint_root(SimpleNamespace(conf={}, sparkContext=cluster))
 
 
+def test_only_a_folder_of_its_own_making_is_removed_at_exit(monkeypatch, tmp_path):
+    folders, at_exit = [None], []
+    monkeypatch.setattr(
+        storage.atexit, "register", lambda remove, path, **_: at_exit.append((remove, path))
+    )
+    local = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    for settings in ({"spark.checkpoint.dir": str(tmp_path)}, {}):
+        storage.checkpoint_root(SimpleNamespace(conf=settings, sparkContext=local))
+    assert Path(folders[-1]).exists()
+    for remove, path in at_exit:
+        remove(path)
+    assert tmp_path.exists() and not Path(folders[-1]).exists()
+
+
 def test_keyed_table_follows_a_dictionary_through_compaction(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2), {}
     for value, keys in enumerate(["abc", "bd", "b", "ae", "ef"]):
