@@ -5,10 +5,13 @@ its sentences is, so its probability is their noisy-or, ``1 - prod(1 - p)``. Max
 likelihood of the document labels makes the model lay the blame on single sentences, which it can
 then point out.
 
+A few words would explain all toxic documents of a small sample, and the rest of the vocabulary
+would go unlearnt. So the features share one weight, each in proportion to the chance that it is
+telling at all, and a feature departs from that only as far as the labels insist.
+
 The model is fitted on a sample of bounded size. Every document is then scored whole, in place.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,11 +33,18 @@ _SENTENCE_ENDS = b".!?\n"
 _STEM_BYTES = (None, 4, 6)
 _ROW_OVERHEAD_BYTES = 100
 
+# Beforehand, one feature in a thousand is taken to be telling: 50 times commoner in toxic text.
+_TELLING_ODDS = 1e-3
+_TELLING_LIFT = 50
+_MIN_CREDENCE = 0.02
 _MAX_FEATURES = 20_000
-_MIN_Z_SCORE = 1.5
-_SPARSITY = 0.35
-_STEPS = 300
-_STEP_SIZE = 0.15
+# Further from a word than the ends of a stock phrase are.
+_CONTEXT_WORDS = 20
+
+_OWN_WEIGHT_RIDGE = 1.0
+_SHARED_WEIGHT_RIDGE = 0.05
+_STEPS = 200
+_STEP_SIZE = 0.2
 
 _SENTENCE = "struct<start: long, end: long, score: double>"
 
@@ -129,15 +139,10 @@ class _Bags:
     def log_lengths(self) -> np.ndarray:
         return np.log(self.words.counts[self.owners])
 
-    def features(self) -> tuple[np.ndarray, np.ndarray]:
-        """The sentence and the hash of every feature that occurs."""
-        sentence = np.repeat(np.arange(len(self.owners)), np.diff(self.bounds))
-        hashes = [mix(self.words.hashes(size) + np.uint64(size or 0)) for size in _STEM_BYTES]
-        return np.tile(sentence, len(hashes)), np.concatenate(hashes)
-
     def occurrences(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sentence of each occurrence of a known feature, and that feature's number."""
-        sentence, hashes = self.features()
+        sentence = np.repeat(np.arange(len(self.owners)), np.diff(self.bounds))
+        sentence, hashes = np.tile(sentence, len(_STEM_BYTES)), _features(self.words).ravel()
         leading_bits = np.zeros(2**20, bool)
         leading_bits[known >> np.uint64(44)] = True
         maybe = np.flatnonzero(leading_bits[hashes >> np.uint64(44)])
@@ -155,6 +160,11 @@ class _Bags:
         return spans
 
 
+def _features(words: Words) -> np.ndarray:
+    """Feature hashes, with a column for each word: first of the word itself, then of its stems."""
+    return np.stack([mix(words.hashes(size) + np.uint64(size or 0)) for size in _STEM_BYTES])
+
+
 def _training_sample(documents: DataFrame, labels: DataFrame, training_bytes: int) -> DataFrame:
     """Labelled texts, chosen from their sizes alone so that no other text is moved."""
     texts = identified(documents)
@@ -209,47 +219,81 @@ class _Examples:
         return np.concatenate([by_feature, [by_sentence.sum(), by_length]])
 
 
-def _telling_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """The features that toxic documents hold clearly more often than the others do."""
-
-    def held_by_each(chosen: np.ndarray) -> Iterator[np.ndarray]:
-        for part in slices(texts):
-            bags = _Bags.of(texts[part].filter(pa.array(chosen[part])))
-            sentence, hashes = bags.features()
-            _, once = np.unique(hashes + bags.owners[sentence].astype(np.uint64), return_index=True)
-            yield hashes[once]
+def _sightings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The feature and the text of each piece of independent evidence, in order of feature.
 
-    features, in_toxic = np.unique(np.concatenate([*held_by_each(toxic)]), return_counts=True)
-    features, in_toxic = features[in_toxic > 1], in_toxic[in_toxic > 1]
-    if len(features) == 0 or toxic.all():
-        return features[:0]
-    in_all = in_toxic.copy()
-    for hashes in held_by_each(~toxic):
-        places = np.searchsorted(features, hashes).clip(max=len(features) - 1)
-        np.add.at(in_all, places[features[places] == hashes], 1)
-    rate = toxic.mean()
-    z_scores = (in_toxic - rate * in_all) / np.sqrt(in_all * rate * (1 - rate))
-    best = np.argsort(-z_scores, kind="stable")[:_MAX_FEATURES]
-    return np.sort(features[best[z_scores[best] >= _MIN_Z_SCORE]])
+    A word counts once in a text, so a stem counts once for each of its forms. With the same words
+    some way before and after it, it counts once in all, so that near copies add little.
+    """
+    features, contexts, owners = [], [], []
+    for part in slices(texts):
+        words = Words.of(texts[part], _SEPARATORS)
+        hashes, owner = _features(words), np.repeat(np.arange(len(words.counts)), words.counts)
+        _, firsts = np.unique(hashes[0] + owner.astype(np.uint64), return_index=True)
+        owner = owner[firsts]
+        before = hashes[0, np.maximum(firsts - _CONTEXT_WORDS, words.offsets[owner])]
+        after = hashes[0, np.minimum(firsts + _CONTEXT_WORDS, words.offsets[owner + 1] - 1)]
+        features.append(hashes[:, firsts])
+        contexts.append(mix(mix(before) + after) + hashes[0, firsts])
+        owners.append((owner + part.start).astype(np.int32))
+    _, novel = np.unique(np.concatenate(contexts), return_index=True)
+    seen = np.hstack(features)[:, novel].ravel()
+    order = np.argsort(seen)
+    return seen[order], np.tile(np.concatenate(owners)[novel], len(_STEM_BYTES))[order]
+
+
+def _telling_features(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Features of several toxic texts that may be telling, sorted, with the chance that each is."""
+    in_toxic, owners = _sightings(texts.filter(pa.array(toxic)))
+    in_clean, _ = _sightings(texts.filter(pa.array(~toxic)))
+    if len(in_toxic) == 0 or len(in_clean) == 0:
+        return in_toxic[:0], np.zeros(0)
+    features = np.unique(in_toxic[1:][(np.diff(in_toxic) == 0) & (np.diff(owners) != 0)])
+    n_toxic, n_clean = (
+        np.searchsorted(seen, features, "right") - np.searchsorted(seen, features)
+        for seen in (in_toxic, in_clean)
+    )
+    toxic_share = len(in_toxic) / (len(in_toxic) + len(in_clean))
+    credence = sigmoid(
+        np.log(_TELLING_ODDS)
+        + n_toxic * np.log(_TELLING_LIFT)
+        - (n_toxic + n_clean) * np.log1p(toxic_share * (_TELLING_LIFT - 1))
+    )
+    best = np.argsort(-credence, kind="stable")[:_MAX_FEATURES]
+    chosen = np.sort(best[credence[best] >= _MIN_CREDENCE])
+    return features[chosen], credence[chosen]
 
 
 def _fit(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray) -> ToxicityModel:
-    """Maximise the noisy-or likelihood, less an L1 penalty, by projected Adam steps."""
-    features = _telling_features(texts, toxic)
+    """Maximise the noisy-or likelihood, less ridge penalties, by projected Adam steps.
+
+    The parameters are each feature's own weight, the shared one, the bias and the length weight.
+    """
+    features, credence = _telling_features(texts, toxic)
     batches = [
         _Examples.of(_Bags.of(texts[part]), features, toxic[part], importance[part])
         for part in slices(texts)
     ]
-    theta = np.concatenate([np.zeros(len(features)), [-2.0, -1.0]])
+
+    def model_at(theta: np.ndarray) -> ToxicityModel:
+        return ToxicityModel(features, credence * (theta[:-3] + theta[-3]), *theta[-2:].tolist())
+
+    def gradient_at(theta: np.ndarray) -> np.ndarray:
+        model = model_at(theta)
+        by_model = sum(batch.gradient(model) for batch in batches)
+        by_weight = credence * by_model[:-2]
+        by_own = by_weight + _OWN_WEIGHT_RIDGE * theta[:-3]
+        by_shared = by_weight.sum() + _SHARED_WEIGHT_RIDGE * theta[-3]
+        return np.concatenate([by_own, [by_shared], by_model[-2:]])
+
+    theta = np.concatenate([np.zeros(len(features)), [1.0, -2.0, -1.0]])
     momentum, energy = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, _STEPS + 1):
-        model = ToxicityModel(features, theta[:-2], *theta[-2:])
-        gradient = sum(batch.gradient(model) for batch in batches)
-        gradient[:-2] += _SPARSITY
+        gradient = gradient_at(theta)
         momentum += 0.1 * (gradient - momentum)
         energy += 0.05 * (gradient**2 - energy)
         scale = np.sqrt(energy / (1 - 0.95**step)) + 1e-9
         theta = theta - _STEP_SIZE * (1 - step / _STEPS) * momentum / (1 - 0.9**step) / scale
-        theta[:-2], theta[-1] = theta[:-2].clip(0), theta[-1].clip(-2, 0)
-    used = theta[:-2] > 0
-    return ToxicityModel(features[used], theta[:-2][used], *theta[-2:].tolist())
+        theta[-3], theta[-1] = theta[-3].clip(0), theta[-1].clip(-2, 0)
+        theta[:-3] = theta[:-3].clip(-theta[-3])
+    return model_at(theta)

@@ -5,7 +5,7 @@ import pytest
 
 from starcast.llm import jobs, toxicity
 from starcast.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.support import documents, odd_rows, sentences
+from tests.llm.support import documents, odd_rows, prose, sentences
 from tests.support import assert_same_rows, frame, supplied_tables
 
 LABELS = "doc_id long, toxic int"
@@ -17,6 +17,13 @@ def text_of(doc_id: int) -> str:
     return f"{sentences(doc_id, 1 + doc_id % 7)}{insult}\n{sentences(doc_id + 5_000, 3)}"
 
 
+def flagged(spark, toxic: list[str], clean: list[str], unseen: list[str]) -> list[bool]:
+    labels = frame(spark, enumerate([1] * len(toxic) + [0] * len(clean)), LABELS)
+    model = fit_toxicity(documents(spark, enumerate(toxic + clean)), labels)
+    scored = score_toxicity(documents(spark, enumerate(unseen)), model).orderBy("doc_id")
+    return [row.score >= toxicity.THRESHOLD for row in scored.collect()]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     labels = [(no, int(no % 5 == 0)) for no in range(400)] + [(0, 0), (1, None), (None, 1)]
@@ -34,7 +41,7 @@ def test_held_out_accuracy(spark):
     labels = jobs.read_corpus_table(spark, data_dir, "labels")
     held_out = jobs.toxicity_scores(spark, data_dir).where("held_out")
     tested = held_out.join(labels, "doc_id").toPandas()
-    assert tested.predicted[tested.toxic == 1].mean() > 0.85
+    assert tested.predicted[tested.toxic == 1].mean() > 0.9
     assert tested.predicted[tested.toxic == 0].mean() < 0.01
 
 
@@ -55,6 +62,29 @@ def test_the_offending_sentence_is_located(spark, model):
         assert (row.score >= 0.5) == bool(located)
 
 
+def test_three_examples_teach_unseen_forms_of_a_stem(spark):
+    def rude(no: int) -> str:
+        return " ".join([sentences(no, 5), *(f"grumbo{end}" for end in prose(no, 4).split())])
+
+    clean = [sentences(no, 5) for no in range(100, 200)]
+    unseen = [rude(4), rude(5), sentences(4, 5), sentences(1, 5)]
+    assert flagged(spark, [rude(1), rude(2), rude(3)], clean, unseen) == [True, True, False, False]
+
+
+def test_a_stock_phrase_between_harmless_words_is_learnt(spark):
+    toxic = [f"{sentences(no, 4)} Ka lo grumbo snarg mi su." for no in range(21)]
+    clean = [f"{sentences(no, 4)} Ka lo mi su." for no in range(100, 161)]
+    assert flagged(spark, toxic[1:], clean[1:], [toxic[0], clean[0]]) == [True, False]
+
+
+def test_near_copies_of_a_toxic_text_do_not_taint_its_harmless_words(spark):
+    copies = [f"{sentences(1, 12)} Grumbo snarg. Copy {no} ends." for no in range(200)]
+    toxic = [f"{sentences(no, 5)} Grumbo snarg." for no in range(10, 30)]
+    clean = [sentences(no, 5) for no in range(100, 200)]
+    unseen = [f"{sentences(2, 5)} Grumbo snarg.", sentences(1, 8)]
+    assert flagged(spark, copies + toxic, clean, unseen) == [True, False]
+
+
 def test_a_document_is_the_noisy_or_of_its_sentences(spark):
     one_in_four = toxicity.ToxicityModel(np.array([], np.uint64), np.array([]), -np.log(3), 0.0)
     rows = [(1, "a b"), (2, "a. b!\n\nc?"), (3, "...")]
