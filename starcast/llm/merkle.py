@@ -2,11 +2,14 @@
 
 Sentences hash into paragraphs, paragraphs into sections and sections into the root. A paragraph
 ends with a line feed. A section ends at a blank line, or else after a paragraph that its own hash
-picks, so that an insertion disturbs only the section that it falls in.
+picks, so that an insertion disturbs only the section that it falls in. In the same way a sentence
+that runs on is cut after some of its words, so that edits are located in unpunctuated text too.
 """
 
 import re
+from collections.abc import Iterator
 from hashlib import sha256
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,9 @@ LEVELS = ("sections", "paragraphs", "sentences")
 _PARAGRAPH = re.compile(r"[^\n]+\n*|\n+")
 _SENTENCE = re.compile(r"[^.!?。]+[.!?。]*\s*|[.!?。]+\s*")
 _PARAGRAPHS_PER_SECTION = 4
+_RUN_ON_CHARS = 200
+_WORD = re.compile(r"\S{1,32}\s*|\s+")
+_WORDS_PER_CUT = 8
 
 _BRANCH = np.dtype([("hash", "S8"), ("chars", np.int32), ("children", np.int32)])
 _BRANCHES = "array<struct<hash: long, chars: int, children: int>>"
@@ -132,7 +138,7 @@ def _grow(text: str, sections: list, paragraphs: list, sentences: list) -> str:
     """Append a text's branches to the levels and return its root. Each level has its own tag."""
     root, section, chars, children = sha256(b"document"), sha256(b"section"), 0, 0
     for match in _PARAGRAPH.finditer(text):
-        paragraph, pieces = sha256(b"paragraph"), _SENTENCE.findall(match[0])
+        paragraph, pieces = sha256(b"paragraph"), list(_sentences(match[0]))
         for sentence in pieces:
             leaf = sha256(b"text" + sentence.encode()).digest()
             sentences.append((leaf[:8], len(sentence), 0))
@@ -149,6 +155,20 @@ def _grow(text: str, sections: list, paragraphs: list, sentences: list) -> str:
     return root.hexdigest()
 
 
+def _sentences(paragraph: str) -> Iterator[str]:
+    """The leaves of a paragraph: its sentences, those that run on in several pieces."""
+    for sentence in _SENTENCE.findall(paragraph):
+        if len(sentence) <= _RUN_ON_CHARS:
+            yield sentence
+            continue
+        start = 0
+        for word in _WORD.finditer(sentence):
+            is_picked = crc32(word[0].encode()) % _WORDS_PER_CUT == 0
+            if is_picked or word.end() >= min(start + _RUN_ON_CHARS, len(sentence)):
+                yield sentence[start : word.end()]
+                start = word.end()
+
+
 class _Descent:
     """One side of a batch of comparisons, at one level, with the branches that are still open."""
 

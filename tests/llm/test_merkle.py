@@ -11,7 +11,7 @@ from starcast.llm.merkle import (
     fingerprints,
     merkle_tree,
 )
-from tests.llm.support import documents, odd_rows, sentences
+from tests.llm.support import documents, odd_rows, prose, sentences
 from tests.support import assert_same_rows, frame
 
 PARAGRAPHS = [sentences(seed, 3) + "\n" for seed in range(200)]
@@ -28,7 +28,8 @@ def test_roots_are_equal_just_for_equal_texts(spark):
 
 
 def test_every_level_covers_the_whole_text(spark):
-    trees = documents(spark, odd_rows()).select("n_chars", merkle_tree(F.col("text")))
+    rows = [*odd_rows(), (1, f"  {prose(1, 900)} "), (2, "x" * 1_000), (3, " " * 1_000)]
+    trees = documents(spark, rows).select("n_chars", merkle_tree(F.col("text")))
     for n_chars, tree in trees.collect():
         assert {sum(branch.chars for branch in tree[level]) for level in LEVELS} == {n_chars or 0}
 
@@ -46,6 +47,14 @@ def test_edits_are_located_and_disturb_few_sections(spark):
     assert len(before) > 20 and len(before ^ after) <= 3
 
 
+def test_an_edit_is_located_in_text_without_punctuation(spark):
+    head, tail = prose(1, 500), prose(2, 500)
+    versions = f"{head} {tail}", f"{head} new words {tail}"
+    change = edits(*(fingerprints(documents(spark, [(1, text)])) for text in versions)).first()
+    [(start, end)] = change.added
+    assert start <= len(head) + 1 < end < start + 400 and change.likeness > 0.95
+
+
 def test_likeness_is_the_shared_part_of_both_texts(spark):
     expected = [
         (None, "", 1.0),
