@@ -88,24 +88,32 @@ def salted_join(
     keys = _as_list(keys)
     if not hot:
         return rows.join(table, keys, how)
-    salts = _salt_count(keys, hot)
-    salt = F.when(salts > 1, F.pmod(_row_hash(rows), salts)).otherwise(0)
-    salted = rows.withColumn("_salt", salt)
+    salted, copies = _deal_and_copy(rows, table, _salt_count(keys, hot), "_salt")
     if expands:
         salted = salted.repartition(task_count(rows), *keys, "_salt").hint("merge")
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def expanding_join(rows: DataFrame, table: DataFrame, keys: Keys) -> DataFrame:
-    """Inner-join stored tables that can both have many rows of a key, salted by the output."""
+    """Inner-join stored tables that can both have many rows of a key, salted by the output.
+
+    A hot key is joined as a grid. Its rows in ``table`` are cut into parts that suit a task, and
+    its ``rows`` into as many as it then takes to share out the output.
+    """
     keys = _as_list(keys)
     if is_small(table):
         return rows.repartition(task_count(rows), _row_hash(rows)).join(F.broadcast(table), keys)
     matches = table.groupBy(*keys).agg(F.count("*").alias("matches"))
-    sizes = rows.groupBy(*keys).count().join(matches, keys)
-    hot = heavy_keys(sizes, keys, F.expr("double(count) * matches"))
-    return salted_join(rows, table, keys, hot, "inner", expands=True)
+    sizes = matches.join(rows.groupBy(*keys).count(), keys, "left")
+    hot = heavy_keys(sizes, keys, F.expr("double(coalesce(count, 1)) * matches"))
+    if not (parts := hot and heavy_keys(matches, keys, F.col("matches"))):
+        return salted_join(rows, table, keys, hot, "inner", expands=True)
+    salts = {key: math.ceil(cells / parts.get(key, 1)) for key, cells in hot.items()}
+    rows, table = _deal_and_copy(rows, table, _salt_count(keys, salts), "_salt")
+    table, rows = _deal_and_copy(table, rows, _salt_count(keys, parts), "_part")
+    cell = [*keys, "_salt", "_part"]
+    dealt = rows.repartition(task_count(table), *cell).hint("merge")
+    return dealt.join(table, cell).drop("_salt", "_part")
 
 
 def lookup(
@@ -133,6 +141,15 @@ def lookup(
     return joined
 
 
+def _deal_and_copy(
+    dealt: DataFrame, copied: DataFrame, salts: Column, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add the column ``name``: one of its key's salts to each row dealt, and all to each copied."""
+    salt = F.when(salts > 1, F.pmod(_row_hash(dealt), salts)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return dealt.withColumn(name, salt), copied.withColumn(name, every_salt)
+
+
 def _row_hash(rows: DataFrame) -> Column:
     """The same for a row in every retry, so without its doubles, whose last bits can vary."""
     return F.hash(*[name for name, kind in rows.dtypes if kind != "double" and "map<" not in kind])

@@ -32,6 +32,17 @@ def test_salting_spreads_hot_and_null_keys(spark, lopsided, as_if_large):
     assert per_task.max() < 0.25 * per_task.sum()
 
 
+@pytest.mark.parametrize("copies", [1, 9])
+def test_an_expanding_join_splits_a_key_that_is_hot_in_its_table(
+    spark, lopsided, as_if_large, copies
+):
+    rows = spark.range(60 * copies).selectExpr("id % 60 AS key", "id AS found")
+    joined = skew.expanding_join(rows, lopsided, "key")
+    assert_same_rows(joined, rows.join(lopsided, "key"))
+    per_task = joined.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts()
+    assert per_task.max() < 0.3 * per_task.sum()
+
+
 def test_rounding_noise_does_not_move_a_row_to_another_task(spark, lopsided, as_if_large):
     def tasks(noise):
         rows = lopsided.withColumn("score", F.col("id") / 3 + noise)
