@@ -4,6 +4,8 @@ Blocks of text that play the same part in a page share their path of tags from t
 hold much text and punctuation, in all and per block, while menus and captions hold little. These
 four ratios are smoothed over the tree of paths, so that a heading or a list borrows from the
 paragraphs beside it, and fused into one score. Paths that come near the page's best are content.
+The elements around the headline get paths of their own, which tells the story from its siblings
+even where all are plain ``div`` or ``td`` elements.
 
 Markup that declares a purpose is believed: a path through a menu, an advert or a comment section
 counts for nothing, and where a page marks its article, paths outside it count for little. A class
@@ -14,48 +16,31 @@ Reader comments that no name declares are known by their shape: repeated, signed
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 from math import prod, sqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.llm.html_blocks import Block, Element, Page
+
 THRESHOLD = 0.2
 
 # Kinds of HTML element.
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_INLINE = set(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small "
-    "span strike strong sub sup time tt u var".split()
-)
-_UNSEEN = set("audio canvas iframe noscript object script style svg template title video".split())
 _FURNITURE = set("aside button dialog footer label menu nav select textarea".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | {"p"}
 _POSTS = set("article div li section".split())
 _FLOW = _PROSE | set("blockquote dd dl dt figcaption figure li ol pre table tbody tr ul".split())
-# The open elements that a start tag ends. Besides, any block ends a paragraph.
-_ENDS = {
-    "li": {"li"},
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
 
 # Words in a class, id or role that name a part of the page other than its article.
 _FURNITURE_NAME = re.compile(
     r"(?<![a-z])(?<!has-)(?<!no-)(?<!with-)(ad|advert|advertisement|advertising|banner|breadcrumb"
-    r"|comment|complementary|consent|contentinfo|cookie|footer|masthead|menu|modal|nav|navbar"
-    r"|navigation|newsletter|notice|pagination|popup|promo|related|replies|reply|share|sidebar"
-    r"|social|sponsor|sponsored|subscribe|toolbar|widget)s?(?![a-z])"
+    r"|comment|complementary|consent|contentinfo|cookie|dialog|footer|masthead|menu|modal|nav"
+    r"|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|reply|share"
+    r"|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)s?(?![a-z])"
 )
 _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_UNFINISHED_MARKUP = re.compile("<[a-zA-Z/!?]")
-_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _PUNCTUATION = re.compile("[.,;:!?。，、！？]")
 
 # The share of a ratio that smoothing carries across the edge of a layout container.
@@ -64,6 +49,7 @@ _WEIGHT_OUTSIDE_ARTICLE = 0.05
 # More characters than a site's slogan has, and the most that a name and a date take.
 _STORY_CHARS = 200
 _BYLINE_CHARS = 48
+_MENU_LINKS = 3
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -94,13 +80,14 @@ class _Path:
     in_form: bool = False
     is_main: bool = False
     has_furniture_name: bool = False
+    is_headline: bool = False
     elements: int = 0
     blocks: int = 0
     chars: int = 0
     link_chars: int = 0
     punctuation: int = 0
 
-    def below(self, tag: str, names: str, unseen: bool) -> "_Path":
+    def below(self, tag: str, names: str, unseen: bool, is_titled: bool) -> "_Path":
         is_main = tag == "main" or "articlebody" in names
         is_article = is_main or tag == "article"
         names = "" if is_main or tag in ("html", "body") else names
@@ -110,7 +97,8 @@ class _Path:
         in_form = tag == "form" or (self.in_form and not is_article)
         is_furniture = bool(declared) or (self.is_furniture and not is_main)
         in_article, is_named = self.in_article or is_article, bool(_FURNITURE_NAME.search(names))
-        return _Path(tag, self, in_article, is_furniture, in_form, is_main, is_named)
+        is_headline = is_titled and tag in _HEADINGS
+        return _Path(tag, self, in_article, is_furniture, in_form, is_main, is_named, is_headline)
 
     @property
     def may_be_content(self) -> bool:
@@ -136,82 +124,67 @@ class _Path:
         return [self.chars, self.chars / self.blocks, marks, marks / self.blocks]
 
 
-class _Blocks(HTMLParser):
-    """Reads a page into blocks of text, each with its tag path. Inline tags add no step to it."""
-
-    def __init__(self, source: str):
-        super().__init__()
-        self.blocks: list[tuple[_Path, str]] = []
-        self.paths = {(): _Path()}
-        self._path = self.paths[()]
-        self._open: Counter[str] = Counter()
-        self._pieces: list[str] = []
-        self._in_link = False
-        self.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source))
-        if not _UNFINISHED_MARKUP.match(self.rawdata):
-            self.close()
-        self._end_block()
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _VOID:
-            self._pieces.append(" " if tag in ("br", "hr") else "")
-            return
-        values = {name: (value or "").lower() for name, value in attrs}
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-        unseen = tag in _UNSEEN or is_hidden
-        if tag in _INLINE and not (unseen or self._open[tag] or _FURNITURE_NAME.search(names)):
-            self._in_link |= tag == "a" and "href" in values
-            return
-        self._end_block()
-        if tag not in _INLINE and tag not in _UNSEEN:
-            while self._path.tag == "p" or self._path.tag in _ENDS.get(tag, ()):
-                self._leave()
-        step = (self._path, tag, re.sub(r"\d+", "", names), bool(unseen))
-        if step not in self.paths:
-            self.paths[step] = _Path.below(*step)
-        self._path = self.paths[step]
-        self._path.elements += 1
-        self._open[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        self._in_link &= tag in _INLINE and tag != "a"
-        if self._open[tag]:
-            self._end_block()
-            while self._leave() != tag:
-                pass
-        elif tag not in _INLINE and tag not in _VOID:
-            self._end_block()
-
-    def handle_data(self, data: str) -> None:
-        self._pieces.append(data)
-        if self._in_link:
-            self._path.link_chars += len(data.strip())
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read ``<![...>`` as a comment, where the base class may raise an error."""
-        return self.parse_bogus_comment(i, report)
-
-    def _leave(self) -> str:
-        tag, self._path = self._path.tag, self._path.parent
-        self._open[tag] -= 1
-        return tag
-
-    def _end_block(self) -> None:
-        text = " ".join("".join(self._pieces).split())
-        self._pieces.clear()
-        if text:
-            self.blocks.append((self._path, text))
-            self._path.blocks += 1
-            self._path.chars += len(text)
-            self._path.punctuation += len(_PUNCTUATION.findall(text))
-
-
 def _main_text(source: str, threshold: float) -> str:
-    page = _Blocks(source)
-    scores = _scores(list(page.paths.values()))
+    page = Page(source, _FURNITURE_NAME)
+    path_of = _tag_paths(page)
+    scores = _scores(list(dict.fromkeys(path_of.values())))
     bar = threshold * max(scores.values(), default=0)
-    return " ".join(text for path, text in page.blocks if path in scores and scores[path] >= bar)
+    placed = [(path_of[block.element], block.text) for block in page.blocks]
+    content = {path for path, score in scores.items() if score >= bar}
+    content |= _headline_before(content, [path for path, _ in placed]) & scores.keys()
+    return " ".join(text for path, text in placed if path in content)
+
+
+def _tag_paths(page: Page) -> dict[Element, _Path]:
+    """Each element's path, with the totals of all blocks that share it."""
+    titled = _around_headlines(page.elements)
+    menus = {block.element for block in page.blocks if _is_menu(block)}
+    root, *others = page.elements
+    path_of, steps = {root: _Path()}, {}
+    for element in others:
+        tag = "nav" if element in menus else element.tag
+        step = (path_of[element.parent], tag, element.names, element.is_unseen, element in titled)
+        if step not in steps:
+            steps[step] = _Path.below(*step)
+        path_of[element] = steps[step]
+        steps[step].elements += 1
+    for block in page.blocks:
+        path = path_of[block.element]
+        path.blocks += 1
+        path.chars += len(block.text)
+        path.link_chars += block.link_chars
+        path.punctuation += len(_PUNCTUATION.findall(block.text))
+    return path_of
+
+
+def _around_headlines(elements: list[Element]) -> set[Element]:
+    """Each ``h1``, or for want of one the first ``h2``, and all elements that hold it."""
+    first_rank, second_rank = ([e for e in elements if e.tag == tag] for tag in ("h1", "h2"))
+    around = set(first_rank or second_rank[:1])
+    for element in reversed(elements[1:]):
+        if element in around:
+            around.add(element.parent)
+    return around
+
+
+def _is_menu(block: Block) -> bool:
+    """Whether a paragraph is a row of links with no words between them."""
+    if block.element.tag != "p" or block.links < _MENU_LINKS:
+        return False
+    return sum(map(str.isalpha, block.text)) <= block.link_chars
+
+
+def _headline_before(content: set[_Path], in_page_order: list[_Path]) -> set[_Path]:
+    """The headline that leads into the content, if any. One above a menu is the site's name."""
+    leading = set()
+    for path in in_page_order:
+        if path in content:
+            return set() if path.is_headline else leading
+        if path.is_headline:
+            leading = {path}
+        elif path.link_chars and not path.may_be_content:
+            leading = set()
+    return set()
 
 
 def _under(paths: list[_Path], roots: set[_Path]) -> set[_Path]:
@@ -244,7 +217,7 @@ def _reader_posts(paths: list[_Path], candidates: list[_Path]) -> set[_Path]:
     prose = Counter({path: path.prose_chars for path in candidates})
     for path in reversed(paths[1:]):
         prose[path.parent] += prose[path]
-    titled = {path.parent for path in candidates if path.tag == "h1"}
+    titled = {path.parent for path in candidates if path.is_headline}
     stories = {path for path in titled if prose[path] > (0 if path.in_article else _STORY_CHARS)}
     if not stories:
         return set()

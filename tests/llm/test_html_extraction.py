@@ -15,6 +15,7 @@ PAGES = "page_id long, url string, html string"
 ONE, TWO, THREE, ASIDE = (sentences(seed, 4) for seed in range(4))
 MENU = "<ul>" + "<li><a href='/x'>Home page, and more.</a>" * 30 + "</ul>"
 STORY, STORY_TEXT = f"<h1>Title</h1><p>{ONE}<p>{TWO}", f"Title {ONE} {TWO}"
+NOTE = sentences(9, 1)
 COMMENTS = f"<div class='k'><b>Kim</b>, 3 May<p>{ASIDE * 2}</p></div>" * 5
 
 CASES = {
@@ -63,6 +64,38 @@ CASES = {
         f"<main><div>{STORY}</div>" + f"<section><h2>Part</h2><p>{THREE}</section>" * 2,
         f"{STORY_TEXT} Part {THREE} Part {THREE}",
     ),
+    "containers that all look alike": (
+        f"<div>{MENU}</div><div><p>{NOTE}</div><div>{STORY}</div><div><p>{NOTE}</div>",
+        STORY_TEXT,
+    ),
+    "a table as layout": (
+        f"<table><tr><td>{MENU}<td>{STORY}<td><p>{NOTE}<tr><td>Copyright 2020</table>",
+        STORY_TEXT,
+    ),
+    "comments in a container like the story's": (
+        f"<div class=c1>{STORY}</div><div class=c2>{COMMENTS}</div>",
+        STORY_TEXT,
+    ),
+    "comments below a headline of second rank": (
+        f"<div>{STORY.replace('h1>', 'h2>')}</div><div>{COMMENTS}</div>",
+        STORY_TEXT,
+    ),
+    "a headline apart from the paragraphs": (
+        f"<div><h1>Title</h1><div class=t><p>{ONE}</div><div class=t><p>{TWO}</div></div>",
+        STORY_TEXT,
+    ),
+    "the name of the site above a menu": (
+        f"<div><h1>Site</h1></div><div>{MENU}</div><div><p>{ONE}<p>{TWO}</div>",
+        f"{ONE} {TWO}",
+    ),
+    "a paragraph that is a menu": (
+        f"<div><p>{'<a href=x>Home</a> | ' * 3}{STORY}<p>{'<a href=x>See</a> also ' * 3}</div>",
+        f"{STORY_TEXT} See also See also See also",
+    ),
+    "names in camel case": (
+        f"<article>{STORY}<div class=adSlot>{ASIDE}</div><div id=userComments><p>{ASIDE}</div>",
+        STORY_TEXT,
+    ),
     "references, inline tags and breaks": (
         "<p>Fish &amp;\n\t chips&#33; <b>un<i>clos</b>ed &lt;b&gt;<br>next <a href=x>link</a>",
         "Fish & chips! unclosed <b> next link",
