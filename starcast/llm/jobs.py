@@ -13,6 +13,7 @@ from starcast.llm.frames import whole_text
 from starcast.llm.html_extraction import extract_main_text
 from starcast.llm.learning import is_held_out
 from starcast.llm.line_dedup import deduplicate_lines
+from starcast.llm.merkle import exact_copies, fingerprints
 from starcast.llm.near_dedup import near_duplicates
 from starcast.llm.packing import pack
 from starcast.llm.passage_dedup import deduplicate_passages
@@ -85,6 +86,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def identical_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its fingerprint, and the first id and the number of those sharing it."""
+    return exact_copies(fingerprints(read_corpus_table(spark, data_dir)))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its group of near copies, and say whether it is the one to keep."""
     return near_duplicates(read_corpus_table(spark, data_dir)).drop("text_hash")
