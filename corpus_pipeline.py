@@ -5,6 +5,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 stages but the last return the columns that they were given, whatever those are called, and an empty
 table stays empty. A null text counts as an empty one, which no stage rejects. Rows with null or
 repeated ids are each judged by their own text.
+
+The stages that pass texts to Python lower the session's Arrow batch size, unless it has been set.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm import toxicity
 from starcast.llm.decontamination import find_contamination
-from starcast.llm.frames import without
+from starcast.llm.frames import use_small_batches, without
 from starcast.llm.jobs import read_corpus_table, training_labels
 from starcast.llm.line_dedup import deduplicate_lines
 from starcast.llm.near_dedup import drop_near_duplicates
@@ -23,6 +25,7 @@ from starcast.storage import stage
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds toxic."""
+    use_small_batches(spark)
     labelled = read_corpus_table(spark, sf_dir), training_labels(spark, sf_dir)
     assessment = toxicity.fit_toxicity(*labelled).assess(F.col("text"))
     return docs.where(assessment["score"] < toxicity.THRESHOLD)
@@ -38,6 +41,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, the one with the smallest id."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -49,6 +53,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each document, with its token ``ids`` and its place in a training sequence."""
+    use_small_batches(spark)
     return pack(token_pieces(docs))
 
 

@@ -13,7 +13,9 @@ from starcast.storage import scratch_path, scratch_scope
 DOCUMENT = ["doc_id", "text_hash"]
 # The most rows of a few numbers each that are ever broadcast.
 BROADCAST_ROWS = 1_000_000
+SMALL_BATCH_BYTES = 4 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -52,6 +54,16 @@ def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     return documents.join(broadcast_if_few(names), is_named, "left_anti")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, send rows to Python a few megabytes at a time, unless the session sets a size.
+
+    Python workers are reused and keep the memory of their largest batch. Over a chain of stages
+    that comes on top of a heap that has grown to its limit. No row is ever cut.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SMALL_BATCH_BYTES)
+
+
 def stage_result(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``build`` returns, and clear the tables and shuffles that it made on the way."""
     path = scratch_path(spark, name)

@@ -1,10 +1,12 @@
 """The corpus pipeline on planted cases. The rude words are made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from starcast.llm.frames import SMALL_BATCH_BYTES, use_small_batches
 from starcast.llm.tokens import default_tokenizer
 from tests.llm.support import documents, odd_rows, sentences
 from tests.support import assert_same_rows, frame
@@ -61,6 +63,20 @@ def test_an_empty_table_stays_empty(spark, tables, name, apply):
     assert apply(spark, documents(spark, []), tables).isEmpty()
 
 
+@pytest.mark.parametrize("own_size", [None, 2**20])
+def test_batches_are_small_unless_the_session_sets_their_size(spark, own_size):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    session = spark.newSession()
+    if own_size:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_size)
+    use_small_batches(session)
+    texts = session.range(0, 2_000, numPartitions=1).selectExpr("rpad(string(id), 10000, 'x')")
+    largest = texts.mapInArrow(sizes, "size long").groupBy().max().first()[0]
+    assert largest == pytest.approx(own_size or SMALL_BATCH_BYTES, rel=0.1)
+
+
 def test_the_packed_ids_decode_to_what_all_stages_kept(spark, tables):
     pieces = corpus_pipeline.run(spark, tables).where("doc_id != 9006").orderBy("piece").collect()
     ids = {}
