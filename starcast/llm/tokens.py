@@ -18,7 +18,7 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_WORDS_PER_CALL = 20_000
+_WORDS_PER_CALL = 1_000
 
 
 def default_tokenizer() -> str:
@@ -48,6 +48,7 @@ def token_pieces(
             for part, ids, offsets in _encode(tokenizer, batch["text"]):
                 closed = np.insert(ids, offsets[1:], end_id)
                 yield _pieces(batch["doc_id"][part], closed, np.diff(offsets) + 1, capacity)
+            pa.default_memory_pool().release_unused()
 
     return identified(documents).select("doc_id", "text").mapInArrow(cut, _PIECES)
 
