@@ -40,7 +40,7 @@ def test_known_shapes_equal_plain_pattern_matching(spark, tmp_path):
     expected = []
     for doc_id, text in rows:
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, least) in enumerate(PLAIN_SHAPES)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
@@ -81,7 +81,13 @@ def test_public_and_ordinary_strings_are_left_alone(spark):
 def test_an_allow_list_suppresses_entropy_but_no_known_shape(spark):
     texts = [f"test_{random_key(4)}", f"live_{random_key(4)}", f"token=test_{random_key(4)}"]
     found = spans_of(spark, texts, allow_list=[r"\btest_"])
-    assert found == [[], [("entropy_base64", 0, 45)], [("assign", 6, 51)]]
+    assert found == [[], [("entropy_base64", 0, 45)], [("assign", 0, 51)]]
+
+
+def test_an_assignment_spans_its_name_and_value_but_only_the_value_must_be_long(spark):
+    texts = ['é Password": "hunter2"', "password=short", f"token={'0a' * 12}"]
+    expected = [[("assign", 2, 21)], [], [("assign", 0, 30), ("hex", 6, 30)]]
+    assert spans_of(spark, texts) == expected
 
 
 def test_an_empty_table_stays_empty(spark):
