@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast.llm import frames
-from starcast.llm.frames import ascii_lower, broadcast_if_few, identified, stage_result, whole_text
+from starcast.llm.frames import ascii_lower, broadcast_if_few, identified, whole_text
 from starcast.operators.skew import lookup
-from starcast.storage import scratch_path, stage
+from starcast.storage import scratch_path, stage, stage_result
 
 WINDOW_WORDS = 10
 

@@ -24,12 +24,11 @@ from starcast.llm.frames import (
     DOCUMENT,
     ascii_lower,
     identified,
-    stage_result,
     text_hash,
     whole_text,
 )
 from starcast.operators.skew import lookup
-from starcast.storage import publish, read_text, stage, write_text
+from starcast.storage import publish, read_text, stage, stage_result, write_text
 
 # Two differently seeded 64-bit hashes stand for a key. The filters see only the first.
 KEY = ["key", "key_check"]

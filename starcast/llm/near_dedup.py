@@ -42,7 +42,6 @@ from starcast.llm.frames import (
     DOCUMENT,
     broadcast_if_few,
     identified,
-    stage_result,
     text_hash,
     without,
 )
@@ -55,7 +54,7 @@ from starcast.operators.skew import (
     lookup,
     salted_join,
 )
-from starcast.storage import stage
+from starcast.storage import stage, stage_result
 
 # A pair is ruled out if its estimate is e^14 times likelier than the threshold. By Chernoff's bound
 # that befalls a true link less than once in a million.

@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import Words, mix, ragged, run_hashes, slices, to_binaries, to_matrix
-from starcast.llm.frames import DOCUMENT, identified, stage_result
+from starcast.llm.frames import DOCUMENT, identified
 from starcast.operators.skew import lookup
-from starcast.storage import stage
+from starcast.storage import stage, stage_result
 
 MIN_WORDS = 50
 # Suffixes that begin alike are split among tasks beyond this many.

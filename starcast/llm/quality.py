@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import Words, bytes_of, slices, to_binaries
-from starcast.llm.frames import DOCUMENT, stage_result, text_hash, whole_text
+from starcast.llm.frames import DOCUMENT, text_hash, whole_text
 from starcast.llm.learning import Logistic, draw, known_labels
-from starcast.storage import stage
+from starcast.storage import stage, stage_result
 
 VIEWS = ("content", "metadata")
 

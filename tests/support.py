@@ -2,6 +2,7 @@
 
 import math
 import os
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -123,6 +124,23 @@ def recorded_plans() -> Iterator[list[str]]:
         _recording.reset(token)
 
 
+@contextmanager
+def leaving_no_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Fail if shuffle output that is written inside the block outlasts it by more than a moment."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files() -> set[str]:
+        found = (names for folder in disks.localDirsString() for *_, names in os.walk(folder))
+        return {name for names in found for name in names if name.startswith("shuffle_")}
+
+    earlier = files()
+    yield
+    deadline = time.monotonic() + 10
+    while files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not files() - earlier
+
+
 def _record_plans_of_writes() -> None:
     start_writing = DataFrameWriter.__init__
 

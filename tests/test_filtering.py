@@ -16,6 +16,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     frame,
+    leaving_no_shuffle_files,
     numbered,
     rmse_against_baseline,
     write_table,
@@ -174,3 +175,10 @@ def test_every_neighbour_counts_for_many_long_and_extreme_histories(spark, tmp_p
     found = filtering.approx_item_cf_predictions(spark, str(tmp_path)).select("seq", "prediction")
     exact = f"SELECT seq, prediction FROM ({filtering_sql.ITEM_CF_PREDICTIONS})"
     assert_matches_sql(found, str(tmp_path), exact)
+
+
+def test_user_based_filtering_frees_the_shuffles_behind_its_scores(spark, worked, as_if_large):
+    pairs = frame(spark, [("u4", "A"), ("u2", "C")], PAIRS)
+    with leaving_no_shuffle_files(spark):
+        predicted = user_cf.predict(worked, pairs)
+    assert_same_rows(predicted.drop("prediction"), [("u4", "A", 1), ("u2", "C", 1)])
