@@ -1,4 +1,4 @@
-"""Gradient-boosted regression trees over the pair features, fitted and applied by MLlib."""
+"""Gradient-boosted regression trees over the pair features, as MLlib models."""
 
 import json
 import math
@@ -8,17 +8,23 @@ from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starcast.operators.binned_trees import cut_points, fit_binned
 from starcast.operators.features import FEATURES
 from starcast.operators.ratings import PAIR
+from starcast.operators.skew import is_small
 from starcast.session import side_by_side
-from starcast.storage import checkpointed, publish, read_text, write_text
+from starcast.storage import checkpointed, publish, read_text, scratch_scope, stage, write_text
 
 # MLlib's trees take no nulls. A stand-in below every real value lets one split set them apart.
 MISSING = -1e9
 FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 3_000, 1_000_000
+# More rows than this are fitted in binned form, which takes longer to set up and far less memory.
+MOST_UNBINNED_ROWS = 1_000_000
+# MLlib takes its split candidates from about this many rows, or from the square of the bins.
+_SPLIT_SAMPLE_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -55,7 +61,11 @@ class BoostingSettings:
 
 def feature_array(names: Sequence[str]) -> Column:
     """The named columns as an array of doubles, with ``MISSING`` for null."""
-    return F.expr(f"array({', '.join(f'coalesce(double({name}), {MISSING}D)' for name in names)})")
+    return F.expr(f"array({', '.join(map(_filled, names))})")
+
+
+def _filled(name: str) -> str:
+    return f"coalesce(double({name}), {MISSING}D)"
 
 
 def feature_vector(names: Sequence[str]) -> Column:
@@ -113,10 +123,25 @@ def fit(training: DataFrame, settings: BoostingSettings = BoostingSettings()) ->
 def fit_each(
     training: DataFrame, candidates: Mapping[str | int, BoostingSettings]
 ) -> dict[str | int, BoostedTrees]:
-    """Fit one model per candidate, side by side, from one checkpoint of the training rows."""
-    size = training.count()
-    if not size:
-        raise ValueError("there are no usable ratings to fit a model to")
+    """Fit one model per candidate, side by side, from one copy of the training rows."""
+    with scratch_scope(training.sparkSession):
+        training = reusable(training)
+        size = training.count()
+        if not size:
+            raise ValueError("there are no usable ratings to fit a model to")
+        fit_all = _fit_binned if size > MOST_UNBINNED_ROWS else _fit_vectors
+        return fit_all(training, size, candidates)
+
+
+def reusable(training: DataFrame) -> DataFrame:
+    """A table that is read several times: stored, unless it is small or is stored already."""
+    is_derived = training._jdf.queryExecution().analyzed().children().nonEmpty()
+    return stage(training, "training") if is_derived and not is_small(training) else training
+
+
+def _fit_vectors(
+    training: DataFrame, size: int, candidates: Mapping[str | int, BoostingSettings]
+) -> dict[str | int, BoostedTrees]:
     feature_sets = list(dict.fromkeys(settings.features for settings in candidates.values()))
     vectors = [feature_vector(names).alias(f"set_{no}") for no, names in enumerate(feature_sets)]
     rows = checkpointed(_laid_out(training, size).select("label", *vectors))
@@ -129,6 +154,42 @@ def fit_each(
     return dict(zip(candidates, side_by_side(rows.sparkSession, *fits)))
 
 
+def _fit_binned(
+    training: DataFrame, size: int, candidates: Mapping[str | int, BoostingSettings]
+) -> dict[str | int, BoostedTrees]:
+    """Candidates that agree in their bins and seed share one binned copy and all its passes."""
+    models = {}
+    for binning in dict.fromkeys((each.max_bins, each.seed) for each in candidates.values()):
+        alike = {key: one for key, one in candidates.items() if (one.max_bins, one.seed) == binning}
+        names = list(dict.fromkeys(name for each in alike.values() for name in each.features))
+        filled = [f"{_filled(name)} AS feature_{no}" for no, name in enumerate(names)]
+        max_bins, seed = binning
+        fraction = min(1.0, max(max_bins**2, _SPLIT_SAMPLE_ROWS) / size)
+        sample = _split_sample(training, size, fraction, seed).selectExpr(*filled).toArrow()
+        cuts = [cut_points(column.to_numpy(), fraction * size, max_bins) for column in sample]
+        wanted = [(one.estimator(), list(map(names.index, one.features))) for one in alike.values()]
+        rows = training.selectExpr(*filled, "double(label) AS label")
+        models.update(zip(alike, fit_binned(rows, cuts, wanted)))
+    return {key: BoostedTrees(models[key], settings, size) for key, settings in candidates.items()}
+
+
+def _split_sample(training: DataFrame, size: int, fraction: float, seed: int) -> DataFrame:
+    """The rows that MLlib would draw from ``_laid_out``, found by laying out ``seq`` alone."""
+    spark = training.sparkSession
+    by_seq = Window.partitionBy("seq")
+    places = training.select("seq").repartition(_partitions(size), "seq")
+    places = places.withColumn("_repeat", F.row_number().over(by_seq.orderBy("seq")))._jdf
+    own_seed = spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt()
+    drawn = places.javaRDD().sample(False, fraction, own_seed)
+    drawn = DataFrame(spark._jsparkSession.createDataFrame(drawn, places.schema()), spark)
+    drawn = F.broadcast(stage(drawn, "sample"))
+    return (
+        training.join(drawn, "seq", "left_semi")
+        .withColumn("_repeat", F.row_number().over(by_seq.orderBy(*PAIR)))
+        .join(drawn, ["seq", "_repeat"], "left_semi")
+    )
+
+
 def _laid_out(training: DataFrame, size: int) -> DataFrame:
     """The rows in even partitions and a fixed order.
 
@@ -136,5 +197,8 @@ def _laid_out(training: DataFrame, size: int) -> DataFrame:
     number of rows alone, so that any machine fits the same model. It also undoes any skew left by
     the joins that built the rows.
     """
-    tasks = max(math.isqrt(size // FEWEST_ROWS_PER_TASK), math.ceil(size / MOST_ROWS_PER_TASK))
-    return training.repartition(tasks, "seq").sortWithinPartitions("seq", *PAIR)
+    return training.repartition(_partitions(size), "seq").sortWithinPartitions("seq", *PAIR)
+
+
+def _partitions(size: int) -> int:
+    return max(math.isqrt(size // FEWEST_ROWS_PER_TASK), math.ceil(size / MOST_ROWS_PER_TASK))
