@@ -29,7 +29,7 @@ from starcast.operators.skew import (
     task_count,
 )
 from starcast.session import side_by_side
-from starcast.storage import lasting_scratch, stage
+from starcast.storage import lasting_scratch, stage, stage_in_buckets
 
 PAGE_SIZE = 1_000
 # With more users per request than this, looking co-ratings up is less work than reading them off.
@@ -106,8 +106,11 @@ class RatingMatrix:
 
     def for_many_batches(self) -> "RatingMatrix":
         """With the moments of all short histories stored, so that no batch expands them again."""
-        found = self.short_co_ratings().where("key_a <= key_b")
-        return replace(self, short_moments=stage(moments_by_pair(found), "moments"))
+        sums = self.short_pair_moments("key_a <= key_b")
+        if is_small(self.pages):
+            return replace(self, short_moments=stage(sums, "moments"))
+        stored = stage_in_buckets(sums, "moments", KEY_PAIR, expansion_tasks(self.pages))
+        return replace(self, short_moments=stored)
 
     @property
     def cells(self) -> DataFrame:

@@ -169,6 +169,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage_in_buckets(rows: DataFrame, name: str, keys: list[str], buckets: int) -> DataFrame:
+    """As ``stage``, but laid out so that no join on ``keys`` has to shuffle these rows again."""
+    spark = rows.sparkSession
+    table = f"starcast_{name}_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(table, format="parquet", path=scratch_path(spark, name))
+    try:
+        return spark.table(table)
+    finally:
+        # Only the name goes: the files stay, and the returned rows keep their layout.
+        spark.sql(f"DROP TABLE {table}")
+
+
 def publish(
     spark: SparkSession, path: str, write: Callable[[str], None], replace: bool = False
 ) -> None:

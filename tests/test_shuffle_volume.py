@@ -37,3 +37,10 @@ def test_pair_sums_are_added_up_without_a_shuffle_by_pair(matrix):
     sums = matrix.all_pair_moments()
     assert not any("key_a" in line for line in shuffles(final_plan(sums)))
     assert_same_rows(sums, moments_by_pair(matrix.all_co_ratings()))
+
+
+def test_a_batch_does_not_shuffle_the_stored_sums(spark, matrix):
+    stored = matrix.for_many_batches().short_moments
+    asked = spark.range(9).selectExpr("id AS key_a", "id AS key_b")
+    assert len(shuffles(final_plan(stored.join(asked, KEY_PAIR, "left_semi")))) == 1
+    assert not spark.catalog.listTables()
