@@ -8,7 +8,7 @@ count, and all of those do.
 
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.similarity import (
@@ -20,6 +20,7 @@ from starcast.functions.similarity import (
 )
 from starcast.operators.matrix import KEY_PAIR, REQUEST, RatingMatrix, moments_by_pair
 from starcast.operators.ordering import Order, ranked
+from starcast.operators.ratings import PAIR
 from starcast.operators.skew import heavy_keys, is_small, lookup, salted_join
 from starcast.storage import stage
 
@@ -72,7 +73,10 @@ def weighted_neighbours(
 
     Ids appear as the matrix's keys: ``user_key``, ``business_key`` and ``neighbour_key``.
     """
-    requests = matrix.requests(pairs)
+    return _weighted(matrix, matrix.requests(pairs), co_raters)
+
+
+def _weighted(matrix: RatingMatrix, requests: DataFrame, co_raters: CoRaters) -> DataFrame:
     neighbours = matrix.neighbours(requests)
     links = _as_business_pairs(neighbours, co_raters, "rater.key AS user_key", "neighbour.stars")
     if not is_small(links):
@@ -134,11 +138,24 @@ def ranked_neighbours(
     matrix: RatingMatrix, pairs: DataFrame, co_raters: CoRaters = CoRaters.ALL
 ) -> DataFrame:
     """All neighbours that count towards each prediction, with a ``neighbour_rank`` from 1."""
-    kept = stage(weighted_neighbours(matrix, pairs, co_raters), "neighbours").where("weight > 0")
-    placed = ranked(kept, REQUEST, strongest_first()).selectExpr(
-        *REQUEST, "neighbour_key", "place AS neighbour_rank", "weight", "stars"
+    requests = matrix.requests(pairs)
+    kept = stage(_weighted(matrix, requests, co_raters), "neighbours").where("weight > 0")
+    if matrix.hot_users:
+        placed = ranked(kept, REQUEST, strongest_first()).selectExpr(
+            *REQUEST, "neighbour_key", "place AS neighbour_rank", "weight", "stars"
+        )
+        return matrix.with_ids(placed)
+    # No history would fill a task, so one shuffle serves to rank a pair's rows and to name it.
+    keys = requests.selectExpr("user_key", "target.key AS business_key")
+    names = matrix.with_ids(keys.select("*", F.struct(*REQUEST).alias("request")))
+    neighbours = matrix.businesses.selectExpr("key AS neighbour_key", "business_id AS neighbour_id")
+    rank = F.row_number().over(Window.partitionBy(*REQUEST).orderBy(*strongest_first()))
+    return (
+        salted_join(kept, neighbours, "neighbour_key", matrix.hot_businesses)
+        .withColumn("neighbour_rank", rank.cast("long"))
+        .join(names.select(*PAIR, "request.*"), REQUEST, "left")
+        .select(*PAIR, "neighbour_id", "neighbour_rank", "weight", "stars")
     )
-    return matrix.with_ids(placed)
 
 
 def strongest_first() -> Order:

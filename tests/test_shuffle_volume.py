@@ -44,3 +44,9 @@ def test_a_batch_does_not_shuffle_the_stored_sums(spark, matrix):
     asked = spark.range(9).selectExpr("id AS key_a", "id AS key_b")
     assert len(shuffles(final_plan(stored.join(asked, KEY_PAIR, "left_semi")))) == 1
     assert not spark.catalog.listTables()
+
+
+def test_ranked_neighbours_are_shuffled_once_by_their_pair(matrix, ratings):
+    with recorded_plans() as plans:
+        found = item_cf.ranked_neighbours(matrix, ratings)
+    assert not any("rangepartitioning" in plan for plan in [*plans, final_plan(found)])
