@@ -21,7 +21,7 @@ from starcast.functions.similarity import (
 from starcast.operators.matrix import KEY_PAIR, REQUEST, RatingMatrix, moments_by_pair
 from starcast.operators.ordering import Order, ranked
 from starcast.operators.ratings import PAIR
-from starcast.operators.skew import heavy_keys, is_small, lookup, salted_join
+from starcast.operators.skew import expanding_join, heavy_keys, is_small, lookup, salted_join
 from starcast.storage import stage
 
 _TARGET_AND_NEIGHBOUR = [
@@ -88,13 +88,13 @@ def _weighted(matrix: RatingMatrix, requests: DataFrame, co_raters: CoRaters) ->
 
 def candidate_neighbours(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     """Each distinct pair of a rated user and business, with every rating that its user gave."""
-    neighbours = matrix.neighbours(matrix.requests(pairs)).selectExpr(
-        "rater.key AS user_key",
-        "target.key AS business_key",
-        "neighbour.key AS neighbour_key",
-        "neighbour.stars",
+    # Ids are restored before the rows multiply, so that the result itself is never shuffled.
+    asked = matrix.requests(pairs).selectExpr(
+        "user_key AS rater", "user_key", "target.key AS business_key"
     )
-    return matrix.with_ids(neighbours)
+    given = matrix.cells.selectExpr("user_key AS rater", "business_key AS neighbour_key", "stars")
+    asked, given = (stage(matrix.with_ids(side), "named") for side in (asked, given))
+    return expanding_join(asked, given, "rater").select(*PAIR, "neighbour_id", "stars")
 
 
 def requested_co_ratings(

@@ -50,3 +50,8 @@ def test_ranked_neighbours_are_shuffled_once_by_their_pair(matrix, ratings):
     with recorded_plans() as plans:
         found = item_cf.ranked_neighbours(matrix, ratings)
     assert not any("rangepartitioning" in plan for plan in [*plans, final_plan(found)])
+
+
+def test_candidate_neighbours_are_named_before_they_multiply(matrix, ratings):
+    found = item_cf.candidate_neighbours(matrix, ratings)
+    assert all("(rater" in line for line in shuffles(final_plan(found)))
