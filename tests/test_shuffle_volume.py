@@ -55,3 +55,8 @@ def test_ranked_neighbours_are_shuffled_once_by_their_pair(matrix, ratings):
 def test_candidate_neighbours_are_named_before_they_multiply(matrix, ratings):
     found = item_cf.candidate_neighbours(matrix, ratings)
     assert all("(rater" in line for line in shuffles(final_plan(found)))
+
+
+def test_proposals_are_scored_and_ranked_without_a_shuffle_by_business(matrix):
+    found = similarity.recommend_from_neighbours(matrix, similarity.nearest_neighbours(matrix))
+    assert not any("neighbour_key" in line for line in shuffles(final_plan(found)))
