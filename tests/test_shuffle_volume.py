@@ -39,6 +39,11 @@ def test_pair_sums_are_added_up_without_a_shuffle_by_pair(matrix):
     assert_same_rows(sums, moments_by_pair(matrix.all_co_ratings()))
 
 
+def test_weights_are_found_where_their_sums_are(matrix, ratings):
+    weighted = item_cf.weighted_neighbours(matrix, ratings)
+    assert not any("key_a" in line for line in shuffles(final_plan(weighted)))
+
+
 def test_a_batch_does_not_shuffle_the_stored_sums(spark, matrix):
     stored = matrix.for_many_batches().short_moments
     asked = spark.range(9).selectExpr("id AS key_a", "id AS key_b")
