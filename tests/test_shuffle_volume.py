@@ -44,6 +44,12 @@ def test_weights_are_found_where_their_sums_are(matrix, ratings):
     assert not any("key_a" in line for line in shuffles(final_plan(weighted)))
 
 
+def test_ratings_are_shuffled_once_for_each_id(ratings):
+    with recorded_plans() as plans:
+        RatingMatrix.of(ratings)
+    assert len(shuffles(plans[-1])) == 4
+
+
 def test_a_batch_does_not_shuffle_the_stored_sums(spark, matrix):
     stored = matrix.for_many_batches().short_moments
     asked = spark.range(9).selectExpr("id AS key_a", "id AS key_b")
