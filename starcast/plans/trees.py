@@ -212,7 +212,7 @@ def model_refresh_after_updates(
 def _training_and_held_out(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     lookups = feature_lookups(spark, data_dir).staged()
     return (
-        lookups.training_table(read_table(spark, data_dir, "ratings")),
+        boosting.reusable(lookups.training_table(read_table(spark, data_dir, "ratings"))),
         lookups.held_out_table(labelled_pairs(spark, data_dir)),
     )
 

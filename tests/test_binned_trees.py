@@ -6,8 +6,9 @@ from pyspark.ml.regression import GBTRegressor
 
 from starcast.operators import binned_trees, boosting, leaves
 from starcast.operators.boosting import BoostedTrees, BoostingSettings
+from starcast.plans.trees import _training_and_held_out
 from starcast.storage import stage
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 
 SHAPE = {"tree_count": 3, "max_depth": 3}
 CANDIDATES = {
@@ -50,3 +51,9 @@ def test_binned_fits_equal_mllibs_and_share_their_passes(spark, table, tmp_path,
     loaded = BoostedTrees.load(spark, str(tmp_path / "model"))
     sizes = [list(leaves.leaves_of(spark, each).rows) for each in (loaded, expected["restrained"])]
     assert sizes[0] == sizes[1] and loaded.training_rows == 30_000
+
+
+def test_a_large_training_table_is_joined_and_stored_once(spark, odd_dir, as_if_large):
+    training, _ = _training_and_held_out(spark, odd_dir)
+    assert "Join" not in final_plan(training)
+    assert boosting.reusable(training) is training
