@@ -3,13 +3,14 @@
 MLlib caches several objects per row for each model, and visits every row for every level of every
 tree. Here all models share one cached copy with a byte per feature, and one Spark pass adds up the
 histograms for a level of them all. Only the smaller side of a split is counted, since the other is
-what remains of their parent. Every row is used. Split candidates and splitting rules are MLlib's,
-and so is the returned model; of equally good splits the first is taken.
+what remains of their parent. Features are counted several at a time, and models whose trees agree
+so far are counted once. Every row is used. Split candidates and splitting rules are MLlib's, and so
+is the returned model; of equally good splits the first is taken.
 """
 
 import json
 import math
-from collections.abc import Callable, Generator, Iterator, Sequence
+from collections.abc import Generator, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import batched
@@ -27,6 +28,8 @@ ROWS_PER_TASK = 4_000_000
 _BATCHES_PER_BLOCK = 12
 # The sums of more tasks than this are merged on the executors first.
 _MERGED_AT_ONCE = 64
+# Features share one histogram while their bins have at most this many combinations.
+_JOINT_BINS = 1_024
 _NODES = """
     treeID int, nodeData struct<
         id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: long,
@@ -36,7 +39,7 @@ _NODES = """
 """
 
 # From a block's bins, one line per feature, and its labels to figures that add up over blocks.
-Tally = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Tally = partial[np.ndarray]
 
 
 @dataclass
@@ -65,10 +68,10 @@ def fit_binned(
     The stored ``rows`` have one column of doubles for each array of ``cuts``, and then the label.
     """
     spark = rows.sparkSession
-    bin_count = max(map(len, cuts)) + 1
+    widths = [len(own) + 1 for own in cuts]
     forests: list[list[Tree]] = [[] for _ in candidates]
-    fits = [_boost(trees, *candidate, bin_count) for trees, candidate in zip(forests, candidates)]
-    blocks = _blocks(rows, cuts, bin_count).persist(StorageLevel.MEMORY_AND_DISK)
+    fits = [_boost(trees, *candidate, widths) for trees, candidate in zip(forests, candidates)]
+    blocks = _blocks(rows, cuts, max(widths)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         wanted = {fit: next(fit) for fit in fits}
         while wanted:
@@ -131,17 +134,21 @@ def _add_up(blocks: RDD, tallies: Sequence[Tally]) -> list[np.ndarray]:
     def added(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
         return list(map(np.add, left, right))
 
-    sums = blocks.map(lambda block: [tally(*block) for tally in tallies])
+    questions = [(tally.func, tally.args) for tally in tallies]
+    firsts = list(map(questions.index, questions))
+    asked = {no: tallies[no] for no in firsts}
+    sums = blocks.map(lambda block: [tally(*block) for tally in asked.values()])
     is_wide = blocks.getNumPartitions() > _MERGED_AT_ONCE
-    return sums.treeReduce(added) if is_wide else sums.reduce(added)
+    answers = dict(zip(asked, sums.treeReduce(added) if is_wide else sums.reduce(added)))
+    return [answers[no] for no in firsts]
 
 
 def _boost(
-    trees: list[Tree], estimator: GBTRegressor, columns: list[int], bin_count: int
+    trees: list[Tree], estimator: GBTRegressor, columns: list[int], widths: list[int]
 ) -> Generator[Tally | None, np.ndarray, None]:
     """Fill ``trees``. Yields each tally that it needs, is sent its sum, and yields None at last."""
     step, max_depth = estimator.getStepSize(), estimator.getMaxDepth()
-    histograms_of = partial(partial, _histograms, trees, step, columns, bin_count)
+    histograms_of = partial(partial, _histograms, trees, step, columns, widths)
     for _ in range(estimator.getMaxIter()):
         trees.append(tree := [_Node()])
         (root,) = yield histograms_of([0])
@@ -218,23 +225,46 @@ def _histograms(
     trees: list[Tree],
     step: float,
     columns: list[int],
-    bin_count: int,
+    widths: list[int],
     nodes: list[int],
     bins: np.ndarray,
     labels: np.ndarray,
 ) -> np.ndarray:
     """For each of the last tree's ``nodes``, its rows and its target sums by column and bin."""
-    offsets = np.full(len(trees[-1]), -1)
-    offsets[nodes] = np.arange(len(nodes)) * bin_count
-    offsets = offsets.take(_reached(trees[-1], bins))
-    if len(kept := np.flatnonzero(offsets >= 0)) < len(labels):
-        offsets, bins, labels = offsets.take(kept), bins.take(kept, axis=1), labels.take(kept)
+    places = np.full(len(trees[-1]), -1, np.int32)
+    places[nodes] = np.arange(len(nodes))
+    places = places.take(_reached(trees[-1], bins))
+    if len(kept := np.flatnonzero(places >= 0)) < len(labels):
+        places, bins, labels = places.take(kept), bins.take(kept, axis=1), labels.take(kept)
     targets = reduce(lambda _, later: later, _targets(trees, step, bins, labels))
-    sums = np.empty((2, len(columns), size := len(nodes) * bin_count))
-    for no, column in enumerate(columns):
-        cells = offsets + bins[column]
-        sums[:, no] = np.bincount(cells, None, size), np.bincount(cells, targets, size)
-    return np.moveaxis(sums.reshape(2, len(columns), len(nodes), bin_count), 2, 0)
+    widths = [widths[column] for column in columns]
+    sums = np.zeros((len(nodes), 2, len(columns), max(widths)))
+    for bundle in _bundles(widths):
+        cells, size = places.copy(), len(nodes)
+        for no in bundle:
+            cells *= widths[no]
+            cells += bins[columns[no]]
+            size *= widths[no]
+        cells = cells.astype(np.intp)
+        joint = np.array([np.bincount(cells, None, size), np.bincount(cells, targets, size)])
+        for no in bundle:
+            joint = joint.reshape(2, len(nodes), widths[no], -1)
+            sums[:, :, no, : widths[no]] = joint.sum(axis=3).swapaxes(0, 1)
+            joint = joint.sum(axis=2)
+    return sums
+
+
+def _bundles(widths: list[int]) -> list[list[int]]:
+    """The numbers of features with so many bins each, in few groups that can share a histogram."""
+    bundles: list[list[int]] = []
+    for no in sorted(range(len(widths)), key=widths.__getitem__, reverse=True):
+        for bundle in bundles:
+            if widths[no] * math.prod(widths[other] for other in bundle) <= _JOINT_BINS:
+                bundle.append(no)
+                break
+        else:
+            bundles.append([no])
+    return bundles
 
 
 def _leaf_squares(

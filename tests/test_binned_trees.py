@@ -1,5 +1,7 @@
 """Large tables are fitted from one binned copy, and give the models that MLlib fits."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
@@ -57,3 +59,27 @@ def test_a_large_training_table_is_joined_and_stored_once(spark, odd_dir, as_if_
     training, _ = _training_and_held_out(spark, odd_dir)
     assert "Join" not in final_plan(training)
     assert boosting.reusable(training) is training
+
+
+def test_features_with_few_bins_are_counted_together(monkeypatch):
+    widths, columns, draw = [3, 32, 2, 30, 5, 1], [4, 1, 0, 5, 3, 2], np.random.default_rng(0)
+    bins = np.array([draw.integers(width, size=500) for width in widths], np.uint8)
+    labels = draw.random(500)
+    expected = [[np.bincount(bins[no], own, 32) for no in columns] for own in (None, labels)]
+    scans, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *given: scans.append(1) or bincount(*given))
+    stump = [[binned_trees._Node()]]
+    (found,) = binned_trees._histograms(stump, 0.1, columns, widths, [0], bins, labels)
+    assert np.allclose(found, expected) and len(scans) == 4
+
+
+def test_models_that_agree_so_far_are_counted_once(spark):
+    counted = spark.sparkContext.accumulator(0)
+
+    def scaled(factor, bins, labels):
+        counted.add(1)
+        return factor * labels
+
+    blocks = spark.sparkContext.parallelize([(None, np.ones(1))], 1)
+    sums = binned_trees._add_up(blocks, [partial(scaled, factor) for factor in (2, 3, 2)])
+    assert np.hstack(sums).tolist() == [2, 3, 2] and counted.value == 2
