@@ -142,16 +142,15 @@ def feature_group_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def leak_free_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what the trees gain when no row's features come from a review of its own business."""
     reviews = read_table(spark, data_dir, "reviews")
-    standard = _training_and_held_out(spark, data_dir)
-    leak_free = [features.without_own_review(table, reviews) for table in standard]
-
-    def measure(name: str, training: DataFrame, held_out: DataFrame) -> DataFrame:
-        return tuning.model_errors({name: boosting.fit(training)}, held_out, "review_features")
-
-    first, second = side_by_side(
-        spark, lambda: measure("standard", *standard), lambda: measure("leak_free", *leak_free)
+    # One table holds both kinds of review features, so the two fits share their rows and passes.
+    training, held_out = (
+        features.without_own_review(table, reviews, prefix="other_")
+        for table in _training_and_held_out(spark, data_dir)
     )
-    return first.union(second)
+    other_review = tuple(f"other_{name}" for name in features.REVIEW_FEATURES)
+    leak_free = BoostingSettings(features=FEATURE_SETS["profiles"] + other_review)
+    models = boosting.fit_each(training, {"standard": BoostingSettings(), "leak_free": leak_free})
+    return tuning.model_errors(models, held_out, "review_features")
 
 
 def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
