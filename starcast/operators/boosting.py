@@ -135,8 +135,14 @@ def fit_each(
 
 def reusable(training: DataFrame) -> DataFrame:
     """A table that is read several times: stored, unless it is small or is stored already."""
-    is_derived = training._jdf.queryExecution().analyzed().children().nonEmpty()
-    return stage(training, "training") if is_derived and not is_small(training) else training
+    is_stored = _only_reads(training._jdf.queryExecution().analyzed())
+    return training if is_stored or is_small(training) else stage(training, "training")
+
+
+def _only_reads(plan) -> bool:
+    """Whether a plan is a stored table, or a union of such."""
+    parts = [plan.children().apply(no) for no in range(plan.children().size())]
+    return not parts or (plan.nodeName() == "Union" and all(map(_only_reads, parts)))
 
 
 def _fit_vectors(

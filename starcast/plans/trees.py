@@ -181,16 +181,17 @@ def model_refresh_after_updates(
     updates = usable(read_table(spark, data_dir, "rating_updates")).select(*RATING).distinct()
     in_use = registry.model_in_use() if registry.name_in_use() else None
     settings = in_use.settings if in_use else BoostingSettings()
+    known, added = (boosting.reusable(lookups.training_table(rows)) for rows in (ratings, updates))
 
     def first_model() -> BoostedTrees:
-        trees = boosting.fit(lookups.training_table(ratings), settings)
+        trees = boosting.fit(known, settings)
         registry.promote(registry.add(trees, "initial"))
         return trees
 
     current, refreshed = side_by_side(
         spark,
         lambda: in_use or first_model(),
-        lambda: boosting.fit(lookups.training_table(ratings.unionByName(updates)), settings),
+        lambda: boosting.fit(known.union(added), settings),
     )
     models = {"current": current, "refreshed": refreshed}
     held_out = lookups.held_out_table(labelled_pairs(spark, data_dir))

@@ -8,6 +8,7 @@ from starcast.operators import boosting, features, tuning
 from starcast.operators.boosting import BoostingSettings
 from starcast.plans import trees
 from starcast.sources.tables import read_table
+from starcast.storage import stage
 from tests.support import assert_same_rows
 
 one_tree = partial(BoostingSettings, tree_count=1)
@@ -29,3 +30,16 @@ def test_one_fit_serves_both_kinds_of_review_features(spark, small_dir, monkeypa
     training, held_out = (features.without_own_review(table, reviews) for table in tables)
     alone = tuning.model_errors({"leak_free": boosting.fit(training, one_tree())}, held_out, "name")
     assert_same_rows(found.where("review_features = 'leak_free'"), alone)
+
+
+def test_a_refresh_joins_and_stores_each_rating_once(spark, small_dir, as_if_large, monkeypatch):
+    stored_rows = []
+
+    def counting(rows, name):
+        stored = stage(rows, name)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(boosting, "stage", counting)
+    current, refreshed = trees.model_refresh_after_updates(spark, small_dir).collect()
+    assert current.training_rows < refreshed.training_rows == sum(stored_rows)
