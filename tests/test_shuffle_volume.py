@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from starcast.operators import item_cf, similarity
+from starcast.operators import evaluation, item_cf, similarity
 from starcast.operators.matrix import KEY_PAIR, RatingMatrix, moments_by_pair
 from starcast.storage import stage
 from tests.support import assert_same_rows, final_plan, frame, numbered, recorded_plans
@@ -71,3 +71,18 @@ def test_candidate_neighbours_are_named_before_they_multiply(matrix, ratings):
 def test_proposals_are_scored_and_ranked_without_a_shuffle_by_business(matrix):
     found = similarity.recommend_from_neighbours(matrix, similarity.nearest_neighbours(matrix))
     assert not any("neighbour_key" in line for line in shuffles(final_plan(found)))
+
+
+def test_one_star_weights_are_found_where_their_sums_are(matrix, ratings):
+    weighted = item_cf.weighted_neighbours(matrix, ratings, item_cf.CoRaters.ONE_STAR)
+    assert not any("key_a" in line for line in shuffles(final_plan(weighted)))
+
+
+def test_links_travel_as_lists_and_none_is_lost(matrix, ratings):
+    requests = matrix.requests(ratings)
+    lists, links = matrix._link_lists(requests).selectExpr("count(*)", "sum(size(key))").first()
+    assert 3 * lists < links == matrix.neighbours(requests).count()
+
+
+def test_compared_predictors_leave_only_their_predictions(matrix, ratings):
+    assert "key_a" not in final_plan(evaluation.compare_predictors(matrix, ratings))
