@@ -185,9 +185,8 @@ def _with_moments(
     matrix: RatingMatrix, requests: DataFrame, links: DataFrame, co_raters: CoRaters
 ) -> DataFrame:
     if co_raters is CoRaters.ALL:
-        sums = matrix.pair_moments(requests, links)
-    else:
-        sums = moments_by_pair(matrix.co_ratings(requests, links, "stars_b = 1"))
+        return matrix.with_moments(requests, links)
+    sums = moments_by_pair(matrix.co_ratings(requests, links, "stars_b = 1"))
     # The sums far outgrow the pages that Spark estimates their size from; never broadcast them.
     return lookup(links, (sums.hint("merge"), KEY_PAIR))
 

@@ -194,6 +194,24 @@ class RatingMatrix:
         added = moments_by_pair(self.long_histories.look_up(asked))
         return sums.unionByName(added).groupBy(*KEY_PAIR).agg(*merged_moments())
 
+    def with_moments(self, requests: DataFrame, links: DataFrame) -> DataFrame:
+        """Add the moments, null without a common rater, to the business pairs of the requests.
+
+        ``links`` has ``key_a <= key_b``, and is stored unless small.
+        """
+        # The sums far outgrow the pages that Spark estimates their size from; never broadcast them.
+        if self.short_moments is None or is_small(links):
+            return lookup(links, (self.pair_moments(requests, links).hint("merge"), KEY_PAIR))
+        # Many links go straight to the stored sums. Salts would undo the layout of those, so the
+        # sums of hot pairs are picked out and joined apart.
+        hot, sums = hot_keys(links, KEY_PAIR), self.short_moments.hint("merge")
+        is_busy = is_hot(KEY_PAIR, hot)
+        found = links.where(~is_busy).join(sums, KEY_PAIR, "left")
+        if hot:
+            busy = salted_join(links.where(is_busy), sums.where(is_busy), KEY_PAIR, hot)
+            found = found.unionByName(busy)
+        return self._with_long_histories(found, links, "true")
+
     def suits_lists(self, requests: DataFrame) -> bool:
         """Whether the requests are so many that ``neighbour_moments`` is the cheapest way."""
         return not (is_small(self.pages) and is_small(requests)) and not self._are_few(requests)

@@ -86,3 +86,9 @@ def test_links_travel_as_lists_and_none_is_lost(matrix, ratings):
 
 def test_compared_predictors_leave_only_their_predictions(matrix, ratings):
     assert "key_a" not in final_plan(evaluation.compare_predictors(matrix, ratings))
+
+
+def test_a_large_batch_joins_the_stored_sums_without_listing_its_pairs_first(matrix, ratings):
+    weighted = item_cf.weighted_neighbours(matrix.for_many_batches(), ratings)
+    assert len(shuffles(final_plan(weighted))) == 1
+    assert_same_rows(weighted, item_cf.weighted_neighbours(matrix, ratings))
