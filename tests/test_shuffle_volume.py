@@ -6,6 +6,7 @@ import pytest
 
 from starcast.operators import evaluation, item_cf, similarity
 from starcast.operators.matrix import KEY_PAIR, RatingMatrix, moments_by_pair
+from starcast.plans import recommendations
 from starcast.storage import stage
 from tests.support import assert_same_rows, final_plan, frame, numbered, recorded_plans
 
@@ -92,3 +93,8 @@ def test_a_large_batch_joins_the_stored_sums_without_listing_its_pairs_first(mat
     weighted = item_cf.weighted_neighbours(matrix.for_many_batches(), ratings)
     assert len(shuffles(final_plan(weighted))) == 1
     assert_same_rows(weighted, item_cf.weighted_neighbours(matrix, ratings))
+
+
+def test_hits_are_counted_without_naming_the_lists(spark, small_dir):
+    plan = final_plan(recommendations.recommendation_hit_rate(spark, small_dir))
+    assert not any("business_id" in line for line in shuffles(plan))
