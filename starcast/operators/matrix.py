@@ -69,7 +69,7 @@ class RatingMatrix:
         users, businesses = side_by_side(
             ratings.sparkSession,
             lambda: stage(totals(ratings, "user_id").selectExpr("*", key, page_count), "users"),
-            lambda: stage(in_id_order.selectExpr("*", key), "businesses"),
+            lambda: _with_close_keys(stage(in_id_order.selectExpr("*", key), "businesses")),
         )
         rated = usable(ratings).select(*RATING)
         sides = businesses.selectExpr("business_id", f"{_SIDE} AS business")
@@ -262,7 +262,7 @@ class RatingMatrix:
                 "user_key",
                 "a.key AS owner",
                 *[f"a.{field} AS own_{field}" for field in ("count", "total", "stars")],
-                *[f"owned.{field} AS {field}" for field in ("key", "count", "total", "stars")],
+                *[f"{self._owned(name)} AS {name}" for name in ("key", "count", "total", "stars")],
             )
         )
 
@@ -425,7 +425,10 @@ class RatingMatrix:
         if stars_b is not None:
             lists = lists.where("size(owned) > 0")
         lists = lists.selectExpr(
-            "a.key AS owner", "a.stars AS own_stars", "owned.key AS partner", "owned.stars AS stars"
+            "a.key AS owner",
+            "a.stars AS own_stars",
+            f"{self._owned('key')} AS partner",
+            f"{self._owned('stars')} AS stars",
         )
         quiet = co_ratings(self._to_owners(lists.where(~is_busy)), "task")
         busy = co_ratings(lists.where(is_busy))
@@ -437,6 +440,15 @@ class RatingMatrix:
         task = F.pmod(F.hash("owner"), F.lit(tasks))
         return rows.withColumn("task", task).repartitionById(tasks, "task")
 
+    def _owned(self, field: str) -> str:
+        """SQL for one field of the ``owned`` entries, as a list of the narrowest exact type."""
+        return f"CAST(owned.{field} AS array<{self._field_types[field]}>)"
+
+    @cached_property
+    def _field_types(self) -> dict[str, str]:
+        sides = self.businesses.selectExpr(f"{_SIDE} AS side").select("side.*")
+        return _narrowest_types(sides) | _narrowest_types(self.cells.select("stars"))
+
     @cached_property
     def _busy_owners(self) -> HotKeys:
         return heavy_keys(self.businesses, "key", F.col("rating_count"))
@@ -491,6 +503,26 @@ def moments_by_pair(co_ratings: DataFrame) -> DataFrame:
     return co_ratings.groupBy(*KEY_PAIR).agg(*moments())
 
 
+def _with_close_keys(side: DataFrame) -> DataFrame:
+    """Close the gaps that ``monotonically_increasing_id`` leaves between partitions, in order."""
+    partition, place = "shiftright(key, 33)", f"key % {2**33}"
+    (longest,) = side.selectExpr(f"coalesce(max({place}), 0) + 1").first()
+    return side.withColumn("key", F.expr(f"{partition} * {longest} + {place}"))
+
+
+def _narrowest_types(numbers: DataFrame) -> dict[str, str]:
+    """For each column, the smallest type that holds every one of its values exactly."""
+
+    def choice(name: str, own: str) -> str:
+        cases = [
+            f"WHEN every(CAST(try_cast({name} AS {kind}) AS {own}) <=> {name}) THEN '{kind}'"
+            for kind in (("tinyint", "int", "float") if own == "double" else ("int",))
+        ]
+        return f"CASE {' '.join(cases)} ELSE '{own}' END AS {name}"
+
+    return numbers.selectExpr(*[choice(*column) for column in numbers.dtypes]).first().asDict()
+
+
 def _links(lists: DataFrame, is_directed: bool, *kept: str) -> DataFrame:
     """One row per partner in ``_link_lists``. Side a is the target, or else has the lower key."""
     owner_is_a = "own_stars IS NULL" if is_directed else "owner <= b.key"

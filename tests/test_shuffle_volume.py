@@ -5,7 +5,13 @@ import random
 import pytest
 
 from starcast.operators import evaluation, item_cf, similarity
-from starcast.operators.matrix import KEY_PAIR, RatingMatrix, moments_by_pair
+from starcast.operators.matrix import (
+    KEY_PAIR,
+    RatingMatrix,
+    _narrowest_types,
+    _with_close_keys,
+    moments_by_pair,
+)
 from starcast.plans import recommendations
 from starcast.storage import stage
 from tests.support import assert_same_rows, final_plan, frame, numbered, recorded_plans
@@ -98,3 +104,16 @@ def test_a_large_batch_joins_the_stored_sums_without_listing_its_pairs_first(mat
 def test_hits_are_counted_without_naming_the_lists(spark, small_dir):
     plan = final_plan(recommendations.recommendation_hit_rate(spark, small_dir))
     assert not any("business_id" in line for line in shuffles(plan))
+
+
+def test_business_keys_stay_small_and_in_order_across_partitions(spark):
+    side = spark.range(10, numPartitions=3).selectExpr("id", "monotonically_increasing_id() AS key")
+    keys = [row.key for row in _with_close_keys(side).collect()]
+    assert keys == sorted(set(keys)) and keys[-1] < 12
+
+
+def test_lists_are_narrowed_only_as_far_as_they_stay_exact(spark):
+    schema = "a long, b long, c double, d double, e double, f double"
+    rows = [(1, 1, 1.0, 1.0, 1.0, 1.0), (2**31 - 1, 2**31, 5.0, 300.0, 3.5, 3.7)]
+    found = _narrowest_types(frame(spark, rows, schema))
+    assert list(found.values()) == ["int", "bigint", "tinyint", "int", "float", "double"]
