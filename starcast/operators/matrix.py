@@ -75,7 +75,7 @@ class RatingMatrix:
         sides = businesses.selectExpr("business_id", f"{_SIDE} AS business")
         raters = users.selectExpr("user_id", "page_count", f"{_SIDE} AS rater")
         cells, tasks = lookup(rated, (sides, "business_id")), task_count(ratings)
-        page_no = F.expr("pmod(hash(business_id), page_count)")
+        page_no = F.expr("pmod(hash(business.key), page_count)")
         if hot := hot_keys(rated, "user_id"):
             cells = salted_join(cells, raters, "user_id", hot).withColumn("page_no", page_no)
             cells = cells.repartition(tasks, "user_id", "page_no")

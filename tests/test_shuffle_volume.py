@@ -117,3 +117,10 @@ def test_lists_are_narrowed_only_as_far_as_they_stay_exact(spark):
     rows = [(1, 1, 1.0, 1.0, 1.0, 1.0), (2**31 - 1, 2**31, 5.0, 300.0, 3.5, 3.7)]
     found = _narrowest_types(frame(spark, rows, schema))
     assert list(found.values()) == ["int", "bigint", "tinyint", "int", "float", "double"]
+
+
+def test_ratings_leave_their_business_id_behind_once_they_have_its_key(ratings):
+    with recorded_plans() as plans:
+        RatingMatrix.of(ratings)
+    after_shuffle_by_user = plans[-1].split("Exchange hashpartitioning(user_id")[0]
+    assert "business_id" not in after_shuffle_by_user
