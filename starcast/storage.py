@@ -225,7 +225,9 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
 def publish_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Publish rows as a Parquet table in place of any earlier one, and return what was stored."""
     spark = rows.sparkSession
-    publish(spark, path, partial(rows.write.parquet, partitionBy=partition_by), replace=True)
+    # Most bytes of such a table are ids, which Spark's default of Snappy barely shrinks.
+    write = partial(rows.write.parquet, partitionBy=partition_by, compression="zstd")
+    publish(spark, path, write, replace=True)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -13,7 +13,7 @@ from starcast.operators.matrix import (
     moments_by_pair,
 )
 from starcast.plans import recommendations
-from starcast.storage import stage
+from starcast.storage import publish_table, stage
 from tests.support import assert_same_rows, final_plan, frame, numbered, recorded_plans
 
 
@@ -124,3 +124,9 @@ def test_ratings_leave_their_business_id_behind_once_they_have_its_key(ratings):
         RatingMatrix.of(ratings)
     after_shuffle_by_user = plans[-1].split("Exchange hashpartitioning(user_id")[0]
     assert "business_id" not in after_shuffle_by_user
+
+
+def test_published_ids_take_less_room_than_their_characters(spark, tmp_path):
+    ids = spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS user_id")
+    publish_table(ids, str(tmp_path / "ids"))
+    assert sum(part.stat().st_size for part in tmp_path.glob("ids/*.parquet")) < 20_000 * 24
