@@ -134,11 +134,16 @@ def requested_weights(
 ) -> DataFrame:
     """One row per target and neighbour that the pairs need, with the basis of its weight."""
     requests = matrix.requests(pairs)
-    links = stage(_as_business_pairs(matrix.neighbours(requests), co_raters).distinct(), "links")
-    weights = _weigh(_with_moments(matrix, requests, links, co_raters)).selectExpr(
-        *_TARGET_AND_NEIGHBOUR, "coalesce(common, 0) AS co_raters", "basis", "similarity", "weight"
-    )
-    return matrix.with_ids(weights)
+    columns = [*_TARGET_AND_NEIGHBOUR, "coalesce(common, 0) AS co_raters", "basis", "similarity"]
+    if matrix.short_moments is None and matrix.suits_lists(requests):
+        summed = matrix.neighbour_moments(requests, co_raters.neighbour_stars, per_user=False)
+        weighed = _weigh(summed).selectExpr("owner", "owner_id", *columns)
+        named = matrix.with_pair_ids(weighed, requests)
+    else:
+        links = _as_business_pairs(matrix.neighbours(requests), co_raters).distinct()
+        summed = _with_moments(matrix, requests, stage(links, "links"), co_raters)
+        named = matrix.with_ids(_weigh(summed).selectExpr(*columns))
+    return named.withColumn("weight", neighbour_weight(F.col("similarity")))
 
 
 def ranked_neighbours(

@@ -216,12 +216,17 @@ class RatingMatrix:
         """Whether the requests are so many that ``neighbour_moments`` is the cheapest way."""
         return not (is_small(self.pages) and is_small(requests)) and not self._are_few(requests)
 
-    def neighbour_moments(self, requests: DataFrame, stars_b: float | None = None) -> DataFrame:
+    def neighbour_moments(
+        self, requests: DataFrame, stars_b: float | None = None, per_user: bool = True
+    ) -> DataFrame:
         """``neighbours`` as business pairs with their moments, null without a common rater.
 
         Each row has ``user_key``, the user's ``stars`` for the neighbour, ``target_is_a``, and the
         ``key``, ``count`` and ``total`` of sides a and b. Side a has the lower key. With
         ``stars_b``, side a is the target, and only raters who gave the neighbour those stars count.
+
+        Unless ``per_user``, each target and neighbour come once, without a user or stars. The one
+        that is the pair's ``owner`` then brings its ``owner_id``, which costs no shuffle of pairs.
         """
         is_directed = stars_b is not None
         lists = stage(self._link_lists(requests), "links")
@@ -232,9 +237,36 @@ class RatingMatrix:
         quiet = _links(self._to_owners(lists.where(~is_busy)), is_directed, "task")
         busy = links.where(is_busy)
         hot_pairs = hot_keys(busy, KEY_PAIR)
-        quiet = quiet.join(of_quiet.hint("merge"), ["task", *KEY_PAIR], "left").drop("task")
-        found = quiet.unionByName(salted_join(busy, of_busy.hint("merge"), KEY_PAIR, hot_pairs))
-        return self._with_long_histories(found, links, counted).drop("owner")
+        if not per_user:
+            quiet, busy = (rows.drop("user_key", "stars").distinct() for rows in (quiet, busy))
+            hot_pairs = {}
+        quiet = quiet.join(of_quiet.hint("merge"), ["task", *KEY_PAIR], "left")
+        busy = salted_join(busy, of_busy.hint("merge"), KEY_PAIR, hot_pairs)
+        if not per_user:
+            ids = self.businesses.selectExpr("key AS owner", "business_id AS owner_id")
+            quiet = quiet.join(self._to_owners(ids).hint("shuffle_hash"), ["task", "owner"], "left")
+            # Busy owners are a few for each task.
+            busy = busy.join(F.broadcast(ids.where(is_busy)), "owner", "left")
+        return self._with_long_histories(quiet.drop("task").unionByName(busy), links, counted)
+
+    def with_pair_ids(self, pairs: DataFrame, requests: DataFrame) -> DataFrame:
+        """``with_ids`` for distinct requested pairs that have their ``owner_id`` already."""
+        partners = self.businesses.selectExpr("key AS partner", "business_id AS partner_id")
+        # A business has many pairs if it is often rated or often asked for, if only by one user.
+        asked = requests.selectExpr("target.key AS key", "page_count").groupBy("key")
+        asked = asked.agg(F.expr(f"sum(1 + (page_count - 1L) * {PAGE_SIZE}) AS links"))
+        hot = {} if is_small(partners) else heavy_keys(asked, "key", F.col("links"))
+        owns_target = "owner = business_key"
+        pairs = pairs.selectExpr(
+            "* EXCEPT (owner, business_key, neighbour_key)",
+            f"{owns_target} AS owns_target",
+            f"if({owns_target}, neighbour_key, business_key) AS partner",
+        )
+        return salted_join(pairs, partners, "partner", hot | self.hot_businesses).selectExpr(
+            "if(owns_target, owner_id, partner_id) AS business_id",
+            "if(owns_target, partner_id, owner_id) AS neighbour_id",
+            "* EXCEPT (owns_target, owner_id, partner, partner_id)",
+        )
 
     def _link_lists(self, requests: DataFrame) -> DataFrame:
         """``neighbours`` in compact form: per user and ``owner``, lists of the partners it owns.

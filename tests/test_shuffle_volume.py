@@ -130,3 +130,10 @@ def test_published_ids_take_less_room_than_their_characters(spark, tmp_path):
     ids = spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS user_id")
     publish_table(ids, str(tmp_path / "ids"))
     assert sum(part.stat().st_size for part in tmp_path.glob("ids/*.parquet")) < 20_000 * 24
+
+
+def test_requested_weights_are_made_distinct_and_half_named_where_their_sums_are(matrix, ratings):
+    with recorded_plans() as plans:
+        plans.append(final_plan(item_cf.requested_weights(matrix, ratings)))
+    keys = ("key_a", "business_key", "neighbour_key")
+    assert not any(key in line for plan in plans for line in shuffles(plan) for key in keys)
