@@ -12,7 +12,7 @@ from starcast.operators.matrix import (
     _with_close_keys,
     moments_by_pair,
 )
-from starcast.plans import recommendations
+from starcast.plans import accuracy, recommendations
 from starcast.storage import publish_table, stage
 from tests.support import assert_same_rows, final_plan, frame, numbered, recorded_plans
 
@@ -137,3 +137,10 @@ def test_requested_weights_are_made_distinct_and_half_named_where_their_sums_are
         plans.append(final_plan(item_cf.requested_weights(matrix, ratings)))
     keys = ("key_a", "business_key", "neighbour_key")
     assert not any(key in line for plan in plans for line in shuffles(plan) for key in keys)
+
+
+def test_repeats_of_ranked_pairs_are_settled_once(spark, matrix, small_dir, monkeypatch):
+    monkeypatch.setattr(accuracy, "rating_matrix", lambda *_: matrix)
+    with recorded_plans() as plans:
+        accuracy.cf_ranking_quality(spark, small_dir)
+    assert sum("max_by(stars" in plan for plan in plans) == 1
