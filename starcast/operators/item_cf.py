@@ -57,9 +57,10 @@ def predict(
     cold_both    neither has ratings                  the mean of all ratings
     ============ ==================================== =======================
     """
-    weighted = weighted_neighbours(matrix, pairs, co_raters)
+    with_means, requests = matrix.means_and_requests(pairs)
+    weighted = _weighted(matrix, requests, co_raters)
     scores = weighted.groupBy(*REQUEST).agg(F.expr("sum(weight * stars) / sum(weight) AS cf_stars"))
-    return lookup(matrix.with_means(pairs), (scores, REQUEST)).selectExpr(
+    return lookup(with_means, (scores, REQUEST)).selectExpr(
         *pairs.columns,
         """CASE WHEN cf_stars IS NOT NULL THEN 'cf'
                 WHEN user_mean IS NULL AND business_mean IS NULL THEN 'cold_both'

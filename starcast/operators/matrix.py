@@ -152,6 +152,18 @@ class RatingMatrix:
         ).select("user_key", "target", "page_count")
         return stage(known.repartition(task_count(pairs), "user_key", "target"), "requests")
 
+    def means_and_requests(self, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``with_means`` and ``requests`` of the same pairs; on large tables, from one lookup."""
+        if is_small(pairs) and is_small(self.pages):
+            return self.with_means(pairs), self.requests(pairs)
+        users = self.users.selectExpr("user_id", "key AS user_key", "page_count", "mean_stars")
+        businesses = self.businesses.selectExpr("*", f"{_SIDE} AS target")
+        keyed = with_means(pairs, users, businesses.withColumnRenamed("key", "business_key"))
+        keyed = stage(keyed, "pairs")
+        known = keyed.select("user_key", "target", "page_count").dropna()
+        requests = known.repartition(task_count(pairs), "user_key", "target").distinct()
+        return keyed.drop("target", "page_count"), stage(requests, "requests")
+
     def neighbours(self, requests: DataFrame, entries: str = "entries") -> DataFrame:
         """Per request and business that its user rated: ``rater``, ``target`` and ``neighbour``.
 

@@ -144,3 +144,9 @@ def test_repeats_of_ranked_pairs_are_settled_once(spark, matrix, small_dir, monk
     with recorded_plans() as plans:
         accuracy.cf_ranking_quality(spark, small_dir)
     assert sum("max_by(stars" in plan for plan in plans) == 1
+
+
+def test_the_ids_of_predicted_pairs_are_looked_up_once(matrix, ratings):
+    with recorded_plans() as plans:
+        plans.append(final_plan(item_cf.predict(matrix, ratings)))
+    assert sum("hashpartitioning(user_id" in plan for plan in plans) == 1
